@@ -16,7 +16,7 @@ from offgrid.operators.dims import device_zones
 MEASURES = ("battery_ma", "system_mv", "solar_ma", "solar_mv")
 
 
-def _winner_key(extra: tuple[str, ...] = ("boot_id",)):
+def winner_key(extra: tuple[str, ...] = ("boot_id",)):
     """Arrival order, then smallest measures with NULLs last, then ``extra``."""
     fields = [F.col("batch_id"), F.col("line_no")]
     for m in MEASURES:
@@ -31,7 +31,7 @@ def dedup_readings(readings: DataFrame) -> DataFrame:
     Remaining ties take the smallest measures in column order, NULLs last,
     then the smallest boot_id, so the result never depends on row order.
     """
-    key = _winner_key(("boot_id",) if "boot_id" in readings.columns else ())
+    key = winner_key(("boot_id",) if "boot_id" in readings.columns else ())
     best = readings.groupBy("device_id", "ts").agg(F.min(key).alias("w"))
     cols = ["device_id"] + (["w.boot_id"] if "boot_id" in readings.columns else []) + ["ts"]
     cols += [f"w.{m}" for m in MEASURES] + ["w.batch_id", "w.line_no"]

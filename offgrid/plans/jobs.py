@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from offgrid.operators import readings as rd
-from offgrid.operators import reports
+from offgrid.operators import energy, quality, reports
 from offgrid.sources.tables import load
 
 
@@ -37,3 +37,53 @@ def calibration_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 def day_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last system voltage of each local day."""
     return reports.day_boundaries(load(spark, tables_dir, "readings"), load(spark, tables_dir, "devices"))
+
+
+def hourly_charge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net battery mAh per device, boot and clock hour."""
+    return energy.hourly_charge(load(spark, tables_dir, "readings"))
+
+
+def hour_of_day_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per boot, hourly net charge statistics by UTC hour of day."""
+    return energy.hour_of_day_bins(load(spark, tables_dir, "readings"))
+
+
+def net_charge_since_boot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running net battery charge since boot at each reading."""
+    return energy.net_charge_since_boot(load(spark, tables_dir, "readings"))
+
+
+def trailing_charge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net charge over the last 144 valid readings at each reading."""
+    return energy.trailing_charge(load(spark, tables_dir, "readings"))
+
+
+def typical_hour_overlay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reading beside the typical net charge of its UTC hour in the same boot."""
+    return energy.typical_hour_overlay(load(spark, tables_dir, "readings"))
+
+
+def reading_power(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Battery and solar power in mW per reading."""
+    return energy.reading_power(load(spark, tables_dir, "readings"))
+
+
+def bad_clock_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored readings dated ahead of their poll or older than the ring holds."""
+    return quality.bad_clock_readings(load(spark, tables_dir, "readings"))
+
+
+def reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps in each device's ten-minute history."""
+    return quality.reading_gaps(load(spark, tables_dir, "readings"))
+
+
+def arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late readings reach the store, per device and lag band."""
+    return quality.arrival_lag(load(spark, tables_dir, "readings"))
+
+
+def conflicting_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Device timestamps delivered with different values."""
+    return quality.conflicting_readings(load(spark, tables_dir, "readings"))
