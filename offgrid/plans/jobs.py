@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from offgrid.operators import readings as rd
-from offgrid.operators import energy, quality, reports
+from offgrid.operators import battery, clock, energy, quality, reports, signal
 from offgrid.sources.tables import load
 
 
@@ -87,3 +87,99 @@ def arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 def conflicting_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Device timestamps delivered with different values."""
     return quality.conflicting_readings(load(spark, tables_dir, "readings"))
+
+
+def _soc_inputs(spark: SparkSession, tables_dir: str):
+    return (load(spark, tables_dir, "readings"), load(spark, tables_dir, "devices"),
+            load(spark, tables_dir, "soc_curves"))
+
+
+def estimate_soc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """State of charge in percent per reading."""
+    return battery.estimate_soc(*_soc_inputs(spark, tables_dir))
+
+
+def capacity_from_soc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Discharged, full and available mAh and fill ratio per reading."""
+    return battery.capacity_from_soc(*_soc_inputs(spark, tables_dir))
+
+
+def track_charge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coulomb-counted charge per reading through each boot."""
+    return battery.track_charge(*_soc_inputs(spark, tables_dir)).drop("soc_pct")
+
+
+def soc_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Voltage-based SoC beside the coulomb-counted fill."""
+    return battery.soc_timeline(*_soc_inputs(spark, tables_dir))
+
+
+def sync_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Device-clock versus true seconds between consecutive syncs of a boot."""
+    return clock.sync_deltas(load(spark, tables_dir, "clock_syncs"))
+
+
+def fit_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares clock-drift model per boot."""
+    return clock.fit_drift(load(spark, tables_dir, "clock_syncs"))
+
+
+def rolling_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drift model refitted after every sync over the last 48 pairs."""
+    return clock.rolling_drift(load(spark, tables_dir, "clock_syncs"))
+
+
+def correct_clock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings' device times corrected by the latest drift model."""
+    return clock.correct_clock(load(spark, tables_dir, "readings"), load(spark, tables_dir, "clock_syncs"))
+
+
+def flag_stale_clock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings taken before any valid sync or more than 60 s after the last."""
+    return clock.flag_stale_clock(load(spark, tables_dir, "readings"), load(spark, tables_dir, "clock_syncs"))
+
+
+def _adc_inputs(spark: SparkSession, tables_dir: str):
+    return load(spark, tables_dir, "adc_samples"), load(spark, tables_dir, "sensor_calibration")
+
+
+def burst_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, sum, extremes and truncated mean of each raw burst per channel."""
+    return signal.burst_stats(load(spark, tables_dir, "adc_samples")).select(
+        "device_id", "boot_id", "burst_id", "channel", "ts", "sample_count", "adc_sum", "adc_min", "adc_max",
+        "adc_mean")
+
+
+def pin_millivolts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calibrated pin millivolts per burst and channel."""
+    return signal.pin_millivolts(*_adc_inputs(spark, tables_dir))
+
+
+def channel_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Physical value in mA or mV per burst and channel."""
+    return signal.channel_units(*_adc_inputs(spark, tables_dir))
+
+
+def rectify_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current bursts reflected about the sensor zero point, then calibrated."""
+    return signal.rectify_current(*_adc_inputs(spark, tables_dir))
+
+
+def merge_burst_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten-minute channel summaries merged from burst summaries."""
+    return signal.merge_burst_stats(*_adc_inputs(spark, tables_dir))
+
+
+def interval_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten-minute wide readings from raw bursts."""
+    return signal.interval_averages(*_adc_inputs(spark, tables_dir))
+
+
+def zero_offset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Idle bias of each current sensor per boot."""
+    return signal.zero_offset(*_adc_inputs(spark, tables_dir))
+
+
+def adc_to_hourly_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw samples to hour-of-day net charge bins per device."""
+    return signal.adc_to_hourly_bins(*_adc_inputs(spark, tables_dir))
