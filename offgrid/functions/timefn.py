@@ -7,7 +7,7 @@ session in any zone gets the same local dates and hours.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -63,26 +63,33 @@ def floor_to(ts: Column, seconds: int, shift_seconds: int = 0) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, width))
 
 
-def local_text_to_utc(text: Column, tz: Column, near: Column) -> Column:
-    """Read a logger's page time such as ``Thu 3/5/2026 7:02:09 MST(-7)``.
+def with_local_text_time(df: DataFrame, text: Column, tz: Column, near: Column, out: str) -> DataFrame:
+    """Add ``out``: a logger's page time such as ``Thu 3/5/2026 7:02:09 MST(-7)`` as a UTC instant.
 
     The weekday is dropped and the zone tail ignored; the remaining
     ``M/d/yyyy H:mm:ss`` is wall-clock time in ``tz``. When the wall clock is
-    ambiguous (clocks went back) the instant nearer ``near`` is chosen. Text
+    ambiguous (clocks went back) the instant nearer ``near`` is chosen; a wall
+    clock skipped by a forward change reads with the offset before it. Text
     such as ``0`` or an impossible date (30 February) gives NULL.
+
+    The steps are separate projections so each intermediate is computed once
+    per row and the generated code stays small.
     """
     pattern = r"^\s*(?:[A-Za-z]{3}\s+)?(\d{1,2})/(\d{1,2})/(\d{4})\s+(\d{1,2}):(\d{2}):(\d{2})(?:\s|$)"
-    parts = [F.regexp_extract(text, pattern, i).try_cast("int") for i in range(1, 7)]
+    t, b, o1, o2, c1, c2 = (f"_{out}_{k}" for k in ("text", "base", "o1", "o2", "c1", "c2"))
+    df = df.withColumn(t, text)
+    parts = [F.regexp_extract(F.col(t), pattern, i).try_cast("int") for i in range(1, 7)]
     month, day, year, hour, minute, second = parts
-    wall = F.when(text.rlike(pattern), F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
-    base = wall_epoch(wall)
-    before = tz_offset_seconds(tz, base - 86400)
-    after = tz_offset_seconds(tz, base + 86400)
-    c1 = base - before
-    c2 = base - after
-    ok1 = tz_offset_seconds(tz, c1) == before
-    ok2 = tz_offset_seconds(tz, c2) == after
+    wall = F.when(F.col(t).rlike(pattern) & tz.isNotNull(),
+                  F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+    df = df.withColumn(b, wall_epoch(wall))
+    df = (df.withColumn(o1, tz_offset_seconds(tz, F.col(b) - 86400))
+          .withColumn(o2, tz_offset_seconds(tz, F.col(b) + 86400)))
+    df = df.withColumn(c1, F.col(b) - F.col(o1)).withColumn(c2, F.col(b) - F.col(o2))
+    ok1 = tz_offset_seconds(tz, F.col(c1)) == F.col(o1)
+    ok2 = tz_offset_seconds(tz, F.col(c2)) == F.col(o2)
     near_s = F.unix_seconds(near)
-    chosen = (F.when(ok1 & ok2, F.when(F.abs(c2 - near_s) < F.abs(c1 - near_s), c2).otherwise(c1))
-              .when(ok1, c1).when(ok2, c2).otherwise(c1))
-    return F.when(wall.isNotNull() & tz.isNotNull(), from_epoch(chosen))
+    nearer2 = F.abs(F.col(c2) - near_s) < F.abs(F.col(c1) - near_s)
+    chosen = (F.when(ok1 & ok2, F.when(nearer2, F.col(c2)).otherwise(F.col(c1)))
+              .when(ok2 & ~ok1, F.col(c2)).otherwise(F.col(c1)))
+    return df.withColumn(out, from_epoch(chosen)).drop(t, b, o1, o2, c1, c2)

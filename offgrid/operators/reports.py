@@ -12,13 +12,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offgrid.functions import local_wall, round_ratio
+from offgrid.functions import local_wall, round_ratio, tz_offset_seconds, utc_hour
 from offgrid.operators.readings import dedup_readings, localize
 
 DEFAULT_AS_OF = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
 
 
-def _as_of_lit(as_of: dt.datetime | str):
+def as_of_literal(as_of: dt.datetime | str):
+    """A report time as a UTC instant literal (naive datetimes are UTC)."""
     if isinstance(as_of, str):
         return F.lit(as_of).cast("timestamp")
     if as_of.tzinfo is None:
@@ -53,7 +54,7 @@ def daily_charge(readings: DataFrame, devices: DataFrame,
     then are days with a NULL figure dropped.
     """
     local = localize(dedup_readings(readings), devices)
-    as_of_date = F.to_date(local_wall(_as_of_lit(as_of), F.col("tz")))
+    as_of_date = F.to_date(local_wall(as_of_literal(as_of), F.col("tz")))
     daily = (local.where(F.col("local_date") != as_of_date)
              .groupBy("device_id", "local_date")
              .agg(F.sum("battery_ma").alias("sb"), F.count("battery_ma").alias("nb"),
@@ -106,3 +107,64 @@ def calibration_days(readings: DataFrame, devices: DataFrame, min_rows: int = 14
     return out.where(F.col("datacount").between(min_rows, max_rows)
                      & (F.col("start_mv") < max_mv) & (F.col("end_mv") < max_mv)
                      & (F.year("local_date") >= min_year))
+
+
+def hourly_profile(bins: DataFrame) -> DataFrame:
+    """Typical net charge per UTC and local hour, pooled over months and generations."""
+    b = bins.where(F.col("mah_total").isNotNull() & F.col("sample_count").isNotNull())
+    g = (b.groupBy("device_id", "hour_utc", "hour_local")
+         .agg(F.sum("mah_total").alias("mah_total"), F.sum("sample_count").alias("sample_count"))
+         .where(F.col("sample_count") != 0))
+    return g.select("device_id", "hour_utc", "hour_local",
+                    round_ratio(F.col("mah_total"), F.col("sample_count")).alias("mah_avg"),
+                    "mah_total", "sample_count")
+
+
+def standard_offset_hours(tz, year: int = 2026):
+    """Whole hours (truncated) of a zone's standard UTC offset: the smaller of its January and July offsets."""
+    jan = int(dt.datetime(year, 1, 15, tzinfo=dt.timezone.utc).timestamp())
+    jul = int(dt.datetime(year, 7, 15, tzinfo=dt.timezone.utc).timestamp())
+    std = F.least(tz_offset_seconds(tz, F.lit(jan)), tz_offset_seconds(tz, F.lit(jul)))
+    return F.call_function("div", std, F.lit(3600))
+
+
+def month_hour_profile(bins: DataFrame, readings: DataFrame, devices: DataFrame) -> DataFrame:
+    """Seasonal grid of 12 months by 24 UTC hours per device, zero-filled.
+
+    Battery charge pools the hourly bins over years; solar current is the mean
+    of deduplicated readings by local month and UTC hour. The grid is generated
+    per device with ``explode(sequence(...))``, not a cross join.
+    """
+    grid = (devices.select("device_id", "tz")
+            .withColumn("for_month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+            .withColumn("hour_utc", F.explode(F.sequence(F.lit(0), F.lit(23))))
+            .withColumn("hour_local", F.pmod(F.col("hour_utc") + standard_offset_hours(F.col("tz")), F.lit(24))
+                        .cast("int")))
+    battery = (bins.where(F.col("hour_local").isNotNull())
+               .groupBy("device_id", "for_month", "hour_utc")
+               .agg(F.sum("mah_total").alias("mah_total"), F.sum("sample_count").alias("sample_count")))
+    local = localize(dedup_readings(readings), devices)
+    solar = (local.withColumn("for_month", F.month("local_ts"))
+             .withColumn("hour_utc", utc_hour(F.col("ts")))
+             .groupBy("device_id", "for_month", "hour_utc")
+             .agg(F.sum("solar_ma").alias("ss"), F.count("solar_ma").alias("ns")))
+    keys = ["device_id", "for_month", "hour_utc"]
+    out = grid.join(battery, keys, "left").join(solar, keys, "left")
+    zero = F.lit(0).cast("long")
+    return out.select(
+        "device_id", "for_month", "hour_utc", "hour_local",
+        F.coalesce(round_ratio(F.col("ss"), F.col("ns")), zero).alias("solar_mah_avg"),
+        F.coalesce(round_ratio(F.col("mah_total"), F.col("sample_count")), zero).alias("mah_avg"),
+        F.coalesce(F.col("mah_total"), zero).alias("mah_total"),
+        F.coalesce(F.col("sample_count"), zero).alias("sample_count"))
+
+
+def drift_feed(slots: DataFrame, clock_status: DataFrame, n: int = 500,
+               as_of: dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
+    """Each device's newest ``n`` stored drift slots by arrival, stamped with their clock page time."""
+    stamped = (slots.join(clock_status.select("device_id", "batch_id", F.col("ts").alias("_page_ts")),
+                          ["device_id", "batch_id"], "left")
+               .withColumn("ts", F.coalesce(F.col("_page_ts"), as_of_literal(as_of))))
+    ranked = latest(stamped, [F.col("batch_id").desc(), F.col("sample").desc()], n)
+    return ranked.select("device_id", "batch_id", "sample", "rank", "ts", "expected_elapsed_rtc_sec",
+                         "actual_elapsed_ntp_sec")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from offgrid.operators import readings as rd
-from offgrid.operators import battery, clock, energy, quality, reports, signal
+from offgrid.operators import battery, clock, energy, health, ingest, quality, reports, signal
 from offgrid.sources.tables import load
 
 
@@ -183,3 +183,85 @@ def zero_offset(spark: SparkSession, tables_dir: str) -> DataFrame:
 def adc_to_hourly_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw samples to hour-of-day net charge bins per device."""
     return signal.adc_to_hourly_bins(*_adc_inputs(spark, tables_dir))
+
+
+def ingest_history_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New ten-minute readings from landed history-ring pages (first arrival, unseen timestamps)."""
+    return ingest.ingest_history(load(spark, tables_dir, "poll_responses"), load(spark, tables_dir, "readings")).rows
+
+
+def ingest_instant_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One wide instant reading per live-value poll, with outage rows."""
+    return ingest.ingest_instant(load(spark, tables_dir, "poll_responses"), load(spark, tables_dir, "devices")).rows
+
+
+def ingest_memory_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Free device memory per poll."""
+    return ingest.ingest_memory(load(spark, tables_dir, "poll_responses"), load(spark, tables_dir, "devices")).rows
+
+
+def ingest_hourly_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hour-of-day bins folded from cumulative snapshots."""
+    return ingest.ingest_hourly(load(spark, tables_dir, "poll_responses"), load(spark, tables_dir, "devices")).rows
+
+
+def ingest_clock_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One clock-status row per clock page."""
+    return ingest.ingest_clock(load(spark, tables_dir, "poll_responses"), load(spark, tables_dir, "devices")).rows
+
+
+def drift_slot_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drift-ring slots kept when new or changed."""
+    return ingest.drift_slot_versions(load(spark, tables_dir, "poll_responses"))
+
+
+def parse_adc_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analog-input pages as one row per input and poll."""
+    return ingest.parse_adc_page(load(spark, tables_dir, "poll_responses"))
+
+
+def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected rows per page kind and reason across all ingest pipelines."""
+    return ingest.quarantine_report(load(spark, tables_dir, "poll_responses"), load(spark, tables_dir, "readings"),
+                                    load(spark, tables_dir, "devices"))
+
+
+def rebuild_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean ten-minute history from stored readings plus every landed ring."""
+    return ingest.rebuild_readings(load(spark, tables_dir, "readings"), load(spark, tables_dir, "poll_responses"))
+
+
+def memory_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest free memory per device and polls under 2,000 bytes."""
+    return health.memory_health(ingest_memory_polls(spark, tables_dir))
+
+
+def poll_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed-poll share per device, page kind and UTC day."""
+    return health.poll_availability(load(spark, tables_dir, "poll_responses"))
+
+
+def instant_metrics_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Instant readings as long (time, category, value, unit) rows."""
+    return health.instant_metrics_long(ingest_instant_polls(spark, tables_dir))
+
+
+def device_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One status row per device as of the report time."""
+    return health.device_status(*_soc_inputs(spark, tables_dir))
+
+
+def hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical net charge per hour of day per device."""
+    return reports.hourly_profile(ingest_hourly_polls(spark, tables_dir))
+
+
+def month_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seasonal 12 x 24 grid of battery and solar figures per device."""
+    return reports.month_hour_profile(ingest_hourly_polls(spark, tables_dir), load(spark, tables_dir, "readings"),
+                                      load(spark, tables_dir, "devices"))
+
+
+def drift_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest 500 drift slots per device, stamped with their page time."""
+    return reports.drift_feed(drift_slot_versions(spark, tables_dir), ingest_clock_polls(spark, tables_dir))
