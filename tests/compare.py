@@ -12,7 +12,8 @@ import pandas as pd
 from offgrid.sources.tables import TABLES, table_path
 
 
-def duck_frame(sql: str, tables_dir: str) -> pd.DataFrame:
+def duck_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
+    """Column names and rows of a DuckDB statement over the tables as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for name in TABLES:
@@ -20,8 +21,7 @@ def duck_frame(sql: str, tables_dir: str) -> pd.DataFrame:
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
-    names = [d[0] for d in cur.description]
-    return pd.DataFrame.from_records(cur.fetchall(), columns=names, coerce_float=False)
+    return [d[0] for d in cur.description], cur.fetchall()
 
 
 def _norm(v):
@@ -46,10 +46,10 @@ def _norm(v):
     return v
 
 
-def rows_of(pdf: pd.DataFrame, cols: list[str]) -> list[tuple]:
-    out = []
-    for rec in pdf[cols].astype(object).itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
+def rows_of(result: tuple[list[str], list[tuple]], cols: list[str]) -> list[tuple]:
+    names, records = result
+    idx = [names.index(c) for c in cols]
+    out = [tuple(_norm(rec[i]) for i in idx) for rec in records]
     return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
 
 
@@ -60,7 +60,7 @@ def spark_rows(df, cols: list[str]) -> list[tuple]:
 
 def assert_same(df, sql: str, tables_dir: str) -> int:
     cols = df.columns
-    expected = rows_of(duck_frame(sql, tables_dir), cols)
+    expected = rows_of(duck_rows(sql, tables_dir), cols)
     actual = spark_rows(df, cols)
     assert len(actual) == len(expected), f"row count {len(actual)} != {len(expected)}"
     for a, e in zip(actual, expected):
