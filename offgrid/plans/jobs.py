@@ -7,10 +7,13 @@ reports; call the operators directly for other values.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from offgrid.operators import readings as rd
-from offgrid.operators import battery, clock, energy, health, ingest, quality, reports, signal
+from offgrid.operators import battery, clock, energy, feeds, health, ingest, maintenance, quality, reports, signal
+from offgrid.session import scratch_path
 from offgrid.sources.tables import load
 
 
@@ -265,3 +268,22 @@ def month_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drift_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest 500 drift slots per device, stamped with their page time."""
     return reports.drift_feed(drift_slot_versions(spark, tables_dir), ingest_clock_polls(spark, tables_dir))
+
+
+def snapshot_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versioned zstd copies of the stored tables under the shared checkpoint folder; rows per copy."""
+    label = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return maintenance.snapshot_tables(spark, tables_dir, scratch_path(spark, "snapshots"), label)
+
+
+def prune_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined rows per page kind before and after keeping the last week of polls."""
+    staged = ingest.all_rejects(load(spark, tables_dir, "poll_responses"), load(spark, tables_dir, "readings"),
+                                load(spark, tables_dir, "devices"))
+    return maintenance.prune_report(staged)
+
+
+def refresh_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All seven JSON feeds of every device, one row per (device_id, feed_name)."""
+    return feeds.build_feeds({name: load(spark, tables_dir, name)
+                              for name in ("readings", "devices", "poll_responses")})
