@@ -29,7 +29,7 @@ class Ingest(NamedTuple):
     rejects: DataFrame
 
 
-def _rejects(df: DataFrame, endpoint: str, reason, line_no="line_no", raw="raw") -> DataFrame:
+def rejects_of(df: DataFrame, endpoint: str, reason, line_no="line_no", raw="raw") -> DataFrame:
     reason_col = F.lit(reason) if isinstance(reason, str) else reason
     line_col = F.col(line_no).cast("int") if isinstance(line_no, str) else F.lit(None).cast("int")
     raw_col = F.col(raw) if isinstance(raw, str) else F.lit(None).cast("string")
@@ -54,8 +54,8 @@ def ingest_history(poll_responses: DataFrame, readings: DataFrame) -> Ingest:
     stored = rows.select("device_id", "ts", "batch_id", "line_no", F.lit(True).alias("_new"))
     repeats = (candidates.join(stored, ["device_id", "ts", "batch_id", "line_no"], "left")
                .where(F.col("_new").isNull()))
-    rejects = (_rejects(lines.where(~F.col("valid")), pg.ENDPOINT_HISTORY, pg.BAD_LINE)
-               .unionByName(_rejects(repeats, pg.ENDPOINT_HISTORY, pg.ALREADY_EXISTS)))
+    rejects = (rejects_of(lines.where(~F.col("valid")), pg.ENDPOINT_HISTORY, pg.BAD_LINE)
+               .unionByName(rejects_of(repeats, pg.ENDPOINT_HISTORY, pg.ALREADY_EXISTS)))
     return Ingest(rows, rejects)
 
 
@@ -85,7 +85,7 @@ def _first_arrival(both: DataFrame) -> DataFrame:
     return best.select("device_id", "w.boot_id", "ts", *[f"w.{m}" for m in MEASURES], "w.batch_id", "w.line_no")
 
 
-def _first_by_batch(df: DataFrame, endpoint: str) -> Ingest:
+def first_by_batch(df: DataFrame, endpoint: str) -> Ingest:
     """Split parsed polls by ``_status`` and keep the earliest batch per (device_id, ts).
 
     Rows with status ``ok`` or ``outage`` compete per (device_id, ts); later
@@ -98,7 +98,7 @@ def _first_by_batch(df: DataFrame, endpoint: str) -> Ingest:
     ranked = df.withColumn("_good", good).withColumn("_rank", F.row_number().over(w))
     rows = ranked.where(F.col("_good") & (F.col("_rank") == 1)).drop("_rank", "_good", "_status")
     reason = F.when(F.col("_good"), F.lit(pg.ALREADY_EXISTS)).otherwise(F.col("_status"))
-    rejects = _rejects(ranked.where(~F.col("_good") | (F.col("_rank") > 1)), endpoint, reason,
+    rejects = rejects_of(ranked.where(~F.col("_good") | (F.col("_rank") > 1)), endpoint, reason,
                        line_no=None, raw=None)
     return Ingest(rows, rejects)
 
@@ -109,6 +109,11 @@ def ingest_instant(poll_responses: DataFrame, devices: DataFrame) -> Ingest:
     A page with an unreadable time is ``bad time``; one missing a complete
     value line is ``bad line``. Of each (device_id, ts) the earliest batch wins.
     """
+    return first_by_batch(parse_instant(poll_responses, devices), pg.ENDPOINT_INSTANT)
+
+
+def parse_instant(poll_responses: DataFrame, devices: DataFrame) -> DataFrame:
+    """One parsed row per live-value poll with its ``_status`` (ok, outage, bad time, bad line)."""
     polls = pg.with_page_time(pg.landed(poll_responses, pg.ENDPOINT_INSTANT), devices)
     polls = polls.withColumn("_entries", F.when(F.col("ok"), pg.category_entries(F.col("body"))))
     values = {col: pg.category_value(F.col("_entries"), label, cast)
@@ -123,18 +128,23 @@ def ingest_instant(poll_responses: DataFrame, devices: DataFrame) -> Ingest:
     parsed = polls.select("device_id",
                           F.when(F.col("ok"), F.col("page_ts")).otherwise(F.col("polled_at")).alias("ts"),
                           *values, (~F.col("ok")).alias("is_outage"), "batch_id", status.alias("_status"))
-    return _first_by_batch(parsed, pg.ENDPOINT_INSTANT)
+    return parsed
 
 
 def ingest_memory(poll_responses: DataFrame, devices: DataFrame) -> Ingest:
     """Free device memory per poll; an unreadable page time falls back to the poll time."""
+    return first_by_batch(parse_memory(poll_responses, devices), pg.ENDPOINT_MEMORY)
+
+
+def parse_memory(poll_responses: DataFrame, devices: DataFrame) -> DataFrame:
+    """One parsed row per memory poll with its ``_status`` (ok or bad line)."""
     polls = pg.with_page_time(pg.landed(poll_responses, pg.ENDPOINT_MEMORY)
                               .where(F.col("ok")), devices)
     polls = polls.withColumn("free_memory", pg.memory_value(F.col("body")))
     status = F.when(F.col("free_memory").isNull(), F.lit(pg.BAD_LINE)).otherwise(F.lit("ok"))
     parsed = polls.select("device_id", F.coalesce(F.col("page_ts"), F.col("polled_at")).alias("ts"),
                           "free_memory", "batch_id", status.alias("_status"))
-    return _first_by_batch(parsed, pg.ENDPOINT_MEMORY)
+    return parsed
 
 
 def derive_utc_offset(hour_local, hour_utc):
@@ -164,7 +174,12 @@ def ingest_hourly(poll_responses: DataFrame, devices: DataFrame) -> Ingest:
     poll's local month.
     """
     lines = hourly_snapshots(poll_responses, devices)
-    snaps = lines.where(F.col("valid"))
+    rejects = rejects_of(lines.where(~F.col("valid")), pg.ENDPOINT_HOURLY, pg.BAD_LINE)
+    return Ingest(fold_hourly(lines.where(F.col("valid"))), rejects)
+
+
+def fold_hourly(snaps: DataFrame) -> DataFrame:
+    """Per-generation bins from valid snapshot lines (device_id, batch_id, line_no, polled_at, tz, fields)."""
     w = Window.partitionBy("device_id", "hour_utc").orderBy("batch_id", "line_no")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev_count = F.lag("sample_count").over(w)
@@ -181,13 +196,11 @@ def ingest_hourly(poll_responses: DataFrame, devices: DataFrame) -> Ingest:
             .agg(F.sum("inc_total").alias("mah_total"), F.sum("inc_count").alias("sample_count"),
                  F.max(F.struct("batch_id", "line_no", "hour_local")).alias("_latest"))
             .where(F.col("sample_count") > 0))
-    rows = bins.select("device_id", "hour_utc", "generation", "for_month",
+    return bins.select("device_id", "hour_utc", "generation", "for_month",
                        F.col("_latest.hour_local").alias("hour_local"),
                        derive_utc_offset(F.col("_latest.hour_local"), F.col("hour_utc")).alias("timezone"),
                        "mah_total", "sample_count",
                        round_ratio(F.col("mah_total"), F.col("sample_count")).cast("int").alias("mah_avg"))
-    rejects = _rejects(lines.where(~F.col("valid")), pg.ENDPOINT_HOURLY, pg.BAD_LINE)
-    return Ingest(rows, rejects)
 
 
 CLOCK_COLUMNS = ["device_id", "batch_id", "ts", "first_sync_epoch", "last_sync_ts", "last_sync_epoch",
@@ -231,7 +244,7 @@ def ingest_clock(poll_responses: DataFrame, devices: DataFrame) -> Ingest:
     parsed = with_local_text_time(parsed.withColumn("_reason", reason), F.col("_last_sync_text"), F.col("tz"),
                                   F.col("polled_at"), "last_sync_ts")
     parsed = parsed.select(*CLOCK_COLUMNS, "_reason")
-    rejects = _rejects(parsed.where(F.col("_reason").isNotNull()), pg.ENDPOINT_CLOCK, F.col("_reason"),
+    rejects = rejects_of(parsed.where(F.col("_reason").isNotNull()), pg.ENDPOINT_CLOCK, F.col("_reason"),
                        line_no=None, raw=None)
     return Ingest(parsed.where(F.col("_reason").isNull()).drop("_reason"), rejects)
 
@@ -257,7 +270,11 @@ def drift_slots(poll_responses: DataFrame) -> DataFrame:
 
 def drift_slot_versions(poll_responses: DataFrame) -> DataFrame:
     """Keep a drift slot when it is new or its values changed since its last kept version."""
-    slots = drift_slots(poll_responses)
+    return slot_versions(drift_slots(poll_responses))
+
+
+def slot_versions(slots: DataFrame) -> DataFrame:
+    """Changed-slot filter over parsed drift slots, per device and slot in batch order."""
     w = Window.partitionBy("device_id", "sample").orderBy("batch_id")
     same = F.lit(True)
     for c in ("first_sync_epoch", "expected_elapsed_rtc_sec", "actual_elapsed_ntp_sec"):
@@ -281,7 +298,7 @@ def parse_adc_page(poll_responses: DataFrame) -> DataFrame:
     return first.select("device_id", "batch_id", "w.polled_at", "input_no", "w.adc")
 
 
-def all_rejects(poll_responses: DataFrame, readings: DataFrame, devices: DataFrame) -> DataFrame:
+def allrejects_of(poll_responses: DataFrame, readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Rejected lines and polls of every ingest pipeline, one row each."""
     return (ingest_history(poll_responses, readings).rejects
             .unionByName(ingest_instant(poll_responses, devices).rejects)
@@ -292,7 +309,7 @@ def all_rejects(poll_responses: DataFrame, readings: DataFrame, devices: DataFra
 
 def quarantine_report(poll_responses: DataFrame, readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Rejections per page kind and reason: count, distinct devices, first and last batch."""
-    return (all_rejects(poll_responses, readings, devices)
+    return (allrejects_of(poll_responses, readings, devices)
             .groupBy("endpoint", "reason")
             .agg(F.count(F.lit(1)).alias("rejected"), F.countDistinct("device_id").alias("devices"),
                  F.min("batch_id").alias("first_batch_id"), F.max("batch_id").alias("last_batch_id")))

@@ -1,0 +1,114 @@
+"""Per-boot charge state kept up to date as readings stream in.
+
+State per (device_id, boot_id) holds what the next readings need: the last
+reading, the running coulomb count (discharged mAh, lost capacity), and the
+open hour's current sum and count with the closed hours' total. Each
+micro-batch's rows are sorted by ts and folded with
+the same formulas as the batch operators, so the final state equals the
+batch result on the same readings. Readings not newer than the state are
+skipped.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from offgrid.operators.battery import FULL_MAX_MA, FULL_MV
+
+OUTPUT = T.StructType([
+    T.StructField("device_id", T.LongType()), T.StructField("boot_id", T.LongType()),
+    T.StructField("last_us", T.LongType()), T.StructField("net_mah", T.LongType()),
+    T.StructField("discharged_mah", T.LongType()), T.StructField("lost_mah", T.LongType()),
+    T.StructField("available_mah", T.LongType()),
+])
+STATE = T.StructType([
+    T.StructField("last_us", T.LongType()), T.StructField("boot_start_us", T.LongType()),
+    T.StructField("track_us", T.LongType()), T.StructField("d", T.LongType()), T.StructField("lost", T.LongType()),
+    T.StructField("cap", T.LongType()), T.StructField("hour_us", T.LongType()),
+    T.StructField("hour_sum", T.LongType()), T.StructField("hour_n", T.LongType()),
+    T.StructField("closed", T.LongType()), T.StructField("net", T.LongType()),
+])
+HOUR_US = 3_600_000_000
+INTERVAL_US = 600_000_000
+ORDER = ["ts_us", "batch_id", "line_no", "battery_ma_null", "battery_ma", "system_mv_null", "system_mv"]
+
+
+def _trunc_div(a: int, b: int) -> int:
+    """Integer division truncating toward zero."""
+    q = abs(a) // abs(b)
+    return -q if (a < 0) != (b < 0) else q
+
+
+def _fold(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    rows = pd.concat(list(batches), ignore_index=True)
+    rows["battery_ma_null"] = rows["battery_ma"].isna()
+    rows["system_mv_null"] = rows["system_mv"].isna()
+    # first arrival per timestamp, as in the batch deduplication
+    rows = rows.sort_values(ORDER, kind="stable").drop_duplicates("ts_us", keep="first")
+    rows = rows[~rows["battery_ma_null"]]
+    if state.exists:
+        last_us, boot_start, track_us, d, lost, cap, hour_us, hour_sum, hour_n, closed, net = state.get
+        rows = rows[rows["ts_us"] > last_us]
+    else:
+        last_us, track_us, d, lost, cap = None, None, None, 0, None
+        hour_us, hour_sum, hour_n, closed, net = None, 0, 0, 0, 0
+        boot_start = int(rows["ts_us"].min()) - INTERVAL_US if not rows.empty else None
+    if rows.empty:
+        return
+    ts = rows["ts_us"].to_numpy(np.int64)
+    ma = rows["battery_ma"].to_numpy(np.int64)
+    has_mv = ~rows["system_mv_null"].to_numpy(bool)
+    mv = rows["system_mv"].fillna(0).to_numpy(np.int64)
+    seeds = rows["seed"].to_numpy()
+    caps = rows["cap"].to_numpy()
+    for i in range(len(ts)):
+        t, a = int(ts[i]), int(ma[i])
+        # coulomb count over readings with voltage and current
+        if has_mv[i]:
+            if track_us is None:
+                d, cap, lost = int(seeds[i]), int(caps[i]), 0
+            elif mv[i] > FULL_MV and a < FULL_MAX_MA:
+                lost, d = max(lost, -d), 0
+            else:
+                d = min(0, d + _trunc_div(a * ((t - track_us) // 1000), 3_600_000))
+            track_us = t
+        # net charge since boot: closed hours plus the open hour's share
+        h = (t - INTERVAL_US) - (t - INTERVAL_US) % HOUR_US
+        if hour_us is None or h != hour_us:
+            if hour_us is not None and hour_n:
+                closed += _trunc_div(hour_sum, hour_n)
+            hour_us, hour_sum, hour_n = h, 0, 0
+        hour_sum += a
+        hour_n += 1
+        e = (t - max(hour_us, boot_start)) // 1_000_000
+        net = closed + _trunc_div(hour_sum * e, hour_n * 3600)
+        last_us = t
+    state.update((last_us, boot_start, track_us, d, lost, cap, hour_us, hour_sum, hour_n, closed, net))
+    available = None if cap is None else cap - lost + d
+    yield pd.DataFrame({"device_id": [key[0]], "boot_id": [key[1]], "last_us": [last_us], "net_mah": [net],
+                        "discharged_mah": [d], "lost_mah": [lost if cap is not None else None],
+                        "available_mah": [available]})
+
+
+def charge_stream(readings_with_soc: DataFrame) -> DataFrame:
+    """Per (device_id, boot_id) charge state from a stream of readings that carry soc_pct and cap.
+
+    Rows without a voltage or a current may have a NULL soc_pct. Emits the
+    updated state of each boot touched by a micro-batch (update mode); the
+    per-row fold is a small loop over one boot's new readings.
+    """
+    seed = F.call_function("div", F.col("soc_pct") * F.col("cap"), F.lit(100)) - F.col("cap")
+    keyed = readings_with_soc.select("device_id", "boot_id", F.unix_micros("ts").alias("ts_us"), "batch_id",
+                                     "line_no", F.col("battery_ma").cast("long"), F.col("system_mv").cast("long"),
+                                     F.col("cap").cast("long"), seed.cast("long").alias("seed"))
+    out = keyed.groupBy("device_id", "boot_id").applyInPandasWithState(
+        _fold, OUTPUT, STATE, "update", GroupStateTimeout.NoTimeout)
+    return out.select("device_id", "boot_id", F.timestamp_micros("last_us").alias("last_ts"), "net_mah",
+                      "discharged_mah", "lost_mah", "available_mah")

@@ -1,0 +1,60 @@
+"""Replay removal for history-ring rows with bounded per-device state.
+
+Each device keeps the timestamps it has emitted within ``horizon_s`` of the
+newest one it has processed. Within a micro-batch, rows are ordered by
+arrival (batch_id, line_no) so the first arrival of each timestamp wins
+exactly; across micro-batches a timestamp older than the horizon is no longer
+remembered, which bounds state to about one ring per device.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from offgrid.operators.readings import MEASURES
+from offgrid.sources import pages as pg
+
+RING_HORIZON_S = 25 * 3600
+
+OUTPUT = T.StructType([
+    T.StructField("device_id", T.LongType()), T.StructField("ts_us", T.LongType()),
+    *[T.StructField(m, T.IntegerType()) for m in MEASURES],
+    T.StructField("batch_id", T.LongType()), T.StructField("line_no", T.IntegerType()),
+])
+STATE = T.StructType([T.StructField("seen", T.ArrayType(T.LongType())), T.StructField("newest", T.LongType())])
+
+
+def ring_rows(polls_stream: DataFrame) -> DataFrame:
+    """Valid, non-empty ring lines of a stream of landed responses (no cross-poll deduplication)."""
+    lines = pg.history_lines(polls_stream.where(F.col("endpoint") == pg.ENDPOINT_HISTORY))
+    return (lines.where(F.col("valid") & (F.col("epoch") != 0))
+            .select("device_id", "ts", *MEASURES, "batch_id", "line_no"))
+
+
+def _first_seen(horizon_us: int):
+    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        seen, newest = (set(state.get[0]), state.get[1]) if state.exists else (set(), None)
+        rows = pd.concat(list(batches), ignore_index=True)
+        rows = rows.sort_values(["batch_id", "line_no"], kind="stable").drop_duplicates("ts_us", keep="first")
+        fresh = rows[~rows["ts_us"].isin(seen)]
+        top = int(rows["ts_us"].max())
+        newest = top if newest is None else max(newest, top)
+        keep_from = newest - horizon_us
+        seen = {t for t in seen if t >= keep_from} | {int(t) for t in fresh["ts_us"] if t >= keep_from}
+        state.update((sorted(seen), newest))
+        yield fresh[[f.name for f in OUTPUT.fields]]
+    return step
+
+
+def dedup_stream(rows: DataFrame, horizon_s: int = RING_HORIZON_S) -> DataFrame:
+    """First arrival of each (device_id, ts) from a stream of ring rows, per-device bounded state."""
+    keyed = rows.select("device_id", F.unix_micros("ts").alias("ts_us"), *MEASURES, "batch_id", "line_no")
+    out = keyed.groupBy("device_id").applyInPandasWithState(
+        _first_seen(horizon_s * 1_000_000), OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout)
+    return out.select("device_id", F.timestamp_micros("ts_us").alias("ts"), *MEASURES, "batch_id", "line_no")

@@ -1,0 +1,57 @@
+"""Runners: start a stream over all available input, wait, and close windows still open at the end.
+
+Streams write to a Parquet sink under the caller's store folder with their
+checkpoint beside it, so re-running with the same store resumes after the last
+committed micro-batch. Windows the watermark never closed are computed once,
+from only the rows they can cover, into ``<sink>_closed``; the result is the
+union of both folders.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from offgrid.streaming.sources import run_available
+from offgrid.streaming.windows import watermark_of
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    if os.path.isdir(path) and any(not n.startswith(("_", ".")) for n in os.listdir(path)):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
+def run_to_sink(spark: SparkSession, stream: DataFrame, store: str, name: str, output_mode: str = "append"):
+    """Run ``stream`` over everything available into ``store/name`` (checkpoint ``store/name_checkpoint``)."""
+    sink = os.path.join(store, name)
+    writer = stream.writeStream.format("parquet").option("path", sink).outputMode(output_mode)
+    query = run_available(writer, os.path.join(store, f"{name}_checkpoint"))
+    return query, sink
+
+
+def run_and_close(spark: SparkSession, stream: DataFrame, store: str, name: str, keys: list[str],
+                  remaining: Callable[[dt.datetime | None], DataFrame]) -> DataFrame:
+    """Run a windowed stream, then append the windows still open at the end exactly once.
+
+    ``remaining(watermark)`` computes, in batch, the windows that may still be
+    open (those ending after the final watermark); ones the stream already
+    emitted are left out by key.
+    """
+    query, sink = run_to_sink(spark, stream, store, name)
+    emitted = _read_or_empty(spark, sink, stream.schema)
+    closed_path = sink + "_closed"
+    rest = remaining(watermark_of(query)).join(emitted.select(*keys), keys, "left_anti")
+    rest.select(*stream.columns).write.mode("append").parquet(closed_path)
+    return emitted.unionByName(_read_or_empty(spark, closed_path, stream.schema))
+
+
+def since(ts_col: str, mark: dt.datetime | None, margin_s: int):
+    """Rows at or after ``mark - margin_s`` (all rows when there is no watermark yet)."""
+    if mark is None:
+        return F.lit(True)
+    return F.col(ts_col) >= F.lit(mark - dt.timedelta(seconds=margin_s))
