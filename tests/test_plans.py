@@ -1,4 +1,4 @@
-"""Batch plans stay JVM-side and never gather all rows into one partition."""
+"""Batch plans stay JVM-side and never run a window over all rows in one partition."""
 
 import os
 
@@ -21,4 +21,5 @@ def test_no_python_and_no_single_partition(spark, name):
     df = getattr(jobs, name)(spark, os.path.join(data_root(), "sf0.001"))
     text = plan_text(spark, df)
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
-    assert "SinglePartition" not in text
+    # a global count of partial counts may use one partition; a window over all rows may not
+    assert not ("SinglePartition" in text and "Window (" in text)
