@@ -9,13 +9,16 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on. Times are UTC instants; integer division and
 # overflow checks rely on ANSI mode; top-k feeds of up to 1,440 rows per device
-# should still use the partial (map-side) window group limit.
+# should still use the partial (map-side) window group limit. Page parsing is
+# CPU-heavy per compressed byte, so adaptive execution may keep partitions as
+# small as 128 KB instead of merging a small landed table into one or two tasks.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.optimizer.windowGroupLimitThreshold": "2000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
