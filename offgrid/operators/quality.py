@@ -24,18 +24,39 @@ def bad_clock_readings(readings: DataFrame, ring_hours: int = RING_HOURS) -> Dat
     return flagged.where(F.col("reason").isNotNull()).distinct()
 
 
+def previous_reading(df: DataFrame, ts: str = "ts", carry: tuple[str, ...] = ("boot_id",)) -> DataFrame:
+    """Add ``prev_ts`` (and ``prev_<c>`` for ``carry``): the device's previous row by ``ts``, across boots.
+
+    Windows run per (device_id, UTC day), so no task holds a device's whole
+    history; the first row of a day takes the last row of the device's
+    previous non-empty day from a per-day summary (one row per device-day).
+    """
+    day = F.floor(F.unix_seconds(ts) / 86400)
+    d = df.withColumn("_day", day)
+    in_day = Window.partitionBy("device_id", "_day").orderBy(ts)
+    d = d.withColumn("prev_ts", F.lag(ts).over(in_day))
+    for c in carry:
+        d = d.withColumn(f"prev_{c}", F.lag(c).over(in_day))
+    days = d.groupBy("device_id", "_day").agg(F.max(F.struct(ts, *carry)).alias("_last"))
+    by_day = Window.partitionBy("device_id").orderBy("_day")
+    days = days.select("device_id", "_day", F.lag("_last").over(by_day).alias("_before"))
+    d = d.join(days, ["device_id", "_day"], "left").withColumn("_first", F.col("prev_ts").isNull())
+    first = F.col("_first")
+    d = d.withColumn("prev_ts", F.when(first, F.col(f"_before.{ts}")).otherwise(F.col("prev_ts")))
+    for c in carry:
+        d = d.withColumn(f"prev_{c}", F.when(first, F.col(f"_before.{c}")).otherwise(F.col(f"prev_{c}")))
+    return d.drop("_day", "_before", "_first")
+
+
 def reading_gaps(readings: DataFrame, max_step_s: int = 900, interval_s: int = 600) -> DataFrame:
     """Gaps longer than ``max_step_s`` between consecutive readings of a device, across boots."""
-    w = Window.partitionBy("device_id").orderBy("ts")
-    r = (dedup_readings(readings).select("device_id", "boot_id", "ts")
-         .withColumn("prev_ts", F.lag("ts").over(w))
-         .withColumn("prev_boot", F.lag("boot_id").over(w)))
+    r = previous_reading(dedup_readings(readings).select("device_id", "boot_id", "ts"))
     gap = F.unix_seconds("ts") - F.unix_seconds("prev_ts")
     return (r.where(F.col("prev_ts").isNotNull() & (gap > max_step_s))
             .select("device_id", F.col("prev_ts").alias("gap_start"), F.col("ts").alias("gap_end"),
                     gap.alias("gap_s"),
                     (F.call_function("div", gap, F.lit(interval_s)) - 1).alias("missing"),
-                    (F.col("boot_id") != F.col("prev_boot")).alias("reboot")))
+                    (F.col("boot_id") != F.col("prev_boot_id")).alias("reboot")))
 
 
 LAG_BANDS = [
