@@ -30,16 +30,21 @@ def _write_epoch(df: DataFrame, store: str, kind: str, epoch: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(_kind_path(store, kind), f"epoch={epoch}"))
 
 
-def process_batch(polls: DataFrame, epoch: int, store: str, readings: DataFrame, devices: DataFrame) -> None:
+def process_batch(polls: DataFrame, epoch: int, store: str, readings: DataFrame, devices: DataFrame,
+                  feeds_path: str | None = None) -> None:
     """Parse one micro-batch of landed responses and store every kind under ``epoch``.
 
-    History lines are reduced to their first arrival within the batch and to
-    timestamps the stored readings lack; instant and memory polls are stored
-    parsed with their status; hourly snapshots and drift slots as parsed lines.
+    The landed responses themselves are kept, compacted into one folder per
+    micro-batch. History lines are reduced to their first arrival within the
+    batch and to timestamps the stored readings lack; instant and memory polls
+    are stored parsed with their status; hourly snapshots and drift slots as
+    parsed lines. With ``feeds_path`` the feeds of the devices this batch
+    touched are regenerated.
     """
     polls = polls.distinct()
     polls.persist()
     try:
+        _write_epoch(polls, store, "landed", epoch)
         lines = pg.history_lines(polls)
         candidates = lines.where(F.col("valid") & (F.col("epoch") != 0))
         offers = (candidates.groupBy("device_id", "ts")
@@ -58,10 +63,24 @@ def process_batch(polls: DataFrame, epoch: int, store: str, readings: DataFrame,
                .unionByName(ingest.rejects_of(snaps.where(~F.col("valid")), pg.ENDPOINT_HOURLY, pg.BAD_LINE))
                .unionByName(clock.rejects))
         _write_epoch(bad, store, "quarantine", epoch)
+        if feeds_path:
+            refresh_feeds(polls.sparkSession, store, readings, devices, polls.select("device_id"), feeds_path)
     finally:
         polls.unpersist()
 
 
+def refresh_feeds(spark: SparkSession, store: str, readings: DataFrame, devices: DataFrame,
+                  touched: DataFrame, feeds_path: str) -> None:
+    """Rewrite the seven feeds of the ``touched`` devices from the store (other devices' feeds stay)."""
+    from offgrid.operators.feeds import build_feeds
+    history = ingest_views(spark, store)["history"].withColumn("boot_id", F.lit(None).cast("long"))
+    tables = {"readings": readings.unionByName(history.select(*readings.columns)),
+              "devices": devices, "poll_responses": stored(spark, store, "landed")}
+    out = build_feeds(tables, touched)
+    (out.repartition("feed_name", "device_id").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("feed_name", "device_id").text(feeds_path))
+
+
 def stored(spark: SparkSession, store: str, kind: str) -> DataFrame:
     """Everything stored for one kind, across epochs (the epoch column dropped)."""
     return spark.read.parquet(_kind_path(store, kind)).drop("epoch")
@@ -93,21 +112,23 @@ def ingest_views(spark: SparkSession, store: str) -> dict[str, DataFrame]:
 
 
 def continuous_ingest(spark: SparkSession, polls_stream: DataFrame, store: str, readings: DataFrame,
-                      devices: DataFrame, checkpoint: str | None = None):
+                      devices: DataFrame, checkpoint: str | None = None, feeds_path: str | None = None):
     """Run the ingest over everything available in ``polls_stream`` and return the curated views.
 
     ``checkpoint`` defaults to ``<store>/_checkpoint``; re-running with the same
-    store and checkpoint continues where the last run stopped.
+    store and checkpoint continues where the last run stopped. With
+    ``feeds_path`` each micro-batch also refreshes the feeds of the devices it touched.
     """
     writer = polls_stream.writeStream.foreachBatch(
-        lambda df, epoch: process_batch(df, epoch, store, readings, devices))
+        lambda df, epoch: process_batch(df, epoch, store, readings, devices, feeds_path))
     run_available(writer, checkpoint or os.path.join(store, "_checkpoint"))
     return ingest_views(spark, store)
 
 
-def continuous_ingest_tables(spark: SparkSession, tables_dir: str, store: str, max_files: int | None = None):
+def continuous_ingest_tables(spark: SparkSession, tables_dir: str, store: str, max_files: int | None = None,
+                             feeds_path: str | None = None):
     """Continuous ingest of the landed ``poll_responses`` of ``tables_dir`` into ``store``."""
     from offgrid.sources.tables import load
     polls = table_stream(spark, tables_dir, "poll_responses", max_files)
     return continuous_ingest(spark, polls, store, load(spark, tables_dir, "readings"),
-                             load(spark, tables_dir, "devices"))
+                             load(spark, tables_dir, "devices"), feeds_path=feeds_path)

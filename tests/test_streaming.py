@@ -84,3 +84,19 @@ def test_charge_stream_equals_batch_latest(spark):
                                                                    x.x.available_mah)
     for x in net:
         assert got[(x.device_id, x.boot_id)].net_mah == x.x.net_mah
+
+
+def test_feeds_refresh_after_each_load(spark):
+    src = os.path.join(data_root(), SMALL)
+    work = tempfile.mkdtemp(prefix="offgrid-feeds-")
+    feeds_path = os.path.join(work, "feeds")
+    ingest_stream.continuous_ingest_tables(spark, src, os.path.join(work, "store"), feeds_path=feeds_path)
+    written = spark.read.text(feeds_path)
+    names = {r.feed_name for r in written.select("feed_name").distinct().collect()}
+    # calibration days need near-complete local days, which the smallest table set may lack
+    assert {"memory", "instant", "interval", "daily", "profile", "drift"} <= names <= {
+        "memory", "instant", "interval", "daily", "profile", "drift", "calibration"}
+    touched = {r.device_id for r in load(spark, src, "poll_responses").select("device_id").distinct().collect()}
+    assert {r.device_id for r in written.select("device_id").distinct().collect()} <= touched
+    interval = written.where(F.col("feed_name") == "interval")
+    assert interval.count() == len({r.device_id for r in interval.select("device_id").collect()})
