@@ -215,8 +215,7 @@ def _nonzero(c):
 
 def ingest_clock(poll_responses: DataFrame, devices: DataFrame) -> Ingest:
     """Clock-status pages to one row of sync times, served-client details and the drift model."""
-    polls = pg.with_page_time(pg.landed(poll_responses, pg.ENDPOINT_CLOCK)
-                              .where(F.col("ok") & F.col("body").isNotNull()), devices)
+    polls = pg.with_page_time(pg.landed(poll_responses, pg.ENDPOINT_CLOCK).where(F.col("ok")), devices)
     polls = polls.withColumn("_labels", pg.label_entries(F.col("body")))
     text = {k: pg.label_value(F.col("_labels"), label) for k, label in pg.CLOCK_LABELS.items()}
     model = text["drift_model"]
