@@ -54,32 +54,46 @@ def hour_of_day_bins(readings: DataFrame) -> DataFrame:
     return hour_bins(hourly_charge(readings), ["device_id", "boot_id"])
 
 
-def net_charge_since_boot(readings: DataFrame) -> DataFrame:
-    """Running net charge since boot: closed hours' totals plus the open hour's part so far.
-
-    Within the open hour H the part is ``s * e div (n * 3600)`` where s and n are
-    the running sum and count of currents, and e the seconds from the later of
-    H's start and the boot's first interval start to this reading.
-    """
-    r = with_hour(current_readings(readings))
+def with_net_charge(cur: DataFrame) -> DataFrame:
+    """Add net_mah to deduplicated readings that carry a current (see :func:`net_charge_since_boot`)."""
+    r = with_hour(cur)
     boot = Window.partitionBy("device_id", "boot_id")
     by_ts = boot.orderBy("ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     hour = Window.partitionBy("device_id", "boot_id", "hour_start")
     in_hour = hour.orderBy("ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    r = (r.withColumn("s", F.sum("battery_ma").over(in_hour))
-         .withColumn("n", F.count(F.lit(1)).over(in_hour))
-         .withColumn("hour_mah", idiv(F.sum("battery_ma").over(hour), F.count(F.lit(1)).over(hour)))
-         .withColumn("hour_first", F.row_number().over(hour.orderBy("ts")) == 1)
-         .withColumn("boot_start", F.min("ts").over(boot) - F.expr(f"INTERVAL {INTERVAL_S} SECONDS")))
+    r = (r.withColumn("_s", F.sum("battery_ma").over(in_hour))
+         .withColumn("_n", F.count(F.lit(1)).over(in_hour))
+         .withColumn("_hour_mah", idiv(F.sum("battery_ma").over(hour), F.count(F.lit(1)).over(hour)))
+         .withColumn("_hour_first", F.row_number().over(hour.orderBy("ts")) == 1)
+         .withColumn("_boot_start", F.min("ts").over(boot) - F.expr(f"INTERVAL {INTERVAL_S} SECONDS")))
     # Hours are contiguous in ts order, so a running sum of each hour's total,
     # counted at its first reading, minus the current hour gives the closed hours.
-    r = r.withColumn("through_hour", F.sum(F.when(F.col("hour_first"), F.col("hour_mah"))
-                                          .otherwise(F.lit(0).cast("long"))).over(by_ts))
-    closed = F.col("through_hour") - F.col("hour_mah")
-    start = F.greatest(F.col("hour_start"), F.col("boot_start"))
+    r = r.withColumn("_through", F.sum(F.when(F.col("_hour_first"), F.col("_hour_mah"))
+                                       .otherwise(F.lit(0).cast("long"))).over(by_ts))
+    closed = F.col("_through") - F.col("_hour_mah")
+    start = F.greatest(F.col("hour_start"), F.col("_boot_start"))
     e = F.unix_seconds(F.col("ts")) - F.unix_seconds(start)
-    return r.select("device_id", "boot_id", "ts",
-                    (closed + idiv(F.col("s") * e, F.col("n") * 3600)).alias("net_mah"))
+    r = r.withColumn("net_mah", closed + idiv(F.col("_s") * e, F.col("_n") * 3600))
+    return r.drop("_s", "_n", "_hour_mah", "_hour_first", "_boot_start", "_through", "hour_start")
+
+
+def net_charge_since_boot(readings: DataFrame) -> DataFrame:
+    """Running net charge since boot: closed hours' totals plus the open hour's part so far.
+
+    Within the open hour H the part is ``s * e div (n * 3600)`` where s and n are
+    the running sum and count of currents, and e the seconds from the later of
+    H's start and the boot's first interval start to this reading.
+    """
+    return with_net_charge(current_readings(readings)).select("device_id", "boot_id", "ts", "net_mah")
+
+
+def with_trailing_charge(cur: DataFrame, n: int = 144) -> DataFrame:
+    """Add readings, span_s and trailing_mah to deduplicated readings that carry a current."""
+    w = Window.partitionBy("device_id", "boot_id").orderBy("ts").rowsBetween(-(n - 1), 0)
+    r = (cur.withColumn("readings", F.count(F.lit(1)).over(w).cast("int"))
+         .withColumn("span_s", F.unix_seconds(F.max("ts").over(w)) - F.unix_seconds(F.min("ts").over(w)))
+         .withColumn("_s", F.sum("battery_ma").over(w)))
+    return r.withColumn("trailing_mah", idiv(F.col("span_s") * F.col("_s"), F.col("readings") * 3600)).drop("_s")
 
 
 def trailing_charge(readings: DataFrame, n: int = 144) -> DataFrame:
@@ -88,13 +102,8 @@ def trailing_charge(readings: DataFrame, n: int = 144) -> DataFrame:
     ``span_s * sum(mA) div (count * 3600)`` where span_s is the time the readings
     cover; 0 for a lone reading.
     """
-    w = Window.partitionBy("device_id", "boot_id").orderBy("ts").rowsBetween(-(n - 1), 0)
-    r = (current_readings(readings)
-         .withColumn("readings", F.count(F.lit(1)).over(w).cast("int"))
-         .withColumn("span_s", F.unix_seconds(F.max("ts").over(w)) - F.unix_seconds(F.min("ts").over(w)))
-         .withColumn("s", F.sum("battery_ma").over(w)))
-    return r.select("device_id", "boot_id", "ts", "readings", "span_s",
-                    idiv(F.col("span_s") * F.col("s"), F.col("readings") * 3600).alias("trailing_mah"))
+    return with_trailing_charge(current_readings(readings), n).select(
+        "device_id", "boot_id", "ts", "readings", "span_s", "trailing_mah")
 
 
 def typical_hour_overlay(readings: DataFrame) -> DataFrame:

@@ -44,35 +44,32 @@ def instant_metrics_long(instant: DataFrame) -> DataFrame:
             .where(F.col("value").isNotNull()))
 
 
-def _latest_value(df: DataFrame, col: str) -> DataFrame:
-    """Per (device_id, boot_id), ``col`` at the latest ts."""
-    return (df.groupBy("device_id", "boot_id").agg(F.max(F.struct("ts", col)).alias("_x"))
-            .select("device_id", "boot_id", F.col(f"_x.{col}").alias(col)))
-
-
 def device_status(readings: DataFrame, devices: DataFrame, soc_curves: DataFrame,
                   as_of: dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
     """One status row per device as of ``as_of``: latest reading, charge since boot, trailing charge, SoC.
 
-    The running figures come from the same per-boot windows as their own
-    reports, joined on the latest reading's boot.
+    Readings up to ``as_of`` are deduplicated once; running charge, trailing
+    charge and SoC are added to the same rows by windows sharing one shuffle
+    on (device_id, boot_id), and one aggregate per boot picks each figure at
+    the latest reading that has it.
     """
-    cutoff = as_of_literal(as_of)
-    r = readings.where(F.col("ts") <= cutoff)
-    d = dedup_readings(r)
+    d = dedup_readings(readings.where(F.col("ts") <= as_of_literal(as_of)))
+    cur = d.where(F.col("battery_ma").isNotNull())
+    figures = energy.with_trailing_charge(energy.with_net_charge(cur))
+    figures = battery.soc_of(figures, devices, soc_curves).withColumn(
+        "soc_pct", F.when(F.col("system_mv").isNotNull(), F.col("soc_pct")))
+    per_boot = figures.groupBy("device_id", "boot_id").agg(*[
+        F.max(F.when(F.col(c).isNotNull(), F.struct("ts", c))).alias(f"_{c}")
+        for c in ("net_mah", "trailing_mah", "soc_pct")])
+    boots = d.groupBy("device_id", "boot_id").agg(F.min("ts").alias("boot_first_ts"))
     last = (d.groupBy("device_id").agg(F.max(F.struct("ts", "boot_id", "system_mv", "battery_ma", "solar_mv",
                                                        "solar_ma")).alias("l"))
             .select("device_id", F.col("l.ts").alias("last_ts"), F.col("l.boot_id").alias("boot_id"),
                     "l.system_mv", "l.battery_ma", "l.solar_mv", "l.solar_ma"))
-    boot_start = d.groupBy("device_id", "boot_id").agg(F.min("ts").alias("boot_first_ts"))
-    net = _latest_value(energy.net_charge_since_boot(r), "net_mah")
-    trailing = _latest_value(energy.trailing_charge(r), "trailing_mah")
-    soc = _latest_value(battery.estimate_soc(r, devices, soc_curves).join(
-        d.select("device_id", "ts", "boot_id"), ["device_id", "ts"]), "soc_pct")
-    out = (last.join(boot_start, ["device_id", "boot_id"], "left")
-           .join(net, ["device_id", "boot_id"], "left")
-           .join(trailing, ["device_id", "boot_id"], "left")
-           .join(soc, ["device_id", "boot_id"], "left"))
+    out = (last.join(boots, ["device_id", "boot_id"], "left")
+           .join(per_boot, ["device_id", "boot_id"], "left"))
     return out.select("device_id", "last_ts", "boot_id", "system_mv", "battery_ma", "solar_mv", "solar_ma",
                       (F.unix_seconds("last_ts") - F.unix_seconds("boot_first_ts")).alias("uptime_s"),
-                      "net_mah", "trailing_mah", "soc_pct")
+                      F.col("_net_mah.net_mah").alias("net_mah"),
+                      F.col("_trailing_mah.trailing_mah").alias("trailing_mah"),
+                      F.col("_soc_pct.soc_pct").alias("soc_pct"))
