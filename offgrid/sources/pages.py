@@ -9,6 +9,8 @@ job: it parses to NULL and is quarantined with a reason.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -172,3 +174,24 @@ def adc_inputs(body: Column) -> Column:
     nums = F.regexp_extract_all(body, F.lit(pattern), F.lit(1))
     vals = F.regexp_extract_all(body, F.lit(pattern), F.lit(2))
     return F.arrays_zip(nums.alias("n"), vals.alias("v"))
+
+
+def read_landed_pages(spark, path: str) -> DataFrame:
+    """Read pages landed by a poller as one file per poll into the ``poll_responses`` shape.
+
+    Layout: ``<path>/device_id=<id>/endpoint=<name>/batch_id=<poll epoch>/<file>``.
+    Each file is read whole with the binary file source. A file whose name ends
+    in ``.failed`` records a poll the logger did not answer (``ok`` false,
+    ``body`` NULL; its content, such as the fetch error, is not kept). File
+    sources skip empty files, so a failure marker must not be empty.
+    ``polled_at`` is the poll epoch.
+    """
+    pages = (spark.read.format("binaryFile").option("basePath", path)
+             .load(os.path.join(path, "device_id=*", "endpoint=*", "batch_id=*")))
+    body = F.decode(F.col("content"), "UTF-8")
+    answered = ~F.col("path").endswith(".failed")
+    return pages.select(F.col("device_id").cast("bigint"), F.col("endpoint").cast("string"),
+                        F.col("batch_id").cast("bigint"),
+                        F.timestamp_seconds(F.col("batch_id").cast("bigint")).alias("polled_at"),
+                        answered.alias("ok"), F.when(answered, body).alias("body"))
+

@@ -132,3 +132,24 @@ def test_adc_page_first_occurrence(spark):
     rows = [(DEV, "adc", 1, ts(2026, 1, 1), True, body)]
     got = sorted((r.input_no, r.adc) for r in ingest.parse_adc_page(polls(spark, rows)).collect())
     assert got == [(1, 2080), (2, 11)]
+
+
+def test_landed_page_files_round_trip(spark):
+    import os
+    import tempfile
+
+    from offgrid.sources import pages
+    rows = [(DEV, "memory", 1, ts(2026, 1, 8, 10), True, "<!DOCTYPE HTML><html>0<br />\r\n<br>free memory=\r\n9\r\n"),
+            (DEV, "memory", 2, ts(2026, 1, 8, 10, 1), False, None),
+            (DEV + 1, "powermeter", 3, ts(2026, 1, 8, 10, 2), True, "<!DOCTYPE HTML><html>x<br />\r\n</html>\r\n")]
+    src = polls(spark, rows).withColumn("polled_at", F.timestamp_seconds("batch_id"))
+    path = os.path.join(tempfile.mkdtemp(prefix="offgrid-landing-"), "pages")
+    for device_id, endpoint, batch_id, _, ok, body in rows:
+        folder = os.path.join(path, f"device_id={device_id}", f"endpoint={endpoint}", f"batch_id={batch_id}")
+        os.makedirs(folder)
+        with open(os.path.join(folder, "page.html" if ok else "page.failed"), "w", newline="") as f:
+            f.write(body if ok else "connection timed out")
+    back = pages.read_landed_pages(spark, path)
+    cols = ["device_id", "endpoint", "batch_id", "polled_at", "ok", "body"]
+    assert sorted(tuple(r) for r in back.select(*cols).collect()) == sorted(
+        tuple(r) for r in src.select(*cols).collect())
