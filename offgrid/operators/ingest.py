@@ -51,9 +51,13 @@ def ingest_history(poll_responses: DataFrame, readings: DataFrame) -> Ingest:
              .agg(F.min(F.struct("batch_id", "line_no", *MEASURES)).alias("w"))
              .select("device_id", "ts", *[f"w.{m}" for m in MEASURES], "w.batch_id", "w.line_no"))
     rows = first.join(readings.select("device_id", "ts"), ["device_id", "ts"], "left_anti")
-    stored = rows.select("device_id", "ts", "batch_id", "line_no", F.lit(True).alias("_new"))
-    repeats = (candidates.join(stored, ["device_id", "ts", "batch_id", "line_no"], "left")
-               .where(F.col("_new").isNull()))
+    # Rejects: every candidate but the first arrival, and first arrivals the store
+    # already has. The window and the join share one shuffle on (device_id, ts).
+    w = Window.partitionBy("device_id", "ts").orderBy("batch_id", "line_no")
+    known = readings.select("device_id", "ts").distinct().withColumn("_known", F.lit(True))
+    ranked = (candidates.withColumn("_rank", F.row_number().over(w))
+              .join(known, ["device_id", "ts"], "left"))
+    repeats = ranked.where((F.col("_rank") > 1) | F.col("_known").isNotNull())
     rejects = (rejects_of(lines.where(~F.col("valid")), pg.ENDPOINT_HISTORY, pg.BAD_LINE)
                .unionByName(rejects_of(repeats, pg.ENDPOINT_HISTORY, pg.ALREADY_EXISTS)))
     return Ingest(rows, rejects)
