@@ -160,14 +160,6 @@ def label_value(entries: Column, label: str) -> Column:
     return F.try_element_at(match, F.lit(1))["v"]
 
 
-def label_text(body: Column, label: str) -> Column:
-    """Text after ``=`` on the line starting with ``label``, without a trailing ``,`` or ``<br />``."""
-    raw = F.regexp_extract(body, r"(?m)^\s*" + label + r"[^=\r\n]*=([^\r\n]*)", 1)
-    cleaned = F.regexp_replace(raw, r"\s*(<br\s*/?>)?\s*$", "")
-    cleaned = F.trim(F.regexp_replace(cleaned, r",\s*$", ""))
-    return F.when(F.regexp_extract(body, r"(?m)^\s*(" + label + r")[^=\r\n]*=", 1) != "", cleaned)
-
-
 def adc_inputs(body: Column) -> Column:
     """Array of (input_no, adc) for each complete ``analog input N is V<br`` occurrence, in page order."""
     pattern = r"analog input " + _INT + r" is " + _INT + r"<br"
