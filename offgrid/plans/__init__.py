@@ -1,6 +1,6 @@
 """Runnable jobs: each takes (spark, tables_dir), scans the stored tables and returns a DataFrame.
 
-``reference_sql(name)`` returns the plain-SQL statement of a job's result where
+``plain_sql(name)`` returns the plain-SQL statement of a job's result where
 one can be written (DuckDB dialect over the tables as views of the same names);
 tests compare the Spark plan against it.
 """
@@ -10,12 +10,12 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def plain_sql(name: str) -> str:
     """Plain-SQL statement of what job ``name`` returns (``<name>.sql`` in this package)."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def plain_sql_names() -> list[str]:
     """Names of the jobs that have a plain-SQL statement."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
                   if p.name.endswith(".sql"))

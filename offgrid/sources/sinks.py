@@ -2,7 +2,7 @@
 
 A feed is one JSON array per device, ordered, with NULL fields written as JSON
 nulls. Arrays are assembled per device with ``collect_list`` after a shuffle on
-device_id, so each device's feed is built by one task and the driver never
+device_id, so each device's feed is built by one task and Spark's driver never
 sees the rows; feeds are bounded by their top-k or by the days in the report.
 """
 

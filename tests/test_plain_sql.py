@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from offgrid.plans import jobs, reference_sql, reference_sql_names
+from offgrid.plans import jobs, plain_sql, plain_sql_names
 from tests.compare import assert_same
 from tests.conftest import data_root
 
@@ -12,8 +12,8 @@ SETS = [s for s in ("sf0.001", "odd") if os.path.isdir(os.path.join(data_root(),
 
 
 @pytest.mark.parametrize("table_set", SETS)
-@pytest.mark.parametrize("name", reference_sql_names())
+@pytest.mark.parametrize("name", plain_sql_names())
 def test_job_matches_sql(spark, name, table_set):
     tables_dir = os.path.join(data_root(), table_set)
     df = getattr(jobs, name)(spark, tables_dir)
-    assert_same(df, reference_sql(name), tables_dir)
+    assert_same(df, plain_sql(name), tables_dir)
