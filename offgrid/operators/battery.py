@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from offgrid.functions import idiv, trunc_long
 from offgrid.operators.dims import bounded_broadcast, device_capacity
-from offgrid.operators.readings import dedup_readings
+from offgrid.operators.readings import dedup_readings, localize
 
 # Rest band: rate in [-10, 10) per 1,000 mAh of capacity and voltage above 11,200 mV.
 REST_RATE_LOW, REST_RATE_HIGH, REST_MIN_MV = -10, 10, 11200
@@ -154,3 +154,24 @@ def soc_timeline(readings: DataFrame, devices: DataFrame, soc_curves: DataFrame)
     tracked = F.when(F.col("full_mah") > 0, idiv(100 * F.col("available_mah"), F.col("full_mah")))
     return t.select("device_id", "ts", "soc_pct", tracked.alias("tracked_pct"),
                     (tracked - F.col("soc_pct")).alias("gap_pct"))
+
+
+def capacity_fade(readings: DataFrame, devices: DataFrame, soc_curves: DataFrame) -> DataFrame:
+    """Per device, boot and local day: capacity the coulomb counter has learned is lost, and the day's depth.
+
+    lost_mah and full_mah are the counter's values at the day's last reading;
+    min_available_mah is the day's lowest available charge and full_readings
+    the number of readings at which the battery was counted full. A lost_mah
+    that keeps rising across days marks a battery losing capacity.
+    """
+    t = track_charge(readings, devices, soc_curves)
+    full = F.col("discharged_mah") == 0
+    local = localize(t, devices)
+    return (local.groupBy("device_id", "boot_id", "local_date")
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 F.max(F.struct("ts", "lost_mah", "full_mah")).alias("_last"),
+                 F.min("available_mah").alias("min_available_mah"),
+                 F.count(F.when(full, 1)).alias("full_readings"))
+            .select("device_id", "boot_id", "local_date", "readings",
+                    F.col("_last.lost_mah").alias("lost_mah"), F.col("_last.full_mah").alias("full_mah"),
+                    "min_available_mah", "full_readings"))

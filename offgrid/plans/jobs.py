@@ -287,3 +287,8 @@ def refresh_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All seven JSON feeds of every device, one row per (device_id, feed_name)."""
     return feeds.build_feeds({name: load(spark, tables_dir, name)
                               for name in ("readings", "devices", "poll_responses")})
+
+
+def capacity_fade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learned capacity loss and daily depth of discharge per device, boot and local day."""
+    return battery.capacity_fade(*_soc_inputs(spark, tables_dir))

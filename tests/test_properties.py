@@ -1,6 +1,8 @@
 """Properties over the small table set: order independence, idempotence, shapes, loop equivalence."""
 
+import datetime as dt
 import os
+import zoneinfo
 
 from pyspark.sql import functions as F
 
@@ -73,3 +75,21 @@ def test_latest_keeps_at_most_n(spark):
     out = reports.latest_readings(tables(spark, "readings"), n=5)
     per = [x["count"] for x in out.groupBy("device_id").count().collect()]
     assert per and max(per) <= 5
+
+
+def test_capacity_fade_matches_counter_rows(spark):
+    r, d, c = tables(spark, "readings"), tables(spark, "devices"), tables(spark, "soc_curves")
+    zones = {x.device_id: zoneinfo.ZoneInfo(x.tz) for x in d.collect()}
+    per_day = {}
+    for x in battery.track_charge(r, d, c).collect():
+        utc = x.ts.replace(tzinfo=dt.timezone.utc) if x.ts.tzinfo is None else x.ts
+        day = utc.astimezone(zones[x.device_id]).date()
+        per_day.setdefault((x.device_id, x.boot_id, day), []).append(x)
+    got = {(x.device_id, x.boot_id, x.local_date): x for x in battery.capacity_fade(r, d, c).collect()}
+    assert set(got) == set(per_day)
+    for key, rows in per_day.items():
+        last = max(rows, key=lambda y: y.ts)
+        g = got[key]
+        assert (g.readings, g.lost_mah, g.full_mah) == (len(rows), last.lost_mah, last.full_mah)
+        assert g.min_available_mah == min(y.available_mah for y in rows)
+        assert g.full_readings == sum(1 for y in rows if y.discharged_mah == 0)
