@@ -61,13 +61,16 @@ def device_status(readings: DataFrame, devices: DataFrame, soc_curves: DataFrame
     per_boot = figures.groupBy("device_id", "boot_id").agg(*[
         F.max(F.when(F.col(c).isNotNull(), F.struct("ts", c))).alias(f"_{c}")
         for c in ("net_mah", "trailing_mah", "soc_pct")])
-    boots = d.groupBy("device_id", "boot_id").agg(F.min("ts").alias("boot_first_ts"))
-    last = (d.groupBy("device_id").agg(F.max(F.struct("ts", "boot_id", "system_mv", "battery_ma", "solar_mv",
-                                                       "solar_ma")).alias("l"))
-            .select("device_id", F.col("l.ts").alias("last_ts"), F.col("l.boot_id").alias("boot_id"),
-                    "l.system_mv", "l.battery_ma", "l.solar_mv", "l.solar_ma"))
-    out = (last.join(boots, ["device_id", "boot_id"], "left")
-           .join(per_boot, ["device_id", "boot_id"], "left"))
+    # one aggregate per boot gives its first time and latest reading; the device's
+    # latest boot is then picked from those few rows
+    boots = (d.groupBy("device_id", "boot_id")
+             .agg(F.min("ts").alias("boot_first_ts"),
+                  F.max(F.struct("ts", "system_mv", "battery_ma", "solar_mv", "solar_ma")).alias("l")))
+    last = (boots.groupBy("device_id")
+            .agg(F.max(F.struct(F.col("l.ts").alias("ts"), "boot_id", "boot_first_ts", "l")).alias("b"))
+            .select("device_id", F.col("b.ts").alias("last_ts"), F.col("b.boot_id").alias("boot_id"),
+                    "b.boot_first_ts", "b.l.system_mv", "b.l.battery_ma", "b.l.solar_mv", "b.l.solar_ma"))
+    out = last.join(per_boot, ["device_id", "boot_id"], "left")
     return out.select("device_id", "last_ts", "boot_id", "system_mv", "battery_ma", "solar_mv", "solar_ma",
                       (F.unix_seconds("last_ts") - F.unix_seconds("boot_first_ts")).alias("uptime_s"),
                       F.col("_net_mah.net_mah").alias("net_mah"),
