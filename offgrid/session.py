@@ -38,12 +38,12 @@ def build_session(master: str | None = None, app_name: str = "offgrid",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder from ``spark.checkpoint.dir``.
+    """The cluster's shared checkpoint folder from ``spark.checkpoint.dir`` (or the context's).
 
-    Only when the setting is unset (a local test session) is a fresh private
-    folder created and recorded in the session, so later calls agree.
+    Only when neither is set (a local test session) is a fresh private folder
+    created and recorded in the session, so later calls agree.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
     local = tempfile.mkdtemp(prefix="offgrid-ckpt-")
