@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,15 +14,31 @@ from pyspark.sql import types as T
 BROADCAST_MAX_ROWS = 500_000
 
 
+# A size decision is reused for this many seconds for the same plan in the same
+# application, so the many jobs of one run do not each re-count a dimension.
+DECISION_TTL_S = 600
+_decisions: dict[tuple, tuple[float, bool]] = {}
+
+
+def within_rows(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``; cached briefly)."""
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    now = time.monotonic()
+    hit = _decisions.get(key)
+    if hit and now - hit[0] < DECISION_TTL_S:
+        return hit[1]
+    small = df.limit(max_rows + 1).count() <= max_rows
+    _decisions[key] = (now, small)
+    return small
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only if it is proven to hold at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows of the (small, pre-projected)
     dimension; beyond the bound the join falls back to a shuffle join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if within_rows(df, max_rows) else df
 
 
 def device_zones(devices: DataFrame) -> DataFrame:
