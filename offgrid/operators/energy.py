@@ -88,12 +88,25 @@ def net_charge_since_boot(readings: DataFrame) -> DataFrame:
 
 
 def with_trailing_charge(cur: DataFrame, n: int = 144) -> DataFrame:
-    """Add readings, span_s and trailing_mah to deduplicated readings that carry a current."""
-    w = Window.partitionBy("device_id", "boot_id").orderBy("ts").rowsBetween(-(n - 1), 0)
-    r = (cur.withColumn("readings", F.count(F.lit(1)).over(w).cast("int"))
-         .withColumn("span_s", F.unix_seconds(F.max("ts").over(w)) - F.unix_seconds(F.min("ts").over(w)))
-         .withColumn("_s", F.sum("battery_ma").over(w)))
-    return r.withColumn("trailing_mah", idiv(F.col("span_s") * F.col("_s"), F.col("readings") * 3600)).drop("_s")
+    """Add readings, span_s and trailing_mah to deduplicated readings that carry a current.
+
+    Within a boot, ts is unique and ordered, so the frame of the last ``n``
+    readings starts at the row ``n - 1`` back (or the boot's first row) and its
+    sum is the running sum minus the running sum ``n`` rows back: running
+    frames and ``lag`` only, one pass over the sorted boot.
+    """
+    boot = Window.partitionBy("device_id", "boot_id").orderBy("ts")
+    upto = boot.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    r = (cur.withColumn("_rn", F.row_number().over(boot))
+         .withColumn("_rs", F.sum("battery_ma").over(upto))
+         .withColumn("_first", F.first("ts").over(upto))
+         .withColumn("_back_ts", F.lag("ts", n - 1).over(boot)))
+    r = r.withColumn("_back_rs", F.lag("_rs", n).over(boot))
+    r = (r.withColumn("readings", F.least(F.col("_rn"), F.lit(n)).cast("int"))
+         .withColumn("span_s", F.unix_seconds("ts") - F.unix_seconds(F.coalesce("_back_ts", "_first")))
+         .withColumn("_s", F.col("_rs") - F.coalesce(F.col("_back_rs"), F.lit(0).cast("long"))))
+    r = r.withColumn("trailing_mah", idiv(F.col("span_s") * F.col("_s"), F.col("readings") * 3600))
+    return r.drop("_rn", "_rs", "_first", "_back_ts", "_back_rs", "_s")
 
 
 def trailing_charge(readings: DataFrame, n: int = 144) -> DataFrame:
