@@ -13,6 +13,7 @@ import datetime as dt
 import os
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +22,11 @@ from offgrid.streaming.windows import watermark_of
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    if os.path.isdir(path) and any(not n.startswith(("_", ".")) for n in os.listdir(path)):
+    """The Parquet rows under ``path`` (a stream sink reads through its commit log), or none if it is absent."""
+    try:
         return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 def run_to_sink(spark: SparkSession, stream: DataFrame, store: str, name: str, output_mode: str = "append"):
