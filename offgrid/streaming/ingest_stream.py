@@ -12,12 +12,14 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offgrid.operators import ingest
 from offgrid.operators.readings import MEASURES
 from offgrid.sources import pages as pg
+from offgrid.sources.tables import SCHEMAS
 from offgrid.streaming.sources import run_available, table_stream
 
 
@@ -81,9 +83,30 @@ def refresh_feeds(spark: SparkSession, store: str, readings: DataFrame, devices:
      .option("partitionOverwriteMode", "dynamic").partitionBy("feed_name", "device_id").text(feeds_path))
 
 
+def _empty_kinds(spark: SparkSession) -> dict[str, DataFrame]:
+    """Empty frames with each stored kind's columns, from the parsers applied to empty input."""
+    polls = spark.createDataFrame([], SCHEMAS["poll_responses"])
+    devices = spark.createDataFrame([], SCHEMAS["devices"])
+    lines = pg.history_lines(polls)
+    return {
+        "landed": polls,
+        "history": lines.select("device_id", "ts", *MEASURES, "batch_id", "line_no"),
+        "instant": ingest.parse_instant(polls, devices),
+        "memory": ingest.parse_memory(polls, devices),
+        "hourly": ingest.hourly_snapshots(polls, devices).drop("valid", "raw"),
+        "clock": ingest.ingest_clock(polls, devices).rows,
+        "slots": ingest.drift_slots(polls),
+        "quarantine": ingest.rejects_of(lines, pg.ENDPOINT_HISTORY, pg.BAD_LINE),
+    }
+
+
 def stored(spark: SparkSession, store: str, kind: str) -> DataFrame:
-    """Everything stored for one kind, across epochs (the epoch column dropped)."""
-    return spark.read.parquet(_kind_path(store, kind)).drop("epoch")
+    """Everything stored for one kind, across epochs (the epoch column dropped); empty before any batch."""
+    try:
+        return spark.read.parquet(_kind_path(store, kind)).drop("epoch")
+    except AnalysisException:
+        empty = _empty_kinds(spark)[kind]
+        return spark.createDataFrame([], empty.schema)
 
 
 def ingest_views(spark: SparkSession, store: str) -> dict[str, DataFrame]:

@@ -100,3 +100,14 @@ def test_feeds_refresh_after_each_load(spark):
     assert {r.device_id for r in written.select("device_id").distinct().collect()} <= touched
     interval = written.where(F.col("feed_name") == "interval")
     assert interval.count() == len({r.device_id for r in interval.select("device_id").collect()})
+
+
+def test_continuous_ingest_of_an_empty_landing(spark):
+    src = os.path.join(data_root(), SMALL)
+    work = tempfile.mkdtemp(prefix="offgrid-empty-")
+    landing = os.path.join(work, "landing")
+    for name in ("readings", "devices"):
+        load(spark, src, name).write.parquet(os.path.join(landing, f"{name}.parquet"))
+    load(spark, src, "poll_responses").limit(0).write.parquet(os.path.join(landing, "poll_responses.parquet"))
+    views = ingest_stream.continuous_ingest_tables(spark, landing, os.path.join(work, "store"))
+    assert all(v.count() == 0 for v in views.values())
