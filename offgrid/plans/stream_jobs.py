@@ -85,11 +85,12 @@ def trailing_stream(spark: SparkSession, tables_dir: str, store: str | None = No
     return run_and_close(spark, stream, store, "trailing", ["device_id", "window_end"], remaining)
 
 
-def charge_stream(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+def charge_stream(spark: SparkSession, tables_dir: str, store: str | None = None,
+                  max_files: int | None = None) -> DataFrame:
     """Latest per-boot charge state after streaming all readings."""
     store = store or new_store(spark, "charge_stream")
     devices, curves = load(spark, tables_dir, "devices"), load(spark, tables_dir, "soc_curves")
-    readings = table_stream(spark, tables_dir, "readings").where(F.col("battery_ma").isNotNull())
+    readings = table_stream(spark, tables_dir, "readings", max_files).where(F.col("battery_ma").isNotNull())
     states = charge.charge_stream(battery.soc_of(readings, devices, curves))
     sink = os.path.join(store, "states")
 

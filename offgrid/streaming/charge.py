@@ -3,8 +3,8 @@
 State per (device_id, boot_id) holds what the next readings need: the last
 reading, the running coulomb count (discharged mAh, lost capacity), and the
 open hour's current sum and count with the closed hours' total. Each
-micro-batch's rows are sorted by ts and folded with
-the same formulas as the batch operators, so the final state equals the
+micro-batch's rows are sorted by ts and folded with numpy cumulative sums
+using the same formulas as the batch operators, so the final state equals the
 batch result on the same readings. Readings not newer than the state are
 skipped.
 """
@@ -40,10 +40,75 @@ INTERVAL_US = 600_000_000
 ORDER = ["ts_us", "batch_id", "line_no", "battery_ma_null", "battery_ma", "system_mv_null", "system_mv"]
 
 
-def _trunc_div(a: int, b: int) -> int:
-    """Integer division truncating toward zero."""
-    q = abs(a) // abs(b)
-    return -q if (a < 0) != (b < 0) else q
+def _trunc_div(a, b):
+    """Integer division truncating toward zero, elementwise on int64 arrays (or scalars)."""
+    a = np.asarray(a, dtype=np.int64)
+    b = np.asarray(b, dtype=np.int64)
+    q = np.abs(a) // np.abs(b)
+    return np.where((a < 0) != (b < 0), -q, q)
+
+
+def _coulomb(ts, ma, mv, seed, cap, state):
+    """Vectorized coulomb count over one boot's new readings with voltage and current.
+
+    ``state`` is (track_us, d, lost, cap) or None before the boot's first such
+    reading (which is then the seed). Returns (d, lost) after each row and the
+    new state. Full rows split the rows into segments; with P the segment's
+    running sum of mAh (plus the carried charge in the first segment),
+    ``d = P - max(0, running max of P)``.
+    """
+    if state is None:
+        d0, lost0, cap0, prev = int(seed[0]), 0, int(cap[0]), int(ts[0])
+        upd = slice(1, None)
+    else:
+        prev, d0, lost0, cap0 = state
+        upd = slice(0, None)
+    uts, uma, umv = ts[upd], ma[upd], mv[upd]
+    if len(uts) == 0:
+        return np.array([d0]), np.array([lost0]), (prev, d0, lost0, cap0)
+    prev_ts = np.concatenate([[prev], uts[:-1]])
+    step = _trunc_div(uma * ((uts - prev_ts) // 1000), 3_600_000)
+    full = (umv > FULL_MV) & (uma < FULL_MAX_MA)
+    seg = np.cumsum(full)
+    x = np.where(full, 0, step)
+    frame = pd.DataFrame({"seg": seg, "x": x})
+    p_sum = frame.groupby("seg")["x"].cumsum().to_numpy(np.int64) + np.where(seg == 0, d0, 0)
+    run_max = pd.Series(p_sum).groupby(seg).cummax().to_numpy(np.int64)
+    d = p_sum - np.maximum(0, run_max)
+    d_prev = np.concatenate([[d0], d[:-1]])
+    learned = np.where(full, -d_prev, np.iinfo(np.int64).min)
+    lost = np.maximum(lost0, np.maximum.accumulate(learned))
+    if state is None:
+        d = np.concatenate([[d0], d])
+        lost = np.concatenate([[lost0], lost])
+    return d, lost, (int(uts[-1]), int(d[-1]), int(lost[-1]), cap0)
+
+
+def _net_charge(ts, ma, state):
+    """Vectorized net charge since boot over one boot's new readings with a current.
+
+    ``state`` is (boot_start_us, hour_us, hour_sum, hour_n, closed). Hours are
+    contiguous in ts order; an hour carried from the previous batch continues
+    its running sum and count.
+    """
+    boot_start, hour_us, hour_sum, hour_n, closed = state
+    hours = (ts - INTERVAL_US) - np.mod(ts - INTERVAL_US, HOUR_US)
+    new_group = np.concatenate([[True], hours[1:] != hours[:-1]])
+    group = np.cumsum(new_group) - 1
+    carried = hour_us is not None and hours[0] == hour_us
+    base_sum = np.where(group == 0, hour_sum if carried else 0, 0)
+    base_n = np.where(group == 0, hour_n if carried else 0, 0)
+    frame = pd.DataFrame({"g": group, "ma": ma})
+    s = frame.groupby("g")["ma"].cumsum().to_numpy(np.int64) + base_sum
+    n = frame.groupby("g").cumcount().to_numpy(np.int64) + 1 + base_n
+    last_of_group = np.concatenate([group[1:] != group[:-1], [True]])
+    totals = _trunc_div(s[last_of_group], n[last_of_group])
+    start_closed = closed + (int(_trunc_div(hour_sum, hour_n)) if hour_us is not None and hour_n and not carried else 0)
+    closed_by_group = start_closed + np.concatenate([[0], np.cumsum(totals)[:-1]])
+    e = (ts - np.maximum(hours, boot_start)) // 1_000_000
+    net = closed_by_group[group] + _trunc_div(s * e, n * 3600)
+    new_state = (boot_start, int(hours[-1]), int(s[-1]), int(n[-1]), int(closed_by_group[-1]))
+    return net, new_state
 
 
 def _fold(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -65,31 +130,15 @@ def _fold(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[p
     ts = rows["ts_us"].to_numpy(np.int64)
     ma = rows["battery_ma"].to_numpy(np.int64)
     has_mv = ~rows["system_mv_null"].to_numpy(bool)
-    mv = rows["system_mv"].fillna(0).to_numpy(np.int64)
-    seeds = rows["seed"].to_numpy()
-    caps = rows["cap"].to_numpy()
-    for i in range(len(ts)):
-        t, a = int(ts[i]), int(ma[i])
-        # coulomb count over readings with voltage and current
-        if has_mv[i]:
-            if track_us is None:
-                d, cap, lost = int(seeds[i]), int(caps[i]), 0
-            elif mv[i] > FULL_MV and a < FULL_MAX_MA:
-                lost, d = max(lost, -d), 0
-            else:
-                d = min(0, d + _trunc_div(a * ((t - track_us) // 1000), 3_600_000))
-            track_us = t
-        # net charge since boot: closed hours plus the open hour's share
-        h = (t - INTERVAL_US) - (t - INTERVAL_US) % HOUR_US
-        if hour_us is None or h != hour_us:
-            if hour_us is not None and hour_n:
-                closed += _trunc_div(hour_sum, hour_n)
-            hour_us, hour_sum, hour_n = h, 0, 0
-        hour_sum += a
-        hour_n += 1
-        e = (t - max(hour_us, boot_start)) // 1_000_000
-        net = closed + _trunc_div(hour_sum * e, hour_n * 3600)
-        last_us = t
+    if has_mv.any():
+        t = rows[has_mv]
+        carried = None if track_us is None else (track_us, d, lost, cap)
+        ds, losts, (track_us, d, lost, cap) = _coulomb(
+            t["ts_us"].to_numpy(np.int64), t["battery_ma"].to_numpy(np.int64),
+            t["system_mv"].to_numpy(np.int64), t["seed"].to_numpy(), t["cap"].to_numpy(), carried)
+    nets, (boot_start, hour_us, hour_sum, hour_n, closed) = _net_charge(
+        ts, ma, (boot_start, hour_us, hour_sum, hour_n, closed))
+    net, last_us = int(nets[-1]), int(ts[-1])
     state.update((last_us, boot_start, track_us, d, lost, cap, hour_us, hour_sum, hour_n, closed, net))
     available = None if cap is None else cap - lost + d
     yield pd.DataFrame({"device_id": [key[0]], "boot_id": [key[1]], "last_us": [last_us], "net_mah": [net],
@@ -101,8 +150,8 @@ def charge_stream(readings_with_soc: DataFrame) -> DataFrame:
     """Per (device_id, boot_id) charge state from a stream of readings that carry soc_pct and cap.
 
     Rows without a voltage or a current may have a NULL soc_pct. Emits the
-    updated state of each boot touched by a micro-batch (update mode); the
-    per-row fold is a small loop over one boot's new readings.
+    updated state of each boot touched by a micro-batch (update mode); each
+    boot's new readings are folded with vectorized cumulative sums.
     """
     seed = F.call_function("div", F.col("soc_pct") * F.col("cap"), F.lit(100)) - F.col("cap")
     keyed = readings_with_soc.select("device_id", "boot_id", F.unix_micros("ts").alias("ts_us"), "batch_id",

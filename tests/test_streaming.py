@@ -111,3 +111,30 @@ def test_continuous_ingest_of_an_empty_landing(spark):
     load(spark, src, "poll_responses").limit(0).write.parquet(os.path.join(landing, "poll_responses.parquet"))
     views = ingest_stream.continuous_ingest_tables(spark, landing, os.path.join(work, "store"))
     assert all(v.count() == 0 for v in views.values())
+
+
+def test_charge_stream_carries_state_across_batches(spark):
+    src = os.path.join(data_root(), "odd")
+    work = tempfile.mkdtemp(prefix="offgrid-charge-batches-")
+    landing = os.path.join(work, "landing")
+    for name in ("devices", "soc_curves"):
+        load(spark, src, name).write.parquet(os.path.join(landing, f"{name}.parquet"))
+    readings = load(spark, src, "readings")
+    epoch = F.unix_seconds("ts")
+    lo, hi = readings.select(F.expr("percentile(unix_seconds(ts), array(0.33, 0.66))")).collect()[0][0]
+    target = os.path.join(landing, "readings.parquet")
+    for part in (epoch <= lo, (epoch > lo) & (epoch <= hi), epoch > hi):   # earliest readings land first
+        readings.where(part).coalesce(1).write.mode("append").parquet(target)
+    got = {(r.device_id, r.boot_id): r for r in
+           stream_jobs.charge_stream(spark, landing, os.path.join(work, "store"), max_files=1).collect()}
+    d, c = load(spark, src, "devices"), load(spark, src, "soc_curves")
+    track = battery.track_charge(readings, d, c).groupBy("device_id", "boot_id").agg(
+        F.max(F.struct("ts", "discharged_mah", "lost_mah", "available_mah")).alias("x")).collect()
+    net = energy.net_charge_since_boot(readings).groupBy("device_id", "boot_id").agg(
+        F.max(F.struct("ts", "net_mah")).alias("x")).collect()
+    for x in track:
+        s = got[(x.device_id, x.boot_id)]
+        assert (s.discharged_mah, s.lost_mah, s.available_mah) == (x.x.discharged_mah, x.x.lost_mah,
+                                                                   x.x.available_mah)
+    for x in net:
+        assert got[(x.device_id, x.boot_id)].net_mah == x.x.net_mah
