@@ -51,15 +51,19 @@ def ingest_history(poll_responses: DataFrame, readings: DataFrame) -> Ingest:
              .agg(F.min(F.struct("batch_id", "line_no", *MEASURES)).alias("w"))
              .select("device_id", "ts", *[f"w.{m}" for m in MEASURES], "w.batch_id", "w.line_no"))
     rows = first.join(readings.select("device_id", "ts"), ["device_id", "ts"], "left_anti")
-    # Rejects: every candidate but the first arrival, and first arrivals the store
-    # already has. The window and the join share one shuffle on (device_id, ts).
+    # Rejects in one pass over the parsed lines (empty slots are never rejects):
+    # bad lines, every candidate but the first arrival, and first arrivals the
+    # store already has. Bad lines have no ts, so they never rank among
+    # candidates; the window and the join share one shuffle on (device_id, ts).
     w = Window.partitionBy("device_id", "ts").orderBy("batch_id", "line_no")
     known = readings.select("device_id", "ts").distinct().withColumn("_known", F.lit(True))
-    ranked = (candidates.withColumn("_rank", F.row_number().over(w))
-              .join(known, ["device_id", "ts"], "left"))
-    repeats = ranked.where((F.col("_rank") > 1) | F.col("_known").isNotNull())
-    rejects = (rejects_of(lines.where(~F.col("valid")), pg.ENDPOINT_HISTORY, pg.BAD_LINE)
-               .unionByName(rejects_of(repeats, pg.ENDPOINT_HISTORY, pg.ALREADY_EXISTS)))
+    ranked = (lines.where(~F.col("valid") | (F.col("epoch") != 0))
+              .join(known, ["device_id", "ts"], "left")
+              .withColumn("_rank", F.row_number().over(w)))
+    reason = (F.when(~F.col("valid"), F.lit(pg.BAD_LINE))
+              .when((F.col("_rank") > 1) | F.col("_known").isNotNull(), F.lit(pg.ALREADY_EXISTS)))
+    ranked = ranked.withColumn("_reason", reason)
+    rejects = rejects_of(ranked.where(F.col("_reason").isNotNull()), pg.ENDPOINT_HISTORY, F.col("_reason"))
     return Ingest(rows, rejects)
 
 
