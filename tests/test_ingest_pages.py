@@ -1,4 +1,8 @@
-"""Page parsers on small made-up pages, including cut-off, failed and replayed polls."""
+"""Page parsers on small pages, including cut-off, failed and replayed polls.
+
+Every page body in this file is made up for the tests; the garbage, cut-off and
+impossible-date lines are deliberately corrupted on purpose.
+"""
 
 import datetime as dt
 
@@ -41,6 +45,7 @@ def history_page(lines, time_text="Thu 1/8/2026 10:00:00 PST(-8)", end="</html>\
 def test_history_first_arrival_rejects_and_replay(spark):
     e = 1767866400  # 2026-01-08 10:00 UTC
     page1 = history_page(["0,0,0,0,0,<br />", f"{e},-500,12100,0,0,<br />", f"{e + 600},-400,12000,0,0,<br />"])
+    # made up for the test: a replayed ring with a changed value, a garbage line and a line cut off mid-number
     page2 = history_page([f"{e},-999,11111,0,0,<br />", f"{e + 600},-400,12000,0,0,<br />",
                           "garbage,<br />", f"{e + 1200},-300,11900,10"], end="")  # cut off mid-line
     rows = [(DEV, "powerhistory", 100, ts(2026, 1, 8, 10), True, page1),
@@ -83,7 +88,7 @@ def test_instant_outage_bad_time_bad_line_and_duplicates(spark):
 def test_memory_fallback_time_and_bad_line(spark):
     good = HEAD.format("Thu 1/8/2026 2:00:00 PST(-8)") + "<br>free memory=\r\n9870\r\n<br>raw=\r\n3224\r\n</html>\r\n"
     no_time = HEAD.format("0") + "<br>free memory=\r\n1500\r\n</html>\r\n"
-    cut = HEAD.format("Thu 1/8/2026 2:05:00 PST(-8)") + "<br>free memory=\r\n98"
+    cut = HEAD.format("Thu 1/8/2026 2:05:00 PST(-8)") + "<br>free memory=\r\n98"  # made up: cut off
     rows = [(DEV, "memory", 1, ts(2026, 1, 8, 10, 0, 2), True, good),
             (DEV, "memory", 2, ts(2026, 1, 8, 10, 1, 2), True, no_time),
             (DEV, "memory", 3, ts(2026, 1, 8, 10, 5, 2), True, cut)]

@@ -211,6 +211,7 @@ def test_fit_drift_example(spark):
 
 def test_hourly_generations_and_offsets(spark):
     # (count, total) snapshots (1, -900), (1, -900), (2, -1700), (1, -500): generations (2, -1700) and (1, -500)
+    # made-up hourly pages for the test
     body = "<!DOCTYPE HTML><html>0<br />\r\nhour(UTC),hour(local),batterynet,<br />\r\n{}</html>\r\n"
     snaps = [(1, -900), (1, -900), (2, -1700), (1, -500)]
     polls = [(DEV, "hourly", 1000 + i, ts(2026, 1, 5, i), True,
