@@ -120,12 +120,23 @@ def trailing_charge(readings: DataFrame, n: int = 144) -> DataFrame:
 
 
 def typical_hour_overlay(readings: DataFrame) -> DataFrame:
-    """Each reading beside the mean hourly charge of its UTC hour in the same boot."""
-    bins = hour_of_day_bins(readings).select(
-        "device_id", "boot_id", "hour_utc", F.col("mah_avg").alias("typical_mah"))
+    """Each reading beside the mean hourly charge of its UTC hour in the same boot.
+
+    One deduplicated set and windows only: per (boot, hour) the hour's mAh is
+    marked on its first reading with a current, then per (boot, UTC hour of
+    day) those marks are summed and counted. All windows share one shuffle on
+    (device_id, boot_id), so no second pass over the readings is needed.
+    """
     r = with_hour(dedup_readings(readings)).withColumn("hour_utc", utc_hour(F.col("hour_start")))
-    return (r.join(bins, ["device_id", "boot_id", "hour_utc"], "left")
-            .select("device_id", "boot_id", "ts", "hour_utc", "battery_ma", "typical_mah"))
+    hour = Window.partitionBy("device_id", "boot_id", "hour_start")
+    has_ma = F.col("battery_ma").isNotNull()
+    r = (r.withColumn("_hour_mah", idiv(F.sum("battery_ma").over(hour), F.count("battery_ma").over(hour)))
+         .withColumn("_mark", has_ma & (F.row_number().over(hour.orderBy((~has_ma).cast("int"), "ts")) == 1)))
+    bin_w = Window.partitionBy("device_id", "boot_id", "hour_utc")
+    total = F.sum(F.when(F.col("_mark"), F.col("_hour_mah"))).over(bin_w)
+    hours = F.count(F.when(F.col("_mark"), 1)).over(bin_w)
+    return r.select("device_id", "boot_id", "ts", "hour_utc", "battery_ma",
+                    idiv(total, hours).alias("typical_mah"))
 
 
 def reading_power(readings: DataFrame) -> DataFrame:
