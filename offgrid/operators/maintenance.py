@@ -36,26 +36,34 @@ def staging_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def prune_staging(staged: DataFrame, keep_seconds: int = 7 * 86400, errors_only: bool = False) -> DataFrame:
+def prune_staging(staged: DataFrame, keep_seconds: int = 7 * 86400, errors_only: bool = False,
+                  newest: DataFrame | None = None) -> DataFrame:
     """Keep each device's staged rows of the last ``keep_seconds`` of polls (by batch_id).
 
     With ``errors_only`` accepted rows (``reason`` NULL) are kept whatever their age.
-    The cut-off per device is a small aggregate joined back, not a window.
+    ``newest`` (device_id, _newest) gives each device's latest poll; by default
+    it is the latest batch among the staged rows. The cut-off per device is a
+    small aggregate joined back, not a window.
     """
-    newest = staged.groupBy("device_id").agg(F.max("batch_id").alias("_newest"))
+    if newest is None:
+        newest = staged.groupBy("device_id").agg(F.max("batch_id").alias("_newest"))
+    return staged.join(newest, "device_id").where(_recent(keep_seconds, errors_only)).drop("_newest")
+
+
+def _recent(keep_seconds: int, errors_only: bool = False):
     recent = F.col("batch_id") >= F.col("_newest") - keep_seconds
-    if errors_only:
-        recent = recent | F.col("reason").isNull()
-    return staged.join(newest, "device_id").where(recent).drop("_newest")
-
-
-def prune_report(staged: DataFrame, keep_seconds: int = 7 * 86400) -> DataFrame:
-    """Rows per staged table (endpoint) before and after pruning."""
-    before = staged.groupBy("endpoint").agg(F.count(F.lit(1)).alias("rows_before"))
-    after = (prune_staging(staged, keep_seconds).groupBy("endpoint")
-             .agg(F.count(F.lit(1)).alias("rows_after")))
-    return (before.join(after, "endpoint", "left")
-            .select("endpoint", "rows_before", F.coalesce(F.col("rows_after"), F.lit(0)).alias("rows_after")))
+    return recent | F.col("reason").isNull() if errors_only else recent
+
+
+def prune_report(staged: DataFrame, newest: DataFrame, keep_seconds: int = 7 * 86400) -> DataFrame:
+    """Rows per staged table (endpoint) before and after pruning, in one pass over the staged rows.
+
+    ``newest`` (device_id, _newest) is each device's latest poll epoch.
+    """
+    return (staged.join(newest, "device_id", "left")
+            .groupBy("endpoint")
+            .agg(F.count(F.lit(1)).alias("rows_before"),
+                 F.count(F.when(_recent(keep_seconds), 1)).alias("rows_after")))
 
 
 def merge_replica(local: DataFrame, remote: DataFrame, keys=("device_id", "ts")) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offgrid.operators import readings as rd
 from offgrid.operators import battery, clock, energy, feeds, health, ingest, maintenance, quality, reports, signal
@@ -278,9 +279,10 @@ def snapshot_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prune_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined rows per page kind before and after keeping the last week of polls."""
-    staged = ingest.all_rejects(load(spark, tables_dir, "poll_responses"), load(spark, tables_dir, "readings"),
-                                load(spark, tables_dir, "devices"))
-    return maintenance.prune_report(staged)
+    polls = load(spark, tables_dir, "poll_responses")
+    staged = ingest.all_rejects(polls, load(spark, tables_dir, "readings"), load(spark, tables_dir, "devices"))
+    newest = polls.groupBy("device_id").agg(F.max("batch_id").alias("_newest"))
+    return maintenance.prune_report(staged, newest)
 
 
 def refresh_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
