@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offgrid.operators import battery, signal
+from offgrid.operators import battery
 from offgrid.operators.energy import INTERVAL_S
 from offgrid.session import scratch_path
 from offgrid.sources.tables import load

@@ -3,7 +3,6 @@
 import datetime as dt
 
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from offgrid.functions import idiv, round_ratio, with_local_text_time
 from offgrid.operators import battery, clock, energy, ingest, reports, signal
