@@ -158,3 +158,30 @@ def test_landed_page_files_round_trip(spark):
     cols = ["device_id", "endpoint", "batch_id", "polled_at", "ok", "body"]
     assert sorted(tuple(r) for r in back.select(*cols).collect()) == sorted(
         tuple(r) for r in src.select(*cols).collect())
+
+
+def test_landed_files_ingest_like_the_table(spark):
+    import os
+    import tempfile
+
+    from offgrid.sources import pages
+    from offgrid.sources.tables import load
+    from tests.conftest import data_root
+
+    tables_dir = os.path.join(data_root(), "sf0.001")
+    table = load(spark, tables_dir, "poll_responses").where(F.col("endpoint") == "powerhistory")
+    path = os.path.join(tempfile.mkdtemp(prefix="offgrid-landed-"), "pages")
+    for r in table.distinct().collect():
+        folder = os.path.join(path, f"device_id={r.device_id}", f"endpoint={r.endpoint}", f"batch_id={r.batch_id}")
+        os.makedirs(folder, exist_ok=True)
+        if r.ok and r.body:
+            with open(os.path.join(folder, "page.html"), "w", newline="") as f:
+                f.write(r.body)
+        elif not r.ok:
+            with open(os.path.join(folder, "page.failed"), "w") as f:
+                f.write("no answer")
+    readings = load(spark, tables_dir, "readings")
+    from_files = ingest.ingest_history(pages.read_landed_pages(spark, path), readings).rows
+    from_table = ingest.ingest_history(table, readings).rows
+    assert from_table.count() > 0
+    assert sorted(from_files.collect()) == sorted(from_table.collect())
