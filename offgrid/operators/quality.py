@@ -24,20 +24,23 @@ def bad_clock_readings(readings: DataFrame, ring_hours: int = RING_HOURS) -> Dat
     return flagged.where(F.col("reason").isNotNull()).distinct()
 
 
-def previous_reading(df: DataFrame, ts: str = "ts", carry: tuple[str, ...] = ("boot_id",)) -> DataFrame:
+def previous_reading(df: DataFrame, ts: str = "ts", carry: tuple[str, ...] = ("boot_id",),
+                     day_last: DataFrame | None = None) -> DataFrame:
     """Add ``prev_ts`` (and ``prev_<c>`` for ``carry``): the device's previous row by ``ts``, across boots.
 
     Windows run per (device_id, UTC day), so no task holds a device's whole
     history; the first row of a day takes the last row of the device's
     previous non-empty day from a per-day summary (one row per device-day).
+    ``day_last`` (device_id, _day, _last struct of ts and ``carry``) may supply
+    that summary from a cheaper source; by default it is aggregated from ``df``.
     """
-    day = F.floor(F.unix_seconds(ts) / 86400)
-    d = df.withColumn("_day", day)
+    d = df.withColumn("_day", F.floor(F.unix_seconds(ts) / 86400))
     in_day = Window.partitionBy("device_id", "_day").orderBy(ts)
     d = d.withColumn("prev_ts", F.lag(ts).over(in_day))
     for c in carry:
         d = d.withColumn(f"prev_{c}", F.lag(c).over(in_day))
-    days = d.groupBy("device_id", "_day").agg(F.max(F.struct(ts, *carry)).alias("_last"))
+    days = day_last if day_last is not None else d.groupBy("device_id", "_day").agg(
+        F.max(F.struct(ts, *carry)).alias("_last"))
     by_day = Window.partitionBy("device_id").orderBy("_day")
     days = days.select("device_id", "_day", F.lag("_last").over(by_day).alias("_before"))
     d = d.join(days, ["device_id", "_day"], "left").withColumn("_first", F.col("prev_ts").isNull())
@@ -48,9 +51,29 @@ def previous_reading(df: DataFrame, ts: str = "ts", carry: tuple[str, ...] = ("b
     return d.drop("_day", "_before", "_first")
 
 
+def last_reading_per_day(readings: DataFrame) -> DataFrame:
+    """Per (device_id, UTC day) the last reading's ts and boot_id, from the stored rows directly.
+
+    Among repeats of the latest ts the row deduplication keeps wins: every
+    ordering field is turned so that ``max`` prefers the smallest arrival key,
+    then the smallest measures (NULLs last) and boot_id. A partial aggregate,
+    so it needs no shuffle of the readings themselves.
+    """
+    zero = F.lit(0).cast("long")
+    fields = [F.col("ts"), (zero - F.col("batch_id")).alias("b"), (zero - F.col("line_no")).alias("l")]
+    for m in MEASURES:
+        fields += [F.col(m).isNotNull().alias(f"{m}_set"), (zero - F.col(m)).alias(m)]
+    fields += [(zero - F.col("boot_id")).alias("nb"), F.col("boot_id")]
+    best = (readings.withColumn("_day", F.floor(F.unix_seconds("ts") / 86400))
+            .groupBy("device_id", "_day").agg(F.max(F.struct(*fields)).alias("_w")))
+    return best.select("device_id", "_day", F.struct(F.col("_w.ts").alias("ts"),
+                                                     F.col("_w.boot_id").alias("boot_id")).alias("_last"))
+
+
 def reading_gaps(readings: DataFrame, max_step_s: int = 900, interval_s: int = 600) -> DataFrame:
     """Gaps longer than ``max_step_s`` between consecutive readings of a device, across boots."""
-    r = previous_reading(dedup_readings(readings).select("device_id", "boot_id", "ts"))
+    r = previous_reading(dedup_readings(readings).select("device_id", "boot_id", "ts"),
+                         day_last=last_reading_per_day(readings))
     gap = F.unix_seconds("ts") - F.unix_seconds("prev_ts")
     return (r.where(F.col("prev_ts").isNotNull() & (gap > max_step_s))
             .select("device_id", F.col("prev_ts").alias("gap_start"), F.col("ts").alias("gap_end"),
