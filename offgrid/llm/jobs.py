@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offgrid.llm import exact, line_templates, packing, sharding, simhash, token_files
+from offgrid.llm import bpe, exact, line_templates, main_text as page_text, packing, passages, quality, sharding
+from offgrid.llm import simhash, token_files
 from offgrid.llm.tokens import read_tokenizer
 from offgrid.session import scratch_path
 
@@ -51,3 +52,28 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Each document with its SimHash fingerprint and its group of near duplicates."""
     return simhash.near_duplicates(_table(spark, tables, "documents"), shingle=4, most_bits=4)
+
+
+def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's quality measures and whether the rules keep it."""
+    found = quality.quality_report(_table(spark, tables, "documents"), _table(spark, tables, "labels"))
+    return found.drop("ka", "kb")
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of each document repeats passages of 50 bytes or more from earlier documents."""
+    return passages.passage_report(_table(spark, tables, "documents"), length=50)
+
+
+def main_text(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts, notices, forms and reader comments."""
+    return page_text.main_text(_table(spark, tables, "pages"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """Encode all documents by byte-level BPE and decode them again; digests of the ids and of the decoded bytes."""
+    ranks = bpe.read_ranks("byte_bpe_multi_50k.tiktoken")
+    coded = _table(spark, tables, "documents").select("doc_id", bpe.encode("text", ranks).alias("ids"))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2(bpe.decode("ids", ranks), 256).alias("decoded_sha256"))

@@ -15,6 +15,15 @@ _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
 _loaded: dict[str, PieceEncoder] = {}
 
 
+def cut_pieces(text: str | None) -> list[str]:
+    """``text`` cut where white space starts: "a b" is "a", " b". No usual split pattern joins across these cuts."""
+    if not text:
+        return []
+    if "\0" in text or _LONG_RUN.search(text):
+        return _BEFORE_SPACE.split(text)
+    return text.replace(" ", "\0 ").split("\0")
+
+
 def read_tokenizer(name: str, folder: str | None = None) -> str:
     """The text of tokenizer file ``name`` in ``folder`` (default: the environment's TOKENIZER_DIR).
 
@@ -56,15 +65,7 @@ class PieceEncoder:
     def encode(self, texts: list[str | None], end_id: int) -> list[bytes]:
         """Each text's ids followed by ``end_id``, as little-endian unsigned 32-bit integers; null is empty."""
         end = np.asarray([end_id], "<u4").tobytes()
-        cut = []
-        for text in texts:
-            if not text:
-                cut.append([])
-            elif _LONG_RUN.search(text):
-                cut.append(_BEFORE_SPACE.split(text))
-            else:
-                # a space opens its piece: "a b" is "a", " b"
-                cut.append(text.replace(" ", "\0 ").split("\0") if "\0" not in text else _BEFORE_SPACE.split(text))
+        cut = [cut_pieces(text) for text in texts]
         self._learn(set().union(*cut))
         ids = self._ids
         return [b"".join([ids[p] for p in pieces]) + end for pieces in cut]
