@@ -108,6 +108,8 @@ class Page:
             words = [w for a in _ATTRIBUTE.findall(m[3]) for w in _TOKEN.findall("".join(a).lower())] if m[3] else ()
             self.tag.append(name)
             self.parent.append(open_[-1])
+            # tags such as nav or article state a purpose themselves
+            words = [*words, name] if name != "body" else words
             self.hints.append(tuple({PURPOSES[w] for w in words if w in PURPOSES}))
             self.tags.append(1)
             self.links.append(0)

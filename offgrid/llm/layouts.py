@@ -55,7 +55,8 @@ def layout(prose: list[str], draw: random.Random) -> tuple[str, set[str]]:
     main: set[str] = set()
     body = []
     for k in range(draw.choice((1, 2, 3, 5, 8, 14))):
-        block = text(draw.choice((20, 80, None, None, None)))
+        # some articles have very long paragraphs
+        block = " ".join(text(draw.choice((20, 80, None, None, None))) for _ in range(draw.choice((1,) * 9 + (12,))))
         main.add(block)
         tag = "h1" if not k and draw.random() < 0.7 else draw.choice(("p",) * 8 + ("h2", "blockquote", "li", "pre"))
         inner = f"<b>{escape(block)}<br>" if draw.random() < 0.1 else f"{escape(block)}</{tag}>"
