@@ -19,12 +19,18 @@ MIN_WORDS = 4
 VARIABLE_FIELD = r"(?<!\S)[^\s\d]*+\d\S*+"
 
 
-def template_path(line: Column, leading: int = LEADING_WORDS) -> tuple[Column, Column, Column, Column]:
-    """A line's way down the tree: word count, fixed words, leading words, and a digest of its leaf template."""
-    words = F.regexp_replace(F.trim(F.regexp_replace(line, r"\s+", " ")), VARIABLE_FIELD, "<*>")
+def template(line: Column) -> Column:
+    """A line's words with one space between them and a wildcard for every variable field."""
+    words = F.trim(F.regexp_replace(line, r"\s{2,}|[\t\r\f\x0B]", " "))
+    return F.when(words.rlike("[0-9]"), F.regexp_replace(words, VARIABLE_FIELD, "<*>")).otherwise(words)
+
+
+def tree_path(words: Column, leading: int = LEADING_WORDS) -> dict[str, Column]:
+    """A template's way down the tree: word count, leading words and leaf, and how many words are fixed."""
     count = F.when(words == "", 0).otherwise(F.length(words) - F.length(F.replace(words, F.lit(" "))) + 1)
     wildcards = (F.length(words) - F.length(F.replace(words, F.lit("<*>")))) / 3
-    return count, count - wildcards, F.substring_index(words, " ", leading), F.unhex(F.md5(words))
+    return {"words": count, "leading": F.xxhash64(F.substring_index(words, " ", leading)),
+            "leaf": F.unhex(F.md5(words)), "fixed": count - wildcards}
 
 
 def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n_chars: str | None = "n_chars",
@@ -40,10 +46,10 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n_c
     a, b = row_keys(doc_id, text)
     lines = docs.select(F.col(doc_id).alias("doc_id"), a.alias("ka"), b.alias("kb"),
                         F.posexplode(F.split(F.col(text), "\n")).alias("at", "line"))
-    words, fixed, leading, leaf = template_path(F.col("line"))
-    parsed = stored(lines.select("doc_id", "ka", "kb", "at", words.alias("words"), fixed.alias("fixed"),
-                                 F.xxhash64(leading).alias("leading"), leaf.alias("leaf"))
-                    .where(F.col("fixed") >= min_words).drop("fixed"), "templates")
+    # the template is a column of its own so that it is computed once, not once for each step of the path
+    lines = lines.select("doc_id", "ka", "kb", "at", template(F.col("line")).alias("template"))
+    parsed = stored(lines.select("doc_id", "ka", "kb", "at", *[c.alias(n) for n, c in tree_path(F.col("template")).items()]),
+                    "templates").where(F.col("fixed") >= min_words)
     path = ["words", "leading", "leaf"]
     owner = F.struct("doc_id", "ka", "kb")
     recurring = (parsed.groupBy(*path).agg(F.min(owner).alias("first"), F.max(owner).alias("last"))
