@@ -8,7 +8,6 @@ are cut at sequence ends: only the very last sequence has padding.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from offgrid.llm.common import stored
-from offgrid.llm.tokens import PieceEncoder
+from offgrid.llm.tokens import PieceEncoder, checksum
 
 HASHED = 4096
 DIMS, BITS = 3, 16
@@ -57,7 +56,7 @@ def curve_keys(documents: list[np.ndarray], seed: int = 10) -> np.ndarray:
     planes = np.random.default_rng(seed).standard_normal((HASHED, DIMS)).astype("f4")
     places = np.zeros((len(documents), DIMS))
     for k, ids in enumerate(documents):
-        counts = np.bincount((ids * np.uint32(2654435761)) >> np.uint32(20), minlength=HASHED).astype("f4")
+        counts = np.bincount((ids.astype("u4") * np.uint32(2654435761)) >> np.uint32(20), minlength=HASHED).astype("f4")
         places[k] = counts @ planes / max(1.0, float(np.sqrt(counts @ counts)))
     unit = 1 / (1 + np.exp(-1.7 * places))
     return hilbert_key(np.minimum(unit * (1 << BITS), (1 << BITS) - 1).astype(np.int64))
@@ -68,23 +67,23 @@ def _encode(definition: str, end_id: int, id_type: pa.DataType):
         encoder = PieceEncoder.load(definition)
         for batch in batches:
             ids = encoder.encode(batch.column(1).to_pylist(), end_id)
-            keys = curve_keys([np.frombuffer(i, "<u4") for i in ids])
+            arrays = [np.frombuffer(i, encoder.kind) for i in ids]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).cast(id_type), pa.array(keys), pa.array([zlib.crc32(i) for i in ids], pa.int64()),
-                 pa.array(ids, pa.binary())], ["doc_id", "key", "sum", "ids"])
+                [batch.column(0).cast(id_type), pa.array(curve_keys(arrays)), pa.array([checksum(a) for a in arrays], pa.int64()),
+                 pa.array([len(a) for a in arrays], pa.int64()), pa.array(ids, pa.binary())],
+                ["doc_id", "key", "sum", "tokens", "ids"])
     return encode
 
 
 def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     part, at = TaskContext.get().partitionId(), 0
     for batch in batches:
-        ids = batch.column("ids")
-        ends = at + np.cumsum([len(i) // 4 for i in ids.to_pylist()])
+        ends = at + np.cumsum(batch.column("tokens").to_numpy())
         starts = np.concatenate([[at], ends[:-1]])
         at = int(ends[-1]) if len(ends) else at
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), ids, pa.array(np.full(len(ids), part)), pa.array(starts, pa.int64()),
-             pa.array(ends, pa.int64())], ["doc_id", "ids", "part", "at", "until"])
+            [batch.column("doc_id"), batch.column("tokens"), batch.column("ids"), pa.array(np.full(len(batch), part)),
+             pa.array(starts, pa.int64())], ["doc_id", "tokens", "ids", "part", "at"])
 
 
 def _pieces(length: int, with_ids: bool, id_type: pa.DataType):
@@ -93,15 +92,15 @@ def _pieces(length: int, with_ids: bool, id_type: pa.DataType):
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, cut = [], []
-            for doc, ids, at in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "ids", "at"))):
-                total, start = len(ids) // 4, 0
+            for doc, total, data, at in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "tokens", "ids", "at"))):
+                ids, start = np.frombuffer(data, f"<u{len(data) // total}"), 0
                 while start < total:
                     sequence, offset = divmod(at + start, length)
                     n = min(length - offset, total - start)
-                    piece = ids[4 * start:4 * (start + n)]
-                    rows.append((doc, start, n, zlib.crc32(piece), total, sequence, offset))
+                    piece = ids[start:start + n]
+                    rows.append((doc, start, n, checksum(piece), total, sequence, offset))
                     if with_ids:
-                        cut.append(np.frombuffer(piece, "<i4"))
+                        cut.append(piece.astype("i4"))
                     start += n
             columns = [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 7, [id_type] + [pa.int64()] * 6)]
             if with_ids:
@@ -124,15 +123,16 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4096, with_
     arrow, sql = to_arrow_type(kind), kind.simpleString()
     # ties on the curve, such as copies, are told apart so that a large group spreads over partitions
     order = ["key", "doc_id", "sum"]
-    sorted_ids = (rows.mapInArrow(_encode(tokenizer, end_id, arrow), f"doc_id {sql}, key long, sum long, ids binary")
+    sorted_ids = (rows.mapInArrow(_encode(tokenizer, end_id, arrow), f"doc_id {sql}, key long, sum long, tokens long, ids binary")
                   .repartitionByRange(*order).sortWithinPartitions(*order)
-                  .mapInArrow(_place, f"doc_id {sql}, ids binary, part long, at long, until long"))
+                  .mapInArrow(_place, f"doc_id {sql}, tokens long, ids binary, part long, at long"))
     placed = stored(sorted_ids, "packing")
-    parts = placed.groupBy("part").agg(F.max("until").alias("tokens"))
+    parts = placed.groupBy("part").agg(F.sum("tokens").alias("tokens"))
     before = F.sum("tokens").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     parts = parts.select("part", F.coalesce(before, F.lit(0)).alias("before"))
     # one row per partition of the sort: small whatever the corpus holds
-    placed = placed.join(F.broadcast(parts), "part").select("doc_id", "ids", (F.col("at") + F.col("before")).alias("at"))
+    placed = placed.join(F.broadcast(parts), "part").select(
+        "doc_id", "tokens", "ids", (F.col("at") + F.col("before")).alias("at"))
     schema = (f"doc_id {sql}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
               + ", ids array<int>" * with_ids)
     return placed.mapInArrow(_pieces(length, with_ids, arrow), schema)

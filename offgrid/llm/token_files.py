@@ -1,7 +1,7 @@
 """Token ids on disk as Arrow files of equal-length sequences.
 
-Each file holds record batches with two fixed-size-list columns, ``ids`` and ``mask`` (1 for a token,
-0 for padding). Token i of a file lies in sequence ``i // length``, so a mapped file gives any stretch
+Each file holds record batches with two fixed-size-list columns, ``ids`` and ``mask`` (true for a
+token, false for padding). Token i of a file lies in sequence ``i // length``, so a mapped file gives any stretch
 of tokens without decoding or copying what lies before it. A second small Arrow file beside it lists
 the file's documents with their first token and count. Files follow each other in document order.
 """
@@ -9,7 +9,6 @@ the file's documents with their first token and count. Files follow each other i
 from __future__ import annotations
 
 import uuid
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from offgrid.llm.common import stored
-from offgrid.llm.tokens import PieceEncoder
+from offgrid.llm.tokens import PieceEncoder, checksum
 
 SEQUENCES_PER_BATCH = 256
 
@@ -29,33 +28,35 @@ SEQUENCES_PER_BATCH = 256
 class TokenWriter:
     """Cuts a stream of token bytes into equal-length sequences and writes them batch by batch."""
 
-    def __init__(self, sink, length: int):
+    def __init__(self, sink, length: int, kind: str):
+        self.kind, self._width = kind, np.dtype(kind).itemsize
         self.length, self.tokens, self._held, self._size = length, 0, [], 0
-        self._full = 4 * length * SEQUENCES_PER_BATCH
-        self._schema = pa.schema([("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length))])
+        self._full = self._width * length * SEQUENCES_PER_BATCH
+        self._schema = pa.schema([("ids", pa.list_(pa.from_numpy_dtype(kind), length)),
+                                  ("mask", pa.list_(pa.bool_(), length))])
         self._file = pa.ipc.new_file(sink, self._schema)
 
     def add(self, ids: bytes) -> None:
         self._held.append(ids)
         self._size += len(ids)
-        self.tokens += len(ids) // 4
+        self.tokens += len(ids) // self._width
         if self._size >= self._full:
             data = b"".join(self._held)
             whole = len(data) // self._full * self._full
             for at in range(0, whole, self._full):
-                self._write(np.frombuffer(data, "<u4", self._full // 4, at))
+                self._write(np.frombuffer(data, self.kind, self._full // self._width, at))
             self._held, self._size = [data[whole:]], len(data) - whole
 
     def _write(self, ids: np.ndarray) -> None:
-        padded = np.zeros(-(-len(ids) // self.length) * self.length, "<u4")
+        padded = np.zeros(-(-len(ids) // self.length) * self.length, self.kind)
         padded[:len(ids)] = ids
-        mask = (np.arange(len(padded)) < len(ids)).astype("u1")
+        mask = np.arange(len(padded)) < len(ids)
         self._file.write_batch(pa.RecordBatch.from_arrays(
             [pa.FixedSizeListArray.from_arrays(pa.array(v), self.length) for v in (padded, mask)], schema=self._schema))
 
     def close(self) -> None:
         if self._size:
-            self._write(np.frombuffer(b"".join(self._held), "<u4"))
+            self._write(np.frombuffer(b"".join(self._held), self.kind))
         self._file.close()
 
 
@@ -95,13 +96,13 @@ def _writer(folder: str, definition: str, end_id: int, length: int, id_type: pa.
         index = pa.schema([("doc_id", id_type), ("start", pa.int64()), ("n_tokens", pa.int64())])
         n_docs = 0
         with store.open_output_stream(f"{at}.arrow") as ids_out, store.open_output_stream(f"{at}.docs.arrow") as docs_out:
-            tokens, docs = TokenWriter(ids_out, length), pa.ipc.new_file(docs_out, index)
+            tokens, docs = TokenWriter(ids_out, length, encoder.kind), pa.ipc.new_file(docs_out, index)
             for batch in batches:
                 starts, counts = [], []
                 for ids in encoder.encode(batch.column(1).to_pylist(), end_id):
                     starts.append(tokens.tokens)
-                    counts.append(len(ids) // 4)
                     tokens.add(ids)
+                    counts.append(tokens.tokens - starts[-1])
                 docs.write_batch(pa.RecordBatch.from_arrays(
                     [batch.column(0).cast(id_type), pa.array(starts, pa.int64()), pa.array(counts, pa.int64())],
                     schema=index))
@@ -137,7 +138,7 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for k in range(docs.num_record_batches):
                     found = docs.get_batch(k)
                     starts, counts = found.column("start").to_pylist(), found.column("n_tokens").to_pylist()
-                    sums = [zlib.crc32(tokens.slice(s, n).tobytes()) for s, n in zip(starts, counts)]
+                    sums = [checksum(tokens.slice(s, n)) for s, n in zip(starts, counts)]
                     yield pa.RecordBatch.from_arrays(
                         [found.column("doc_id"), pa.array([s + before for s in starts], pa.int64()),
                          found.column("n_tokens"), pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import os
 import re
+import zlib
+from itertools import islice
 
 import numpy as np
 
-# Pieces that one Python worker remembers before it starts afresh; a piece takes about 200 bytes.
-REMEMBERED_PIECES = 600_000
+# Pieces that one Python worker remembers, at about 200 bytes each. Beyond that it forgets the newer
+# half: common words come early.
+REMEMBERED_PIECES = 900_000
+# Texts cut at a time: bounds the pieces in memory.
+TEXTS_AT_ONCE = 200
 # Runs of three or more white-space characters with a space inside need a closer look at where to cut.
 _LONG_RUN = re.compile(r"\s \s")
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
@@ -46,6 +51,8 @@ class PieceEncoder:
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
+        # two bytes an id where the vocabulary allows
+        self.kind = "<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self._ids: dict[str, bytes] = {}
 
     @classmethod
@@ -55,17 +62,25 @@ class PieceEncoder:
             _loaded[definition] = cls(definition)
         return _loaded[definition]
 
-    def _learn(self, pieces: set[str]) -> None:
-        if len(self._ids) > REMEMBERED_PIECES:
-            self._ids.clear()
-        new = list(pieces - self._ids.keys())
+    def _learn(self, cut: list[list[str]]) -> None:
+        ids = self._ids
+        if len(ids) > REMEMBERED_PIECES:
+            ids = self._ids = dict(islice(ids.items(), REMEMBERED_PIECES // 2))
+        new = list({p for pieces in cut for p in pieces if p not in ids})
         for piece, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._ids[piece] = np.asarray(found.ids, "<u4").tobytes()
+            ids[piece] = np.array(found.ids, self.kind).tobytes()
 
     def encode(self, texts: list[str | None], end_id: int) -> list[bytes]:
-        """Each text's ids followed by ``end_id``, as little-endian unsigned 32-bit integers; null is empty."""
-        end = np.asarray([end_id], "<u4").tobytes()
-        cut = [cut_pieces(text) for text in texts]
-        self._learn(set().union(*cut))
-        ids = self._ids
-        return [b"".join([ids[p] for p in pieces]) + end for pieces in cut]
+        """Each text's ids followed by ``end_id``, as little-endian integers of type ``kind``; null is empty."""
+        end, out = np.array([end_id], self.kind).tobytes(), []
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            cut = [cut_pieces(text) for text in texts[at:at + TEXTS_AT_ONCE]]
+            self._learn(cut)
+            known = self._ids.__getitem__
+            out += [b"".join(map(known, pieces)) + end for pieces in cut]
+        return out
+
+
+def checksum(ids: np.ndarray) -> int:
+    """Unsigned CRC-32 of ids as little-endian unsigned 32-bit integers."""
+    return zlib.crc32(ids.astype("<u4").tobytes())
