@@ -123,8 +123,10 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4096, with_
     arrow, sql = to_arrow_type(kind), kind.simpleString()
     # ties on the curve, such as copies, are told apart so that a large group spreads over partitions
     order = ["key", "doc_id", "sum"]
-    sorted_ids = (rows.mapInArrow(_encode(tokenizer, end_id, arrow), f"doc_id {sql}, key long, sum long, tokens long, ids binary")
-                  .repartitionByRange(*order).sortWithinPartitions(*order)
+    # stored, because a range sort reads its input twice
+    coded = stored(rows.mapInArrow(_encode(tokenizer, end_id, arrow),
+                                   f"doc_id {sql}, key long, sum long, tokens long, ids binary"), "coded")
+    sorted_ids = (coded.repartitionByRange(*order).sortWithinPartitions(*order)
                   .mapInArrow(_place, f"doc_id {sql}, tokens long, ids binary, part long, at long"))
     placed = stored(sorted_ids, "packing")
     parts = placed.groupBy("part").agg(F.sum("tokens").alias("tokens"))

@@ -14,9 +14,10 @@ import numpy as np
 REMEMBERED_PIECES = 900_000
 # Texts cut at a time: bounds the pieces in memory.
 TEXTS_AT_ONCE = 200
-# Runs of three or more white-space characters with a space inside need a closer look at where to cut.
-_LONG_RUN = re.compile(r"\s \s")
-_BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
+# Runs of white space within which a split pattern may keep characters together.
+_LONG_RUN = re.compile(r"\s\s(?:\s|\Z)")
+_SPACE_STARTS = re.compile(r"(?<=\S)(?=\s)")
+_MARKS = frozenset(".,;:!?")
 _loaded: dict[str, PieceEncoder] = {}
 
 
@@ -25,8 +26,8 @@ def cut_pieces(text: str | None) -> list[str]:
     if not text:
         return []
     if "\0" in text or _LONG_RUN.search(text):
-        return _BEFORE_SPACE.split(text)
-    return text.replace(" ", "\0 ").split("\0")
+        return _SPACE_STARTS.split(text)
+    return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -66,9 +67,16 @@ class PieceEncoder:
         ids = self._ids
         if len(ids) > REMEMBERED_PIECES:
             ids = self._ids = dict(islice(ids.items(), REMEMBERED_PIECES // 2))
-        new = list({p for pieces in cut for p in pieces if p not in ids})
-        for piece, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        new = {p for pieces in cut for p in pieces if p not in ids}
+        # punctuation after a letter starts a word of its own, so "word," needs only "word" and ","
+        ends = {p: p.rstrip(".,;:!?") for p in new if p[-1:] in _MARKS}
+        ends = {p: core for p, core in ends.items() if core[-1:].isalpha()}
+        parts = (new - ends.keys()).union(ends.values(), (p[len(core):] for p, core in ends.items()))
+        parts = [p for p in parts if p not in ids]
+        for piece, found in zip(parts, self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
             ids[piece] = np.array(found.ids, self.kind).tobytes()
+        for piece, core in ends.items():
+            ids[piece] = ids[core] + ids[piece[len(core):]]
 
     def encode(self, texts: list[str | None], end_id: int) -> list[bytes]:
         """Each text's ids followed by ``end_id``, as little-endian integers of type ``kind``; null is empty."""
