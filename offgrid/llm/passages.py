@@ -30,6 +30,8 @@ from offgrid.llm.common import free_names
 GRAM = 16
 # Text bytes per bucket of keys; a bucket's keys or windows are sorted in one task's memory.
 BUCKET_BYTES = 8 << 20
+# Text whose windows get their keys at one go; small enough for the processor's cache.
+TEXT_AT_ONCE = 1 << 20
 # Rows without an id count as one document that comes before all others.
 NO_ID = -(1 << 63)
 
@@ -53,8 +55,7 @@ def window_keys(text: np.ndarray, length: int) -> np.ndarray:
     return _sliding(hashes * np.uint64(0x9FB21C651E98DF25), length - GRAM + 1, np.minimum)
 
 
-def _runs(texts: list[bytes], length: int):
-    """Runs of windows with one key: (row of the text, first window, windows, key), in text order."""
+def _runs_of_some(texts: list[bytes], length: int):
     sizes = np.array([len(t) for t in texts], np.int64)
     keys = window_keys(np.frombuffer(b"".join(texts), "u1"), length)
     row = np.repeat(np.arange(len(texts)), sizes)[:len(keys)]
@@ -64,11 +65,25 @@ def _runs(texts: list[bytes], length: int):
     new = np.r_[True, (keys[1:] != keys[:-1]) | (row[1:] != row[:-1])][:len(keys)] | (at % 4096 == 0)
     first = np.flatnonzero(new & inside)
     # a run ends before the next run or where the text leaves no room for a window
-    until = np.minimum(np.r_[np.flatnonzero(new), len(keys)][np.searchsorted(np.flatnonzero(new), first, "right")],
+    starts = np.flatnonzero(new)
+    until = np.minimum(np.r_[starts, len(keys)][np.searchsorted(starts, first, "right")],
                        begin[row[first]] + sizes[row[first]] - length + 1)
     return row[first], at[first], until - first, keys[first]
 
 
+def _runs(texts: list[bytes], length: int):
+    """Runs of windows with one key: (row of the text, first window, windows, key), in text order."""
+    found, some, size, base = [], [], 0, 0
+    for k, text in enumerate(texts):
+        some.append(text or b"")
+        size += len(some[-1])
+        if size >= TEXT_AT_ONCE or k == len(texts) - 1:
+            row, *rest = _runs_of_some(some, length)
+            found.append((row + base, *rest))
+            some, size, base = [], 0, k + 1
+    return tuple(np.concatenate(c) for c in zip(*found)) if found else (np.empty(0, "i8"),) * 3 + (np.empty(0, "u8"),)
+
+
 def _split(bucket: np.ndarray, *columns: np.ndarray):
     """Each bucket with its share of ``columns``."""
     order = np.argsort(bucket, kind="stable")
@@ -89,12 +104,14 @@ def _send_keys(length: int, buckets: int):
     """Keys to their buckets. Keys that several documents of the batch hold are known to repeat."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs = batch.column("id").to_numpy()
-            row, _, _, keys = _runs(batch.column("text").to_pylist(), length)
-            pairs = np.unique(np.rec.fromarrays([keys, docs[row]], names="key,doc")) if len(keys) else None
-            if pairs is None:
+            row, _, _, key = _runs(batch.column("text").cast(pa.binary()).to_pylist(), length)
+            if not len(key):
                 continue
-            key, doc = np.ascontiguousarray(pairs.key), np.ascontiguousarray(pairs.doc)
+            doc = batch.column("id").to_numpy()[row]
+            order = np.lexsort([doc, key])
+            key, doc = key[order], doc[order]
+            new = np.r_[True, (key[1:] != key[:-1]) | (doc[1:] != doc[:-1])]
+            key, doc = key[new], doc[new]
             first = np.r_[True, key[1:] != key[:-1]]
             alone = first & np.r_[first[1:], True]
             rows: dict[int, list] = {}
@@ -132,14 +149,14 @@ def _repeating_keys(table: pa.Table) -> pa.Table:
 _WINDOWS = "bucket long, id long, body long, at int, windows int, context binary"
 
 
-def _send_windows(length: int, buckets: int):
+def _send_windows(length: int, buckets: int, names: tuple[str, str, str]):
     """Windows with repeating keys to their buckets, as the text they span; ``context`` is null where settled here."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs, bodies = batch.column("id").to_pylist(), batch.column("body").to_pylist()
-            texts = batch.column("text").to_pylist()
+            docs, bodies = (batch.column(names[k]).to_pylist() for k in range(2))
+            texts = batch.column(names[2]).cast(pa.binary()).to_pylist()
             row, at, count, keys = _runs(texts, length)
-            repeating = batch.column("keys")
+            repeating = batch.column(batch.num_columns - 1)
             edges = np.searchsorted(row, np.arange(len(texts) + 1))
             chosen = np.zeros(len(row), bool)
             for k in range(len(texts)):
@@ -243,30 +260,32 @@ def _repeats(length: int):
     return find
 
 
-def _keyed(docs: DataFrame, doc_id: str, text: str) -> tuple:
-    return F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)), F.xxhash64(F.lit(8), F.col(text))
-
-
-def repeated_spans(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Bytes of each text covered by a ``length``-byte string that also starts in a document with a smaller id.
+def with_repeated_spans(docs: DataFrame, length: int = 50, doc_id: str = "doc_id",
+                        text: str = "text") -> tuple[DataFrame, str, str]:
+    """``docs`` with two more columns, and their names: starts and ends of repeated spans, null where there are none.
 
-    One row per text that has any: id, body (keys as made by ``_keyed``), starts and ends (arrays of
-    byte positions; spans may overlap). Ids are integers. ``length`` must be at least 24.
+    A span holds bytes covered by a ``length``-byte string that also starts in a document with a smaller
+    id; spans may overlap. Ids are integers. ``length`` must be at least 24.
     """
     if length < 24:
         raise ValueError("passages are at least 24 bytes long")
-    key, body = _keyed(docs, doc_id, text)
-    texts = docs.select(key.alias("id"), body.alias("body"), F.encode(F.col(text), "UTF-8").alias("text"))
-    texts = texts.where(F.octet_length("text") >= length)
-    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    key, body, keys, marks, starts, ends = free_names(docs, "key", "body", "keys", "marks", "starts", "ends")
+    size = docs.agg(F.sum(F.octet_length(text).cast("long"))).first()[0] or 0
     buckets = 1 + size // BUCKET_BYTES
-    repeating = (texts.select("id", "text").mapInArrow(_send_keys(length, buckets), _KEYS)
+    # Both joins below take this very table by the same key, so its texts are shuffled once.
+    rows = docs.withColumns({key: F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)),
+                             body: F.xxhash64(F.lit(8), F.col(text))})
+    repeating = (rows.select(F.col(key).alias("id"), F.col(text).alias("text"))
+                 .mapInArrow(_send_keys(length, buckets), _KEYS)
                  .groupBy("bucket").applyInArrow(_repeating_keys, "id long, key long")
-                 .groupBy("id").agg(F.collect_set("key").alias("keys")))
-    return (texts.join(repeating, "id").mapInArrow(_send_windows(length, buckets), _WINDOWS)
-            .groupBy("bucket").applyInArrow(_repeats(length), "id long, body long, start int, end int")
-            .groupBy("id", "body").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-            .select("id", "body", F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends")))
+                 .groupBy(F.col("id").alias(key)).agg(F.collect_set("key").alias(keys)))
+    found = (rows.join(repeating, key).select(*rows.columns, keys)
+             .mapInArrow(_send_windows(length, buckets, (key, body, text)), _WINDOWS)
+             .groupBy("bucket").applyInArrow(_repeats(length), "id long, body long, start int, end int")
+             .groupBy(F.col("id").alias(key)).agg(F.collect_list(F.struct("body", "start", "end")).alias(marks)))
+    own = F.filter(marks, lambda m: m["body"] == F.col(body))
+    out = rows.join(found, key, "left").withColumn(marks, own)
+    return out.select(*docs.columns, F.col(marks)["start"].alias(starts), F.col(marks)["end"].alias(ends)), starts, ends
 
 
 def cut_spans(text: bytes, starts, ends) -> tuple[list[bytes], int]:
@@ -308,11 +327,8 @@ def passage_report(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", te
     Null texts are empty. Rows without an id count as one document before all others; rows that repeat
     an id do not remove each other's text. An empty table gives no rows.
     """
-    key, body = _keyed(docs, doc_id, text)
-    rows = docs.select(F.col(doc_id).alias("doc_id"), key.alias("id"), body.alias("body"), F.col(text).alias("text"))
-    spans = repeated_spans(docs, length, doc_id, text)
-    return (rows.join(spans, ["id", "body"], "left")
-            .select("doc_id", _digests("text", "starts", "ends").alias("d")).select("doc_id", "d.*"))
+    rows, starts, ends = with_repeated_spans(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), length)
+    return rows.select("doc_id", _digests("text", starts, ends).alias("d")).select("doc_id", "d.*")
 
 
 def drop_repeated_passages(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", text: str = "text",
@@ -322,10 +338,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50, doc_id: str = "doc
     Characters cut in two by a span's end go whole. ``n_chars`` is set to the new length where the
     table has that column.
     """
-    a, b, starts, ends = free_names(docs, "id", "body", "starts", "ends")
-    key, body = _keyed(docs, doc_id, text)
-    spans = repeated_spans(docs, length, doc_id, text).toDF(a, b, starts, ends)
-    out = docs.withColumns({a: key, b: body}).join(spans, [a, b], "left")
+    out, starts, ends = with_repeated_spans(docs, length, doc_id, text)
     out = out.withColumn(text, F.when(F.col(starts).isNull(), F.col(text)).otherwise(
         _remaining(F.when(F.col(starts).isNotNull(), F.col(text)), starts, ends)))
     if n_chars in docs.columns:
