@@ -29,7 +29,9 @@ from offgrid.llm.common import free_names
 
 GRAM = 16
 # Text bytes per bucket of keys; a bucket's keys or windows are sorted in one task's memory.
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 4 << 20
+# Texts whose windows a task collects before it sends them on.
+TEXTS_AT_ONCE = 2500
 # Text whose windows get their keys at one go; small enough for the processor's cache.
 TEXT_AT_ONCE = 1 << 20
 # Rows without an id count as one document that comes before all others.
@@ -146,13 +148,16 @@ def _repeating_keys(table: pa.Table) -> pa.Table:
                      "key": np.r_[key, _joined(table, "known", "u8")].view("i8")})
 
 
-_WINDOWS = "bucket long, id long, body long, at int, windows int, context binary"
+_WINDOWS = "bucket long, id long, body long, at array<int>, windows int, context binary"
 
 
 def _send_windows(length: int, buckets: int, names: tuple[str, str, str]):
-    """Windows with repeating keys to their buckets, as the text they span; ``context`` is null where settled here."""
+    """Windows with repeating keys to their buckets, as the text they span and the places where it stands.
+
+    ``context`` is null for what is known to repeat: text that a smaller id has in the same batch.
+    """
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, len(b), TEXTS_AT_ONCE)):
             docs, bodies = (batch.column(names[k]).to_pylist() for k in range(2))
             texts = batch.column(names[2]).cast(pa.binary()).to_pylist()
             row, at, count, keys = _runs(texts, length)
@@ -169,18 +174,18 @@ def _send_windows(length: int, buckets: int, names: tuple[str, str, str]):
             for (r, *_), context in zip(found, contexts):
                 if docs[r] < owner.get(context, docs[r] + 1):
                     owner[context] = docs[r]
-            out = [(b, docs[r], bodies[r], a, n, context if docs[r] == owner[context] else None)
-                   for (r, a, n, b), context in zip(found, contexts)]
-            merged = []
-            for item in out:
-                last = merged[-1] if merged else None
-                # settled neighbours of one text that touch become one span
-                if (last and item[5] is None and last[5] is None and item[1:3] == last[1:3]
-                        and last[3] <= item[3] <= last[3] + last[4]):
-                    merged[-1] = (*last[:4], item[3] + item[4] - last[3], None)
+            places: dict[tuple, tuple] = {}
+            known: list[list] = []
+            for (r, a, n, b), context in zip(found, contexts):
+                if docs[r] == owner[context]:
+                    places.setdefault((docs[r], bodies[r], context), (b, n, []))[2].append(a)
+                elif known and known[-1][0] == r and known[-1][1] <= a <= known[-1][2]:
+                    known[-1][2] = a + n
                 else:
-                    merged.append(item)
-            types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
+                    known.append([r, a, a + n])
+            merged = [(b, doc, body, at, n, context) for (doc, body, context), (b, n, at) in places.items()]
+            merged += [(k % buckets, docs[r], bodies[r], [a], e - a, None) for k, (r, a, e) in enumerate(known)]
+            types = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.int32(), pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*merged) if merged else [[]] * 6, types)],
                 ["bucket", "id", "body", "at", "windows", "context"])
@@ -238,7 +243,9 @@ def _repeats(length: int):
         settled = table.filter(pa.compute.is_null(table["context"]))
         rest = table.filter(pa.compute.is_valid(table["context"]))
         ids, bodies = rest["id"].to_numpy(), rest["body"].to_numpy()
-        at, count = rest["at"].to_numpy().astype(np.int64), rest["windows"].to_numpy().astype(np.int64)
+        count = rest["windows"].to_numpy().astype(np.int64)
+        at = rest["at"].combine_chunks()
+        places, place = at.flatten().to_numpy(), np.r_[0, np.cumsum(at.value_lengths().to_numpy())]
         text = np.frombuffer(b"".join(rest["context"].to_pylist()), "u1")
         begin = np.cumsum(count + length - 1) - (count + length - 1)
         source = np.repeat(np.arange(len(count)), count)
@@ -251,12 +258,17 @@ def _repeats(length: int):
         # neighbouring hits of one context become one span
         start = np.flatnonzero(hit & ~np.r_[False, hit[:-1] & (source[1:] == source[:-1])][:len(hit)])
         end = np.flatnonzero(hit & ~np.r_[hit[1:] & (source[1:] == source[:-1]), False][:len(hit)])
+        # a span counts at every place where its context stands
         own = source[start]
-        known = settled["at"].to_numpy().astype(np.int64)
+        times = place[own + 1] - place[own]
+        each = np.repeat(np.arange(len(own)), times)
+        base = places[place[own][each] + np.arange(len(each)) - np.repeat(np.cumsum(times) - times, times)]
+        own, start, end = own[each], within[start][each], within[end][each]
+        known = settled["at"].combine_chunks().flatten().to_numpy()
         return pa.table({
             "id": np.r_[ids[own], settled["id"].to_numpy()], "body": np.r_[bodies[own], settled["body"].to_numpy()],
-            "start": np.r_[at[own] + within[start], known].astype("i4"),
-            "end": np.r_[at[own] + within[end] + length, known + settled["windows"].to_numpy() + length - 1].astype("i4")})
+            "start": np.r_[base + start, known].astype("i4"),
+            "end": np.r_[base + end + length, known + settled["windows"].to_numpy() + length - 1].astype("i4")})
     return find
 
 
