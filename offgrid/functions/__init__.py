@@ -2,6 +2,6 @@
 
 from offgrid.functions.arith import idiv, round_ratio, trunc_long
 from offgrid.functions.timefn import (
-    epoch_seconds, utc_wall, local_wall, utc_hour, floor_to, from_epoch,
+    utc_wall, local_wall, utc_hour, floor_to, from_epoch,
     wall_epoch, tz_offset_seconds, with_local_text_time,
 )

@@ -20,14 +20,9 @@ def _utc() -> Column:
     return F.lit("UTC")
 
 
-def epoch_seconds(ts: Column) -> Column:
-    """Whole epoch seconds of a UTC instant (floor for sub-second times)."""
-    return F.unix_seconds(ts)
-
-
 def from_epoch(seconds: Column) -> Column:
-    """UTC instant from epoch seconds."""
-    return F.timestamp_seconds(seconds)
+    """UTC instant from epoch seconds; NULL outside the years 1 to 9999."""
+    return F.when(seconds.between(-62_135_596_800, 253_402_300_799), F.timestamp_seconds(seconds))
 
 
 def utc_wall(ts: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offgrid.functions import idiv, trunc_long
-from offgrid.operators.dims import device_capacity, within_rows
+from offgrid.operators.dims import device_capacity
 from offgrid.operators.readings import dedup_readings, localize
 
 # Rest band: rate in [-10, 10) per 1,000 mAh of capacity and voltage above 11,200 mV.
@@ -24,11 +24,8 @@ FULL_MV, FULL_MAX_MA = 13000, 1000
 
 def curve_sets(soc_curves: DataFrame) -> DataFrame:
     """One row per mode with its curves sorted by rate: (mode, curves array<struct<rate, mv>>)."""
-    per_mode = (soc_curves.dropDuplicates(["mode", "rate"])
-                .groupBy("mode")
-                .agg(F.array_sort(F.collect_list(F.struct("rate", "mv"))).alias("curves")))
-    # at most one row per mode; the curve table itself is checked, before its aggregation
-    return F.broadcast(per_mode) if within_rows(soc_curves.select("mode", "rate", "mv"), 10_000) else per_mode
+    return (soc_curves.dropDuplicates(["mode", "rate"])
+            .groupBy("mode").agg(F.array_sort(F.collect_list(F.struct("rate", "mv"))).alias("curves")))
 
 
 def _rest_soc(v):

@@ -1,70 +1,16 @@
-"""Dimension tables: size-checked broadcast and the calendar dimensions."""
+"""Dimensions of the fleet, reduced to the columns that joins need; Spark's statistics choose the join."""
 
 from __future__ import annotations
 
-import time
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# A dimension is broadcast only when it has at most this many rows; a larger
-# one joins by shuffle instead. One row of devices or calibration after
-# projection is well under 100 bytes, so the bound keeps a broadcast under ~50 MB.
-BROADCAST_MAX_ROWS = 500_000
-
-
-# A size decision is reused for this many seconds for the same plan in the same
-# application, so the many jobs of one run do not each re-count a dimension.
-DECISION_TTL_S = 600
-_decisions: dict[tuple, tuple[float, bool]] = {}
-
-
-def within_rows(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``; cached briefly)."""
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
-    now = time.monotonic()
-    hit = _decisions.get(key)
-    if hit and now - hit[0] < DECISION_TTL_S:
-        return hit[1]
-    small = df.limit(max_rows + 1).count() <= max_rows
-    _decisions[key] = (now, small)
-    return small
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it is proven to hold at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows of the (small, pre-projected)
-    dimension; beyond the bound the join falls back to a shuffle join.
-    """
-    return F.broadcast(df) if within_rows(df, max_rows) else df
 
 
 def device_zones(devices: DataFrame) -> DataFrame:
-    """(device_id, tz) for the devices that have a zone, checked for broadcast."""
-    return bounded_broadcast(devices.select("device_id", "tz").where(F.col("tz").isNotNull()))
+    """(device_id, tz) for the devices that have a zone."""
+    return devices.select("device_id", "tz").where(F.col("tz").isNotNull())
 
 
 def device_capacity(devices: DataFrame, default_mah: int = 300_000) -> DataFrame:
     """(device_id, cap): nominal capacity, ``default_mah`` when unknown."""
-    return bounded_broadcast(devices.select(
-        "device_id", F.coalesce(F.col("capacity_mah"), F.lit(default_mah)).cast("long").alias("cap")))
-
-
-MONTHS = [
-    # month number, abbreviation, name, days in a common year
-    (1, "Jan", "January", 31), (2, "Feb", "February", 28), (3, "Mar", "March", 31),
-    (4, "Apr", "April", 30), (5, "May", "May", 31), (6, "Jun", "June", 30),
-    (7, "Jul", "July", 31), (8, "Aug", "August", 31), (9, "Sep", "September", 30),
-    (10, "Oct", "October", 31), (11, "Nov", "November", 30), (12, "Dec", "December", 31),
-]
-
-
-def calendar_dims(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
-    """The month dimension (12 rows) and the hour-of-day dimension (24 rows)."""
-    months = spark.createDataFrame(MONTHS, T.StructType([
-        T.StructField("month_id", T.IntegerType()), T.StructField("abbr", T.StringType()),
-        T.StructField("name", T.StringType()), T.StructField("days", T.IntegerType())]))
-    hours = spark.range(24).select(F.col("id").cast("int").alias("hour_id"))
-    return months, hours
+    return devices.select("device_id", F.coalesce(F.col("capacity_mah"), F.lit(default_mah)).cast("long").alias("cap"))

@@ -6,20 +6,19 @@ Running a stream job again with the same ``store`` continues from its checkpoint
 
 from __future__ import annotations
 
-import datetime as dt
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offgrid.operators import battery
-from offgrid.operators.energy import INTERVAL_S
+from offgrid.operators import signal
+from offgrid.operators.readings import MEASURES, dedup_readings
 from offgrid.session import scratch_path
+from offgrid.sources import pages
 from offgrid.sources.tables import load
-from offgrid.streaming import charge, dedup, ingest_stream, windows
-from offgrid.streaming.runs import run_and_close, run_to_sink, since
-from offgrid.streaming.sources import run_available, table_stream
+from offgrid.streaming import ingest_stream, windows
+from offgrid.streaming.land import land
+from offgrid.streaming.sources import table_stream
 
 
 def new_store(spark: SparkSession, name: str) -> str:
@@ -33,72 +32,40 @@ def continuous_ingest(spark: SparkSession, tables_dir: str, store: str | None =
     return ingest_stream.continuous_ingest_tables(spark, tables_dir, store)["history"]
 
 
-def dedup_stream(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """First arrival of each ring row, deduplicated in the stream with bounded per-device state."""
+def dedup_stream(spark: SparkSession, tables_dir: str, store: str | None = None,
+                 max_files: int | None = None) -> DataFrame:
+    """First arrival of each ring row; replays within a micro-batch are dropped before they are stored."""
     store = store or new_store(spark, "dedup_stream")
-    rows = dedup.ring_rows(table_stream(spark, tables_dir, "poll_responses"))
-    _, sink = run_to_sink(spark, dedup.dedup_stream(rows), store, "rows")
-    return spark.read.parquet(sink)
+    lines = pages.history_lines(table_stream(spark, tables_dir, "poll_responses", max_files))
+    rows = lines.where(F.col("valid") & (F.col("epoch") != 0)).select("device_id", "ts", *MEASURES, "batch_id", "line_no")
+    return dedup_readings(land(rows, store, "rows", dedup_readings))
 
 
-def _interval_result(spark: SparkSession, tables_dir: str, store: str) -> DataFrame:
-    cal = load(spark, tables_dir, "sensor_calibration")
-    stream = windows.interval_stream(table_stream(spark, tables_dir, "adc_samples"), cal)
-    static = load(spark, tables_dir, "adc_samples")
+def interval_stream(spark: SparkSession, tables_dir: str, store: str | None = None,
+                    max_files: int | None = None) -> DataFrame:
+    """Ten-minute calibrated readings from streamed raw samples."""
+    store = store or new_store(spark, "interval_stream")
+    samples = land(table_stream(spark, tables_dir, "adc_samples", max_files), store, "samples")
+    return signal.interval_averages(samples, load(spark, tables_dir, "sensor_calibration"))
 
-    def remaining(mark: dt.datetime | None) -> DataFrame:
-        return windows.interval_stream(static.where(since("ts", mark, 2 * INTERVAL_S)), cal).where(
-            since("ts", mark, INTERVAL_S))
-    return run_and_close(spark, stream, store, "intervals", ["device_id", "ts"], remaining)
 
-
-def interval_stream(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """Ten-minute calibrated readings from streamed raw samples, each window emitted once."""
-    return _interval_result(spark, tables_dir, store or new_store(spark, "interval_stream"))
-
-
-def hourly_stream(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """Hourly net charge chained on the ten-minute stream: the ten-minute sink is streamed again."""
+def hourly_stream(spark: SparkSession, tables_dir: str, store: str | None = None,
+                  max_files: int | None = None) -> DataFrame:
+    """Hourly net charge of the ten-minute readings from streamed raw samples."""
     store = store or new_store(spark, "hourly_stream")
-    intervals = _interval_result(spark, tables_dir, store)
-    schema = intervals.schema
-    parts = [spark.readStream.schema(schema).parquet(os.path.join(store, p))
-             for p in ("intervals", "intervals_closed")]
-    stream = windows.hourly_stream(parts[0].unionByName(parts[1]))
-
-    def remaining(mark: dt.datetime | None) -> DataFrame:
-        return windows.hourly_stream(intervals.where(since("ts", mark, 3 * 3600))).where(
-            since("hour_start", mark, 3600))
-    return run_and_close(spark, stream, store, "hours", ["device_id", "hour_start"], remaining)
+    return windows.hourly_of_intervals(interval_stream(spark, tables_dir, store, max_files))
 
 
-def trailing_stream(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """Sliding 24-hour net charge every ten minutes from streamed readings."""
+def trailing_stream(spark: SparkSession, tables_dir: str, store: str | None = None,
+                    max_files: int | None = None) -> DataFrame:
+    """Net charge over sliding 24-hour windows every ten minutes from streamed readings."""
     store = store or new_store(spark, "trailing_stream")
-    stream = windows.trailing_stream(table_stream(spark, tables_dir, "readings"))
-    static = load(spark, tables_dir, "readings")
-    day = 24 * 3600
-
-    def remaining(mark: dt.datetime | None) -> DataFrame:
-        return windows.trailing_stream(static.where(since("ts", mark, day + 2 * INTERVAL_S))).where(
-            since("window_end", mark, INTERVAL_S) if mark is not None else F.lit(True))
-    return run_and_close(spark, stream, store, "trailing", ["device_id", "window_end"], remaining)
+    return windows.trailing_windows(land(table_stream(spark, tables_dir, "readings", max_files), store, "readings"))
 
 
 def charge_stream(spark: SparkSession, tables_dir: str, store: str | None = None,
                   max_files: int | None = None) -> DataFrame:
     """Latest per-boot charge state after streaming all readings."""
     store = store or new_store(spark, "charge_stream")
-    devices, curves = load(spark, tables_dir, "devices"), load(spark, tables_dir, "soc_curves")
-    readings = table_stream(spark, tables_dir, "readings", max_files).where(F.col("battery_ma").isNotNull())
-    states = charge.charge_stream(battery.soc_of(readings, devices, curves))
-    sink = os.path.join(store, "states")
-
-    def write(df: DataFrame, epoch: int) -> None:
-        df.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").parquet(os.path.join(sink, f"epoch={epoch}"))
-    run_available(states.writeStream.outputMode("update").foreachBatch(write), os.path.join(store, "checkpoint"))
-    latest = (spark.read.parquet(sink).groupBy("device_id", "boot_id")
-              .agg(F.max(F.struct("epoch", "last_ts", "net_mah", "discharged_mah", "lost_mah",
-                                  "available_mah")).alias("s")))
-    return latest.select("device_id", "boot_id", "s.last_ts", "s.net_mah", "s.discharged_mah", "s.lost_mah",
-                         "s.available_mah")
+    readings = land(table_stream(spark, tables_dir, "readings", max_files), store, "readings")
+    return windows.charge_states(readings, load(spark, tables_dir, "devices"), load(spark, tables_dir, "soc_curves"))

@@ -117,7 +117,9 @@ def history_lines(poll_responses: DataFrame) -> DataFrame:
     names = ["epoch", "battery_ma", "system_mv", "solar_ma", "solar_mv"]
     lines = explode_ring(polls.select("device_id", "batch_id", "body"), 5, names,
                          ["bigint", "int", "int", "int", "int"])
-    return lines.drop("body").withColumn("ts", F.when(F.col("valid"), from_epoch(F.col("epoch"))))
+    # an epoch that is no time makes a bad line
+    lines = lines.drop("body").withColumn("ts", F.when(F.col("valid"), from_epoch(F.col("epoch"))))
+    return lines.withColumn("valid", F.col("valid") & F.col("ts").isNotNull())
 
 
 _CATEGORY_LINE = r"^[^,]*,([A-Za-z]+)," + _INT + r",[^,]*,<br />$"

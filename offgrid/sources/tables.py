@@ -81,8 +81,3 @@ def table_path(base: str, name: str) -> str:
 def load(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Scan one stored table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
-
-
-def load_all(spark: SparkSession, base: str, names=TABLES) -> dict[str, DataFrame]:
-    """Scan several tables at once (lazily; nothing is read until an action)."""
-    return {name: load(spark, base, name) for name in names}

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from offgrid.operators import ingest
 from offgrid.operators.readings import MEASURES
 from offgrid.sources import pages as pg
 from offgrid.sources.tables import SCHEMAS
+from offgrid.streaming.land import read_store
 from offgrid.streaming.sources import run_available, table_stream
 
 
@@ -102,11 +102,7 @@ def _empty_kinds(spark: SparkSession) -> dict[str, DataFrame]:
 
 def stored(spark: SparkSession, store: str, kind: str) -> DataFrame:
     """Everything stored for one kind, across epochs (the epoch column dropped); empty before any batch."""
-    try:
-        return spark.read.parquet(_kind_path(store, kind)).drop("epoch")
-    except AnalysisException:
-        empty = _empty_kinds(spark)[kind]
-        return spark.createDataFrame([], empty.schema)
+    return read_store(spark, _kind_path(store, kind), _empty_kinds(spark)[kind].schema)
 
 
 def ingest_views(spark: SparkSession, store: str) -> dict[str, DataFrame]:

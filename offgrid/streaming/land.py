@@ -1,0 +1,40 @@
+"""Landing a stream in a store: the part of every stream job that must survive stops and restarts.
+
+Each micro-batch is written to an epoch folder of its own, which a retried batch overwrites. Nothing is
+dropped for being late and nothing final is stored, so results computed from the store are those of the
+batch rules on everything that has arrived, however it was split, ordered or interrupted.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from offgrid.streaming.sources import run_available
+
+
+def read_store(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet rows under ``path``; none before anything was written. An unreadable store is an error."""
+    try:
+        # by name, as the folders add a column of their own
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def land(stream: DataFrame, store: str, name: str, shrink=lambda batch: batch) -> DataFrame:
+    """Run ``stream`` over everything available into ``store/name`` and return all rows landed there so far.
+
+    ``shrink`` may drop rows of a micro-batch that cannot matter, keeping its columns.
+    """
+    path = os.path.join(store, name)
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        shrink(batch).write.mode("overwrite").parquet(os.path.join(path, f"epoch={epoch}"))
+    run_available(stream.writeStream.foreachBatch(write), os.path.join(store, f"{name}_checkpoint"))
+    return read_store(stream.sparkSession, path, stream.schema)

@@ -1,88 +1,27 @@
-"""Event-time window streams: ten-minute readings from raw bursts, hourly charge, trailing charge.
-
-Windows are aggregated with a watermark in append mode, so each window's row
-is emitted once, when the watermark passes its end, and state for closed
-windows is dropped. At the end of an input (``close``) the windows still open
-are computed once from the rows they cover and appended; they were never
-emitted, so nothing is emitted twice.
-"""
+"""Windowed and per-boot results over landed rows, computed once the input is closed."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offgrid.functions import idiv
-from offgrid.operators import signal
+from offgrid.operators import battery, energy
 from offgrid.operators.energy import INTERVAL_S
 
 
-def burst_stream(samples: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Burst summaries from a sample stream: repeats dropped within the watermark, one row per burst-channel.
-
-    On a batch DataFrame the same plan runs without a watermark (used to close open windows).
-    """
-    if samples.isStreaming:
-        s = samples.withWatermark("ts", delay).dropDuplicatesWithinWatermark(signal.SAMPLE_KEY)
-    else:
-        s = samples.dropDuplicates(signal.SAMPLE_KEY)
-    b = (s.groupBy(*signal.BURST_KEY, F.window("ts", f"{INTERVAL_S} seconds").alias("w"))
-         .agg(F.min("ts").alias("ts"), F.count(F.lit(1)).alias("sample_count"), F.sum("adc").alias("adc_sum")))
-    return b.withColumn("adc_mean", idiv(F.col("adc_sum"), F.col("sample_count")))
-
-
-def interval_stream(samples: DataFrame, calibration: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Ten-minute wide readings from a raw sample stream (tumbling windows, emitted once)."""
-    b = burst_stream(samples, delay)
-    per_burst = b.groupBy("device_id", "w", "boot_id", "burst_id").agg(*[
-        F.max(F.when(F.col("channel") == ch, F.col("adc_mean"))).alias(f"mean_{ch}") for ch in signal.CHANNELS])
-    per_window = per_burst.groupBy("device_id", "w").agg(
-        F.count(F.lit(1)).alias("bursts"),
-        *[F.sum(f"mean_{ch}").alias(f"s_{ch}") for ch in signal.CHANNELS],
-        *[F.count(f"mean_{ch}").alias(f"n_{ch}") for ch in signal.CHANNELS])
-    return _calibrate_windows(per_window.select("device_id", F.col("w.start").alias("window_start"), "*")
-                              .drop("w"), calibration)
-
-
-def _calibrate_windows(per_window: DataFrame, calibration: DataFrame) -> DataFrame:
-    w = per_window.join(signal.calibration_wide(calibration), "device_id", "left")
-    values = {}
-    for ch in signal.CHANNELS:
-        cal = F.col(f"cal_{ch}")
-        mv = F.when((F.col(f"n_{ch}") > 0) & cal.isNotNull(),
-                    signal.pin_mv(F.col(f"s_{ch}"), F.col(f"n_{ch}"), cal["offset_mv"]))
-        values[signal.CHANNEL_COLUMNS[ch]] = signal.to_units(mv, cal["a"], cal["bn"], cal["bd"])
-    return w.select("device_id", (F.col("window_start") + F.expr(f"INTERVAL {INTERVAL_S} SECONDS")).alias("ts"),
-                    *[v.alias(k) for k, v in values.items()], "bursts")
-
-
-def hourly_stream(intervals: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Hourly net charge from a stream of ten-minute rows; a row covers the ten minutes before its ts."""
-    r = intervals.where(F.col("battery_ma").isNotNull()).withWatermark("ts", delay)
-    # ts - 10 min in [h, h + 1 hour) is ts in [h + 10 min, h + 1 hour + 10 min): an offset hour window
-    offset = f"{INTERVAL_S // 60} minutes"
-    h = (r.groupBy("device_id", F.window("ts", "1 hour", "1 hour", offset).alias("w"))
-         .agg(F.count(F.lit(1)).alias("readings"), F.sum("battery_ma").alias("s")))
-    start = F.col("w.start") - F.expr(f"INTERVAL {INTERVAL_S} SECONDS")
-    return h.select("device_id", start.alias("hour_start"), "readings",
-                    idiv(F.col("s"), F.col("readings")).alias("battery_mah"))
-
+def hourly_of_intervals(intervals: DataFrame) -> DataFrame:
+    """Hourly net charge of ten-minute rows; a row covers the ten minutes before its ts."""
+    start = F.date_trunc("hour", F.col("ts") - F.expr(f"INTERVAL {INTERVAL_S} SECONDS"))
+    hours = (intervals.where(F.col("battery_ma").isNotNull()).groupBy("device_id", start.alias("hour_start"))
+             .agg(F.count(F.lit(1)).alias("readings"), F.sum("battery_ma").alias("s")))
+    return hours.select("device_id", "hour_start", "readings", idiv(F.col("s"), F.col("readings")).alias("battery_mah"))
 
-def trailing_stream(readings: DataFrame, delay: str = "26 hours") -> DataFrame:
-    """Net charge over sliding 24-hour windows every ten minutes from a readings stream.
 
-    Readings are first reduced to the first arrival per (device_id, ts) within
-    the watermark, then summed per window.
-    """
-    r = readings.withWatermark("ts", delay)
-    first = (r.groupBy("device_id", "ts")
-             .agg(F.min(F.struct("batch_id", "line_no", F.col("battery_ma").isNull().alias("n"),
-                                 "battery_ma")).alias("k"))
-             .select("device_id", "ts", F.col("k.battery_ma").alias("battery_ma"))
-             .where(F.col("battery_ma").isNotNull()))
-    w = (first.groupBy("device_id", F.window("ts", "24 hours", f"{INTERVAL_S} seconds").alias("w"))
+def trailing_windows(readings: DataFrame) -> DataFrame:
+    """Net charge over 24-hour windows that start every ten minutes, from first arrivals with a current."""
+    w = (energy.current_readings(readings)
+         .groupBy("device_id", F.window("ts", "24 hours", f"{INTERVAL_S} seconds").alias("w"))
          .agg(F.count(F.lit(1)).alias("readings"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
               F.sum("battery_ma").alias("s")))
     span = F.unix_seconds("last_ts") - F.unix_seconds("first_ts")
@@ -90,10 +29,11 @@ def trailing_stream(readings: DataFrame, delay: str = "26 hours") -> DataFrame:
                     idiv(span * F.col("s"), F.col("readings") * 3600).alias("trailing_mah"))
 
 
-def watermark_of(query) -> dt.datetime | None:
-    """The query's last event-time watermark as a UTC datetime (None before any)."""
-    progress = query.lastProgress or {}
-    mark = (progress.get("eventTime") or {}).get("watermark")
-    if not mark:
-        return None
-    return dt.datetime.strptime(mark, "%Y-%m-%dT%H:%M:%S.%fZ").replace(tzinfo=dt.timezone.utc)
+def charge_states(readings: DataFrame, devices: DataFrame, soc_curves: DataFrame) -> DataFrame:
+    """Each boot's newest net charge and its newest coulomb-counted figures."""
+    def newest(rows: DataFrame, *columns: str) -> DataFrame:
+        return (rows.groupBy("device_id", "boot_id").agg(F.max_by(F.struct(*columns), "ts").alias("s"))
+                .select("device_id", "boot_id", "s.*"))
+    net = newest(energy.net_charge_since_boot(readings).withColumn("last_ts", F.col("ts")), "last_ts", "net_mah")
+    track = newest(battery.track_charge(readings, devices, soc_curves), "discharged_mah", "lost_mah", "available_mah")
+    return net.join(track, ["device_id", "boot_id"], "left")

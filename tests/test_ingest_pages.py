@@ -63,6 +63,15 @@ def test_history_first_arrival_rejects_and_replay(spark):
     assert ingest.ingest_history(pr, stored).rows.count() == 0
 
 
+def test_impossible_epochs_are_rejected_without_stopping_the_load(spark):
+    # made up for the test: an epoch of 17 digits beside a good line
+    page = history_page(["99999999999999999,-1,1,1,1,<br />", "1767866400,-500,12100,0,0,<br />"])
+    result = ingest.ingest_history(polls(spark, [(DEV, "powerhistory", 100, ts(2026, 1, 8, 10), True, page)]),
+                                   empty_readings(spark))
+    assert [r.battery_ma for r in result.rows.collect()] == [-500]
+    assert [(r.line_no, r.reason) for r in result.rejects.collect()] == [(1, "bad line")]
+
+
 def instant_page(values, time_text="Thu 1/8/2026 2:00:00 PST(-8)"):
     lines = "".join(f"{time_text},{k},{v},u,<br />\r\n" for k, v in values)
     return HEAD.format(time_text) + "Timestamp,Category,Value,Units,tag,<br/>\r\n" + lines + "</html>\r\n"

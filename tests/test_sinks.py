@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from offgrid.operators import dims, feeds, ingest, maintenance, reports
+from offgrid.operators import feeds, ingest, maintenance, reports
 from offgrid.sources import sinks
 from offgrid.sources.tables import load
 from tests.conftest import data_root
@@ -77,12 +77,9 @@ def test_prune_keeps_recent_window_per_device(spark):
     assert counts == {"memory": 4}
 
 
-def test_append_and_calendar_dimensions(spark):
+def test_append_adds_rows(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="offgrid-append-"), "t")
     df = spark.createDataFrame([(1, "2026-01-01"), (2, "2026-01-02")], "v int, date string")
     sinks.append_table(df, path, ["date"])
     sinks.append_table(df, path, ["date"])
     assert spark.read.parquet(path).count() == 4
-    months, hours = dims.calendar_dims(spark)
-    assert months.count() == 12 and hours.count() == 24
-    assert months.agg(F.sum("days")).collect()[0][0] == 365

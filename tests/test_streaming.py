@@ -3,12 +3,15 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from offgrid.operators import battery, energy, ingest, signal
+from offgrid.operators import ingest, signal
+from offgrid.operators.readings import MEASURES, dedup_readings
 from offgrid.plans import stream_jobs
 from offgrid.sources.tables import load
 from offgrid.streaming import ingest_stream, windows
+from offgrid.streaming.land import read_store
 from tests.compare import spark_rows
 from tests.conftest import data_root
 
@@ -38,54 +41,6 @@ def test_continuous_ingest_over_batches_and_restart(spark):
         assert spark_rows(got, expected.columns) == spark_rows(expected, expected.columns), kind
 
 
-def test_dedup_stream_single_batch_is_exact(spark):
-    src = os.path.join(data_root(), SMALL)
-    out = stream_jobs.dedup_stream(spark, src, tempfile.mkdtemp(prefix="offgrid-dedup-"))
-    cands = ingest.history_candidates(load(spark, src, "poll_responses"))
-    first = (cands.groupBy("device_id", "ts").agg(F.min(F.struct("batch_id", "line_no")).alias("k"))
-             .select("device_id", "ts", "k.batch_id", "k.line_no"))
-    cols = ["device_id", "ts", "batch_id", "line_no"]
-    assert spark_rows(out, cols) == spark_rows(first, cols)
-
-
-def test_interval_and_hourly_streams_equal_batch(spark):
-    src = os.path.join(data_root(), SMALL)
-    store = tempfile.mkdtemp(prefix="offgrid-windows-")
-    hours = stream_jobs.hourly_stream(spark, src, store)
-    adc, cal = load(spark, src, "adc_samples"), load(spark, src, "sensor_calibration")
-    intervals = signal.interval_averages(adc, cal)
-    got = spark.read.parquet(os.path.join(store, "intervals")).unionByName(
-        spark.read.parquet(os.path.join(store, "intervals_closed")))
-    assert spark_rows(got, intervals.columns) == spark_rows(intervals, intervals.columns)
-    expected = windows.hourly_stream(intervals)
-    assert spark_rows(hours, expected.columns) == spark_rows(expected, expected.columns)
-
-
-def test_trailing_stream_equals_batch_windows(spark):
-    src = os.path.join(data_root(), SMALL)
-    got = stream_jobs.trailing_stream(spark, src, tempfile.mkdtemp(prefix="offgrid-trailing-"))
-    expected = windows.trailing_stream(load(spark, src, "readings"))
-    assert spark_rows(got, expected.columns) == spark_rows(expected, expected.columns)
-
-
-def test_charge_stream_equals_batch_latest(spark):
-    src = os.path.join(data_root(), SMALL)
-    got = {(r.device_id, r.boot_id): r for r in
-           stream_jobs.charge_stream(spark, src, tempfile.mkdtemp(prefix="offgrid-charge-")).collect()}
-    r, d, c = load(spark, src, "readings"), load(spark, src, "devices"), load(spark, src, "soc_curves")
-    track = battery.track_charge(r, d, c).groupBy("device_id", "boot_id").agg(
-        F.max(F.struct("ts", "discharged_mah", "lost_mah", "available_mah")).alias("x")).collect()
-    net = energy.net_charge_since_boot(r).groupBy("device_id", "boot_id").agg(
-        F.max(F.struct("ts", "net_mah")).alias("x")).collect()
-    assert track and net
-    for x in track:
-        s = got[(x.device_id, x.boot_id)]
-        assert (s.discharged_mah, s.lost_mah, s.available_mah) == (x.x.discharged_mah, x.x.lost_mah,
-                                                                   x.x.available_mah)
-    for x in net:
-        assert got[(x.device_id, x.boot_id)].net_mah == x.x.net_mah
-
-
 def test_feeds_refresh_after_each_load(spark):
     src = os.path.join(data_root(), SMALL)
     work = tempfile.mkdtemp(prefix="offgrid-feeds-")
@@ -113,28 +68,54 @@ def test_continuous_ingest_of_an_empty_landing(spark):
     assert all(v.count() == 0 for v in views.values())
 
 
-def test_charge_stream_carries_state_across_batches(spark):
-    src = os.path.join(data_root(), "odd")
-    work = tempfile.mkdtemp(prefix="offgrid-charge-batches-")
-    landing = os.path.join(work, "landing")
-    for name in ("devices", "soc_curves"):
-        load(spark, src, name).write.parquet(os.path.join(landing, f"{name}.parquet"))
-    readings = load(spark, src, "readings")
-    epoch = F.unix_seconds("ts")
-    lo, hi = readings.select(F.expr("percentile(unix_seconds(ts), array(0.33, 0.66))")).collect()[0][0]
-    target = os.path.join(landing, "readings.parquet")
-    for part in (epoch <= lo, (epoch > lo) & (epoch <= hi), epoch > hi):   # earliest readings land first
-        readings.where(part).coalesce(1).write.mode("append").parquet(target)
-    got = {(r.device_id, r.boot_id): r for r in
-           stream_jobs.charge_stream(spark, landing, os.path.join(work, "store"), max_files=1).collect()}
-    d, c = load(spark, src, "devices"), load(spark, src, "soc_curves")
-    track = battery.track_charge(readings, d, c).groupBy("device_id", "boot_id").agg(
-        F.max(F.struct("ts", "discharged_mah", "lost_mah", "available_mah")).alias("x")).collect()
-    net = energy.net_charge_since_boot(readings).groupBy("device_id", "boot_id").agg(
-        F.max(F.struct("ts", "net_mah")).alias("x")).collect()
-    for x in track:
-        s = got[(x.device_id, x.boot_id)]
-        assert (s.discharged_mah, s.lost_mah, s.available_mah) == (x.x.discharged_mah, x.x.lost_mah,
-                                                                   x.x.available_mah)
-    for x in net:
-        assert got[(x.device_id, x.boot_id)].net_mah == x.x.net_mah
+def _land_in_parts(rows, target: str, cuts: list) -> list:
+    """Functions that land the latest rows first, then the earlier ones, each as files of their own."""
+    return [lambda part=part: rows.where(part).coalesce(1).write.mode("append").parquet(target) for part in cuts]
+
+
+@pytest.mark.parametrize("job, table, others", [
+    ("interval_stream", "adc_samples", ["sensor_calibration"]), ("hourly_stream", "adc_samples", ["sensor_calibration"]),
+    ("trailing_stream", "readings", []), ("charge_stream", "readings", ["devices", "soc_curves"]),
+    ("dedup_stream", "poll_responses", [])])
+def test_streams_equal_batch_with_late_files_bad_clocks_and_restarts(spark, job, table, others):
+    src = os.path.join(data_root(), SMALL)
+    work = tempfile.mkdtemp(prefix="offgrid-late-")
+    for name in others:
+        load(spark, src, name).write.parquet(os.path.join(work, f"{name}.parquet"))
+    rows = load(spark, src, table)
+    if table == "readings":
+        # made up for the test: one clock set to 2036, and a first arrival without a current
+        ahead = rows.limit(1).withColumn("ts", F.lit("2036-02-07 06:28:00").cast("timestamp"))
+        empty = rows.limit(3).withColumns({"battery_ma": F.lit(None).cast("int"), "batch_id": F.lit(1).cast("long")})
+        rows = rows.unionByName(ahead).unionByName(empty)
+    order = "batch_id" if table != "adc_samples" else "unix_seconds(ts)"
+    middle = rows.selectExpr(f"percentile({order}, 0.5)").first()[0]
+    run = getattr(stream_jobs, job)
+    store, target = os.path.join(work, "store"), os.path.join(work, f"{table}.parquet")
+    late, early = _land_in_parts(rows, target, [F.expr(f"{order} > {middle}"), F.expr(f"{order} <= {middle}")])
+    late()
+    run(spark, work, store, max_files=1).count()
+    run(spark, work, store, max_files=1).count()    # a restart without new data
+    early()
+    got = run(spark, work, store, max_files=1)
+    whole = spark.read.parquet(target)
+    if job == "dedup_stream":
+        expected = dedup_readings(ingest.history_candidates(whole).select("device_id", "ts", *MEASURES, "batch_id", "line_no"))
+    elif job == "trailing_stream":
+        expected = windows.trailing_windows(whole)
+    elif job == "charge_stream":
+        expected = windows.charge_states(whole, load(spark, src, "devices"), load(spark, src, "soc_curves"))
+    else:
+        expected = signal.interval_averages(whole, load(spark, src, "sensor_calibration"))
+        expected = windows.hourly_of_intervals(expected) if job == "hourly_stream" else expected
+    assert got.count() and spark_rows(got, expected.columns) == spark_rows(expected, expected.columns)
+
+
+def test_unreadable_store_is_an_error(spark):
+    path = tempfile.mkdtemp(prefix="offgrid-broken-")
+    with open(os.path.join(path, "part-0.parquet"), "w") as f:
+        f.write("not a Parquet file")
+    schema = spark.range(1).schema
+    with pytest.raises(Exception):
+        read_store(spark, path, schema).count()
+    assert read_store(spark, os.path.join(path, "absent"), schema).count() == 0
