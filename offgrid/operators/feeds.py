@@ -33,7 +33,12 @@ def instant_feed(instant: DataFrame, n: int = FEED_SIZES["instant"]) -> DataFram
 
 def interval_feed(readings: DataFrame, n: int = FEED_SIZES["interval"]) -> DataFrame:
     """Each device's newest ``n`` ten-minute readings, newest first."""
-    rows = reports.latest_readings(readings, n).withColumn("timestamp", F.unix_seconds("ts"))
+    return latest_feed(reports.latest_readings(readings, n))
+
+
+def latest_feed(latest: DataFrame) -> DataFrame:
+    """Rows of the latest-readings report per device, newest first."""
+    rows = latest.withColumn("timestamp", F.unix_seconds("ts"))
     return feed_rows(rows, [F.col("ts")], ["timestamp", "battery_ma", "system_mv", "solar_ma", "solar_mv"],
                      descending=True)
 
@@ -60,6 +65,11 @@ def calibration_feed(days: DataFrame) -> DataFrame:
     return feed_rows(rows, [F.col("local_date")], cols)
 
 
+def profile_feed(profile: DataFrame) -> DataFrame:
+    """The overall hour-of-day profile per device, by UTC hour."""
+    return feed_rows(profile, [F.col("hour_utc")])
+
+
 def build_feeds(tables: dict[str, DataFrame], touched: DataFrame | None = None) -> DataFrame:
     """(device_id, feed_name, feed) for all seven feeds; only devices in ``touched`` when given."""
     r, d, pr = tables["readings"], tables["devices"], tables["poll_responses"]

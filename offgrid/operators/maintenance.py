@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offgrid.sources.sinks import write_version
+from offgrid.functions import utc_wall
+from offgrid.sources.sinks import append_table, read_store, write_version
 from offgrid.sources.tables import load
 
 SNAPSHOT_TABLES = ("readings", "devices", "sensor_calibration", "clock_syncs")
@@ -55,15 +56,31 @@ def _recent(keep_seconds: int, errors_only: bool = False):
     return recent | F.col("reason").isNull() if errors_only else recent
 
 
-def prune_report(staged: DataFrame, newest: DataFrame, keep_seconds: int = 7 * 86400) -> DataFrame:
-    """Rows per staged table (endpoint) before and after pruning, in one pass over the staged rows.
+def prune_report(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows per page kind in the staged table before and after a prune."""
+    kept = after.groupBy("endpoint").agg(F.count(F.lit(1)).alias("rows_after"))
+    return (before.groupBy("endpoint").agg(F.count(F.lit(1)).alias("rows_before")).join(kept, "endpoint", "left")
+            .select("endpoint", "rows_before", F.coalesce("rows_after", F.lit(0)).alias("rows_after")))
 
-    ``newest`` (device_id, _newest) is each device's latest poll epoch.
+
+def compact_responses(poll_responses: DataFrame, path: str) -> DataFrame:
+    """Add landed responses to the table at ``path``, each distinct one once, and report its page kinds and days.
+
+    The table is partitioned by page kind and UTC day. Responses that it has already are left out, so
+    it does not matter how often, or in how many pieces, they are handed in. Returns, per page kind
+    and day: ``landed`` rows handed in now, ``stored`` rows and the characters of their bodies.
     """
-    return (staged.join(newest, "device_id", "left")
-            .groupBy("endpoint")
-            .agg(F.count(F.lit(1)).alias("rows_before"),
-                 F.count(F.when(_recent(keep_seconds), 1)).alias("rows_after")))
+    spark, columns = poll_responses.sparkSession, poll_responses.columns
+    day = F.to_date(utc_wall(F.col("polled_at"))).alias("day")
+    new = poll_responses.subtract(read_store(spark, path, poll_responses.schema))
+    append_table(new.select(*columns, F.col("endpoint").alias("kind"), day).hint("rebalance", "kind", "day"), path,
+                 ["kind", "day"])
+    landed = poll_responses.groupBy("endpoint", day).agg(F.count(F.lit(1)).alias("landed"))
+    kept = (read_store(spark, path, poll_responses.schema).groupBy("endpoint", day)
+            .agg(F.count(F.lit(1)).alias("stored"),
+                 F.coalesce(F.sum(F.char_length("body").cast("long")), F.lit(0)).alias("body_chars")))
+    return (kept.join(landed, ["endpoint", "day"], "left")
+            .select("endpoint", "day", F.coalesce("landed", F.lit(0)).alias("landed"), "stored", "body_chars"))
 
 
 def merge_replica(local: DataFrame, remote: DataFrame, keys=("device_id", "ts")) -> DataFrame:

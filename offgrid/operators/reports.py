@@ -109,6 +109,22 @@ def calibration_days(readings: DataFrame, devices: DataFrame, min_rows: int = 14
                      & (F.year("local_date") >= min_year))
 
 
+def solar_daily_yield(readings: DataFrame, devices: DataFrame, threshold_mv: int = 13000) -> DataFrame:
+    """Solar charge, peak panel voltage and charging hours of each local day.
+
+    A reading above ``threshold_mv`` stands for ten minutes of charging. A day without any solar
+    current has no charge, one without any panel voltage neither peak nor hours. All dates stay,
+    those of wrong clocks too.
+    """
+    days = (localize(dedup_readings(readings), devices).groupBy("device_id", "local_date")
+            .agg(F.sum("solar_ma").alias("total"), F.count("solar_ma").alias("n"),
+                 F.max("solar_mv").alias("peak_solar_mv"),
+                 F.sum((F.col("solar_mv") > threshold_mv).cast("int")).alias("charging")))
+    return days.select("device_id", "local_date",
+                       round_ratio(24 * F.col("total"), F.col("n")).alias("solar_mah"),
+                       "peak_solar_mv", (F.col("charging") / 6).alias("charging_hours"))
+
+
 def hourly_profile(bins: DataFrame) -> DataFrame:
     """Typical net charge per UTC and local hour, pooled over months and generations."""
     b = bins.where(F.col("mah_total").isNotNull() & F.col("sample_count").isNotNull())

@@ -2,25 +2,37 @@
 
 ``tables_dir`` holds one Parquet file or folder per table (``readings.parquet``,
 ``devices.parquet``, ...). Parameters keep the defaults of the daily and hourly
-reports; call the operators directly for other values.
+reports; call the operators directly for other values. Jobs with a ``store`` keep what
+they load or report there, with its feeds; by default in a fresh folder.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offgrid.functions import utc_wall
 from offgrid.operators import readings as rd
-from offgrid.operators import battery, clock, energy, feeds, health, ingest, maintenance, quality, reports, signal
+from offgrid.operators import (
+    battery, clock, energy, feeds, health, ingest, loads, maintenance, quality, reports, signal,
+)
 from offgrid.session import scratch_path
+from offgrid.sources.sinks import export_profile
 from offgrid.sources.tables import load
 
 
-def daily_charge(spark: SparkSession, tables_dir: str) -> DataFrame:
+def new_store(spark: SparkSession) -> str:
+    """A fresh folder for what one run stores, under ``spark.checkpoint.dir``."""
+    return scratch_path(spark, f"store/{loads.new_label()}")
+
+
+def daily_charge(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Battery and solar mAh per device and local day for the newest 365 days."""
-    return reports.daily_charge(load(spark, tables_dir, "readings"), load(spark, tables_dir, "devices"))
+    report = reports.daily_charge(load(spark, tables_dir, "readings"), load(spark, tables_dir, "devices"))
+    return loads.store_report(report, store or new_store(spark), "daily_charge", feeds.daily_feed)
 
 
 def localize_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,14 +40,16 @@ def localize_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rd.localize_readings(load(spark, tables_dir, "readings"), load(spark, tables_dir, "devices"))
 
 
-def latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latest_readings(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Each device's newest 144 ten-minute readings."""
-    return reports.latest_readings(load(spark, tables_dir, "readings"))
+    report = reports.latest_readings(load(spark, tables_dir, "readings"))
+    return loads.store_report(report, store or new_store(spark), "latest_readings", feeds.latest_feed)
 
 
-def calibration_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+def calibration_days(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Near-complete local days suited to ammeter calibration."""
-    return reports.calibration_days(load(spark, tables_dir, "readings"), load(spark, tables_dir, "devices"))
+    report = reports.calibration_days(load(spark, tables_dir, "readings"), load(spark, tables_dir, "devices"))
+    return loads.store_report(report, store or new_store(spark), "calibration_days", feeds.calibration_feed)
 
 
 def day_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,29 +203,34 @@ def adc_to_hourly_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return signal.adc_to_hourly_bins(*_adc_inputs(spark, tables_dir))
 
 
-def ingest_history_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_history_polls(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """New ten-minute readings from landed history-ring pages (first arrival, unseen timestamps)."""
-    return ingest.ingest_history(load(spark, tables_dir, "poll_responses"), load(spark, tables_dir, "readings")).rows
+    return loads.load_history(load(spark, tables_dir, "poll_responses"), load(spark, tables_dir, "readings"),
+                              store or new_store(spark))
 
 
-def ingest_instant_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_instant_polls(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """One wide instant reading per live-value poll, with outage rows."""
-    return ingest.ingest_instant(load(spark, tables_dir, "poll_responses"), load(spark, tables_dir, "devices")).rows
+    return loads.load_instant(load(spark, tables_dir, "poll_responses"), load(spark, tables_dir, "devices"),
+                               store or new_store(spark))
 
 
-def ingest_memory_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_memory_polls(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Free device memory per poll."""
-    return ingest.ingest_memory(load(spark, tables_dir, "poll_responses"), load(spark, tables_dir, "devices")).rows
+    return loads.load_memory(load(spark, tables_dir, "poll_responses"), load(spark, tables_dir, "devices"),
+                              store or new_store(spark))
 
 
-def ingest_hourly_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_hourly_polls(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Hour-of-day bins folded from cumulative snapshots."""
-    return ingest.ingest_hourly(load(spark, tables_dir, "poll_responses"), load(spark, tables_dir, "devices")).rows
+    return loads.load_hourly(load(spark, tables_dir, "poll_responses"), load(spark, tables_dir, "devices"),
+                              store or new_store(spark))
 
 
-def ingest_clock_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_clock_polls(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """One clock-status row per clock page."""
-    return ingest.ingest_clock(load(spark, tables_dir, "poll_responses"), load(spark, tables_dir, "devices")).rows
+    return loads.load_clock(load(spark, tables_dir, "poll_responses"), load(spark, tables_dir, "devices"),
+                             store or new_store(spark))
 
 
 def drift_slot_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,14 +249,17 @@ def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     load(spark, tables_dir, "devices"))
 
 
-def rebuild_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rebuild_readings(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Clean ten-minute history from stored readings plus every landed ring."""
-    return ingest.rebuild_readings(load(spark, tables_dir, "readings"), load(spark, tables_dir, "poll_responses"))
+    rebuilt = ingest.rebuild_readings(load(spark, tables_dir, "readings"), load(spark, tables_dir, "poll_responses"))
+    dated = rebuilt.withColumn("date", F.to_date(utc_wall(F.col("ts")))).hint("rebalance", "date")
+    return loads.store_version(dated, store or new_store(spark), "readings", partition_cols=["date"]).drop("date")
 
 
 def memory_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lowest free memory per device and polls under 2,000 bytes."""
-    return health.memory_health(ingest_memory_polls(spark, tables_dir))
+    polls, devices = load(spark, tables_dir, "poll_responses"), load(spark, tables_dir, "devices")
+    return health.memory_health(ingest.ingest_memory(polls, devices).rows)
 
 
 def poll_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -247,7 +269,8 @@ def poll_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def instant_metrics_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Instant readings as long (time, category, value, unit) rows."""
-    return health.instant_metrics_long(ingest_instant_polls(spark, tables_dir))
+    polls, devices = load(spark, tables_dir, "poll_responses"), load(spark, tables_dir, "devices")
+    return health.instant_metrics_long(ingest.ingest_instant(polls, devices).rows)
 
 
 def device_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,20 +278,27 @@ def device_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return health.device_status(*_soc_inputs(spark, tables_dir))
 
 
-def hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_profile(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Typical net charge per hour of day per device."""
-    return reports.hourly_profile(ingest_hourly_polls(spark, tables_dir))
+    polls, devices = load(spark, tables_dir, "poll_responses"), load(spark, tables_dir, "devices")
+    report = reports.hourly_profile(ingest.ingest_hourly(polls, devices).rows)
+    return loads.store_report(report, store or new_store(spark), "hourly_profile", feeds.profile_feed)
 
 
-def month_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+def month_hour_profile(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Seasonal 12 x 24 grid of battery and solar figures per device."""
-    return reports.month_hour_profile(ingest_hourly_polls(spark, tables_dir), load(spark, tables_dir, "readings"),
-                                      load(spark, tables_dir, "devices"))
+    store, devices = store or new_store(spark), load(spark, tables_dir, "devices")
+    bins = loads.load_hourly(load(spark, tables_dir, "poll_responses"), devices, store)
+    report = reports.month_hour_profile(bins, load(spark, tables_dir, "readings"), devices)
+    return loads.store_report(report, store, "month_hour_profile",
+                              lambda grid: export_profile(reports.hourly_profile(bins), grid))
 
 
-def drift_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def drift_feed(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Newest 500 drift slots per device, stamped with their page time."""
-    return reports.drift_feed(drift_slot_versions(spark, tables_dir), ingest_clock_polls(spark, tables_dir))
+    polls, devices = load(spark, tables_dir, "poll_responses"), load(spark, tables_dir, "devices")
+    report = reports.drift_feed(ingest.drift_slot_versions(polls), ingest.ingest_clock(polls, devices).rows)
+    return loads.store_report(report, store or new_store(spark), "drift_feed", feeds.drift_feed_json)
 
 
 def snapshot_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -277,12 +307,16 @@ def snapshot_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return maintenance.snapshot_tables(spark, tables_dir, scratch_path(spark, "snapshots"), label)
 
 
-def prune_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+def prune_staging(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Quarantined rows per page kind before and after keeping the last week of polls."""
-    polls = load(spark, tables_dir, "poll_responses")
-    staged = ingest.all_rejects(polls, load(spark, tables_dir, "readings"), load(spark, tables_dir, "devices"))
+    polls, store = load(spark, tables_dir, "poll_responses"), store or new_store(spark)
+    staged = loads.store_version(
+        ingest.all_rejects(polls, load(spark, tables_dir, "readings"), load(spark, tables_dir, "devices")),
+        store, "quarantine")
     newest = polls.groupBy("device_id").agg(F.max("batch_id").alias("_newest"))
-    return maintenance.prune_report(staged, newest)
+    kept = loads.store_version(maintenance.prune_staging(staged, newest=newest).select(*staged.columns),
+                               store, "quarantine")
+    return maintenance.prune_report(staged, kept)
 
 
 def refresh_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -294,3 +328,24 @@ def refresh_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 def capacity_fade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learned capacity loss and daily depth of discharge per device, boot and local day."""
     return battery.capacity_fade(*_soc_inputs(spark, tables_dir))
+
+
+def solar_daily_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Solar charge, peak panel voltage and charging hours per device and local day."""
+    return reports.solar_daily_yield(load(spark, tables_dir, "readings"), load(spark, tables_dir, "devices"))
+
+
+def recalibrate_ammeters(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Each battery ammeter's zero error and corrected constant; stores the corrected calibration table."""
+    calibration = load(spark, tables_dir, "sensor_calibration")
+    days = reports.calibration_days(load(spark, tables_dir, "readings"), load(spark, tables_dir, "devices"))
+    store = store or new_store(spark)
+    out = loads.store_version(signal.recalibrate_ammeters(days, calibration), store, "ammeters")
+    loads.store_version(signal.with_new_constants(calibration, out), store, "sensor_calibration")
+    return out
+
+
+def compact_responses(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Landed responses gathered in one table by page kind and day, each once; counts per page kind and day."""
+    return maintenance.compact_responses(load(spark, tables_dir, "poll_responses"),
+                                         os.path.join(store or new_store(spark), "responses"))

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
@@ -38,8 +40,8 @@ def feed_rows(df: DataFrame, order: list[Column], columns: list[str] | None = No
 
 
 def write_feeds(feeds: DataFrame, path: str) -> None:
-    """Write (device_id, feed) as one text file per device under ``path/device_id=<id>/``."""
-    feeds.repartition("device_id").write.mode("overwrite").partitionBy("device_id").text(path)
+    """Write (device_id, feed) as one text file per device under ``path/device_id=<id>/``; ``path`` must be new."""
+    feeds.repartition("device_id").write.mode("errorifexists").partitionBy("device_id").text(path)
 
 
 def read_feed(spark, path: str, schema: str) -> DataFrame:
@@ -50,6 +52,17 @@ def read_feed(spark, path: str, schema: str) -> DataFrame:
         "device_id", "r.*")
 
 
+def read_store(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet rows under ``path``; none before anything was written. An unreadable store is an error."""
+    try:
+        # by name, as the folders add a column of their own
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def append_table(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Append rows to a stored table, partitioned (typically by date) for pruning."""
     df.write.mode("append").partitionBy(*partition_cols).parquet(path)

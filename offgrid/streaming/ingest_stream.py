@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 from offgrid.operators import ingest
 from offgrid.operators.readings import MEASURES
 from offgrid.sources import pages as pg
+from offgrid.sources.sinks import read_store
 from offgrid.sources.tables import SCHEMAS
-from offgrid.streaming.land import read_store
-from offgrid.streaming.sources import run_available, table_stream
-
+from offgrid.streaming.sources import run_available
 
 
 def _kind_path(store: str, kind: str) -> str:

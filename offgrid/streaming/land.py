@@ -9,24 +9,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
+from offgrid.sources.sinks import read_store
 from offgrid.streaming.sources import run_available
 
 
-def read_store(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The Parquet rows under ``path``; none before anything was written. An unreadable store is an error."""
-    try:
-        # by name, as the folders add a column of their own
-        return spark.read.schema(schema).parquet(path).select(*schema.names)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def land(stream: DataFrame, store: str, name: str, shrink=lambda batch: batch) -> DataFrame:
     """Run ``stream`` over everything available into ``store/name`` and return all rows landed there so far.
 
