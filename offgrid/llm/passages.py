@@ -148,13 +148,30 @@ def _repeating_keys(table: pa.Table) -> pa.Table:
                      "key": np.r_[key, _joined(table, "known", "u8")].view("i8")})
 
 
-_WINDOWS = "bucket long, id long, body long, at array<int>, windows int, context binary"
+_WINDOWS = "bucket long, id binary, body binary, at binary, times binary, windows binary, context binary"
+
+
+def _packed(found: list[tuple]) -> pa.RecordBatch:
+    """One row per bucket with its windows' columns laid end to end, which shuffle in fewer bytes than rows."""
+    buckets: dict[int, list] = {}
+    for bucket, *window in found:
+        buckets.setdefault(bucket, []).append(window)
+    rows = []
+    for bucket, windows in buckets.items():
+        ids, bodies, at, counts, contexts = zip(*windows)
+        rows.append((bucket, np.array(ids, "i8").tobytes(), np.array(bodies, "i8").tobytes(),
+                     np.concatenate(at).astype("i4").tobytes(), np.array([len(a) for a in at], "i4").tobytes(),
+                     np.array(counts, "i4").tobytes(), b"".join(contexts)))
+    types = [pa.int64()] + [pa.binary()] * 6
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
+                                      ["bucket", "id", "body", "at", "times", "windows", "context"])
 
 
 def _send_windows(length: int, buckets: int, names: tuple[str, str, str]):
     """Windows with repeating keys to their buckets, as the text they span and the places where it stands.
 
-    ``context`` is null for what is known to repeat: text that a smaller id has in the same batch.
+    What is known to repeat, text that a smaller id has in the same batch, goes without its text and with
+    its number of windows negated.
     """
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, len(b), TEXTS_AT_ONCE)):
@@ -184,11 +201,9 @@ def _send_windows(length: int, buckets: int, names: tuple[str, str, str]):
                 else:
                     known.append([r, a, a + n])
             merged = [(b, doc, body, at, n, context) for (doc, body, context), (b, n, at) in places.items()]
-            merged += [(k % buckets, docs[r], bodies[r], [a], e - a, None) for k, (r, a, e) in enumerate(known)]
-            types = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.int32(), pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*merged) if merged else [[]] * 6, types)],
-                ["bucket", "id", "body", "at", "windows", "context"])
+            merged += [(k % buckets, docs[r], bodies[r], [a], a - e, b"") for k, (r, a, e) in enumerate(known)]
+            if merged:
+                yield _packed(merged)
     return send
 
 
@@ -240,13 +255,13 @@ def suffix_classes(text: np.ndarray, starts: np.ndarray, length: int) -> tuple[n
 def _repeats(length: int):
     """Spans of the bucket's windows that also start in a document with a smaller id."""
     def find(table: pa.Table) -> pa.Table:
-        settled = table.filter(pa.compute.is_null(table["context"]))
-        rest = table.filter(pa.compute.is_valid(table["context"]))
-        ids, bodies = rest["id"].to_numpy(), rest["body"].to_numpy()
-        count = rest["windows"].to_numpy().astype(np.int64)
-        at = rest["at"].combine_chunks()
-        places, place = at.flatten().to_numpy(), np.r_[0, np.cumsum(at.value_lengths().to_numpy())]
-        text = np.frombuffer(b"".join(rest["context"].to_pylist()), "u1")
+        ids, bodies = _joined(table, "id", "i8"), _joined(table, "body", "i8")
+        at, times = _joined(table, "at", "i4"), _joined(table, "times", "i4")
+        count, text = _joined(table, "windows", "i4").astype(np.int64), _joined(table, "context", "u1")
+        settled = count < 0
+        known, known_windows, known_at = (ids[settled], bodies[settled]), -count[settled], at[np.repeat(settled, times)]
+        places, place = at[np.repeat(~settled, times)], np.r_[0, np.cumsum(times[~settled])]
+        ids, bodies, count = ids[~settled], bodies[~settled], count[~settled]
         begin = np.cumsum(count + length - 1) - (count + length - 1)
         source = np.repeat(np.arange(len(count)), count)
         within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
@@ -264,11 +279,10 @@ def _repeats(length: int):
         each = np.repeat(np.arange(len(own)), times)
         base = places[place[own][each] + np.arange(len(each)) - np.repeat(np.cumsum(times) - times, times)]
         own, start, end = own[each], within[start][each], within[end][each]
-        known = settled["at"].combine_chunks().flatten().to_numpy()
         return pa.table({
-            "id": np.r_[ids[own], settled["id"].to_numpy()], "body": np.r_[bodies[own], settled["body"].to_numpy()],
-            "start": np.r_[base + start, known].astype("i4"),
-            "end": np.r_[base + end + length, known + settled["windows"].to_numpy() + length - 1].astype("i4")})
+            "id": np.r_[ids[own], known[0]], "body": np.r_[bodies[own], known[1]],
+            "start": np.r_[base + start, known_at].astype("i4"),
+            "end": np.r_[base + end + length, known_at + known_windows + length - 1].astype("i4")})
     return find
 
 
