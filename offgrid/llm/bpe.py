@@ -1,14 +1,16 @@
 """Byte-level BPE encoding and decoding from a table of ranked byte strings.
 
 A word's bytes are folded: of all neighbouring pieces whose union has a rank, the pair with the lowest
-rank is joined, until none is left. Each distinct word is folded once per worker. Decoding
-concatenates the pieces that the ids name.
+rank is joined, until none is left. Each distinct word is folded once per worker, many side by side.
+Decoding concatenates the pieces that the ids name.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterable
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -17,10 +19,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from offgrid.llm.tokens import REMEMBERED_PIECES, cut_pieces
+from offgrid.llm.tokens import PieceMemory
 
 # How the rank tables' vocabularies split text into words.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Bytes of the longest words that fold side by side.
+SIDE_BY_SIDE = 48
+# Ids decoded at one go.
+IDS_AT_ONCE = 1 << 18
+NO_RANK = (1 << 31) - 1
 _loaded: dict[bytes, RankedMerges] = {}
 
 
@@ -30,14 +37,25 @@ def read_ranks(name: str, folder: str | None = None) -> bytes:
         return f.read()
 
 
-class RankedMerges:
+class RankedMerges(PieceMemory):
     """Encoder and decoder for one rank table, given as lines of base64 bytes and rank."""
 
     def __init__(self, table: bytes, split: str = SPLIT):
+        super().__init__()
         self.ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, table.splitlines())}
-        self.pieces = {rank: piece for piece, rank in self.ranks.items()}
         self._words = regex.compile(split).findall
-        self._ids: dict[str, list[int]] = {}
+        get = self.ranks.get
+        self._single = np.array([get(bytes([b]), -1) for b in range(256)], "i4")
+        # every pair of ranked pieces whose union has a rank, sorted for lookups
+        pairs = [(get(piece[:k]), get(piece[k:]), rank) for piece, rank in self.ranks.items() for k in range(1, len(piece))]
+        left, right, rank = np.array([p for p in pairs if None not in p], "i8").reshape(-1, 3).T
+        order = np.argsort(left << 32 | right)
+        self._pairs, self._unions = (left << 32 | right)[order], rank[order].astype("i4")
+        # the bytes of every id, end to end
+        pieces = dict(zip(self.ranks.values(), self.ranks))
+        self._sizes = np.array([len(pieces.get(i, b"")) for i in range(max(pieces) + 1)])
+        self._starts = np.cumsum(self._sizes) - self._sizes
+        self._bytes = np.frombuffer(b"".join(pieces.get(i, b"") for i in range(max(pieces) + 1)), "u1")
 
     @classmethod
     def load(cls, table: bytes) -> RankedMerges:
@@ -46,39 +64,89 @@ class RankedMerges:
             _loaded[table] = cls(table)
         return _loaded[table]
 
-    def fold(self, word: bytes) -> list[int]:
-        """Ids of one word by ranked merges."""
-        ranks = self.ranks
-        if word in ranks:
-            return [ranks[word]]
-        parts = [word[i:i + 1] for i in range(len(word))]
-        pairs = [ranks.get(word[i:i + 2]) for i in range(len(word) - 1)]
-        while True:
-            lowest = min((r for r in pairs if r is not None), default=None)
-            if lowest is None:
-                return [ranks[p] for p in parts]
-            at = pairs.index(lowest)
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-            del pairs[at]
-            if at:
-                pairs[at - 1] = ranks.get(parts[at - 1] + parts[at])
-            if at < len(pairs):
-                pairs[at] = ranks.get(parts[at] + parts[at + 1])
-
-    def encode(self, text: str | None) -> list[int]:
-        """Ids of a whole text; null is empty."""
-        known, out = self._ids, []
-        for piece in cut_pieces(text):
-            ids = known.get(piece)
-            if ids is None:
-                if len(known) > REMEMBERED_PIECES:
-                    known.clear()
-                ids = known[piece] = [i for word in self._words(piece) for i in self.fold(word.encode())]
-            out += ids
+    def _union(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of each joined pair, or NO_RANK."""
+        pair = left.astype("i8") << 32 | right
+        at = np.minimum(np.searchsorted(self._pairs, pair), len(self._pairs) - 1)
+        return np.where(self._pairs[at] == pair, self._unions[at], NO_RANK)
+
+    def fold_equal(self, words: list[bytes]) -> list[bytes]:
+        """Ids of words of one length. All words fold side by side, one merge each a step, so they stay equally wide."""
+        out: list[bytes] = [b""] * len(words)
+        ids = self._single[np.frombuffer(b"".join(words), "u1").reshape(len(words), -1)]
+        ranks, word = self._union(ids[:, :-1], ids[:, 1:]), np.arange(len(words))
+        while len(word):
+            width = ids.shape[1]
+            at = ranks.argmin(1) if width > 1 else np.zeros(len(word), "i8")
+            lowest = ranks[np.arange(len(word)), at] if width > 1 else np.full(len(word), NO_RANK)
+            ended = lowest == NO_RANK
+            data = ids[ended].astype(self.kind).tobytes()
+            for k, w in enumerate(word[ended].tolist()):
+                out[w] = data[4 * width * k:4 * width * (k + 1)]
+            ids, ranks, word, at, lowest = (c[~ended] for c in (ids, ranks, word, at, lowest))
+            if not len(word):
+                break
+            row = np.arange(len(word))
+            ids = ids[np.arange(width) != at[:, None] + 1].reshape(len(word), width - 1)
+            ids[row, at] = lowest
+            ranks = ranks[np.arange(width - 1) != at[:, None]].reshape(len(word), width - 2)
+            before, after = row[at > 0], row[at < width - 2]
+            ranks[before, at[before] - 1] = self._union(ids[before, at[before] - 1], lowest[before])
+            ranks[after, at[after]] = self._union(lowest[after], ids[after, at[after] + 1])
         return out
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, ids))
+    def fold_long(self, word: bytes) -> bytes:
+        """Ids of one word of any length, with the pairs in a heap."""
+        ids: list[int | None] = self._single[np.frombuffer(word, "u1")].tolist()
+        size = len(ids)
+        before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+        ranks = self._union(np.array(ids[:-1], "i4"), np.array(ids[1:], "i4")).tolist() + [NO_RANK]
+        heap = [(rank, at) for at, rank in enumerate(ranks) if rank != NO_RANK]
+        heapify(heap)
+        pieces = [word[k:k + 1] for k in range(size)]
+        while heap:
+            rank, at = heappop(heap)
+            if ranks[at] != rank:
+                continue
+            gone = after[at]
+            ids[at], ids[gone], ranks[gone] = rank, None, NO_RANK
+            pieces[at] += pieces[gone]
+            after[at] = after[gone]
+            if after[at] < size:
+                before[after[at]] = at
+            for left in (before[at], at):
+                if left >= 0:
+                    right = after[left]
+                    ranks[left] = self.ranks.get(pieces[left] + pieces[right], NO_RANK) if right < size else NO_RANK
+                    if ranks[left] != NO_RANK:
+                        heappush(heap, (ranks[left], left))
+        return np.array([i for i in ids if i is not None], self.kind).tobytes()
+
+    def encode_pieces(self, pieces: list[str]) -> Iterable[bytes]:
+        cut = [[p] if p[p.startswith(" "):].isalpha() else self._words(p) for p in pieces]
+        ids: dict[str, bytes] = {}
+        by_size: dict[int, list[tuple[str, bytes]]] = {}
+        for word in {word for words in cut for word in words}:
+            data = word.encode()
+            if data in self.ranks:
+                ids[word] = np.array([self.ranks[data]], self.kind).tobytes()
+            elif len(data) > SIDE_BY_SIDE:
+                ids[word] = self.fold_long(data)
+            else:
+                by_size.setdefault(len(data), []).append((word, data))
+        for same in by_size.values():
+            words, data = zip(*same)
+            ids.update(zip(words, self.fold_equal(data)))
+        return [b"".join(map(ids.__getitem__, words)) for words in cut]
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes that ``ids`` stand for."""
+        out = []
+        for some in (ids[at:at + IDS_AT_ONCE] for at in range(0, len(ids), IDS_AT_ONCE)):
+            sizes = self._sizes[some]
+            ends = np.cumsum(sizes)
+            out.append(self._bytes[np.repeat(self._starts[some] - ends + sizes, sizes) + np.arange(ends[-1])].tobytes())
+        return b"".join(out)
 
 
 def encode(text: Column | str, table: bytes) -> Column:
@@ -86,8 +154,9 @@ def encode(text: Column | str, table: bytes) -> Column:
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def run(texts: pd.Series) -> pd.Series:
         merges = RankedMerges.load(table)
-        return pd.Series([np.array(merges.encode(t), "i4") for t in texts], dtype=object)
-    return run(text)
+        return pd.Series([np.frombuffer(ids, "i4") for ids in merges.encode(texts.tolist())], dtype=object)
+    # so marked, the ids are computed once however many columns are derived from them
+    return run.asNondeterministic()(text)
 
 
 def decode(ids: Column | str, table: bytes) -> Column:
@@ -95,5 +164,5 @@ def decode(ids: Column | str, table: bytes) -> Column:
     @F.pandas_udf(T.BinaryType())
     def run(arrays: pd.Series) -> pd.Series:
         merges = RankedMerges.load(table)
-        return pd.Series([None if a is None else merges.decode(a.tolist()) for a in arrays], dtype=object)
+        return pd.Series([None if a is None else merges.decode(a) for a in arrays], dtype=object)
     return run(ids)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
+from collections.abc import Iterable
 from itertools import islice
 
 import numpy as np
@@ -39,56 +41,76 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
-class PieceEncoder:
-    """Encodes texts with a tokenizer of the ``tokenizers`` library, without special tokens.
+class PieceMemory:
+    """Encodes whole texts piece by piece and remembers the ids of each distinct piece.
 
-    For tokenizers that never join characters across the start of a white-space run, which holds for
-    the usual word-splitting patterns, encoding the pieces ``word`` and `` word`` one by one gives
-    the ids of the whole text.
+    For vocabularies that never join characters across the start of a white-space run, which holds
+    for the usual word-splitting patterns, encoding the pieces ``word`` and `` word`` one by one gives
+    the ids of the whole text. Subclasses say how new pieces are encoded.
     """
 
-    def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        # two bytes an id where the vocabulary allows
-        self.kind = "<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+    # how ids are stored: little-endian integers
+    kind = "<u4"
+
+    def __init__(self) -> None:
         self._ids: dict[str, bytes] = {}
 
-    @classmethod
-    def load(cls, definition: str) -> PieceEncoder:
-        """The worker's encoder for this definition, built on first use."""
-        if definition not in _loaded:
-            _loaded[definition] = cls(definition)
-        return _loaded[definition]
+    def encode_pieces(self, pieces: list[str]) -> Iterable[bytes]:
+        """The ids of each piece, as integers of type ``kind``."""
+        raise NotImplementedError
 
-    def _learn(self, cut: list[list[str]]) -> None:
+    def _learn(self, new: set[str]) -> None:
+        if len(self._ids) > REMEMBERED_PIECES:
+            self._ids = dict(islice(self._ids.items(), REMEMBERED_PIECES // 2))
         ids = self._ids
-        if len(ids) > REMEMBERED_PIECES:
-            ids = self._ids = dict(islice(ids.items(), REMEMBERED_PIECES // 2))
-        new = {p for pieces in cut for p in pieces if p not in ids}
         # punctuation after a letter starts a word of its own, so "word," needs only "word" and ","
         ends = {p: p.rstrip(".,;:!?") for p in new if p[-1:] in _MARKS}
         ends = {p: core for p, core in ends.items() if core[-1:].isalpha()}
         parts = (new - ends.keys()).union(ends.values(), (p[len(core):] for p, core in ends.items()))
         parts = [p for p in parts if p not in ids]
-        for piece, found in zip(parts, self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
-            ids[piece] = np.array(found.ids, self.kind).tobytes()
+        ids.update(zip(parts, self.encode_pieces(parts)))
         for piece, core in ends.items():
             ids[piece] = ids[core] + ids[piece[len(core):]]
 
-    def encode(self, texts: list[str | None], end_id: int) -> list[bytes]:
-        """Each text's ids followed by ``end_id``, as little-endian integers of type ``kind``; null is empty."""
-        end, out = np.array([end_id], self.kind).tobytes(), []
+    def encode(self, texts: list[str | None], end_id: int | None = None) -> list[bytes]:
+        """Each text's ids, followed by ``end_id`` if given, as integers of type ``kind``; null is empty."""
+        end, out = b"" if end_id is None else np.array([end_id], self.kind).tobytes(), []
         for at in range(0, len(texts), TEXTS_AT_ONCE):
             cut = [cut_pieces(text) for text in texts[at:at + TEXTS_AT_ONCE]]
-            self._learn(cut)
-            known = self._ids.__getitem__
-            out += [b"".join(map(known, pieces)) + end for pieces in cut]
+            found = [list(map(self._ids.get, pieces)) for pieces in cut]
+            new = [{p for p, ids in zip(pieces, known) if ids is None} for pieces, known in zip(cut, found)]
+            self._learn(set().union(*new))
+            for pieces, known, some in zip(cut, found, new):
+                if some:
+                    known = [self._ids[p] if ids is None else ids for p, ids in zip(pieces, known)]
+                out.append(b"".join(known) + end)
         return out
 
 
+class PieceEncoder(PieceMemory):
+    """Encodes texts with a tokenizer of the ``tokenizers`` library, without special tokens."""
+
+    def __init__(self, definition: str):
+        super().__init__()
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = True
+        # two bytes an id where the vocabulary allows
+        self._code, self.kind = ("H", "<u2") if self._tokenizer.get_vocab_size() <= 1 << 16 else ("I", "<u4")
+
+    @classmethod
+    def load(cls, definition: str) -> PieceEncoder:
+        """The worker's encoder for this definition, built on first use."""
+        if definition not in _loaded:
+            _loaded[definition] = cls(definition)
+        return _loaded[definition]
+
+    def encode_pieces(self, pieces: list[str]) -> Iterable[bytes]:
+        for found in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False):
+            yield array(self._code, found.ids).tobytes()
+
+
 def checksum(ids: np.ndarray) -> int:
     """Unsigned CRC-32 of ids as little-endian unsigned 32-bit integers."""
     return zlib.crc32(ids.astype("<u4").tobytes())
