@@ -9,17 +9,18 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from offgrid.llm.tokens import PieceMemory
+from offgrid.llm.tokens import TEXTS_AT_ONCE, PieceMemory
 
 # How the rank tables' vocabularies split text into words.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -149,14 +150,25 @@ class RankedMerges(PieceMemory):
         return b"".join(out)
 
 
-def encode(text: Column | str, table: bytes) -> Column:
-    """Column of token ids (array of int) of whole texts; null texts give an empty array."""
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def run(texts: pd.Series) -> pd.Series:
+def encode_texts(docs: DataFrame, table: bytes, text: str = "text", ids: str = "ids",
+                 decoded: str | None = None) -> DataFrame:
+    """``docs`` with the token ids of its whole texts as column ``ids`` (array of int); null texts have none.
+
+    ``decoded`` names one more column for the bytes that the ids decode to, which saves a second pass.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merges = RankedMerges.load(table)
-        return pd.Series([np.frombuffer(ids, "i4") for ids in merges.encode(texts.tolist())], dtype=object)
-    # so marked, the ids are computed once however many columns are derived from them
-    return run.asNondeterministic()(text)
+        for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, len(b), TEXTS_AT_ONCE)):
+            found = [np.frombuffer(i, "i4") for i in merges.encode(batch.column(text).to_pylist())]
+            columns = [*batch.columns, pa.array(found, pa.list_(pa.int32()))]
+            if decoded:
+                columns.append(pa.array(map(merges.decode, found), pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+    schema = T.StructType([*docs.schema.fields, T.StructField(ids, T.ArrayType(T.IntegerType()))])
+    if decoded:
+        schema = schema.add(decoded, T.BinaryType())
+    return docs.mapInArrow(run, schema)
 
 
 def decode(ids: Column | str, table: bytes) -> Column:

@@ -73,7 +73,7 @@ def main_text(spark: SparkSession, tables: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Encode all documents by byte-level BPE and decode them again; digests of the ids and of the decoded bytes."""
     ranks = bpe.read_ranks("byte_bpe_multi_50k.tiktoken")
-    coded = _table(spark, tables, "documents").select("doc_id", bpe.encode("text", ranks).alias("ids"))
+    coded = bpe.encode_texts(_table(spark, tables, "documents").select("doc_id", "text"), ranks, decoded="decoded")
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                        F.sha2(bpe.decode("ids", ranks), 256).alias("decoded_sha256"))
+                        F.sha2("decoded", 256).alias("decoded_sha256"))

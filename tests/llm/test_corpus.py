@@ -183,10 +183,10 @@ def test_packing_is_whole_and_gapless(docs, texts):
 def test_bpe_matches_library_and_decodes(docs, texts):
     ranks = bpe.read_ranks("byte_bpe_multi_50k.tiktoken")
     library = tiktoken.Encoding("own", pat_str=bpe.SPLIT, mergeable_ranks=bpe.RankedMerges(ranks).ranks, special_tokens={})
-    coded = docs.select("doc_id", bpe.encode("text", ranks).alias("ids"))
+    coded = bpe.encode_texts(docs, ranks, decoded="at_once")
     for r in coded.withColumn("back", bpe.decode("ids", ranks)).collect():
         text = texts[r.doc_id] or ""
-        assert r.ids == library.encode_ordinary(text) and bytes(r.back) == text.encode()
+        assert r.ids == library.encode_ordinary(text) and bytes(r.back) == bytes(r.at_once) == text.encode()
 
 
 def test_quality_measures_and_guarantee(spark):
