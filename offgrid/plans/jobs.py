@@ -24,7 +24,7 @@ from offgrid.sources.sinks import export_profile
 from offgrid.sources.tables import load
 
 
-def new_store(spark: SparkSession) -> str:
+def _new_store(spark: SparkSession) -> str:
     """A fresh folder for what one run stores, under ``spark.checkpoint.dir``."""
     return scratch_path(spark, f"store/{loads.new_label()}")
 
@@ -32,7 +32,7 @@ def new_store(spark: SparkSession) -> str:
 def daily_charge(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Battery and solar mAh per device and local day for the newest 365 days."""
     report = reports.daily_charge(load(spark, tables_dir, "readings"), load(spark, tables_dir, "devices"))
-    return loads.store_report(report, store or new_store(spark), "daily_charge", feeds.daily_feed)
+    return loads.store_report(report, store or _new_store(spark), "daily_charge", feeds.daily_feed)
 
 
 def localize_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,13 +43,13 @@ def localize_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_readings(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Each device's newest 144 ten-minute readings."""
     report = reports.latest_readings(load(spark, tables_dir, "readings"))
-    return loads.store_report(report, store or new_store(spark), "latest_readings", feeds.latest_feed)
+    return loads.store_report(report, store or _new_store(spark), "latest_readings", feeds.latest_feed)
 
 
 def calibration_days(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Near-complete local days suited to ammeter calibration."""
     report = reports.calibration_days(load(spark, tables_dir, "readings"), load(spark, tables_dir, "devices"))
-    return loads.store_report(report, store or new_store(spark), "calibration_days", feeds.calibration_feed)
+    return loads.store_report(report, store or _new_store(spark), "calibration_days", feeds.calibration_feed)
 
 
 def day_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,31 +206,31 @@ def adc_to_hourly_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_history_polls(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """New ten-minute readings from landed history-ring pages (first arrival, unseen timestamps)."""
     return loads.load_history(load(spark, tables_dir, "poll_responses"), load(spark, tables_dir, "readings"),
-                              store or new_store(spark))
+                              store or _new_store(spark))
 
 
 def ingest_instant_polls(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """One wide instant reading per live-value poll, with outage rows."""
     return loads.load_instant(load(spark, tables_dir, "poll_responses"), load(spark, tables_dir, "devices"),
-                               store or new_store(spark))
+                               store or _new_store(spark))
 
 
 def ingest_memory_polls(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Free device memory per poll."""
     return loads.load_memory(load(spark, tables_dir, "poll_responses"), load(spark, tables_dir, "devices"),
-                              store or new_store(spark))
+                              store or _new_store(spark))
 
 
 def ingest_hourly_polls(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Hour-of-day bins folded from cumulative snapshots."""
     return loads.load_hourly(load(spark, tables_dir, "poll_responses"), load(spark, tables_dir, "devices"),
-                              store or new_store(spark))
+                              store or _new_store(spark))
 
 
 def ingest_clock_polls(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """One clock-status row per clock page."""
     return loads.load_clock(load(spark, tables_dir, "poll_responses"), load(spark, tables_dir, "devices"),
-                             store or new_store(spark))
+                             store or _new_store(spark))
 
 
 def drift_slot_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,7 +253,7 @@ def rebuild_readings(spark: SparkSession, tables_dir: str, store: str | None = N
     """Clean ten-minute history from stored readings plus every landed ring."""
     rebuilt = ingest.rebuild_readings(load(spark, tables_dir, "readings"), load(spark, tables_dir, "poll_responses"))
     dated = rebuilt.withColumn("date", F.to_date(utc_wall(F.col("ts")))).hint("rebalance", "date")
-    return loads.store_version(dated, store or new_store(spark), "readings", partition_cols=["date"]).drop("date")
+    return loads.store_version(dated, store or _new_store(spark), "readings", partition_cols=["date"]).drop("date")
 
 
 def memory_health(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -282,12 +282,12 @@ def hourly_profile(spark: SparkSession, tables_dir: str, store: str | None = Non
     """Typical net charge per hour of day per device."""
     polls, devices = load(spark, tables_dir, "poll_responses"), load(spark, tables_dir, "devices")
     report = reports.hourly_profile(ingest.ingest_hourly(polls, devices).rows)
-    return loads.store_report(report, store or new_store(spark), "hourly_profile", feeds.profile_feed)
+    return loads.store_report(report, store or _new_store(spark), "hourly_profile", feeds.profile_feed)
 
 
 def month_hour_profile(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Seasonal 12 x 24 grid of battery and solar figures per device."""
-    store, devices = store or new_store(spark), load(spark, tables_dir, "devices")
+    store, devices = store or _new_store(spark), load(spark, tables_dir, "devices")
     bins = loads.load_hourly(load(spark, tables_dir, "poll_responses"), devices, store)
     report = reports.month_hour_profile(bins, load(spark, tables_dir, "readings"), devices)
     return loads.store_report(report, store, "month_hour_profile",
@@ -298,7 +298,7 @@ def drift_feed(spark: SparkSession, tables_dir: str, store: str | None = None) -
     """Newest 500 drift slots per device, stamped with their page time."""
     polls, devices = load(spark, tables_dir, "poll_responses"), load(spark, tables_dir, "devices")
     report = reports.drift_feed(ingest.drift_slot_versions(polls), ingest.ingest_clock(polls, devices).rows)
-    return loads.store_report(report, store or new_store(spark), "drift_feed", feeds.drift_feed_json)
+    return loads.store_report(report, store or _new_store(spark), "drift_feed", feeds.drift_feed_json)
 
 
 def snapshot_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -309,7 +309,7 @@ def snapshot_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prune_staging(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Quarantined rows per page kind before and after keeping the last week of polls."""
-    polls, store = load(spark, tables_dir, "poll_responses"), store or new_store(spark)
+    polls, store = load(spark, tables_dir, "poll_responses"), store or _new_store(spark)
     staged = loads.store_version(
         ingest.all_rejects(polls, load(spark, tables_dir, "readings"), load(spark, tables_dir, "devices")),
         store, "quarantine")
@@ -339,7 +339,7 @@ def recalibrate_ammeters(spark: SparkSession, tables_dir: str, store: str | None
     """Each battery ammeter's zero error and corrected constant; stores the corrected calibration table."""
     calibration = load(spark, tables_dir, "sensor_calibration")
     days = reports.calibration_days(load(spark, tables_dir, "readings"), load(spark, tables_dir, "devices"))
-    store = store or new_store(spark)
+    store = store or _new_store(spark)
     out = loads.store_version(signal.recalibrate_ammeters(days, calibration), store, "ammeters")
     loads.store_version(signal.with_new_constants(calibration, out), store, "sensor_calibration")
     return out
@@ -348,4 +348,4 @@ def recalibrate_ammeters(spark: SparkSession, tables_dir: str, store: str | None
 def compact_responses(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Landed responses gathered in one table by page kind and day, each once; counts per page kind and day."""
     return maintenance.compact_responses(load(spark, tables_dir, "poll_responses"),
-                                         os.path.join(store or new_store(spark), "responses"))
+                                         os.path.join(store or _new_store(spark), "responses"))
