@@ -14,8 +14,13 @@ _TOKEN = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"\s+")
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-# Their contents are not page text.
-RAW = frozenset("script style title textarea iframe noscript template svg math select button object".split())
+# Their contents are neither markup nor page text and go on to their own closing tag.
+RAW = {name: re.compile(rf"</{name}(?![^\s/>])[^>]*>", re.I)
+       for name in "script style title textarea iframe noscript".split()}
+# Their contents are markup but not page text.
+HIDDEN = frozenset("svg math select button template object".split())
+# Inside these a hidden element can hold blocks of text; elsewhere such a block shows that it was left open.
+HOLDERS = frozenset("template object foreignobject annotation-xml".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var".split())
 # A new element of the key closes an open element of the value.
@@ -53,7 +58,8 @@ class Page:
 
     def _read(self, html: str) -> None:
         open_, at, held, in_link = [0], 0, [], 0
-        skip = None
+        # the open hidden element and the open elements in it
+        hidden: list[str] = []
 
         def flush() -> None:
             text = _SPACE.sub(" ", unescape("".join(held))).strip()
@@ -61,19 +67,23 @@ class Page:
                 self.runs.append((open_[-1], text))
             held.clear()
 
-        for m in _MARKUP.finditer(html):
+        while m := _MARKUP.search(html, at):
             closing, name = m[1], (m[2] or "").lower()
-            if skip:
-                if closing and name == skip:
-                    skip, at = None, m.end()
-                continue
-            if m.start() > at:
+            if m.start() > at and not hidden:
                 held.append(html[at:m.start()])
                 if in_link:
                     self.links[open_[-1]] += m.start() - at
             at = m.end()
             if not name:
                 continue
+            if name in RAW and not closing:
+                if not m[3].endswith("/"):
+                    end = RAW[name].search(html, at)
+                    at = end.end() if end else len(html)
+                held.append(" ")
+                continue
+            if hidden and not self._leaves(hidden, name, closing, m[3], open_):
+                continue
             if name in INLINE or name in VOID:
                 if name == "br":
                     held.append(" ")
@@ -90,8 +100,9 @@ class Page:
                     while self.tag[open_.pop()] != name:
                         pass
                 continue
-            if name in RAW:
-                skip = None if m[3].endswith("/") else name
+            if name in HIDDEN:
+                if not m[3].endswith("/"):
+                    hidden.append(name)
                 held.append(" ")
                 continue
             flush()
@@ -114,10 +125,29 @@ class Page:
             self.tags.append(1)
             self.links.append(0)
             open_.append(len(self.tag) - 1)
-        if not skip:
+        if not hidden:
             held.append(html[at:])
         flush()
 
+    def _leaves(self, hidden: list[str], name: str, closing: str, rest: str, open_: list[int]) -> bool:
+        """Follow a tag inside a hidden element; whether the tag belongs to the page around it and so ends it."""
+        if name in INLINE or name in VOID:
+            return False
+        if closing:
+            if name in hidden:
+                while hidden.pop() != name:
+                    pass
+                return False
+            ends = any(self.tag[k] == name for k in open_[1:])
+        else:
+            # buttons often hold a div for their label
+            ends = name in TAG_GROUPS and HOLDERS.isdisjoint(hidden) and (name != "div" or "button" not in hidden)
+            if not ends and not rest.endswith("/"):
+                hidden.append(name)
+        if ends:
+            hidden.clear()
+        return ends
+
     def features(self) -> np.ndarray:
         """One row per element: subtree sizes and densities, depth, siblings, kind of tag, purpose words."""
         n = len(self.tag)

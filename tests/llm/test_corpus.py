@@ -223,6 +223,17 @@ def test_page_reader_decodes_and_cuts_blocks():
     assert [t for _, t in page.runs] == ["A & B", "one two", "three four"]
 
 
+@pytest.mark.parametrize("before", [
+    "<script>for(i=0;i<n;i++){t+=i}</script>", "<script>var s = '<!--';</script>", "<style>a:after{content:'<b \"'}</style>",
+    "<SCRIPT>if (a</b/.exec(c)) d = '</scripts>'</Script >", "<title>a <b</title>", "<textarea><!-- </textarea>",
+    "<div><button>Menu</div>", "<button>Menu", "<div><select><option>Menu</div>", "<select><option>Menu", "<svg><path d='M0'>",
+    "<button><div>Menu</div></button>", "<svg><g><text>Menu</text></g></svg>", "<template><p>Menu</p></template>",
+    "<svg><foreignObject><div>Menu</div></foreignObject></svg>", "<object><object>Menu</object><p>Menu</p></object>"])
+def test_page_reader_goes_on_after_scripts_and_controls(before):
+    page = Page(f"<body>{before}<p>The story</p><script>end()</script><p>goes on")
+    assert [t for _, t in page.runs] == ["The story", "goes on"]
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     definition = read_tokenizer("word_bpe_49k.json")
