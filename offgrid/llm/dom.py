@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import numpy as np
@@ -171,6 +172,7 @@ class Page:
             children[up].append(k)
         out = np.zeros((n, N_FEATURES), "f4")
         depth = [0] * n
+        alike = Counter(zip(self.parent, self.tag))
         for k in range(n):
             up = self.parent[k]
             row = out[k]
@@ -178,8 +180,7 @@ class Page:
                 depth[k] = depth[up] + 1
                 row[29:36] = np.maximum(out[up, 22:29], out[up, 29:36])
                 near = children[up]
-                same = sum(self.tag[s] == self.tag[k] for s in near[:50])
-                row[4:7] = (near[0] - k) / max(1, near[0] - near[-1]), len(near), same / min(50, len(near))
+                row[4:7] = (near[0] - k) / max(1, near[0] - near[-1]), len(near), alike[up, self.tag[k]] / len(near)
             size = text[k] or 1
             row[:4] = text[k] ** 0.5, min(1.0, links[k] / size), text[k] / (1 + tags[k]), depth[k]
             row[7:12] = marks[k] / size, paragraphs[k], own[k] ** 0.5, text[k] / (total or 1), begin[k] / (total or 1)

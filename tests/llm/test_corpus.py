@@ -234,6 +234,11 @@ def test_page_reader_goes_on_after_scripts_and_controls(before):
     assert [t for _, t in page.runs] == ["The story", "goes on"]
 
 
+def test_all_siblings_count_for_the_share_of_a_tag():
+    page = Page("<body>" + "<p>a</p>" * 60 + "<div>b</div>" * 20)
+    assert page.features()[2:, 6] == pytest.approx([0.75] * 60 + [0.25] * 20)
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     definition = read_tokenizer("word_bpe_49k.json")
