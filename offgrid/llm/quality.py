@@ -1,9 +1,11 @@
 """Quality rules whose cut-offs come with a guarantee against rejecting good documents.
 
 Each rule measures one kind of junk and rejects a document above a cut-off. Which cut-offs may be
-used is decided per stratum (language) on labelled documents: the exact binomial probability of
-seeing so few good documents rejected, if the true rate were the allowed one, must be small even
-after correction for all cut-offs tried. A stratum with too few labels gets no cut-offs.
+used is decided per stratum (language) on labelled documents. Cut-offs are tightened in a fixed order,
+loosest first, and each step is tested for all rules together: the exact binomial probability of
+seeing so few good documents rejected, if the true rate were the allowed one, must be small. In a
+fixed order this needs no correction for the number of steps; only going on after a step has failed
+does. A stratum with too few labels (under about 100 good ones for four languages) gets no cut-offs.
 """
 
 from __future__ import annotations
@@ -90,19 +92,28 @@ def at_most(seen: int, trials: int, rate: float) -> float:
 
 
 def _choose(rate: float, error: float):
-    """The cut-off per rule for one stratum, among those proven to reject few good documents."""
+    """The cut-offs of one stratum, which together are proven to reject few good documents."""
     def choose(counts: pd.DataFrame) -> pd.DataFrame:
         row = {"stratum": counts["stratum"].iloc[0]}
-        for rule, own in counts.groupby("rule"):
-            good, bad = own["good"].sum(), own["bad"].sum()
-            best = 0.0
-            for k, cutoff in enumerate(CUTOFFS):
-                above = own[own["level"] > k]
-                lost, caught = int(above["good"].sum()), int(above["bad"].sum())
+        levels, good, bad = np.stack(counts["levels"]), counts["good"].to_numpy(), counts["bad"].to_numpy()
+        rejected, stopped, allowed = np.zeros(len(counts), bool), set(), error / 2
+        for k in reversed(range(len(CUTOFFS))):
+            for r, rule in enumerate(RULES):
+                above = levels[:, r] > k
+                # a rule is of use once it catches a bad document; good ones have no say in that
+                if rule in stopped or not bad[above].any():
+                    continue
+                new = above & ~rejected
+                lost = int(good[rejected | above].sum())
                 # losing good documents weighs ten times as much as missing bad ones
-                gain = caught / max(bad, 1) - 10 * lost / max(good, 1)
-                if gain > best and lost <= rate * good and at_most(lost, int(good), rate) <= error:
-                    best, row[rule] = gain, cutoff
+                gain = bad[new].sum() / bad.sum() - 10 * good[new].sum() / max(good.sum(), 1)
+                if gain >= 0 and lost <= rate * good.sum() and at_most(lost, int(good.sum()), rate) <= allowed:
+                    rejected, row[rule] = rejected | above, CUTOFFS[k]
+                else:
+                    # The others go on without this rule. It may have stopped at any step, and each of these
+                    # ways on has its share of the error.
+                    stopped.add(rule)
+                    allowed /= 2 * len(RULES) * len(CUTOFFS)
         return pd.DataFrame([row], columns=["stratum", *RULES])
     return choose
 
@@ -129,15 +140,16 @@ def quality_report(docs: DataFrame, labels: DataFrame, false_rejection: float =
     known = (labels.where("doc_id is not null and quality is not null").groupBy("doc_id")
              .agg(F.min("quality").alias("quality")))
     share = {r: F.col(r) / F.greatest(F.col("n_words"), F.lit(1)) for r in RULES}
-    levels = F.array(*[F.struct(F.lit(r).alias("rule"), sum((s > c).cast("int") for c in CUTOFFS).alias("level"))
-                       for r, s in share.items()])
+    levels = F.array(*[sum((s > c).cast("int") for c in CUTOFFS) for s in share.values()])
     counts = (measured.where(~F.col("base_failed")).join(known, "doc_id")
-              .select("stratum", "quality", F.explode(levels).alias("at")).groupBy("stratum", "at.rule", "at.level")
+              .groupBy("stratum", levels.alias("levels"))
               .agg(F.count_if(F.col("quality") > 0).alias("good"), F.count_if(F.col("quality") <= 0).alias("bad")))
     counts = stored(counts, "quality-counts")
-    tried = max(1, counts.select("stratum").distinct().count()) * len(RULES) * len(CUTOFFS)
+    # strata that could not pass even without a good document lost take no share of the error
+    tried = (counts.groupBy("stratum").agg(F.sum("good").alias("good"))
+             .where(F.pow(F.lit(1 - false_rejection), "good") <= error).count())
     cutoffs = counts.groupBy("stratum").applyInPandas(
-        _choose(false_rejection / len(RULES), error / tried), "stratum string, " + ", ".join(f"{r} double" for r in RULES))
+        _choose(false_rejection, error / max(1, tried)), "stratum string, " + ", ".join(f"{r} double" for r in RULES))
     cutoffs = cutoffs.withColumnsRenamed({r: f"most_{r}" for r in RULES})
     above = F.lit(False)
     for r, s in share.items():

@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 import xxhash
@@ -202,6 +203,30 @@ def test_quality_measures_and_guarantee(spark):
     assert quality.at_most(0, 10, 0.1) == pytest.approx(0.9 ** 10)
 
 
+def test_quality_cutoffs_with_few_labels(spark):
+    # made-up documents in four languages, 130 good ones each; the bad ones have a symbol at every second word
+    rows = [(k, " ".join(f"w{k}x{n}" + "#" * (k % 14 == 0 and n % 2) for n in range(30)), f"l{k % 4}", int(k % 14 > 0))
+            for k in range(560)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    # one more such document without a label, with fewer symbols
+    more = spark.createDataFrame([(999, " ".join(f"v{n}" + "#" * (n % 5 == 0) for n in range(30)), "l0")],
+                                 "doc_id long, text string, lang string")
+    report = quality.quality_report(table.drop("quality").union(more), table.select("doc_id", "quality"))
+    found = {r.doc_id: r.kept for r in report.collect()}
+    assert not found.pop(999) and all(found[k] == bool(good) for k, _, _, good in rows)
+
+
+def test_quality_cutoffs_hold_their_guarantee():
+    # made-up counts: a tenth of all good documents is above any cut-off of the first rule, none of the second
+    draw, wrong = np.random.default_rng(5), 0
+    for _ in range(400):
+        lost = int(draw.binomial(150, 0.1))
+        counts = pd.DataFrame({"stratum": "s", "levels": [[10, 0, 0, 0, 0], [0] * 5, [10, 10, 0, 0, 0]],
+                                       "good": [lost, 150 - lost, 0], "bad": [400, 0, 20]})
+        wrong += quality._choose(0.05, 0.05)(counts)["n_symbols"].notna().iloc[0]
+    assert wrong <= 0.05 * 400
+
+
 def test_main_text_on_held_out_layouts(spark):
     draw = random.Random(11)
     prose = [" ".join("".join(draw.choices("etaoin", k=5)) for _ in range(draw.randint(12, 90))) for _ in range(80)]
