@@ -15,8 +15,11 @@ from offgrid.llm.common import free_names, row_keys, stored
 
 LEADING_WORDS = 3
 MIN_WORDS = 4
-# A word with a digit in it: a number, date, amount, code or address.
-VARIABLE_FIELD = r"(?<!\S)[^\s\d]*+\d\S*+"
+# Letters of scripts that put no spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, Japanese, Chinese.
+UNSPACED = r"\u0E00-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF\u3400-\u9FFF\x{20000}-\x{3FFFF}"
+LETTERS_A_WORD = 2
+# A word with a digit in it: a number, date, amount, code or address. It ends at letters of those scripts.
+VARIABLE_FIELD = rf"(?<![^\s{UNSPACED}])[^\s\d{UNSPACED}]*+\d[^\s{UNSPACED}]*+"
 
 
 def template(line: Column) -> Column:
@@ -29,16 +32,22 @@ def tree_path(words: Column, leading: int = LEADING_WORDS) -> dict[str, Column]:
     """A template's way down the tree: word count, leading words and leaf, and how many words are fixed."""
     count = F.when(words == "", 0).otherwise(F.length(words) - F.length(F.replace(words, F.lit(" "))) + 1)
     wildcards = (F.length(words) - F.length(F.replace(words, F.lit("<*>")))) / 3
+    spaced = F.greatest(count - wildcards, F.lit(0)).cast("int")
+    letters = F.length(words) - F.length(F.regexp_replace(words, f"[{UNSPACED}]", ""))
+    fixed = F.when(spaced >= MIN_WORDS, spaced).otherwise(spaced + F.floor(letters / LETTERS_A_WORD).cast("int"))
+    # a short line without a letter, such as a rule, a bracket or a bare number, is no text that could recur
+    fixed = F.when((fixed >= MIN_WORDS) | F.replace(words, F.lit("<*>")).rlike(r"\p{L}"), fixed).otherwise(0)
     return {"words": count, "leading": F.xxhash64(F.substring_index(words, " ", leading)),
-            "leaf": F.unhex(F.md5(words)), "fixed": count - wildcards}
+            "leaf": F.unhex(F.md5(words)), "fixed": fixed}
 
 
 def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n_chars: str | None = "n_chars",
                 min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with recurring lines dropped, plus ``lines_dropped`` (renamed if the table has one).
 
-    A line counts if it has at least ``min_words`` words that are not variable fields; shorter lines
-    always stay. Of the documents that hold a template, the one with the smallest doc_id (nulls
+    A line recurs if two documents hold its template. If it has fewer than ``min_words`` words that are
+    not variable fields, each missing word asks for one more document; lines without any such word always
+    stay. In scripts without spaces two letters count as a word. Of the documents that hold a template, the one with the smallest doc_id (nulls
     first) keeps all its lines. Repeats inside one document stay. Every row stays, with an empty text
     if all lines were dropped; null texts stay null. ``n_chars`` is set to the new length where the
     table has that column. Rows that repeat id and text share one result.
@@ -49,11 +58,15 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n_c
     # the template is a column of its own so that it is computed once, not once for each step of the path
     lines = lines.select("doc_id", "ka", "kb", "at", template(F.col("line")).alias("template"))
     parsed = stored(lines.select("doc_id", "ka", "kb", "at", *[c.alias(n) for n, c in tree_path(F.col("template")).items()]),
-                    "templates").where(F.col("fixed") >= min_words)
+                    "templates").where("fixed > 0")
     path = ["words", "leading", "leaf"]
     owner = F.struct("doc_id", "ka", "kb")
-    recurring = (parsed.groupBy(*path).agg(F.min(owner).alias("first"), F.max(owner).alias("last"))
-                 .where("first != last").select(*path, F.col("first.ka").alias("fa"), F.col("first.kb").alias("fb")))
+    short = F.col("fixed") < min_words
+    recurring = (parsed.groupBy(*path).agg(F.min(owner).alias("first"), F.max(owner).alias("last"),
+                                           F.min("fixed").alias("fixed"),
+                                           F.count_distinct(F.when(short, F.struct("ka", "kb"))).alias("holders"))
+                 .where((F.col("first") != F.col("last")) & (~short | (F.col("holders") >= 2 + min_words - F.col("fixed"))))
+                 .select(*path, F.col("first.ka").alias("fa"), F.col("first.kb").alias("fb")))
     ka, kb, gone, dropped = free_names(docs, "ka", "kb", "gone", "lines_dropped")
     drops = (parsed.join(recurring, path).where("ka != fa or kb != fb")
              .groupBy(F.col("ka").alias(ka), F.col("kb").alias(kb)).agg(F.collect_set("at").alias(gone)))

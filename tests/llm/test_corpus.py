@@ -99,6 +99,19 @@ def test_recurring_lines(docs, texts):
     assert rows[0].text is None and rows[1].text == "" and len(rows) == len(texts)
 
 
+def test_short_lines_recur_in_more_documents(spark):
+    # made-up lines, each with the number of documents from which on it is dropped
+    lines = {"All rights reserved.": 3, "Page {} of 10": 4, "Menu": 5, "版权所有，未经许可不得转载": 2, "第{}页，共10页": 4,
+             "สงวนลิขสิทธิ์": 2, "---": 99, "{}": 99, "": 99}
+    rows = [(100 * k + n, "\n".join([line.replace("{}", str(n))] * 2), least)
+            for k, (line, least) in enumerate(lines.items()) for n in range(min(least, 8))]
+    table = spark.createDataFrame(rows, "doc_id long, text string, least int")
+    for r in line_templates.dedup_lines(table).collect():
+        assert r.lines_dropped == (2 if r.doc_id % 100 and r.least < 99 else 0), r
+    for r in line_templates.dedup_lines(table.where("doc_id % 100 < least - 1")).collect():
+        assert r.lines_dropped == 0, r
+
+
 def test_near_duplicates_against_all_pairs(docs, texts):
     prints = []
     for t in texts:
