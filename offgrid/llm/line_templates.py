@@ -1,7 +1,8 @@
 """Line deduplication by a log-template tree of fixed depth.
 
 A line goes down the tree by its number of words and its leading words; in the leaf, words that
-carry digits are variable fields and count as one wildcard. Lines with one template ("Page 3 of 10",
+carry digits are variable fields and count as one wildcard. So are words that vary between lines which
+are otherwise the same, such as names and months. Lines with one template ("Page 3 of 10",
 "Page 4 of 10") are the same line. A template found in several documents stays in the first of them
 and is dropped from the others.
 """
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 
 from offgrid.llm.common import free_names, row_keys, stored
 
-LEADING_WORDS = 3
+LEADING_WORDS = 2
+# So many different lines must share a template before its varying words count as variable fields.
+VARIANTS = 3
 MIN_WORDS = 4
 # Letters of scripts that put no spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, Japanese, Chinese.
 UNSPACED = r"\u0E00-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF\u3400-\u9FFF\x{20000}-\x{3FFFF}"
@@ -41,6 +44,36 @@ def tree_path(words: Column, leading: int = LEADING_WORDS) -> dict[str, Column]:
             "leaf": F.unhex(F.md5(words)), "fixed": fixed}
 
 
+def shared_templates(templates: DataFrame, parsed: DataFrame, min_words: int) -> DataFrame:
+    """Leaves of the tree that differ from others in a few varying words only: words, leading, leaf, shared.
+
+    ``shared`` is the leaf of the template with those words masked. In a node of the tree, a word varies
+    if it is far rarer at its position than the words around it in the line are at theirs. At most a
+    third of a template's words may vary, and ``min_words`` must stay fixed.
+    """
+    node = ["words", "leading"]
+    hashed = F.xxhash64("leaf")
+    nodes = stored(parsed.where(F.col("fixed") >= min_words).groupBy(*node)
+                   .agg(F.min(hashed).alias("a"), F.max(hashed).alias("b")).where("a != b").select(*node), "nodes")
+    path = tree_path(F.col("template"))
+    lines = stored(templates.select("template", *[path[n].alias(n) for n in node]).join(nodes, node).distinct()
+                   .withColumn("leaf", path["leaf"]), "node-lines")
+    cells = lines.select(*node, "leaf", F.posexplode(F.split("template", " ")).alias("at", "word"))
+    seen = cells.groupBy(*node, "at", "word").agg(F.count("*").alias("n"))
+    masked = (cells.join(seen, [*node, "at", "word"]).groupBy(*node, "leaf")
+              .agg(F.sort_array(F.collect_list(F.struct("at", "word", "n"))).alias("cells"),
+                   F.median("n").alias("usual"))
+              .withColumn("kept", F.transform("cells", lambda c: F.when(c["n"] * VARIANTS > F.col("usual"), c["word"])
+                                              .otherwise("<*>")))
+              .withColumn("fixed", F.size(F.filter("kept", lambda w: w != "<*>")))
+              .withColumn("varying", F.size(F.filter("cells", lambda c: c["n"] * VARIANTS <= F.col("usual"))))
+              .where((F.col("fixed") >= min_words) & (3 * F.col("varying") <= F.col("words")))
+              .select(*node, "leaf", F.unhex(F.md5(F.array_join("kept", " "))).alias("shared")))
+    masked = stored(masked, "masked")
+    common = masked.groupBy(*node, "shared").agg(F.count("*").alias("n")).where(F.col("n") >= VARIANTS).drop("n")
+    return stored(masked.join(common, [*node, "shared"]).where("leaf != shared").select(*node, "leaf", "shared"), "shared")
+
+
 def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n_chars: str | None = "n_chars",
                 min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with recurring lines dropped, plus ``lines_dropped`` (renamed if the table has one).
@@ -60,6 +93,8 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n_c
     parsed = stored(lines.select("doc_id", "ka", "kb", "at", *[c.alias(n) for n, c in tree_path(F.col("template")).items()]),
                     "templates").where("fixed > 0")
     path = ["words", "leading", "leaf"]
+    parsed = (parsed.join(shared_templates(lines.select("template"), parsed, min_words), path, "left")
+              .withColumn("leaf", F.coalesce("shared", "leaf")).drop("shared"))
     owner = F.struct("doc_id", "ka", "kb")
     short = F.col("fixed") < min_words
     recurring = (parsed.groupBy(*path).agg(F.min(owner).alias("first"), F.max(owner).alias("last"),

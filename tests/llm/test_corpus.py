@@ -112,6 +112,16 @@ def test_short_lines_recur_in_more_documents(spark):
         assert r.lines_dropped == 0, r
 
 
+def test_names_in_recurring_lines_are_variable_fields(spark):
+    # made-up lines: two templates with names in one node of the tree, and lines that only begin alike
+    lines = [*(f"Posted by {name} in Local News today" for name in ("Anna", "Tom", "Eve", "Anna")),
+             *(f"Posted by {name} for our readers abroad" for name in ("Ina", "Bo", "Al")),
+             "Posted by ship it came late again", "Posted by mail they were lost forever", "Posted by hand nobody ever saw them"]
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = by_id(line_templates.dedup_lines(table))
+    assert [found[k].lines_dropped for k in range(len(lines))] == [0, 1, 1, 1, 0, 1, 1, 0, 0, 0]
+
+
 def test_near_duplicates_against_all_pairs(docs, texts):
     prints = []
     for t in texts:
