@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offgrid.llm import bpe, exact, line_templates, main_text as page_text, packing, passages, quality, sharding
-from offgrid.llm import simhash, token_files
+from offgrid.llm import bpe, exact, fill_middle, line_templates, main_text as page_text, mixing, packing, passages
+from offgrid.llm import quality, sharding, simhash, token_files
 from offgrid.llm.tokens import read_tokenizer
 from offgrid.session import scratch_path
 
@@ -77,3 +77,17 @@ def byte_bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def fill_in_middle(spark: SparkSession, tables: str) -> DataFrame:
+    """Rearrange half of the documents for learning to fill in the middle, and restore them; digests of both texts."""
+    made = fill_middle.fill_in_middle(_table(spark, tables, "documents"), rate=50, suffix_first=80, seed=42)
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_middle.restore("output", "form"), 256).alias("restored_sha256"))
+
+
+def weighted_mixture(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of each document a mixture takes in which the sources weigh 5, 2 and 1 in turn."""
+    docs = _table(spark, tables, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    mixed = mixing.mix(docs, lambda sources: mixing.cycled_weights(sources, (5, 2, 1)), most=3)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
