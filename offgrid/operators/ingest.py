@@ -51,20 +51,23 @@ def ingest_history(poll_responses: DataFrame, readings: DataFrame) -> Ingest:
              .agg(F.min(F.struct("batch_id", "line_no", *MEASURES)).alias("w"))
              .select("device_id", "ts", *[f"w.{m}" for m in MEASURES], "w.batch_id", "w.line_no"))
     rows = first.join(readings.select("device_id", "ts"), ["device_id", "ts"], "left_anti")
-    # Rejects in one pass over the parsed lines (empty slots are never rejects):
-    # bad lines, every candidate but the first arrival, and first arrivals the
-    # store already has. Bad lines have no ts, so they never rank among
-    # candidates; the window and the join share one shuffle on (device_id, ts).
-    w = Window.partitionBy("device_id", "ts").orderBy("batch_id", "line_no")
-    known = readings.select("device_id", "ts").distinct().withColumn("_known", F.lit(True))
-    ranked = (lines.where(~F.col("valid") | (F.col("epoch") != 0))
-              .join(known, ["device_id", "ts"], "left")
-              .withColumn("_rank", F.row_number().over(w)))
-    reason = (F.when(~F.col("valid"), F.lit(pg.BAD_LINE))
-              .when((F.col("_rank") > 1) | F.col("_known").isNotNull(), F.lit(pg.ALREADY_EXISTS)))
-    ranked = ranked.withColumn("_reason", reason)
-    rejects = rejects_of(ranked.where(F.col("_reason").isNotNull()), pg.ENDPOINT_HISTORY, F.col("_reason"))
-    return Ingest(rows, rejects)
+    judged = judged_history(poll_responses, readings).where("reason is not null")
+    return Ingest(rows, rejects_of(judged, pg.ENDPOINT_HISTORY, F.col("reason")))
+
+
+def judged_history(poll_responses: DataFrame, readings: DataFrame) -> DataFrame:
+    """Every ring line but empty slots, with the ``reason`` for which it is rejected; NULL for the accepted ones.
+
+    Stored readings take part as rows that come before all lines of their time, so one shuffle on
+    (device_id, ts) serves both checks. Lines without a time are spread by their poll.
+    """
+    lines = (pg.history_lines(poll_responses).where(~F.col("valid") | (F.col("epoch") != 0))
+             .withColumn("_poll", F.when(~F.col("valid"), F.col("batch_id"))))
+    known = readings.select("device_id", "ts", F.lit(True).alias("_known"))
+    order = Window.partitionBy("device_id", "ts", "_poll").orderBy(F.col("_known").desc_nulls_last(), "batch_id", "line_no")
+    judged = lines.unionByName(known, allowMissingColumns=True).withColumn("_place", F.row_number().over(order))
+    reason = F.when(~F.col("valid"), F.lit(pg.BAD_LINE)).when(F.col("_place") > 1, F.lit(pg.ALREADY_EXISTS))
+    return judged.where("_known is null").withColumn("reason", reason).drop("_known", "_place", "_poll")
 
 
 def history_candidates(poll_responses: DataFrame) -> DataFrame:
@@ -247,7 +250,7 @@ def ingest_clock(poll_responses: DataFrame, devices: DataFrame) -> Ingest:
         as_long("current_est_drift").alias("current_est_drift"))
     has_model = (F.col("drift_b").isNotNull() & F.col("drift_m_numerator").isNotNull()
                  & F.col("drift_m_denominator").isNotNull())
-    reason = F.when(F.col("ts").isNull(), F.lit(pg.BAD_TIME)).when(~has_model, F.lit(pg.BAD_LINE))
+    reason = F.when(F.col("ts").isNull(), F.lit(pg.UNREADABLE)).when(~has_model, F.lit(pg.BAD_LINE))
     parsed = with_local_text_time(parsed.withColumn("_reason", reason), F.col("_last_sync_text"), F.col("tz"),
                                   F.col("polled_at"), "last_sync_ts")
     parsed = parsed.select(*CLOCK_COLUMNS, "_reason")
@@ -258,16 +261,21 @@ def ingest_clock(poll_responses: DataFrame, devices: DataFrame) -> Ingest:
 
 def drift_slots(poll_responses: DataFrame) -> DataFrame:
     """Drift-ring slots of ok clock pages: (device_id, batch_id, sample, first_sync_epoch, expected, actual)."""
+    return drift_lines(poll_responses).drop("polled_at")
+
+
+def drift_lines(poll_responses: DataFrame) -> DataFrame:
+    """The slots of :func:`drift_slots` with the time of their poll."""
     polls = pg.landed(poll_responses, pg.ENDPOINT_CLOCK).where(F.col("ok") & F.col("body").isNotNull())
     lines = pg.body_lines(F.col("body"))
     header = F.array_position(F.transform(lines, lambda x: F.trim(x).startswith("#,")), True)
     pattern = pg.int_fields_pattern(3)
     first_sync = F.regexp_extract(F.col("body"), r"First NTP sync epoch\s*=\s*(-?\d+)", 1).try_cast("bigint")
-    rows = polls.select("device_id", "batch_id", first_sync.alias("first_sync_epoch"),
+    rows = polls.select("device_id", "batch_id", "polled_at", first_sync.alias("first_sync_epoch"),
                         header.alias("_header"), F.posexplode(lines).alias("_pos", "_line"))
     text = F.trim(F.col("_line"))
     rows = rows.where((F.col("_header") > 0) & (F.col("_pos") + 1 > F.col("_header")) & text.rlike(pattern))
-    rows = rows.select("device_id", "batch_id", "first_sync_epoch",
+    rows = rows.select("device_id", "batch_id", "polled_at", "first_sync_epoch",
                        F.regexp_extract(text, pattern, 1).try_cast("int").alias("sample"),
                        F.regexp_extract(text, pattern, 2).try_cast("bigint").alias("expected_elapsed_rtc_sec"),
                        F.regexp_extract(text, pattern, 3).try_cast("bigint").alias("actual_elapsed_ntp_sec"))

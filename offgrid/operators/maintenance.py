@@ -1,4 +1,4 @@
-"""Maintenance: versioned snapshots, staging clean-up with before/after totals, and replica merges."""
+"""Maintenance: versioned snapshots, landed responses gathered in one table, and replica merges."""
 
 from __future__ import annotations
 
@@ -28,41 +28,6 @@ def snapshot_tables(spark: SparkSession, tables_dir: str, out_base: str, label:
     return counts
 
 
-def staging_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """Row totals of several staged tables, one row each."""
-    out = None
-    for name, df in tables.items():
-        c = df.groupBy().count().select(F.lit(name).alias("table_name"), F.col("count").alias("rows"))
-        out = c if out is None else out.unionByName(c)
-    return out
-
-
-def prune_staging(staged: DataFrame, keep_seconds: int = 7 * 86400, errors_only: bool = False,
-                  newest: DataFrame | None = None) -> DataFrame:
-    """Keep each device's staged rows of the last ``keep_seconds`` of polls (by batch_id).
-
-    With ``errors_only`` accepted rows (``reason`` NULL) are kept whatever their age.
-    ``newest`` (device_id, _newest) gives each device's latest poll; by default
-    it is the latest batch among the staged rows. The cut-off per device is a
-    small aggregate joined back, not a window.
-    """
-    if newest is None:
-        newest = staged.groupBy("device_id").agg(F.max("batch_id").alias("_newest"))
-    return staged.join(newest, "device_id").where(_recent(keep_seconds, errors_only)).drop("_newest")
-
-
-def _recent(keep_seconds: int, errors_only: bool = False):
-    recent = F.col("batch_id") >= F.col("_newest") - keep_seconds
-    return recent | F.col("reason").isNull() if errors_only else recent
-
-
-def prune_report(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Rows per page kind in the staged table before and after a prune."""
-    kept = after.groupBy("endpoint").agg(F.count(F.lit(1)).alias("rows_after"))
-    return (before.groupBy("endpoint").agg(F.count(F.lit(1)).alias("rows_before")).join(kept, "endpoint", "left")
-            .select("endpoint", "rows_before", F.coalesce("rows_after", F.lit(0)).alias("rows_after")))
-
-
 def compact_responses(poll_responses: DataFrame, path: str) -> DataFrame:
     """Add landed responses to the table at ``path``, each distinct one once, and report its page kinds and days.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from offgrid.functions import utc_wall
 from offgrid.operators import readings as rd
 from offgrid.operators import (
-    battery, clock, energy, feeds, health, ingest, loads, maintenance, quality, reports, signal,
+    battery, clock, energy, feeds, health, ingest, loads, maintenance, quality, reports, signal, staging,
 )
 from offgrid.session import scratch_path
 from offgrid.sources.sinks import export_profile
@@ -307,16 +307,27 @@ def snapshot_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return maintenance.snapshot_tables(spark, tables_dir, scratch_path(spark, "snapshots"), label)
 
 
+def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staging.staged_rows(load(spark, tables_dir, "poll_responses"), load(spark, tables_dir, "readings"),
+                               load(spark, tables_dir, "devices"))
+
+
 def prune_staging(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """Quarantined rows per page kind before and after keeping the last week of polls."""
-    polls, store = load(spark, tables_dir, "poll_responses"), store or _new_store(spark)
-    staged = loads.store_version(
-        ingest.all_rejects(polls, load(spark, tables_dir, "readings"), load(spark, tables_dir, "devices")),
-        store, "quarantine")
-    newest = polls.groupBy("device_id").agg(F.max("batch_id").alias("_newest"))
-    kept = loads.store_version(maintenance.prune_staging(staged, newest=newest).select(*staged.columns),
-                               store, "quarantine")
-    return maintenance.prune_report(staged, kept)
+    """Rows and rejected lines of each staged table before and after keeping its newest 144,000 rows."""
+    store = store or _new_store(spark)
+    staged = loads.store_version(_staged(spark, tables_dir), store, "staged")
+    return staging.totals(staged, loads.store_version(staging.prune(staged), store, "staged"))
+
+
+def staging_counts(spark: SparkSession, tables_dir: str, store: str | None = None, keep: int = staging.KEEP) -> DataFrame:
+    """Rows of all staged tables before and after each weekly prune; stores the tables as the last prune leaves them."""
+    store = store or _new_store(spark)
+    staged = loads.store_version(_staged(spark, tables_dir).withColumn("week", staging.week_of(F.col("polled_at"))),
+                                 store, "staged")
+    marked = staging.with_removal(staged, keep)
+    marks = loads.store_version(marked.groupBy("week", "removed_in").count(), store, "removals")
+    loads.store_version(marked.where("removed_in is null").select(*staged.columns), store, "staged")
+    return loads.store_version(staging.weekly_totals(marks), store, "staging_counts")
 
 
 def refresh_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:

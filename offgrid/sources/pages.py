@@ -27,6 +27,7 @@ ENDPOINT_ADC = "adc"
 # Rejection reasons written to quarantine.
 BAD_LINE = "bad line"
 BAD_TIME = "bad time"
+UNREADABLE = "unable to parse"
 ALREADY_EXISTS = "record already exists"
 
 # Categories of the live-value page: page label, output column, type, unit.
@@ -112,10 +113,10 @@ def explode_ring(polls: DataFrame, n_fields: int, names: list[str], types: list[
 
 
 def history_lines(poll_responses: DataFrame) -> DataFrame:
-    """Ring lines of ok history pages: device_id, batch_id, line_no, raw, valid, epoch and measures."""
+    """Ring lines of ok history pages: device_id, batch_id, polled_at, line_no, raw, valid, epoch and measures."""
     polls = landed(poll_responses, ENDPOINT_HISTORY).where(F.col("ok") & F.col("body").isNotNull())
     names = ["epoch", "battery_ma", "system_mv", "solar_ma", "solar_mv"]
-    lines = explode_ring(polls.select("device_id", "batch_id", "body"), 5, names,
+    lines = explode_ring(polls.select("device_id", "batch_id", "polled_at", "body"), 5, names,
                          ["bigint", "int", "int", "int", "int"])
     # an epoch that is no time makes a bad line
     lines = lines.drop("body").withColumn("ts", F.when(F.col("valid"), from_epoch(F.col("epoch"))))

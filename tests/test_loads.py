@@ -73,15 +73,6 @@ def test_rebuilt_history_is_a_version_by_date(spark, sf_small):
     assert rebuilt.count() == rebuilt.select("device_id", "ts").distinct().count()
 
 
-def test_prune_removes_old_rejects(spark, sf_small):
-    store = new_folder()
-    report = jobs.prune_staging(spark, sf_small, store).collect()
-    before, after = (spark.read.parquet(os.path.join(store, "quarantine", v))
-                     for v in sorted(os.listdir(os.path.join(store, "quarantine"))))
-    assert sum(r.rows_before for r in report) == before.count()
-    assert sum(r.rows_after for r in report) == after.count() <= before.count()
-
-
 def test_compacted_responses_stay_free_of_repeats(spark):
     # made-up pages; bodies that differ in case or white space only are different
     rows = [(1, "memory", 10, True, "a\r\n"), (1, "memory", 10, True, "a\r\n"), (1, "memory", 11, True, "A\r\n"),

@@ -64,19 +64,6 @@ def test_versions_are_never_overwritten_and_snapshots_copy_rows(spark):
     assert spark.read.parquet(os.path.join(base, "devices", "version=a")).count() == counts["devices"]
 
 
-def test_prune_keeps_recent_window_per_device(spark):
-    staged = spark.createDataFrame(
-        [(1, "memory", 100, "bad line"), (1, "memory", 1000, "bad line"), (2, "memory", 10, None),
-         (2, "memory", 5000, "bad line")], "device_id long, endpoint string, batch_id long, reason string")
-    kept = sorted((r.device_id, r.batch_id) for r in maintenance.prune_staging(staged, keep_seconds=900).collect())
-    assert kept == [(1, 100), (1, 1000), (2, 5000)]
-    kept = sorted((r.device_id, r.batch_id)
-                  for r in maintenance.prune_staging(staged, keep_seconds=900, errors_only=True).collect())
-    assert kept == [(1, 100), (1, 1000), (2, 10), (2, 5000)]
-    counts = {r.table_name: r.rows for r in maintenance.staging_counts({"memory": staged}).collect()}
-    assert counts == {"memory": 4}
-
-
 def test_append_adds_rows(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="offgrid-append-"), "t")
     df = spark.createDataFrame([(1, "2026-01-01"), (2, "2026-01-02")], "v int, date string")
