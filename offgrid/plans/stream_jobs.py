@@ -11,13 +11,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offgrid.operators import signal
-from offgrid.operators.readings import MEASURES, dedup_readings
+from offgrid.operators import day_charge, signal
+from offgrid.operators.energy import INTERVAL_S
+from offgrid.operators.readings import MEASURES
 from offgrid.session import scratch_path
 from offgrid.sources import pages
 from offgrid.sources.tables import load
-from offgrid.streaming import ingest_stream, windows
-from offgrid.streaming.land import land
+from offgrid.streaming import ingest_stream, replays, windows
+from offgrid.streaming.day_store import day_of, keep_days
 from offgrid.streaming.sources import table_stream
 
 
@@ -34,19 +35,23 @@ def continuous_ingest(spark: SparkSession, tables_dir: str, store: str | None =
 
 def dedup_stream(spark: SparkSession, tables_dir: str, store: str | None = None,
                  max_files: int | None = None) -> DataFrame:
-    """First arrival of each ring row; replays within a micro-batch are dropped before they are stored."""
+    """First arrival of each ring row; replays are dropped by what the last 25 hours of polls brought."""
     store = store or new_store(spark, "dedup_stream")
     lines = pages.history_lines(table_stream(spark, tables_dir, "poll_responses", max_files))
     rows = lines.where(F.col("valid") & (F.col("epoch") != 0)).select("device_id", "ts", *MEASURES, "batch_id", "line_no")
-    return dedup_readings(land(rows, store, "rows", dedup_readings))
+    return replays.first_arrivals(rows, store)
 
 
 def interval_stream(spark: SparkSession, tables_dir: str, store: str | None = None,
                     max_files: int | None = None) -> DataFrame:
     """Ten-minute calibrated readings from streamed raw samples."""
     store = store or new_store(spark, "interval_stream")
-    samples = land(table_stream(spark, tables_dir, "adc_samples", max_files), store, "samples")
-    return signal.interval_averages(samples, load(spark, tables_dir, "sensor_calibration"))
+    calibration = load(spark, tables_dir, "sensor_calibration")
+
+    def intervals(samples: DataFrame) -> DataFrame:
+        return signal.interval_averages(samples, calibration).withColumn("day", day_of(F.col("ts"), INTERVAL_S))
+    samples = table_stream(spark, tables_dir, "adc_samples", max_files)
+    return keep_days(samples, store, "samples", day_of(F.col("ts")), intervals).drop("day")
 
 
 def hourly_stream(spark: SparkSession, tables_dir: str, store: str | None = None,
@@ -60,12 +65,17 @@ def trailing_stream(spark: SparkSession, tables_dir: str, store: str | None = No
                     max_files: int | None = None) -> DataFrame:
     """Net charge over sliding 24-hour windows every ten minutes from streamed readings."""
     store = store or new_store(spark, "trailing_stream")
-    return windows.trailing_windows(land(table_stream(spark, tables_dir, "readings", max_files), store, "readings"))
+
+    def panes(readings: DataFrame) -> DataFrame:
+        return windows.charge_panes(readings).withColumn("day", day_of(F.col("first_ts")))
+    readings = table_stream(spark, tables_dir, "readings", max_files)
+    return windows.trailing_windows(keep_days(readings, store, "readings", day_of(F.col("ts")), panes))
 
 
 def charge_stream(spark: SparkSession, tables_dir: str, store: str | None = None,
                   max_files: int | None = None) -> DataFrame:
     """Latest per-boot charge state after streaming all readings."""
     store = store or new_store(spark, "charge_stream")
-    readings = land(table_stream(spark, tables_dir, "readings", max_files), store, "readings")
-    return windows.charge_states(readings, load(spark, tables_dir, "devices"), load(spark, tables_dir, "soc_curves"))
+    readings = table_stream(spark, tables_dir, "readings", max_files)
+    days = keep_days(readings, store, "readings", day_of(F.col("ts"), INTERVAL_S), day_charge.charge_days)
+    return day_charge.boot_charge(days, load(spark, tables_dir, "devices"), load(spark, tables_dir, "soc_curves"))

@@ -63,6 +63,12 @@ def read_store(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the running job wrote itself and needs no more."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def append_table(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Append rows to a stored table, partitioned (typically by date) for pruning."""
     df.write.mode("append").partitionBy(*partition_cols).parquet(path)

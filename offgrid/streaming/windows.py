@@ -1,14 +1,16 @@
-"""Windowed and per-boot results over landed rows, computed once the input is closed."""
+"""Windowed results over ten-minute parts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offgrid.functions import idiv
-from offgrid.operators import battery, energy
+from offgrid.operators import energy
 from offgrid.operators.energy import INTERVAL_S
 
+PANES = 24 * 3600 // INTERVAL_S
+
 
 def hourly_of_intervals(intervals: DataFrame) -> DataFrame:
     """Hourly net charge of ten-minute rows; a row covers the ten minutes before its ts."""
@@ -18,22 +20,32 @@ def hourly_of_intervals(intervals: DataFrame) -> DataFrame:
     return hours.select("device_id", "hour_start", "readings", idiv(F.col("s"), F.col("readings")).alias("battery_mah"))
 
 
-def trailing_windows(readings: DataFrame) -> DataFrame:
-    """Net charge over 24-hour windows that start every ten minutes, from first arrivals with a current."""
-    w = (energy.current_readings(readings)
-         .groupBy("device_id", F.window("ts", "24 hours", f"{INTERVAL_S} seconds").alias("w"))
-         .agg(F.count(F.lit(1)).alias("readings"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
-              F.sum("battery_ma").alias("s")))
-    span = F.unix_seconds("last_ts") - F.unix_seconds("first_ts")
-    return w.select("device_id", F.col("w.end").alias("window_end"), "readings", span.alias("span_s"),
-                    idiv(span * F.col("s"), F.col("readings") * 3600).alias("trailing_mah"))
-
-
-def charge_states(readings: DataFrame, devices: DataFrame, soc_curves: DataFrame) -> DataFrame:
-    """Each boot's newest net charge and its newest coulomb-counted figures."""
-    def newest(rows: DataFrame, *columns: str) -> DataFrame:
-        return (rows.groupBy("device_id", "boot_id").agg(F.max_by(F.struct(*columns), "ts").alias("s"))
-                .select("device_id", "boot_id", "s.*"))
-    net = newest(energy.net_charge_since_boot(readings).withColumn("last_ts", F.col("ts")), "last_ts", "net_mah")
-    track = newest(battery.track_charge(readings, devices, soc_curves), "discharged_mah", "lost_mah", "available_mah")
-    return net.join(track, ["device_id", "boot_id"], "left")
+def charge_panes(readings: DataFrame) -> DataFrame:
+    """First arrivals with a current, summed up by ten-minute ``pane`` since 1970."""
+    pane = F.floor(F.unix_seconds("ts") / INTERVAL_S).alias("pane")
+    return (energy.current_readings(readings).groupBy("device_id", pane)
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("battery_ma").alias("s"), F.min("ts").alias("first_ts"),
+                 F.max("ts").alias("last_ts")))
+
+
+def trailing_windows(panes: DataFrame) -> DataFrame:
+    """Net charge over 24-hour windows that end every ten minutes, from :func:`charge_panes`.
+
+    A window is the difference of two running sums. Each result row is made once, from the newest pane in its window: a pane
+    serves the windows that end before the next one begins to count.
+    """
+    device = Window.partitionBy("device_id").orderBy("pane")
+    upto = device.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = panes.select("device_id", "pane", "last_ts", F.sum("n").over(upto).alias("n"), F.sum("s").over(upto).alias("s"),
+                        F.lead("first_ts").over(device).alias("next_ts"), F.first("first_ts").over(upto).alias("start_ts"),
+                        F.lead("pane").over(device).alias("next_pane"))
+    until = F.least(F.col("next_pane"), F.col("pane") + PANES)
+    ends = sums.withColumn("end", F.explode(F.sequence(F.col("pane") + 1, until)))
+    # what had passed when the window began, and the first reading after that
+    out = F.last(F.struct("n", "s", "next_ts")).over(
+        Window.partitionBy("device_id").orderBy("end").rangeBetween(Window.unboundedPreceding, -PANES))
+    ends = ends.withColumn("out", out)
+    n, s = (F.col(c) - F.coalesce(F.col(f"out.{c}"), F.lit(0)) for c in ("n", "s"))
+    span = F.unix_seconds("last_ts") - F.unix_seconds(F.coalesce("out.next_ts", "start_ts"))
+    return ends.select("device_id", F.timestamp_seconds(F.col("end") * INTERVAL_S).alias("window_end"), n.alias("readings"),
+                       span.alias("span_s"), idiv(span * s, n * 3600).alias("trailing_mah"))

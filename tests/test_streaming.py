@@ -1,17 +1,18 @@
 """Streams equal their batch counterparts across micro-batches and after a restart from the checkpoint."""
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from offgrid.operators import ingest, signal
+from offgrid.operators import battery, energy, ingest, signal
 from offgrid.operators.readings import MEASURES, dedup_readings
 from offgrid.plans import stream_jobs
 from offgrid.sources.tables import load
-from offgrid.streaming import ingest_stream, windows
-from offgrid.streaming.land import read_store
+from offgrid.streaming import ingest_stream, replays, windows
+from offgrid.sources.sinks import read_store
 from tests.compare import spark_rows
 from tests.conftest import data_root
 
@@ -73,6 +74,24 @@ def _land_in_parts(rows, target: str, cuts: list) -> list:
     return [lambda part=part: rows.where(part).coalesce(1).write.mode("append").parquet(target) for part in cuts]
 
 
+def plain_trailing(readings):
+    """24-hour windows with a copy of every reading in each window that holds it."""
+    w = (energy.current_readings(readings).groupBy("device_id", F.window("ts", "24 hours", "10 minutes").alias("w"))
+         .agg(F.count("*").alias("readings"), F.expr("unix_seconds(max(ts)) - unix_seconds(min(ts))").alias("span_s"),
+              F.sum("battery_ma").alias("s")))
+    return w.selectExpr("device_id", "w.end window_end", "readings", "span_s", "span_s * s div (readings * 3600) trailing_mah")
+
+
+def plain_charge(readings, devices, soc_curves):
+    """The newest rows of the two batch reports."""
+    def newest(rows, *columns):
+        return (rows.groupBy("device_id", "boot_id").agg(F.max_by(F.struct(*columns), "ts").alias("s"))
+                .select("device_id", "boot_id", "s.*"))
+    net = newest(energy.net_charge_since_boot(readings).withColumn("last_ts", F.col("ts")), "last_ts", "net_mah")
+    track = newest(battery.track_charge(readings, devices, soc_curves), "discharged_mah", "lost_mah", "available_mah")
+    return net.join(track, ["device_id", "boot_id"], "left")
+
+
 @pytest.mark.parametrize("job, table, others", [
     ("interval_stream", "adc_samples", ["sensor_calibration"]), ("hourly_stream", "adc_samples", ["sensor_calibration"]),
     ("trailing_stream", "readings", []), ("charge_stream", "readings", ["devices", "soc_curves"]),
@@ -102,15 +121,55 @@ def test_streams_equal_batch_with_late_files_bad_clocks_and_restarts(spark, job,
     if job == "dedup_stream":
         expected = dedup_readings(ingest.history_candidates(whole).select("device_id", "ts", *MEASURES, "batch_id", "line_no"))
     elif job == "trailing_stream":
-        expected = windows.trailing_windows(whole)
+        expected = plain_trailing(whole)
     elif job == "charge_stream":
-        expected = windows.charge_states(whole, load(spark, src, "devices"), load(spark, src, "soc_curves"))
+        expected = plain_charge(whole, load(spark, src, "devices"), load(spark, src, "soc_curves"))
     else:
         expected = signal.interval_averages(whole, load(spark, src, "sensor_calibration"))
         expected = windows.hourly_of_intervals(expected) if job == "hourly_stream" else expected
     assert got.count() and spark_rows(got, expected.columns) == spark_rows(expected, expected.columns)
 
 
+def test_a_late_reading_touches_its_day_only(spark):
+    src = os.path.join(data_root(), SMALL)
+    work = tempfile.mkdtemp(prefix="offgrid-touched-")
+    store, target = os.path.join(work, "store"), os.path.join(work, "readings.parquet")
+    rows = load(spark, src, "readings")
+    late = rows.orderBy("ts", "device_id").limit(1)
+    rows.join(late, rows.columns, "left_anti").write.parquet(target)
+    stream_jobs.trailing_stream(spark, work, store).count()
+    late.write.mode("append").parquet(target)
+    got = stream_jobs.trailing_stream(spark, work, store)
+    results = spark.read.parquet(os.path.join(store, "readings_results"))
+    last = results.where(F.col("epoch") == results.agg(F.max("epoch")).first()[0])
+    assert last.select("device_id", "day").distinct().count() == 1
+    expected = plain_trailing(rows)
+    assert spark_rows(got, expected.columns) == spark_rows(expected, expected.columns)
+
+
+def test_replay_state_stays_small(spark):
+    # made-up ring lines: two loggers, polled every ten minutes for five days; one has its clock set to 2036 for a while
+    work = tempfile.mkdtemp(prefix="offgrid-replays-")
+    store, target = os.path.join(work, "store"), os.path.join(work, "lines.parquet")
+    schema = "device_id long, ts timestamp, battery_ma int, system_mv int, solar_ma int, solar_mv int, batch_id long, line_no int"
+
+    def ring(poll):
+        return [(d, dt.datetime.fromtimestamp(t, dt.timezone.utc), 1, 1, 1, 1, poll, 6 - back) for d in (1, 2) for back in range(6)
+                for t in [2_085_000_000 + poll if d == 1 and 200_000 < poll - back * 600 < 210_000 else poll - back * 600]]
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    for day in range(5):
+        polls = range(day * 86_400, (day + 1) * 86_400, 600)
+        spark.createDataFrame([r for p in polls for r in ring(p)], schema).coalesce(1).write.mode("append").parquet(target)
+        got = replays.first_arrivals(reader.parquet(target), store)
+    whole = spark.read.parquet(target)
+    assert spark_rows(got, got.columns) == spark_rows(dedup_readings(whole), got.columns)
+    epochs = sorted(os.listdir(os.path.join(store, "state")))
+    state = spark.read.parquet(os.path.join(store, "state", "epoch=4"))
+    # 25 hours of polls and the rest of the ring, for each logger
+    assert state.groupBy("device_id").count().agg(F.max("count")).first()[0] <= 150 + 6
+    assert "epoch=4" in epochs and spark.read.parquet(os.path.join(store, "rows")).count() == got.count()
+
+
 def test_unreadable_store_is_an_error(spark):
     path = tempfile.mkdtemp(prefix="offgrid-broken-")
     with open(os.path.join(path, "part-0.parquet"), "w") as f:
