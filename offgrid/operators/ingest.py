@@ -29,12 +29,35 @@ class Ingest(NamedTuple):
     rejects: DataFrame
 
 
-def rejects_of(df: DataFrame, endpoint: str, reason, line_no="line_no", raw="raw") -> DataFrame:
-    reason_col = F.lit(reason) if isinstance(reason, str) else reason
-    line_col = F.col(line_no).cast("int") if isinstance(line_no, str) else F.lit(None).cast("int")
-    raw_col = F.col(raw) if isinstance(raw, str) else F.lit(None).cast("string")
-    return df.select("device_id", F.lit(endpoint).alias("endpoint"), "batch_id",
-                     line_col.alias("line_no"), raw_col.alias("raw"), reason_col.alias("reason"))
+REJECT_COLUMNS = ["device_id", "endpoint", "batch_id", "line_no", "raw", "reason"]
+# what every parsed line or page carries besides its values; line_no is 0 for whole pages, fault NULL for sound ones
+PARSED_COLUMNS = ["device_id", "ts", "batch_id", "line_no", "raw", "fault"]
+
+
+def judge(parsed: DataFrame, known: DataFrame | None = None, keys: tuple[str, ...] = ("device_id", "ts")) -> DataFrame:
+    """``parsed`` with ``reason``: its fault, or that another row of the same time came first; NULL if accepted.
+
+    Of the sound rows of one time, the one with the smallest (batch_id, line_no) is accepted, unless ``known`` has that
+    time. Known times take part as rows that precede all others, so one shuffle serves both checks. Faulty rows may
+    have no time; they are spread by their poll.
+    """
+    rows = parsed.withColumn("_poll", F.when(F.col("fault").isNotNull(), F.col("batch_id")))
+    if known is not None:
+        rows = rows.unionByName(known.select(*keys, F.lit(True).alias("_known")), allowMissingColumns=True)
+    else:
+        rows = rows.withColumn("_known", F.lit(None).cast("boolean"))
+    order = Window.partitionBy(*keys, "_poll").orderBy(F.col("_known").desc_nulls_last(), "batch_id", "line_no")
+    repeat = F.when(F.row_number().over(order) > 1, F.lit(pg.ALREADY_EXISTS))
+    return (rows.withColumn("reason", F.coalesce("fault", repeat)).where("_known is null").drop("_known", "_poll"))
+
+
+def rejects_of(judged: DataFrame, endpoint: str | None = None, *more: str) -> DataFrame:
+    """The rows that have a reason, as quarantine rows with columns ``more``. Failed polls are never rejects."""
+    if endpoint:
+        judged = judged.withColumn("endpoint", F.lit(endpoint))
+    if "is_outage" in judged.columns:
+        judged = judged.where(~F.col("is_outage"))
+    return judged.where("reason is not null").select(*REJECT_COLUMNS, *more)
 
 
 def ingest_history(poll_responses: DataFrame, readings: DataFrame) -> Ingest:
@@ -45,29 +68,26 @@ def ingest_history(poll_responses: DataFrame, readings: DataFrame) -> Ingest:
     earliest arrival by (batch_id, line_no) is stored, and only if the stored
     readings do not have it yet; the other lines are ``record already exists``.
     """
-    lines = pg.history_lines(poll_responses)
-    candidates = lines.where(F.col("valid") & (F.col("epoch") != 0))
-    first = (candidates.groupBy("device_id", "ts")
-             .agg(F.min(F.struct("batch_id", "line_no", *MEASURES)).alias("w"))
+    rows = new_readings(parse_history(poll_responses).where("fault is null"), readings)
+    return Ingest(rows, rejects_of(judged_history(poll_responses, readings), pg.ENDPOINT_HISTORY))
+
+
+def new_readings(lines: DataFrame, readings: DataFrame) -> DataFrame:
+    """First arrival of each (device_id, ts) in sound ring lines, without the times that ``readings`` have."""
+    first = (lines.groupBy("device_id", "ts").agg(F.min(F.struct("batch_id", "line_no", *MEASURES)).alias("w"))
              .select("device_id", "ts", *[f"w.{m}" for m in MEASURES], "w.batch_id", "w.line_no"))
-    rows = first.join(readings.select("device_id", "ts"), ["device_id", "ts"], "left_anti")
-    judged = judged_history(poll_responses, readings).where("reason is not null")
-    return Ingest(rows, rejects_of(judged, pg.ENDPOINT_HISTORY, F.col("reason")))
+    return first.join(readings.select("device_id", "ts"), ["device_id", "ts"], "left_anti")
 
 
-def judged_history(poll_responses: DataFrame, readings: DataFrame) -> DataFrame:
-    """Every ring line but empty slots, with the ``reason`` for which it is rejected; NULL for the accepted ones.
+def parse_history(poll_responses: DataFrame) -> DataFrame:
+    """Every ring line but empty slots, with its fault."""
+    lines = pg.history_lines(poll_responses).where(~F.col("valid") | (F.col("epoch") != 0))
+    return lines.select(*PARSED_COLUMNS[:-1], F.when(~F.col("valid"), F.lit(pg.BAD_LINE)).alias("fault"), *MEASURES, "polled_at")
 
-    Stored readings take part as rows that come before all lines of their time, so one shuffle on
-    (device_id, ts) serves both checks. Lines without a time are spread by their poll.
-    """
-    lines = (pg.history_lines(poll_responses).where(~F.col("valid") | (F.col("epoch") != 0))
-             .withColumn("_poll", F.when(~F.col("valid"), F.col("batch_id"))))
-    known = readings.select("device_id", "ts", F.lit(True).alias("_known"))
-    order = Window.partitionBy("device_id", "ts", "_poll").orderBy(F.col("_known").desc_nulls_last(), "batch_id", "line_no")
-    judged = lines.unionByName(known, allowMissingColumns=True).withColumn("_place", F.row_number().over(order))
-    reason = F.when(~F.col("valid"), F.lit(pg.BAD_LINE)).when(F.col("_place") > 1, F.lit(pg.ALREADY_EXISTS))
-    return judged.where("_known is null").withColumn("reason", reason).drop("_known", "_place", "_poll")
+
+def judged_history(poll_responses: DataFrame, readings: DataFrame) -> DataFrame:
+    """Every ring line but empty slots, with the ``reason`` for which it is rejected; NULL for the accepted ones."""
+    return judge(parse_history(poll_responses), readings)
 
 
 def history_candidates(poll_responses: DataFrame) -> DataFrame:
@@ -96,22 +116,12 @@ def _first_arrival(both: DataFrame) -> DataFrame:
     return best.select("device_id", "w.boot_id", "ts", *[f"w.{m}" for m in MEASURES], "w.batch_id", "w.line_no")
 
 
-def first_by_batch(df: DataFrame, endpoint: str) -> Ingest:
-    """Split parsed polls by ``_status`` and keep the earliest batch per (device_id, ts).
+INSTANT_COLUMNS = ["device_id", "ts", *(column for _, column, _, _ in pg.INSTANT_CATEGORIES), "is_outage", "batch_id"]
+MEMORY_COLUMNS = ["device_id", "ts", "free_memory", "batch_id"]
 
-    Rows with status ``ok`` or ``outage`` compete per (device_id, ts); later
-    batches are ``record already exists``. Other statuses are the reject reason.
-    Filters run above the window, so the parse expressions below it are
-    evaluated once per poll.
-    """
-    good = F.col("_status").isin("ok", "outage")
-    w = Window.partitionBy("device_id", "ts").orderBy(F.col("_good").desc(), "batch_id")
-    ranked = df.withColumn("_good", good).withColumn("_rank", F.row_number().over(w))
-    rows = ranked.where(F.col("_good") & (F.col("_rank") == 1)).drop("_rank", "_good", "_status")
-    reason = F.when(F.col("_good"), F.lit(pg.ALREADY_EXISTS)).otherwise(F.col("_status"))
-    rejects = rejects_of(ranked.where(~F.col("_good") | (F.col("_rank") > 1)), endpoint, reason,
-                       line_no=None, raw=None)
-    return Ingest(rows, rejects)
+
+def _split(judged: DataFrame, endpoint: str, columns: list[str]) -> Ingest:
+    return Ingest(judged.where("reason is null").select(*columns), rejects_of(judged, endpoint))
 
 
 def ingest_instant(poll_responses: DataFrame, devices: DataFrame) -> Ingest:
@@ -120,11 +130,11 @@ def ingest_instant(poll_responses: DataFrame, devices: DataFrame) -> Ingest:
     A page with an unreadable time is ``bad time``; one missing a complete
     value line is ``bad line``. Of each (device_id, ts) the earliest batch wins.
     """
-    return first_by_batch(parse_instant(poll_responses, devices), pg.ENDPOINT_INSTANT)
+    return _split(judge(parse_instant(poll_responses, devices)), pg.ENDPOINT_INSTANT, INSTANT_COLUMNS)
 
 
 def parse_instant(poll_responses: DataFrame, devices: DataFrame) -> DataFrame:
-    """One parsed row per live-value poll with its ``_status`` (ok, outage, bad time, bad line)."""
+    """One parsed row per live-value poll with its fault; failed polls are sound rows without values."""
     polls = pg.with_page_time(pg.landed(poll_responses, pg.ENDPOINT_INSTANT), devices)
     polls = polls.withColumn("_entries", F.when(F.col("ok"), pg.category_entries(F.col("body"))))
     values = {col: pg.category_value(F.col("_entries"), label, cast)
@@ -133,29 +143,25 @@ def parse_instant(poll_responses: DataFrame, devices: DataFrame) -> DataFrame:
     complete = F.lit(True)
     for col in values:
         complete = complete & F.col(col).isNotNull()
-    status = (F.when(~F.col("ok"), F.lit("outage"))
-              .when(F.col("page_ts").isNull(), F.lit(pg.BAD_TIME))
-              .when(~complete, F.lit(pg.BAD_LINE)).otherwise(F.lit("ok")))
-    parsed = polls.select("device_id",
-                          F.when(F.col("ok"), F.col("page_ts")).otherwise(F.col("polled_at")).alias("ts"),
-                          *values, (~F.col("ok")).alias("is_outage"), "batch_id", status.alias("_status"))
-    return parsed
+    fault = F.when(F.col("ok") & F.col("page_ts").isNull(), F.lit(pg.BAD_TIME)).when(F.col("ok") & ~complete, F.lit(pg.BAD_LINE))
+    return polls.select("device_id", F.when(F.col("ok"), F.col("page_ts")).otherwise(F.col("polled_at")).alias("ts"),
+                        *values, (~F.col("ok")).alias("is_outage"), "batch_id", F.lit(0).alias("line_no"),
+                        F.col("body").alias("raw"), fault.alias("fault"))
 
 
 def ingest_memory(poll_responses: DataFrame, devices: DataFrame) -> Ingest:
     """Free device memory per poll; an unreadable page time falls back to the poll time."""
-    return first_by_batch(parse_memory(poll_responses, devices), pg.ENDPOINT_MEMORY)
+    return _split(judge(parse_memory(poll_responses, devices)), pg.ENDPOINT_MEMORY, MEMORY_COLUMNS)
 
 
 def parse_memory(poll_responses: DataFrame, devices: DataFrame) -> DataFrame:
-    """One parsed row per memory poll with its ``_status`` (ok or bad line)."""
+    """One parsed row per answered memory poll with its fault."""
     polls = pg.with_page_time(pg.landed(poll_responses, pg.ENDPOINT_MEMORY)
                               .where(F.col("ok")), devices)
     polls = polls.withColumn("free_memory", pg.memory_value(F.col("body")))
-    status = F.when(F.col("free_memory").isNull(), F.lit(pg.BAD_LINE)).otherwise(F.lit("ok"))
-    parsed = polls.select("device_id", F.coalesce(F.col("page_ts"), F.col("polled_at")).alias("ts"),
-                          "free_memory", "batch_id", status.alias("_status"))
-    return parsed
+    fault = F.when(F.col("free_memory").isNull(), F.lit(pg.BAD_LINE))
+    return polls.select("device_id", F.coalesce(F.col("page_ts"), F.col("polled_at")).alias("ts"), "free_memory",
+                        "batch_id", F.lit(0).alias("line_no"), F.col("body").alias("raw"), fault.alias("fault"))
 
 
 def derive_utc_offset(hour_local, hour_utc):
@@ -185,8 +191,8 @@ def ingest_hourly(poll_responses: DataFrame, devices: DataFrame) -> Ingest:
     poll's local month.
     """
     lines = hourly_snapshots(poll_responses, devices)
-    rejects = rejects_of(lines.where(~F.col("valid")), pg.ENDPOINT_HOURLY, pg.BAD_LINE)
-    return Ingest(fold_hourly(lines.where(F.col("valid"))), rejects)
+    faulty = lines.where(~F.col("valid")).withColumn("reason", F.lit(pg.BAD_LINE))
+    return Ingest(fold_hourly(lines.where(F.col("valid"))), rejects_of(faulty, pg.ENDPOINT_HOURLY))
 
 
 def fold_hourly(snaps: DataFrame) -> DataFrame:
@@ -225,7 +231,15 @@ def _nonzero(c):
 
 
 def ingest_clock(poll_responses: DataFrame, devices: DataFrame) -> Ingest:
-    """Clock-status pages to one row of sync times, served-client details and the drift model."""
+    """Clock-status pages to one row of sync times, served-client details and the drift model.
+
+    A page with an unreadable time is ``unable to parse``; one without the drift model is ``bad line``.
+    """
+    return _split(parse_clock(poll_responses, devices).withColumn("reason", F.col("fault")), pg.ENDPOINT_CLOCK, CLOCK_COLUMNS)
+
+
+def parse_clock(poll_responses: DataFrame, devices: DataFrame) -> DataFrame:
+    """One parsed row per answered clock poll with its fault."""
     polls = pg.with_page_time(pg.landed(poll_responses, pg.ENDPOINT_CLOCK).where(F.col("ok")), devices)
     polls = polls.withColumn("_labels", pg.label_entries(F.col("body")))
     text = {k: pg.label_value(F.col("_labels"), label) for k, label in pg.CLOCK_LABELS.items()}
@@ -235,7 +249,7 @@ def ingest_clock(poll_responses: DataFrame, devices: DataFrame) -> Ingest:
         return text[k].try_cast("bigint")
 
     parsed = polls.select(
-        "device_id", "batch_id", F.col("page_ts").alias("ts"),
+        "device_id", "batch_id", F.lit(0).alias("line_no"), F.col("body").alias("raw"), F.col("page_ts").alias("ts"),
         _nonzero(as_long("first_sync_epoch")).alias("first_sync_epoch"),
         text["last_sync_ts"].alias("_last_sync_text"), "tz", "polled_at",
         _nonzero(as_long("last_sync_epoch")).alias("last_sync_epoch"),
@@ -250,13 +264,10 @@ def ingest_clock(poll_responses: DataFrame, devices: DataFrame) -> Ingest:
         as_long("current_est_drift").alias("current_est_drift"))
     has_model = (F.col("drift_b").isNotNull() & F.col("drift_m_numerator").isNotNull()
                  & F.col("drift_m_denominator").isNotNull())
-    reason = F.when(F.col("ts").isNull(), F.lit(pg.UNREADABLE)).when(~has_model, F.lit(pg.BAD_LINE))
-    parsed = with_local_text_time(parsed.withColumn("_reason", reason), F.col("_last_sync_text"), F.col("tz"),
+    fault = F.when(F.col("ts").isNull(), F.lit(pg.UNREADABLE)).when(~has_model, F.lit(pg.BAD_LINE))
+    parsed = with_local_text_time(parsed.withColumn("fault", fault), F.col("_last_sync_text"), F.col("tz"),
                                   F.col("polled_at"), "last_sync_ts")
-    parsed = parsed.select(*CLOCK_COLUMNS, "_reason")
-    rejects = rejects_of(parsed.where(F.col("_reason").isNotNull()), pg.ENDPOINT_CLOCK, F.col("_reason"),
-                       line_no=None, raw=None)
-    return Ingest(parsed.where(F.col("_reason").isNull()).drop("_reason"), rejects)
+    return parsed.select(*CLOCK_COLUMNS, "line_no", "raw", "fault")
 
 
 def drift_slots(poll_responses: DataFrame) -> DataFrame:
@@ -313,13 +324,43 @@ def parse_adc_page(poll_responses: DataFrame) -> DataFrame:
     return first.select("device_id", "batch_id", "w.polled_at", "input_no", "w.adc")
 
 
+def parse_hourly(poll_responses: DataFrame, devices: DataFrame) -> DataFrame:
+    """Hour-of-day lines with their fault; they compete for no time."""
+    fault = F.when(~F.col("valid"), F.lit(pg.BAD_LINE))
+    return hourly_snapshots(poll_responses, devices).withColumns({"ts": F.lit(None).cast("timestamp"), "fault": fault}).drop("valid")
+
+
+def parse_all(poll_responses: DataFrame, devices: DataFrame) -> dict[str, DataFrame]:
+    """The parsed lines and pages of each page kind that loads store."""
+    return {pg.ENDPOINT_HISTORY: parse_history(poll_responses), pg.ENDPOINT_INSTANT: parse_instant(poll_responses, devices),
+            pg.ENDPOINT_MEMORY: parse_memory(poll_responses, devices), pg.ENDPOINT_HOURLY: parse_hourly(poll_responses, devices),
+            pg.ENDPOINT_CLOCK: parse_clock(poll_responses, devices)}
+
+
+def claims(parsed: dict[str, DataFrame]) -> DataFrame:
+    """Every line and page that a load could refuse: the parsed columns with endpoint and is_outage.
+
+    Snapshot lines and clock pages never compete for a time, so only the faulty ones are here.
+    """
+    out = None
+    for endpoint, rows in parsed.items():
+        if endpoint in (pg.ENDPOINT_HOURLY, pg.ENDPOINT_CLOCK):
+            rows = rows.where("fault is not null")
+        outage = F.col("is_outage") if endpoint == pg.ENDPOINT_INSTANT else F.lit(False).alias("is_outage")
+        rows = rows.select(*PARSED_COLUMNS, F.lit(endpoint).alias("endpoint"), outage)
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def judge_claims(found: DataFrame, readings: DataFrame, *more: str) -> DataFrame:
+    """The rejected ones of :func:`claims`, as quarantine rows; stored readings count as known ring times."""
+    known = readings.select("device_id", "ts", F.lit(pg.ENDPOINT_HISTORY).alias("endpoint"))
+    return rejects_of(judge(found, known, ("device_id", "endpoint", "ts")), None, *more)
+
+
 def all_rejects(poll_responses: DataFrame, readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Rejected lines and polls of every ingest pipeline, one row each."""
-    return (ingest_history(poll_responses, readings).rejects
-            .unionByName(ingest_instant(poll_responses, devices).rejects)
-            .unionByName(ingest_memory(poll_responses, devices).rejects)
-            .unionByName(ingest_hourly(poll_responses, devices).rejects)
-            .unionByName(ingest_clock(poll_responses, devices).rejects))
+    return judge_claims(claims(parse_all(poll_responses, devices)), readings)
 
 
 def quarantine_report(poll_responses: DataFrame, readings: DataFrame, devices: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from offgrid.operators.readings import MEASURES, winner_key, dedup_readings
 
 RING_HOURS = 25
+RING_LINES = 144
+INTERVAL_S = 600
 
 
 def bad_clock_readings(readings: DataFrame, ring_hours: int = RING_HOURS) -> DataFrame:
@@ -24,6 +26,23 @@ def bad_clock_readings(readings: DataFrame, ring_hours: int = RING_HOURS) -> Dat
     return flagged.where(F.col("reason").isNotNull()).distinct()
 
 
+def repair_clock_resets(readings: DataFrame, ring_hours: int = RING_HOURS) -> DataFrame:
+    """Deduplicated readings with wrong times put right, ``stored_ts`` (the time they had) and ``repaired``.
+
+    A ring holds a line every ten minutes up to its poll, the newest being line 144, so the line number gives the time
+    of a reading whose own cannot be right (see :func:`bad_clock_readings`). If several readings now share a time, one that
+    was not repaired stays, then the first arrival. Repairing the result again changes nothing.
+    """
+    lead = F.unix_seconds("ts") - F.col("batch_id")
+    put = F.timestamp_seconds(F.col("batch_id") - (RING_LINES - F.col("line_no")) * INTERVAL_S)
+    bad = (F.unix_micros("ts") > F.col("batch_id") * 1_000_000) | (lead < -ring_hours * 3600)
+    rows = dedup_readings(readings).withColumns({"stored_ts": F.col("ts"), "repaired": bad, "ts": F.when(bad, put).otherwise(F.col("ts"))})
+    order = ["repaired", "batch_id", "line_no", "stored_ts"]
+    rest = [c for c in rows.columns if c not in (*order, "device_id", "ts")]
+    best = rows.groupBy("device_id", "ts").agg(F.min(F.struct(*order, F.struct(*rest).alias("rest"))).alias("w"))
+    return best.select("device_id", "ts", "w.rest.*", "w.batch_id", "w.line_no", "w.stored_ts", "w.repaired")
+
+
 def previous_reading(df: DataFrame, ts: str = "ts", carry: tuple[str, ...] = ("boot_id",),
                      day_last: DataFrame | None = None) -> DataFrame:
     """Add ``prev_ts`` (and ``prev_<c>`` for ``carry``): the device's previous row by ``ts``, across boots.

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from offgrid.functions import utc_wall
 from offgrid.operators import readings as rd
 from offgrid.operators import (
-    battery, clock, energy, feeds, health, ingest, loads, maintenance, quality, reports, signal, staging,
+    battery, clock, energy, feeds, health, ingest, loads, maintenance, planning, quality, reports, signal,
+    staging,
 )
 from offgrid.session import scratch_path
 from offgrid.sources.sinks import export_profile
@@ -330,10 +331,10 @@ def staging_counts(spark: SparkSession, tables_dir: str, store: str | None = Non
     return loads.store_version(staging.weekly_totals(marks), store, "staging_counts")
 
 
-def refresh_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All seven JSON feeds of every device, one row per (device_id, feed_name)."""
-    return feeds.build_feeds({name: load(spark, tables_dir, name)
-                              for name in ("readings", "devices", "poll_responses")})
+def refresh_feeds(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """All seven JSON feeds of the devices that landed pages since the store's last load, one row per feed."""
+    return loads.refresh_feeds(load(spark, tables_dir, "poll_responses"), load(spark, tables_dir, "readings"),
+                               load(spark, tables_dir, "devices"), store or _new_store(spark))
 
 
 def capacity_fade(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -360,3 +361,19 @@ def compact_responses(spark: SparkSession, tables_dir: str, store: str | None =
     """Landed responses gathered in one table by page kind and day, each once; counts per page kind and day."""
     return maintenance.compact_responses(load(spark, tables_dir, "poll_responses"),
                                          os.path.join(store or _new_store(spark), "responses"))
+
+
+def size_battery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often batteries of other sizes would have run empty or wasted charge at each site."""
+    return planning.size_battery(load(spark, tables_dir, "readings"))
+
+
+def forecast_charge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each battery's charge hour by hour for the coming week."""
+    return planning.forecast_charge(*_soc_inputs(spark, tables_dir))
+
+
+def repair_clock_resets(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """The ten-minute history with readings of wrong clocks put back in time, stored as a new version."""
+    repaired = quality.repair_clock_resets(load(spark, tables_dir, "readings"))
+    return loads.store_version(repaired, store or _new_store(spark), "readings")

@@ -11,11 +11,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offgrid.operators import day_charge, signal
+from offgrid.operators import day_charge, ingest, signal
 from offgrid.operators.energy import INTERVAL_S
-from offgrid.operators.readings import MEASURES
 from offgrid.session import scratch_path
-from offgrid.sources import pages
 from offgrid.sources.tables import load
 from offgrid.streaming import ingest_stream, replays, windows
 from offgrid.streaming.day_store import day_of, keep_days
@@ -37,9 +35,25 @@ def dedup_stream(spark: SparkSession, tables_dir: str, store: str | None = None,
                  max_files: int | None = None) -> DataFrame:
     """First arrival of each ring row; replays are dropped by what the last 25 hours of polls brought."""
     store = store or new_store(spark, "dedup_stream")
-    lines = pages.history_lines(table_stream(spark, tables_dir, "poll_responses", max_files))
-    rows = lines.where(F.col("valid") & (F.col("epoch") != 0)).select("device_id", "ts", *MEASURES, "batch_id", "line_no")
-    return replays.first_arrivals(rows, store)
+    polls = table_stream(spark, tables_dir, "poll_responses", max_files)
+    return replays.first_arrivals(polls, store, lambda batch: ingest.history_candidates(batch).drop("boot_id"))
+
+
+def quarantine_stream(spark: SparkSession, tables_dir: str, store: str | None = None,
+                      max_files: int | None = None) -> DataFrame:
+    """Every line and page that the loads refuse, with its reason; later arrivals may withdraw or add one."""
+    store = store or new_store(spark, "quarantine_stream")
+    readings, devices = load(spark, tables_dir, "readings"), load(spark, tables_dir, "devices")
+    readings = readings.withColumn("day", day_of(F.col("ts")))
+
+    def rejects(claims: DataFrame) -> DataFrame:
+        known = readings.join(claims.select("device_id", "day").distinct(), ["device_id", "day"], "left_semi")
+        return ingest.judge_claims(claims.distinct(), known, "day")
+    # what has no time goes by the day of its poll
+    day = F.coalesce(day_of(F.col("ts")), day_of(F.timestamp_seconds("batch_id")))
+    polls = table_stream(spark, tables_dir, "poll_responses", max_files)
+    found = keep_days(polls, store, "claims", day, rejects, lambda batch: ingest.claims(ingest.parse_all(batch, devices)))
+    return found.select("device_id", "endpoint", "batch_id", "line_no", "reason", "raw")
 
 
 def interval_stream(spark: SparkSession, tables_dir: str, store: str | None = None,

@@ -30,19 +30,23 @@ def epoch_path(store: str, name: str, epoch: int) -> str:
     return os.path.join(store, name, f"epoch={epoch}")
 
 
-def keep_days(stream: DataFrame, store: str, name: str, day: Column, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def keep_days(stream: DataFrame, store: str, name: str, day: Column, summarize: Callable[[DataFrame], DataFrame],
+              parse: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> DataFrame:
     """Run ``stream`` over everything available; return the newest ``summarize`` result of every device-day ever touched.
 
-    ``summarize`` gets all landed rows of some device-days, with ``day``, and returns rows with device_id and day.
+    What ``parse`` makes of each micro-batch is landed. ``summarize`` gets all landed rows of some device-days, with
+    ``day``, and returns rows with device_id and day.
     """
     spark = stream.sparkSession
-    landed_schema = T.StructType([*stream.schema.fields, T.StructField("day", T.IntegerType())])
+    landed_schema = parse(spark.createDataFrame([], stream.schema)).schema.add("day", T.IntegerType())
     result_schema = summarize(spark.createDataFrame([], landed_schema)).schema
     touched_schema = T.StructType([landed_schema["device_id"], landed_schema["day"]])
     landed, days, results = name, f"{name}_touched", f"{name}_results"
 
     def process(batch: DataFrame, epoch: int) -> None:
-        batch.withColumn("day", day).write.mode("overwrite").partitionBy("day").parquet(epoch_path(store, landed, epoch))
+        # few files a day, also when a micro-batch holds years
+        (parse(batch).withColumn("day", day).hint("rebalance", "day").write.mode("overwrite")
+         .partitionBy("day").parquet(epoch_path(store, landed, epoch)))
         new = read_store(spark, epoch_path(store, landed, epoch), landed_schema)
         new.select("device_id", "day").distinct().write.mode("overwrite").parquet(epoch_path(store, days, epoch))
         touched = read_store(spark, epoch_path(store, days, epoch), touched_schema)

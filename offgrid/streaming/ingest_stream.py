@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offgrid.operators import ingest
-from offgrid.operators.readings import MEASURES
 from offgrid.sources import pages as pg
 from offgrid.sources.sinks import read_store
 from offgrid.sources.tables import SCHEMAS
@@ -35,46 +34,30 @@ def process_batch(polls: DataFrame, epoch: int, store: str, readings: DataFrame,
                   feeds_path: str | None = None) -> None:
     """Parse one micro-batch of landed responses and store every kind under ``epoch``.
 
-    The landed responses themselves are kept, compacted into one folder per
-    micro-batch. History lines are reduced to their first arrival within the
-    batch and to timestamps the stored readings lack; instant and memory polls
-    are stored parsed with their status; hourly snapshots and drift slots as
-    parsed lines. With ``feeds_path`` the feeds of the devices this batch
-    touched are regenerated.
+    The landed responses themselves are kept, compacted into one folder per micro-batch, and every parsed line and
+    page with its raw text and fault. Which of them are accepted is settled when the tables are read, as a later batch may
+    bring an earlier poll. With ``feeds_path`` the feeds of the devices this batch touched are regenerated.
     """
     polls = polls.distinct()
     polls.persist()
     try:
-        _write_epoch(polls, store, "landed", epoch)
-        lines = pg.history_lines(polls)
-        candidates = lines.where(F.col("valid") & (F.col("epoch") != 0))
-        offers = (candidates.groupBy("device_id", "ts")
-                  .agg(F.min(F.struct("batch_id", "line_no", *MEASURES)).alias("w"))
-                  .select("device_id", "ts", *[f"w.{m}" for m in MEASURES], "w.batch_id", "w.line_no")
-                  .join(readings.select("device_id", "ts"), ["device_id", "ts"], "left_anti"))
-        _write_epoch(offers, store, "history", epoch)
-        _write_epoch(ingest.parse_instant(polls, devices), store, "instant", epoch)
-        _write_epoch(ingest.parse_memory(polls, devices), store, "memory", epoch)
-        snaps = ingest.hourly_snapshots(polls, devices)
-        _write_epoch(snaps.where("valid").drop("valid", "raw"), store, "hourly", epoch)
-        clock = ingest.ingest_clock(polls, devices)
-        _write_epoch(clock.rows, store, "clock", epoch)
-        _write_epoch(ingest.drift_slots(polls), store, "slots", epoch)
-        bad = (ingest.rejects_of(lines.where(~F.col("valid")), pg.ENDPOINT_HISTORY, pg.BAD_LINE)
-               .unionByName(ingest.rejects_of(snaps.where(~F.col("valid")), pg.ENDPOINT_HOURLY, pg.BAD_LINE))
-               .unionByName(clock.rejects))
-        _write_epoch(bad, store, "quarantine", epoch)
+        for kind, rows in _kinds(polls, devices).items():
+            _write_epoch(rows, store, kind, epoch)
         if feeds_path:
             refresh_feeds(polls.sparkSession, store, readings, devices, polls.select("device_id"), feeds_path)
     finally:
         polls.unpersist()
 
 
+def _kinds(polls: DataFrame, devices: DataFrame) -> dict[str, DataFrame]:
+    return {"landed": polls, "slots": ingest.drift_slots(polls), **ingest.parse_all(polls, devices)}
+
+
 def refresh_feeds(spark: SparkSession, store: str, readings: DataFrame, devices: DataFrame,
                   touched: DataFrame, feeds_path: str) -> None:
     """Rewrite the seven feeds of the ``touched`` devices from the store (other devices' feeds stay)."""
     from offgrid.operators.feeds import build_feeds
-    history = ingest_views(spark, store)["history"].withColumn("boot_id", F.lit(None).cast("long"))
+    history = ingest_views(spark, store, readings)["history"].withColumn("boot_id", F.lit(None).cast("long"))
     tables = {"readings": readings.unionByName(history.select(*readings.columns)),
               "devices": devices, "poll_responses": stored(spark, store, "landed")}
     out = build_feeds(tables, touched)
@@ -82,50 +65,30 @@ def refresh_feeds(spark: SparkSession, store: str, readings: DataFrame, devices:
      .option("partitionOverwriteMode", "dynamic").partitionBy("feed_name", "device_id").text(feeds_path))
 
 
-def _empty_kinds(spark: SparkSession) -> dict[str, DataFrame]:
-    """Empty frames with each stored kind's columns, from the parsers applied to empty input."""
-    polls = spark.createDataFrame([], SCHEMAS["poll_responses"])
-    devices = spark.createDataFrame([], SCHEMAS["devices"])
-    lines = pg.history_lines(polls)
-    return {
-        "landed": polls,
-        "history": lines.select("device_id", "ts", *MEASURES, "batch_id", "line_no"),
-        "instant": ingest.parse_instant(polls, devices),
-        "memory": ingest.parse_memory(polls, devices),
-        "hourly": ingest.hourly_snapshots(polls, devices).drop("valid", "raw"),
-        "clock": ingest.ingest_clock(polls, devices).rows,
-        "slots": ingest.drift_slots(polls),
-        "quarantine": ingest.rejects_of(lines, pg.ENDPOINT_HISTORY, pg.BAD_LINE),
-    }
-
-
 def stored(spark: SparkSession, store: str, kind: str) -> DataFrame:
-    """Everything stored for one kind, across epochs (the epoch column dropped); empty before any batch."""
-    return read_store(spark, _kind_path(store, kind), _empty_kinds(spark)[kind].schema)
+    """Everything stored for one kind, each row once; empty before any batch."""
+    empty = _kinds(spark.createDataFrame([], SCHEMAS["poll_responses"]), spark.createDataFrame([], SCHEMAS["devices"]))
+    return read_store(spark, _kind_path(store, kind), empty[kind].schema).distinct()
 
 
-def ingest_views(spark: SparkSession, store: str) -> dict[str, DataFrame]:
+def ingest_views(spark: SparkSession, store: str, readings: DataFrame) -> dict[str, DataFrame]:
     """The curated tables over what the stream stored, by the batch pipelines' own rules.
 
-    ``history``: first arrival per (device_id, ts) over all offers. ``instant``
-    and ``memory``: earliest batch per (device_id, ts). ``hourly``: generations
-    folded over all snapshots in batch order. ``clock`` one row per page,
-    ``slots`` changed drift slots, ``quarantine`` rejected lines and polls.
+    ``history``: first arrival per (device_id, ts) that ``readings`` lack. ``instant`` and ``memory``: earliest batch per
+    (device_id, ts). ``hourly``: generations folded over all snapshots in batch order. ``clock``: one row per page.
+    ``slots``: changed drift slots. ``quarantine``: every rejected line and page with its reason.
     """
-    history = stored(spark, store, "history")
-    first = (history.groupBy("device_id", "ts")
-             .agg(F.min(F.struct("batch_id", "line_no", *MEASURES)).alias("w"))
-             .select("device_id", "ts", *[f"w.{m}" for m in MEASURES], "w.batch_id", "w.line_no"))
-    instant = ingest.first_by_batch(stored(spark, store, "instant").distinct(), pg.ENDPOINT_INSTANT)
-    memory = ingest.first_by_batch(stored(spark, store, "memory").distinct(), pg.ENDPOINT_MEMORY)
+    parsed = {kind: stored(spark, store, kind) for kind in (
+        pg.ENDPOINT_HISTORY, pg.ENDPOINT_INSTANT, pg.ENDPOINT_MEMORY, pg.ENDPOINT_HOURLY, pg.ENDPOINT_CLOCK)}
+    sound = {kind: rows.where("fault is null") for kind, rows in parsed.items()}
     return {
-        "history": first,
-        "instant": instant.rows,
-        "memory": memory.rows,
-        "hourly": ingest.fold_hourly(stored(spark, store, "hourly").distinct()),
-        "clock": stored(spark, store, "clock").distinct(),
-        "slots": ingest.slot_versions(stored(spark, store, "slots").distinct()),
-        "quarantine": stored(spark, store, "quarantine").unionByName(instant.rejects).unionByName(memory.rejects),
+        "history": ingest.new_readings(sound[pg.ENDPOINT_HISTORY], readings),
+        "instant": ingest.judge(sound[pg.ENDPOINT_INSTANT]).where("reason is null").select(*ingest.INSTANT_COLUMNS),
+        "memory": ingest.judge(sound[pg.ENDPOINT_MEMORY]).where("reason is null").select(*ingest.MEMORY_COLUMNS),
+        "hourly": ingest.fold_hourly(sound[pg.ENDPOINT_HOURLY]),
+        "clock": sound[pg.ENDPOINT_CLOCK].select(*ingest.CLOCK_COLUMNS),
+        "slots": ingest.slot_versions(stored(spark, store, "slots")),
+        "quarantine": ingest.judge_claims(ingest.claims(parsed), readings),
     }
 
 
@@ -140,7 +103,7 @@ def continuous_ingest(spark: SparkSession, polls_stream: DataFrame, store: str,
     writer = polls_stream.writeStream.foreachBatch(
         lambda df, epoch: process_batch(df, epoch, store, readings, devices, feeds_path))
     run_available(writer, checkpoint or os.path.join(store, "_checkpoint"))
-    return ingest_views(spark, store)
+    return ingest_views(spark, store, readings)
 
 
 def continuous_ingest_tables(spark: SparkSession, tables_dir: str, store: str, max_files: int | None = None,

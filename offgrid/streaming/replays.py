@@ -8,6 +8,7 @@ the device's own, so a wrong clock harms no one.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ REMEMBER_S = 25 * 3600
 STATE = "device_id long, ts timestamp, arrival struct<batch_id: long, line_no: int>, last_batch long"
 
 
-def first_arrivals(stream: DataFrame, store: str) -> DataFrame:
-    """First arrival by (batch_id, line_no) of every (device_id, ts) in a stream of ring lines.
+def first_arrivals(stream: DataFrame, store: str, parse: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> DataFrame:
+    """First arrival by (batch_id, line_no) of every (device_id, ts) in the ring lines that ``parse`` finds in a stream.
 
     Only lines that the state lacks, or that arrived earlier than the one it has, are stored. A line that comes back after
     its state expired is stored again and settled when the result is read, so the result is exact.
@@ -32,7 +33,8 @@ def first_arrivals(stream: DataFrame, store: str) -> DataFrame:
     empty = spark.createDataFrame([], STATE)
     written: list[int] = []
 
-    def process(batch: DataFrame, epoch: int) -> None:
+    def process(polls: DataFrame, epoch: int) -> None:
+        batch = parse(polls)
         arrival = F.struct("batch_id", "line_no")
         state = read_store(spark, epoch_path(store, "state", epoch - 1), empty.schema)
         offered = dedup_readings(batch)
@@ -52,4 +54,4 @@ def first_arrivals(stream: DataFrame, store: str) -> DataFrame:
             discard(spark, epoch_path(store, "state", written.pop(0)))
 
     run_available(stream.writeStream.foreachBatch(process), os.path.join(store, "rows_checkpoint"))
-    return dedup_readings(read_store(spark, os.path.join(store, "rows"), stream.schema))
+    return dedup_readings(read_store(spark, os.path.join(store, "rows"), parse(spark.createDataFrame([], stream.schema)).schema))

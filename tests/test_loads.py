@@ -65,6 +65,21 @@ def test_reports_write_their_feeds(spark, sf_small):
     assert len(feeds) == len({r.device_id for r in report})
 
 
+def test_only_touched_devices_get_new_feeds(spark, sf_small):
+    polls, readings, devices = (load(spark, sf_small, n) for n in ("poll_responses", "readings", "devices"))
+    last = polls.where("endpoint = 'memory' and ok").orderBy(F.col("batch_id").desc()).first()
+    newest = (F.col("endpoint") == "memory") & (F.col("batch_id") == last.batch_id) & (F.col("device_id") == last.device_id)
+    store = new_folder()
+    first = {(r.device_id, r.feed_name): json.loads(r.feed)
+             for r in loads.refresh_feeds(polls.where(~newest), readings, devices, store).collect()}
+    assert {d for d, _ in first} == {r.device_id for r in polls.select("device_id").distinct().collect()}
+    second = {(r.device_id, r.feed_name): json.loads(r.feed) for r in loads.refresh_feeds(polls, readings, devices, store).collect()}
+    assert {d for d, _ in second} == {last.device_id}
+    merged, before = second[last.device_id, "memory"], first[last.device_id, "memory"]
+    assert len(merged) == 60 and merged[1:] == before[:59] and merged[0]["created_epoch"] > before[0]["created_epoch"]
+    assert loads.refresh_feeds(polls, readings, devices, store).count() == 0
+
+
 def test_rebuilt_history_is_a_version_by_date(spark, sf_small):
     store = new_folder()
     rebuilt = jobs.rebuild_readings(spark, sf_small, store)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from offgrid.operators import battery, energy, ingest, signal
 from offgrid.operators.readings import MEASURES, dedup_readings
 from offgrid.plans import stream_jobs
-from offgrid.sources.tables import load
+from offgrid.sources.tables import SCHEMAS, load
 from offgrid.streaming import ingest_stream, replays, windows
 from offgrid.sources.sinks import read_store
 from tests.compare import spark_rows
@@ -36,7 +36,8 @@ def test_continuous_ingest_over_batches_and_restart(spark):
     pr, r, d = load(spark, src, "poll_responses"), load(spark, src, "readings"), load(spark, src, "devices")
     batch = {"history": ingest.ingest_history(pr, r).rows, "instant": ingest.ingest_instant(pr, d).rows,
              "memory": ingest.ingest_memory(pr, d).rows, "hourly": ingest.ingest_hourly(pr, d).rows,
-             "clock": ingest.ingest_clock(pr, d).rows, "slots": ingest.drift_slot_versions(pr)}
+             "clock": ingest.ingest_clock(pr, d).rows, "slots": ingest.drift_slot_versions(pr),
+             "quarantine": ingest.all_rejects(pr, r, d)}
     for kind, expected in batch.items():
         got = views[kind].select(*expected.columns)
         assert spark_rows(got, expected.columns) == spark_rows(expected, expected.columns), kind
@@ -178,3 +179,28 @@ def test_unreadable_store_is_an_error(spark):
     with pytest.raises(Exception):
         read_store(spark, path, schema).count()
     assert read_store(spark, os.path.join(path, "absent"), schema).count() == 0
+
+
+def test_quarantine_follows_the_order_of_polls(spark):
+    # made-up ring pages: the earlier poll lands last, so the line accepted before becomes the repeat
+    work = tempfile.mkdtemp(prefix="offgrid-quarantine-")
+    for name in ("readings", "devices"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(os.path.join(work, f"{name}.parquet"))
+
+    def land(batch, *lines):
+        body = "<!DOCTYPE HTML><html>0<br />\r\nheader\r\n" + "".join(f"{line}\r\n" for line in lines) + "</html>"
+        polls = spark.createDataFrame([(1, "powerhistory", batch, dt.datetime(2026, 1, 1), True, body)], SCHEMAS["poll_responses"])
+        polls.write.mode("append").parquet(os.path.join(work, "poll_responses.parquet"))
+        found = stream_jobs.quarantine_stream(spark, work, os.path.join(work, "store"))
+        return sorted((r.batch_id, r.line_no, r.reason, r.raw) for r in found.collect())
+    line, repeat = "1767866400,5,1,1,1,<br />", "record already exists"
+    assert land(200, line, "cut, off ") == [(200, 2, "bad line", "cut, off ")]
+    assert land(300, line)[1:] == [(300, 1, repeat, line)]
+    assert land(100, "0,0,0,0,0,<br />", line) == [(200, 1, repeat, line), (200, 2, "bad line", "cut, off "), (300, 1, repeat, line)]
+
+
+def test_quarantine_stream_equals_batch(spark):
+    src = os.path.join(data_root(), SMALL)
+    got = stream_jobs.quarantine_stream(spark, src)
+    want = ingest.all_rejects(*(load(spark, src, n) for n in ("poll_responses", "readings", "devices"))).select(*got.columns)
+    assert spark_rows(got, got.columns) == spark_rows(want, got.columns)
