@@ -8,8 +8,12 @@ from html import unescape
 
 import numpy as np
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?/](?![a-zA-Z])[^>]*>|<!doctype[^>]*>
-    |<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S | re.I | re.X)
+# Quotes count only where a value starts, as in browsers. The last form reads tags whose quotes never close.
+_OTHER = r"<!--(?:.*?-->|.*)|<[!?/](?![a-zA-Z])[^>]*+>|<!doctype[^>]*+>"
+_QUOTED = r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>"""
+_PLAIN = r"<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>"
+_MARKUP = re.compile(f"{_OTHER}|{_QUOTED}|{_PLAIN}", re.S | re.I)
+_PLAIN_MARKUP = re.compile(f"{_OTHER}|{_PLAIN}", re.S | re.I)
 _ATTRIBUTE = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _TOKEN = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"\s+")
@@ -47,6 +51,29 @@ PURPOSES = {name: k for k, names in enumerate((
 N_FEATURES = 12 + 10 + 7 + 7
 
 
+class Hidden(list):
+    """Names of the open elements of a hidden part, outermost first, and how often each is open."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.count = Counter()
+
+    def append(self, name: str) -> None:
+        super().append(name)
+        self.count[name] += 1
+
+    def close(self, name: str) -> None:
+        """Close the innermost element called ``name`` and all in it."""
+        gone = None
+        while gone != name:
+            gone = self.pop()
+            self.count[gone] -= 1
+
+    def clear(self) -> None:
+        super().clear()
+        self.count.clear()
+
+
 class Page:
     """Block elements of a page in document order; text lies in the nearest block, cut where blocks begin or end."""
 
@@ -59,8 +86,12 @@ class Page:
 
     def _read(self, html: str) -> None:
         open_, at, held, in_link = [0], 0, [], 0
+        # how many elements of each name are open, so that a stray closing tag costs no search
+        names = Counter()
         # the open hidden element and the open elements in it
-        hidden: list[str] = []
+        hidden = Hidden()
+        # beyond the last bracket there is no tag
+        last, markup = html.rfind(">") + 1, _MARKUP
 
         def flush() -> None:
             text = _SPACE.sub(" ", unescape("".join(held))).strip()
@@ -68,8 +99,11 @@ class Page:
                 self.runs.append((open_[-1], text))
             held.clear()
 
-        while m := _MARKUP.search(html, at):
-            closing, name = m[1], (m[2] or "").lower()
+        while at < last and (m := markup.search(html, at)):
+            tag = m.groups("")
+            if markup is _MARKUP and tag[4]:
+                tag, markup = tag[3:], _PLAIN_MARKUP
+            closing, name, rest = tag[0], tag[1].lower(), tag[2]
             if m.start() > at and not hidden:
                 held.append(html[at:m.start()])
                 if in_link:
@@ -78,12 +112,12 @@ class Page:
             if not name:
                 continue
             if name in RAW and not closing:
-                if not m[3].endswith("/"):
+                if not rest.endswith("/"):
                     end = RAW[name].search(html, at)
                     at = end.end() if end else len(html)
                 held.append(" ")
                 continue
-            if hidden and not self._leaves(hidden, name, closing, m[3], open_):
+            if hidden and not self._leaves(hidden, name, closing, rest, names):
                 continue
             if name in INLINE or name in VOID:
                 if name == "br":
@@ -95,29 +129,32 @@ class Page:
                 self.tags[open_[-1]] += not closing
                 continue
             if closing:
-                if any(self.tag[k] == name for k in open_[1:]):
+                if names[name]:
                     flush()
                     in_link = 0
-                    while self.tag[open_.pop()] != name:
-                        pass
+                    while names[name] and (gone := self.tag[open_.pop()]):
+                        names[gone] -= 1
+                        if gone == name:
+                            break
                 continue
             if name in HIDDEN:
-                if not m[3].endswith("/"):
+                if not rest.endswith("/"):
                     hidden.append(name)
                 held.append(" ")
                 continue
             flush()
             in_link = 0
             ends = CLOSES.get(name, ()) if name in CLOSES else {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
-            for k in range(len(open_) - 1, 0, -1):
+            for k in range(len(open_) - 1, 0, -1) if any(names[e] for e in ends) else ():
                 if self.tag[open_[k]] in ends:
+                    names.subtract(self.tag[e] for e in open_[k:])
                     del open_[k:]
                     break
                 if self.tag[open_[k]] in SCOPE:
                     break
             if name in ("html", "body") and name in self.tag[:2]:
                 continue
-            words = [w for a in _ATTRIBUTE.findall(m[3]) for w in _TOKEN.findall("".join(a).lower())] if m[3] else ()
+            words = [w for a in _ATTRIBUTE.findall(rest) for w in _TOKEN.findall("".join(a).lower())] if rest else ()
             self.tag.append(name)
             self.parent.append(open_[-1])
             # tags such as nav or article state a purpose themselves
@@ -126,23 +163,25 @@ class Page:
             self.tags.append(1)
             self.links.append(0)
             open_.append(len(self.tag) - 1)
+            names[name] += 1
         if not hidden:
             held.append(html[at:])
         flush()
 
-    def _leaves(self, hidden: list[str], name: str, closing: str, rest: str, open_: list[int]) -> bool:
+    @staticmethod
+    def _leaves(hidden: Hidden, name: str, closing: str, rest: str, names: Counter) -> bool:
         """Follow a tag inside a hidden element; whether the tag belongs to the page around it and so ends it."""
         if name in INLINE or name in VOID:
             return False
         if closing:
-            if name in hidden:
-                while hidden.pop() != name:
-                    pass
+            if hidden.count[name]:
+                hidden.close(name)
                 return False
-            ends = any(self.tag[k] == name for k in open_[1:])
+            ends = names[name] > 0
         else:
             # buttons often hold a div for their label
-            ends = name in TAG_GROUPS and HOLDERS.isdisjoint(hidden) and (name != "div" or "button" not in hidden)
+            held = any(hidden.count[h] for h in HOLDERS)
+            ends = name in TAG_GROUPS and not held and (name != "div" or not hidden.count["button"])
             if not ends and not rest.endswith("/"):
                 hidden.append(name)
         if ends:

@@ -53,14 +53,33 @@ def layout(prose: list[str], draw: random.Random) -> tuple[str, set[str]]:
             lambda: around(_FORMS, f"{plain(60)}<input name=q>"), lambda: around(_MENUS, links())))()
 
     main: set[str] = set()
+
+    def own(most: int | None = None) -> str:
+        block = text(most)
+        main.add(block)
+        return escape(block)
+
+    def part() -> str:
+        """What articles hold besides prose: tables, lists of links, pictures with captions, short headings."""
+        return draw.choice((
+            lambda: "<table>" + "".join("<tr>" + "".join(f"<{c}>{own(draw.choice((3, 9, 25)))}</{c}>" for c in columns) + "</tr>"
+                                        for columns in [["th"] * 3, *[["td"] * 3] * draw.randint(1, 6)]) + "</table>",
+            lambda: "<ul>" + "".join(f'<li><a href="/{k}">{own(draw.choice((12, 40)))}</a></li>'
+                                     for k in range(draw.randint(1, 6))) + "</ul>",
+            lambda: f"<figure><img src=a.png><figcaption>{own(draw.choice((15, 60)))}</figcaption></figure>",
+            lambda: f"<h{draw.choice((2, 3))}>{own(draw.choice((5, 12)))}</h2>"))()
+
     body = []
     for k in range(draw.choice((1, 2, 3, 5, 8, 14))):
         # some articles have very long paragraphs
-        block = " ".join(text(draw.choice((20, 80, None, None, None))) for _ in range(draw.choice((1,) * 9 + (12,))))
+        title = not k and draw.random() < 0.7
+        block = text(draw.choice((4, 10, 20, 60))) if title else " ".join(text(draw.choice((20, 80, None, None, None))) for _ in range(draw.choice((1,) * 9 + (12,))))
         main.add(block)
-        tag = "h1" if not k and draw.random() < 0.7 else draw.choice(("p",) * 8 + ("h2", "blockquote", "li", "pre"))
+        tag = "h1" if title else draw.choice(("p",) * 8 + ("h2", "blockquote", "li", "pre"))
         inner = f"<b>{escape(block)}<br>" if draw.random() < 0.1 else f"{escape(block)}</{tag}>"
         body.append(f"<ul><li>{escape(block)}</li></ul>" if tag == "li" else f"<{tag}>{inner}")
+        if draw.random() < 0.15:
+            body.append(part())
         if draw.random() < 0.06:
             body.append(extra())
     comments = around(_COMMENTS, "".join(

@@ -23,8 +23,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from offgrid.llm.dom import Page
 from offgrid.llm.layouts import layout
 
-# Pages whose paragraphs the training layouts use, and layouts made of them.
+# Pages whose paragraphs the training layouts use, how much of each is read, and layouts made of them.
 SAMPLE_PAGES = 200
+SAMPLE_CHARS = 100_000
 LAYOUTS = 600
 PAGES_AT_ONCE = 500
 
@@ -61,11 +62,14 @@ def _flat(tree) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     return np.array(feature), np.array(threshold), np.array(left), np.array(value)
 
 
-def train(pages: DataFrame, html: str = "html", seed: int = 1) -> Trees:
-    """Train on ``LAYOUTS`` layouts made of the paragraphs of at most ``SAMPLE_PAGES`` pages."""
+def train(pages: DataFrame, html: str = "html", seed: int = 1, page_id: str = "page_id", sample_pages: int = SAMPLE_PAGES,
+          sample_chars: int = SAMPLE_CHARS) -> Trees:
+    """Train on ``LAYOUTS`` layouts made of the paragraphs at the start of a few pages, which a hash of the id chooses."""
     spark = pages.sparkSession
-    sample = [r[0] for r in pages.select(F.col(html)).where(F.length(html) > 0).limit(SAMPLE_PAGES).collect()]
-    prose = [text for h in sample for _, text in Page(h[:100_000]).runs if len(text) > 60]
+    start = F.substring(html, 1, sample_chars).alias("start")
+    chosen = (pages.where(F.length(html) > 0).select(F.xxhash64(F.lit(seed), F.col(page_id)).alias("draw"), start)
+              .orderBy("draw", "start").limit(sample_pages))
+    prose = [text for r in chosen.collect() for _, text in Page(r.start).runs if len(text) > 60]
     features, labels = labelled_elements(prose or ["Nothing to read here, but a line of text all the same."], LAYOUTS, seed)
     table = pa.table({"features": pa.array(list(features.astype("f8"))), "label": labels.astype("f8")})
     rows = spark.createDataFrame(table).select(array_to_vector("features").alias("features"), "label")
@@ -118,7 +122,7 @@ def main_text(pages: DataFrame, trees: Trees | None = None, page_id: str = "page
     follow page order. Null and empty pages have an empty text; repeated rows are read one by one. An
     empty table gives no rows.
     """
-    trees = train(pages, html) if trees is None else trees
+    trees = train(pages, html, page_id=page_id) if trees is None else trees
     rows = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.col(html).cast("string").alias("html"))
     kinds = [rows.schema[c].dataType for c in ("page_id", "url")]
 
