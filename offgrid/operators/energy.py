@@ -56,7 +56,8 @@ def hour_of_day_bins(readings: DataFrame) -> DataFrame:
 
 def with_net_charge(cur: DataFrame) -> DataFrame:
     """Add net_mah to deduplicated readings that carry a current (see :func:`net_charge_since_boot`)."""
-    r = with_hour(cur)
+    # one shuffle that all windows below share
+    r = with_hour(cur).repartition("device_id", "boot_id")
     boot = Window.partitionBy("device_id", "boot_id")
     by_ts = boot.orderBy("ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     hour = Window.partitionBy("device_id", "boot_id", "hour_start")
@@ -127,7 +128,8 @@ def typical_hour_overlay(readings: DataFrame) -> DataFrame:
     day) those marks are summed and counted. All windows share one shuffle on
     (device_id, boot_id), so no second pass over the readings is needed.
     """
-    r = with_hour(dedup_readings(readings)).withColumn("hour_utc", utc_hour(F.col("hour_start")))
+    r = (with_hour(dedup_readings(readings)).withColumn("hour_utc", utc_hour(F.col("hour_start")))
+         .repartition("device_id", "boot_id"))
     hour = Window.partitionBy("device_id", "boot_id", "hour_start")
     has_ma = F.col("battery_ma").isNotNull()
     r = (r.withColumn("_hour_mah", idiv(F.sum("battery_ma").over(hour), F.count("battery_ma").over(hour)))

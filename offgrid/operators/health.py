@@ -23,13 +23,14 @@ def memory_health(memory: DataFrame, floor: int = 2000) -> DataFrame:
 
 def poll_availability(poll_responses: DataFrame) -> DataFrame:
     """Share of failed polls per device, page kind and UTC day, and cut-off bodies."""
-    polls = poll_responses.distinct()
     day = F.to_date(F.timestamp_add("MICROSECOND", F.unix_micros("polled_at"),
                                     F.lit("1970-01-01").cast("timestamp_ntz")))
     cut = F.col("ok") & ~F.coalesce(F.col("body").contains("</html>"), F.lit(False))
-    return (polls.groupBy("device_id", "endpoint", day.alias("day"))
+    # copies of a poll are told apart by its key, so no page bodies are shuffled
+    polls = poll_responses.select("device_id", "endpoint", "batch_id", "ok", day.alias("day"), cut.alias("cut")).distinct()
+    return (polls.groupBy("device_id", "endpoint", "day")
             .agg(F.count(F.lit(1)).alias("polls"), F.count(F.when(~F.col("ok"), 1)).alias("failed"),
-                 F.count(F.when(cut, 1)).alias("cut_off"))
+                 F.count(F.when(F.col("cut"), 1)).alias("cut_off"))
             .withColumn("failed_share", F.col("failed") / F.col("polls")))
 
 
