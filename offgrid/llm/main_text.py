@@ -66,9 +66,11 @@ def train(pages: DataFrame, html: str = "html", seed: int = 1, page_id: str = "p
           sample_chars: int = SAMPLE_CHARS) -> Trees:
     """Train on ``LAYOUTS`` layouts made of the paragraphs at the start of a few pages, which a hash of the id chooses."""
     spark = pages.sparkSession
-    start = F.substring(html, 1, sample_chars).alias("start")
-    chosen = (pages.where(F.length(html) > 0).select(F.xxhash64(F.lit(seed), F.col(page_id)).alias("draw"), start)
-              .orderBy("draw", "start").limit(sample_pages))
+    draws = pages.where(F.length(html) > 0).withColumn("draw", F.xxhash64(F.lit(seed), F.col(page_id)))
+    # only numbers from every task, then the few pages themselves
+    least = [r.draw for r in draws.select("draw").orderBy("draw").limit(sample_pages).collect()]
+    chosen = (draws.where(F.col("draw") <= F.lit(max(least, default=None)))
+              .select("draw", F.substring(html, 1, sample_chars).alias("start")).orderBy("draw", "start").limit(sample_pages))
     prose = [text for r in chosen.collect() for _, text in Page(r.start).runs if len(text) > 60]
     features, labels = labelled_elements(prose or ["Nothing to read here, but a line of text all the same."], LAYOUTS, seed)
     table = pa.table({"features": pa.array(list(features.astype("f8"))), "label": labels.astype("f8")})
