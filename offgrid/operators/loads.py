@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from offgrid.operators import feeds, ingest, reports
 from offgrid.operators.readings import MEASURES, dedup_readings
@@ -91,7 +92,7 @@ def newest_rows(added: DataFrame, store: str, name: str, order: list[str], n: in
     They are kept for the next load. ``base`` gives the older rows of devices for which none are kept yet.
     """
     spark, columns = added.sparkSession, added.columns
-    kept = read_store(spark, os.path.join(store, "newest", name), added.schema.add("load", "string"))
+    kept = read_store(spark, os.path.join(store, "newest", name), T.StructType([*added.schema, T.StructField("load", T.StringType())]))
     touched = added.select("device_id").distinct()
     before = kept.join(kept.groupBy("device_id").agg(F.max("load").alias("load")), ["device_id", "load"])
     before = before.join(touched, "device_id", "left_semi").select(*columns)

@@ -38,7 +38,7 @@ def keep_days(stream: DataFrame, store: str, name: str, day: Column, summarize:
     ``day``, and returns rows with device_id and day.
     """
     spark = stream.sparkSession
-    landed_schema = parse(spark.createDataFrame([], stream.schema)).schema.add("day", T.IntegerType())
+    landed_schema = T.StructType([*parse(spark.createDataFrame([], stream.schema)).schema, T.StructField("day", T.IntegerType())])
     result_schema = summarize(spark.createDataFrame([], landed_schema)).schema
     touched_schema = T.StructType([landed_schema["device_id"], landed_schema["day"]])
     landed, days, results = name, f"{name}_touched", f"{name}_results"
