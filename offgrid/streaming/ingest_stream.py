@@ -57,18 +57,18 @@ def refresh_feeds(spark: SparkSession, store: str, readings: DataFrame, devices:
                   touched: DataFrame, feeds_path: str) -> None:
     """Rewrite the seven feeds of the ``touched`` devices from the store (other devices' feeds stay)."""
     from offgrid.operators.feeds import build_feeds
-    history = ingest_views(spark, store, readings)["history"].withColumn("boot_id", F.lit(None).cast("long"))
-    tables = {"readings": readings.unionByName(history.select(*readings.columns)),
-              "devices": devices, "poll_responses": stored(spark, store, "landed")}
+    kept = stored(spark, store)
+    history = ingest.new_readings(kept[pg.ENDPOINT_HISTORY].where("fault is null"), readings)
+    tables = {"readings": readings.unionByName(history, allowMissingColumns=True), "devices": devices, "poll_responses": kept["landed"]}
     out = build_feeds(tables, touched)
     (out.repartition("feed_name", "device_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("feed_name", "device_id").text(feeds_path))
 
 
-def stored(spark: SparkSession, store: str, kind: str) -> DataFrame:
-    """Everything stored for one kind, each row once; empty before any batch."""
+def stored(spark: SparkSession, store: str) -> dict[str, DataFrame]:
+    """Everything stored for each kind, each row once; empty before any batch."""
     empty = _kinds(spark.createDataFrame([], SCHEMAS["poll_responses"]), spark.createDataFrame([], SCHEMAS["devices"]))
-    return read_store(spark, _kind_path(store, kind), empty[kind].schema).distinct()
+    return {kind: read_store(spark, _kind_path(store, kind), rows.schema).distinct() for kind, rows in empty.items()}
 
 
 def ingest_views(spark: SparkSession, store: str, readings: DataFrame) -> dict[str, DataFrame]:
@@ -78,8 +78,9 @@ def ingest_views(spark: SparkSession, store: str, readings: DataFrame) -> dict[s
     (device_id, ts). ``hourly``: generations folded over all snapshots in batch order. ``clock``: one row per page.
     ``slots``: changed drift slots. ``quarantine``: every rejected line and page with its reason.
     """
-    parsed = {kind: stored(spark, store, kind) for kind in (
-        pg.ENDPOINT_HISTORY, pg.ENDPOINT_INSTANT, pg.ENDPOINT_MEMORY, pg.ENDPOINT_HOURLY, pg.ENDPOINT_CLOCK)}
+    parsed = stored(spark, store)
+    slots = parsed.pop("slots")
+    del parsed["landed"]
     sound = {kind: rows.where("fault is null") for kind, rows in parsed.items()}
     return {
         "history": ingest.new_readings(sound[pg.ENDPOINT_HISTORY], readings),
@@ -87,7 +88,7 @@ def ingest_views(spark: SparkSession, store: str, readings: DataFrame) -> dict[s
         "memory": ingest.judge(sound[pg.ENDPOINT_MEMORY]).where("reason is null").select(*ingest.MEMORY_COLUMNS),
         "hourly": ingest.fold_hourly(sound[pg.ENDPOINT_HOURLY]),
         "clock": sound[pg.ENDPOINT_CLOCK].select(*ingest.CLOCK_COLUMNS),
-        "slots": ingest.slot_versions(stored(spark, store, "slots")),
+        "slots": ingest.slot_versions(slots),
         "quarantine": ingest.judge_claims(ingest.claims(parsed), readings),
     }
 
