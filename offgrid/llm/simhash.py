@@ -6,6 +6,10 @@ remaining bits as they are, so every value lies within one bit of an anchor. A f
 anchor in a part is the nearest; it is also sent to every anchor within two bits, the covering radius
 plus the bits a part may differ in. Any linked pair therefore meets at an anchor, and only
 fingerprints at one anchor are compared. Copies are one fingerprint there.
+
+Three parts have half a million anchors, which get crowded in a very large corpus. Two parts, where a pair may
+differ in two bits of one and a code of 31 bits is used, have 268 million; each fingerprint then goes to about
+340 of them instead of 45. Both find the same pairs.
 """
 
 from __future__ import annotations
@@ -23,9 +27,11 @@ from xxhash import xxh64_intdigest
 from offgrid.llm.common import stored
 from offgrid.llm.components import component_roots
 
-PARTS = ((0, 22), (22, 21), (43, 21))
-CODE_BITS = 15
-MOST_BITS = 2 * len(PARTS) - 1
+# By number of parts: the lowest bit and width of each, and the bits of its Hamming code.
+LAYOUTS = {3: (((0, 22), (22, 21), (43, 21)), 15), 2: (((0, 32), (32, 32)), 31)}
+MOST_BITS = 5
+# From so many documents on, comparing at crowded anchors costs more than sending to more anchors.
+CROWDED = 40_000_000
 # Comparisons made at once in a task: bounds its memory at a crowded anchor.
 AT_ONCE = 4_000_000
 
@@ -61,34 +67,42 @@ def _fingerprints(shingle: int, id_type: pa.DataType):
     return fingerprints
 
 
-def _flips(free: int) -> list[np.ndarray]:
-    """For each syndrome of the Hamming code, the bit flips that lead to anchors within two bits, the nearest first."""
-    out = []
-    for syndrome in range(16):
-        code = [(0, 0)] if not syndrome else [(1, 1 << (syndrome - 1))] + [
-            (2, (1 << (i - 1)) | (1 << ((i ^ syndrome) - 1))) for i in range(1, 16) if i < i ^ syndrome]
-        rest = [(n, sum(1 << (CODE_BITS + b) for b in bits)) for n in range(3) for bits in combinations(range(free), n)]
-        out.append(np.array([a | b for m, a in code for n, b in rest if m + n <= 2], "u8"))
-    return out
-
-
-def _to_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    columns = [np.array([sum(1 << i for i in range(15) if (i + 1) >> k & 1)], "u8") for k in range(4)]
-    flips = {width: _flips(width - CODE_BITS) for _, width in PARTS}
-    for batch in batches:
-        prints = batch.column(0).to_numpy().view("u8")
-        for part, (low, width) in enumerate(PARTS):
-            value = (prints >> np.uint64(low)) & np.uint64((1 << width) - 1)
-            syndrome = sum((np.bitwise_count(value & c) & 1).astype(int) << k for k, c in enumerate(columns))
-            for s, masks in enumerate(flips[width]):
-                own = np.flatnonzero(syndrome == s)
-                if len(own):
-                    anchors = (value[own, None] ^ masks) | np.uint64(part << 32)
-                    home = np.zeros(anchors.shape, bool)
-                    home[:, 0] = True
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(anchors.ravel().view("i8")), pa.array(np.repeat(prints[own], len(masks)).view("i8")),
-                         pa.array(home.ravel())], ["anchor", "print", "home"])
+def _flips(width: int, code_bits: int, within: int) -> list[np.ndarray]:
+    """For each syndrome of the Hamming code, the bit flips that lead to anchors within ``within`` bits, the nearest first."""
+    out: list[list[int]] = [[] for _ in range(code_bits + 1)]
+    for n in range(within + 1):
+        for bits in combinations(range(width), n):
+            syndrome = 0
+            for bit in bits:
+                syndrome ^= bit + 1 if bit < code_bits else 0
+            out[syndrome].append(sum(1 << bit for bit in bits))
+    return [np.array(masks, "u8") for masks in out]
+
+
+def _to_anchors(parts: int):
+    """Send each fingerprint to its anchors in all ``parts``: anchor, print, home (whether it is the nearest)."""
+    layout, code_bits = LAYOUTS[parts]
+    within = 1 + MOST_BITS // parts
+    columns = [np.array([sum(1 << i for i in range(code_bits) if (i + 1) >> k & 1)], "u8")
+               for k in range(code_bits.bit_length())]
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        flips = {width: _flips(width, code_bits, within) for _, width in layout}
+        for batch in batches:
+            prints = batch.column(0).to_numpy().view("u8")
+            for part, (low, width) in enumerate(layout):
+                value = (prints >> np.uint64(low)) & np.uint64((1 << width) - 1)
+                syndrome = sum((np.bitwise_count(value & c) & 1).astype(int) << k for k, c in enumerate(columns))
+                for s, masks in enumerate(flips[width]):
+                    own = np.flatnonzero(syndrome == s)
+                    if len(own):
+                        anchors = (value[own, None] ^ masks) | np.uint64(part << 32)
+                        home = np.zeros(anchors.shape, bool)
+                        home[:, 0] = True
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(anchors.ravel().view("i8")), pa.array(np.repeat(prints[own], len(masks)).view("i8")),
+                             pa.array(home.ravel())], ["anchor", "print", "home"])
+    return send
 
 
 def _roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -151,13 +165,14 @@ def _at_anchor(most: int):
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, most_bits: int = 4, doc_id: str = "doc_id",
-                    text: str = "text") -> DataFrame:
+                    text: str = "text", parts: int | None = None) -> DataFrame:
     """One row per document: doc_id, fingerprint (16 hex digits), component_id.
 
     Fingerprints that differ in at most ``most_bits`` (up to 5) bits are linked; component_id is the
     smallest doc_id that links lead to, itself included. Null texts are empty, and texts without words
     all have fingerprint zero. Null ids count only where a component has no other. Repeated rows each
-    get their row. An empty table gives no rows.
+    get their row. An empty table gives no rows. ``parts`` (2 or 3, by default chosen by the number of documents)
+    changes the work, not the result.
     """
     if most_bits > MOST_BITS:
         raise ValueError(f"anchors find pairs up to {MOST_BITS} bits apart")
@@ -166,7 +181,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, most_bits: int = 4, doc_i
     prints = stored(rows.mapInArrow(_fingerprints(shingle, to_arrow_type(kind)),
                                     f"doc_id {kind.simpleString()}, print long"), "fingerprints")
     distinct = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
-    links = (distinct.select("print").mapInArrow(_to_anchors, "anchor long, print long, home boolean")
+    parts = parts or (3 if prints.count() < CROWDED else 2)
+    links = (distinct.select("print").mapInArrow(_to_anchors(parts), "anchor long, print long, home boolean")
              .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_at_anchor(most_bits), "a long, b long"))
     roots = component_roots(links)
     known = distinct.join(roots.withColumnRenamed("node", "print"), "print", "left").select(

@@ -8,12 +8,17 @@ import zlib
 from array import array
 from collections.abc import Iterable
 from itertools import islice
+from sys import getsizeof
 
 import numpy as np
 
-# Pieces that one Python worker remembers, at about 200 bytes each. Beyond that it forgets the newer
-# half: common words come early.
-REMEMBERED_PIECES = 900_000
+# Bytes that one Python worker spends on remembered pieces. Beyond that it forgets the newer half: common
+# words come early.
+REMEMBERED_BYTES = 200_000_000
+# What the table of pieces takes for each of them, beside the piece and its ids.
+ENTRY_BYTES = 80
+# Longer pieces, such as paragraphs in scripts without spaces, hardly come again and are forgotten at once.
+LONGEST_REMEMBERED = 64
 # Texts cut at a time: bounds the pieces in memory.
 TEXTS_AT_ONCE = 200
 # Runs of white space within which a split pattern may keep characters together.
@@ -54,23 +59,30 @@ class PieceMemory:
 
     def __init__(self) -> None:
         self._ids: dict[str, bytes] = {}
+        self._size = 0
 
     def encode_pieces(self, pieces: list[str]) -> Iterable[bytes]:
         """The ids of each piece, as integers of type ``kind``."""
         raise NotImplementedError
 
+    def _memory(self, pieces: Iterable[str]) -> int:
+        """Memory that these remembered pieces take."""
+        return sum(getsizeof(p) + getsizeof(self._ids[p]) + ENTRY_BYTES for p in pieces)
+
     def _learn(self, new: set[str]) -> None:
-        if len(self._ids) > REMEMBERED_PIECES:
-            self._ids = dict(islice(self._ids.items(), REMEMBERED_PIECES // 2))
+        if self._size > REMEMBERED_BYTES:
+            self._ids = dict(islice(self._ids.items(), len(self._ids) // 2))
+            self._size = self._memory(self._ids)
         ids = self._ids
         # punctuation after a letter starts a word of its own, so "word," needs only "word" and ","
-        ends = {p: p.rstrip(".,;:!?") for p in new if p[-1:] in _MARKS}
+        ends = {p: p.rstrip(".,;:!?") for p in new if p[-1:] in _MARKS and len(p) <= LONGEST_REMEMBERED}
         ends = {p: core for p, core in ends.items() if core[-1:].isalpha()}
         parts = (new - ends.keys()).union(ends.values(), (p[len(core):] for p, core in ends.items()))
         parts = [p for p in parts if p not in ids]
         ids.update(zip(parts, self.encode_pieces(parts)))
         for piece, core in ends.items():
             ids[piece] = ids[core] + ids[piece[len(core):]]
+        self._size += self._memory(parts) + self._memory(ends)
 
     def encode(self, texts: list[str | None], end_id: int | None = None) -> list[bytes]:
         """Each text's ids, followed by ``end_id`` if given, as integers of type ``kind``; null is empty."""
@@ -79,11 +91,16 @@ class PieceMemory:
             cut = [cut_pieces(text) for text in texts[at:at + TEXTS_AT_ONCE]]
             found = [list(map(self._ids.get, pieces)) for pieces in cut]
             new = [{p for p, ids in zip(pieces, known) if ids is None} for pieces, known in zip(cut, found)]
-            self._learn(set().union(*new))
+            unknown = set().union(*new)
+            self._learn(unknown)
             for pieces, known, some in zip(cut, found, new):
                 if some:
                     known = [self._ids[p] if ids is None else ids for p, ids in zip(pieces, known)]
                 out.append(b"".join(known) + end)
+            long = [p for p in unknown if len(p) > LONGEST_REMEMBERED]
+            self._size -= self._memory(long)
+            for piece in long:
+                del self._ids[piece]
         return out
 
 

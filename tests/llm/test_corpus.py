@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from offgrid.llm import bpe, exact, jobs, line_templates, main_text, packing, passages, quality, sharding, simhash
-from offgrid.llm import token_files
+from offgrid.llm import token_files, tokens
 from offgrid.llm.common import stored
 from offgrid.llm.dom import Page
 from offgrid.llm.layouts import layout
@@ -122,6 +122,16 @@ def test_names_in_recurring_lines_are_variable_fields(spark):
     assert [found[k].lines_dropped for k in range(len(lines))] == [0, 1, 1, 1, 0, 1, 1, 0, 0, 0]
 
 
+def test_one_document_with_very_many_recurring_lines(spark):
+    # made-up lines, all of them in both documents, with one line of its own in between and at the end
+    lines = [f"{w} recurring line of the longer kind" for w in ("".join(chr(97 + k // 26 ** i % 26) for i in range(4))
+                                                                 for k in range(200_000))]
+    own = [*lines[:100_000], "between", *lines[100_000:], "at the end"]
+    table = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(own))], "doc_id long, text string")
+    found = by_id(line_templates.dedup_lines(table))
+    assert (found[1].lines_dropped, found[2].lines_dropped, found[2].text) == (0, 200_000, "between\nat the end")
+
+
 def test_near_duplicates_against_all_pairs(docs, texts):
     prints = []
     for t in texts:
@@ -131,22 +141,24 @@ def test_near_duplicates_against_all_pairs(docs, texts):
     component = list(range(len(texts)))
     for _ in texts:
         component = [min(component[j] for j, q in enumerate(prints) if (p ^ q).bit_count() <= 4) for p in prints]
-    found = by_id(simhash.near_duplicates(docs))
-    assert [(found[k].fingerprint, found[k].component_id) for k in range(len(texts))] == [
-        (f"{p:016x}", c) for p, c in zip(prints, component)]
+    for parts in (None, 2):
+        found = by_id(simhash.near_duplicates(docs, parts=parts))
+        assert [(found[k].fingerprint, found[k].component_id) for k in range(len(texts))] == [
+            (f"{p:016x}", c) for p, c in zip(prints, component)]
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(component)
 
 
-def test_anchors_meet_every_pair_within_four_bits():
+@pytest.mark.parametrize("parts", [2, 3])
+def test_anchors_meet_every_pair_within_five_bits(parts):
     draw = np.random.default_rng(1)
     import pyarrow as pa
     a = draw.integers(0, 1 << 63, 300, "u8")
     b = a.copy()
-    for _ in range(4):
+    for _ in range(5):
         b ^= np.uint64(1) << draw.integers(0, 64, 300).astype("u8")
     at = {}
-    for batch in simhash._to_anchors([pa.RecordBatch.from_arrays([pa.array(np.r_[a, b].view("i8"))], ["print"])]):
+    for batch in simhash._to_anchors(parts)([pa.RecordBatch.from_arrays([pa.array(np.r_[a, b].view("i8"))], ["print"])]):
         for anchor, own, home in zip(*(c.to_pylist() for c in batch.columns)):
             at.setdefault(own, (set(), set()))[not home].add(anchor)
     for x, y in zip(a.view("i8").tolist(), b.view("i8").tolist()):
@@ -179,6 +191,18 @@ def test_suffix_classes_match_plain_grouping():
     assert groups == {frozenset(v) for v in plain.values()}
 
 
+def test_remembered_pieces_are_bounded_in_bytes(monkeypatch):
+    # made-up paragraphs without spaces, and short words
+    draw = random.Random(5)
+    texts = ["".join(chr(draw.randint(0x4E00, 0x9000)) for _ in range(2000)) + " ab" + str(k) + ", c。" for k in range(450)]
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 30_000)
+    encoder = tokens.PieceEncoder(read_tokenizer("byte_bpe_50k.json"))
+    found = [np.frombuffer(ids, encoder.kind).tolist() for ids in encoder.encode(texts, 2)]
+    assert found == [ids.tolist() for ids in encoded("byte_bpe_50k.json", texts)]
+    assert max(map(len, encoder._ids)) <= tokens.LONGEST_REMEMBERED
+    assert encoder._size == encoder._memory(encoder._ids) < 30_000 + 200 * 1000
+
+
 def test_token_files_round_trip(spark, docs, texts):
     want = encoded("byte_bpe_50k.json", texts)
     manifest = token_files.write_token_files(docs, scratch_path(spark, f"tokens-{random.random()}"),
