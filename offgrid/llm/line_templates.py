@@ -47,31 +47,45 @@ def tree_path(words: Column, leading: int = LEADING_WORDS) -> dict[str, Column]:
 def shared_templates(templates: DataFrame, parsed: DataFrame, min_words: int) -> DataFrame:
     """Leaves of the tree that differ from others in a few varying words only: words, leading, leaf, shared.
 
-    ``shared`` is the leaf of the template with those words masked. In a node of the tree, a word varies
+    ``shared`` stands for the template with those words masked. In a node of the tree, a word varies
     if it is far rarer at its position than the words around it in the line are at theirs. At most a
     third of a template's words may vary, and ``min_words`` must stay fixed.
     """
     node = ["words", "leading"]
-    hashed = F.xxhash64("leaf")
     nodes = stored(parsed.where(F.col("fixed") >= min_words).groupBy(*node)
-                   .agg(F.min(hashed).alias("a"), F.max(hashed).alias("b")).where("a != b").select(*node), "nodes")
+                   .agg(F.count_distinct(F.xxhash64("leaf")).alias("n")).where(F.col("n") >= VARIANTS).select(*node), "nodes")
     path = tree_path(F.col("template"))
     lines = stored(templates.select("template", *[path[n].alias(n) for n in node]).join(nodes, node).distinct()
                    .withColumn("leaf", path["leaf"]), "node-lines")
-    cells = lines.select(*node, "leaf", F.posexplode(F.split("template", " ")).alias("at", "word"))
-    seen = cells.groupBy(*node, "at", "word").agg(F.count("*").alias("n"))
-    masked = (cells.join(seen, [*node, "at", "word"]).groupBy(*node, "leaf")
-              .agg(F.sort_array(F.collect_list(F.struct("at", "word", "n"))).alias("cells"),
-                   F.median("n").alias("usual"))
-              .withColumn("kept", F.transform("cells", lambda c: F.when(c["n"] * VARIANTS > F.col("usual"), c["word"])
-                                              .otherwise("<*>")))
-              .withColumn("fixed", F.size(F.filter("kept", lambda w: w != "<*>")))
-              .withColumn("varying", F.size(F.filter("cells", lambda c: c["n"] * VARIANTS <= F.col("usual"))))
-              .where((F.col("fixed") >= min_words) & (3 * F.col("varying") <= F.col("words")))
-              .select(*node, "leaf", F.unhex(F.md5(F.array_join("kept", " "))).alias("shared")))
+    # a cell is a word at its position in a node
+    cells = (lines.select(*node, "leaf", F.posexplode(F.split("template", " ")).alias("at", "word"))
+             .select(*node, "leaf", F.xxhash64(*node, "at", "word").alias("cell"), (F.col("word") == "<*>").alias("wild")))
+    # Words that no other line has at their position stay behind: how many there are says all about them.
+    seen = stored(cells.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1"), "cells")
+    met = (cells.join(seen, "cell").groupBy(*node, "leaf")
+           .agg(F.sort_array(F.collect_list(F.struct("n", "cell", "wild"))).alias("cells"))
+           .withColumn("single", F.col("words") - F.size("cells")))
+
+    def nth(at: Column) -> Column:
+        return F.when(at < F.col("single"), 1).otherwise(F.get(F.col("cells")["n"], (at - F.col("single")).cast("int")))
+
+    usual = (nth(F.floor((F.col("words") - 1) / 2)) + nth(F.floor(F.col("words") / 2))) / 2
+    masked = (met.withColumn("usual", usual).where((F.col("single") == 0) | (F.col("usual") >= VARIANTS))
+              .withColumn("common", F.filter("cells", lambda c: c["n"] * VARIANTS > F.col("usual")))
+              .withColumn("kept", F.sort_array(F.filter("common", lambda c: ~c["wild"])["cell"]))
+              .where((F.size("kept") >= min_words) & (3 * (F.col("words") - F.size("common")) <= F.col("words")))
+              .select(*node, "leaf", F.unhex(F.md5(F.array_join(F.col("kept").cast("array<string>"), " "))).alias("shared")))
     masked = stored(masked, "masked")
     common = masked.groupBy(*node, "shared").agg(F.count("*").alias("n")).where(F.col("n") >= VARIANTS).drop("n")
-    return stored(masked.join(common, [*node, "shared"]).where("leaf != shared").select(*node, "leaf", "shared"), "shared")
+    return stored(masked.join(common, [*node, "shared"]).select(*node, "leaf", "shared"), "shared")
+
+
+def _marks(gone: Column) -> Column:
+    """A byte for each line up to the last of the sorted positions ``gone``: "1" where the line goes, else "0"."""
+    before = F.concat(F.array(F.lit(-1)), gone)
+    before = F.slice(before, 1, F.size(gone))
+    return F.array_join(F.zip_with(gone, before, lambda g, b: F.concat(F.repeat(F.lit("0"), g - b - 1), F.lit("1"))),
+                        "").cast("binary")
 
 
 def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n_chars: str | None = "n_chars",
@@ -104,11 +118,12 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n_c
                  .select(*path, F.col("first.ka").alias("fa"), F.col("first.kb").alias("fb")))
     ka, kb, gone, dropped = free_names(docs, "ka", "kb", "gone", "lines_dropped")
     drops = (parsed.join(recurring, path).where("ka != fa or kb != fb")
-             .groupBy(F.col("ka").alias(ka), F.col("kb").alias(kb)).agg(F.collect_set("at").alias(gone)))
-    left = F.array_join(F.filter(F.split(F.col(text), "\n"), lambda _, i: ~F.array_contains(F.col(gone), i)), "\n")
+             .groupBy(F.col("ka").alias(ka), F.col("kb").alias(kb)).agg(F.sort_array(F.collect_set("at")).alias(gone))
+             .select(ka, kb, F.size(gone).alias(dropped), _marks(F.col(gone)).alias(gone)))
+    left = F.array_join(F.filter(F.split(F.col(text), "\n"), lambda _, i: F.substring(F.col(gone), i + 1, F.lit(1)) != F.lit(b"1")), "\n")
     out = (docs.withColumns({ka: a, kb: b}).join(drops, [ka, kb], "left")
            .withColumns({text: F.when(F.col(gone).isNull(), F.col(text)).otherwise(left),
-                         dropped: F.coalesce(F.size(gone), F.lit(0))}))
+                         dropped: F.coalesce(dropped, F.lit(0))}))
     if n_chars in docs.columns:
         out = out.withColumn(n_chars, F.when(F.col(gone).isNull(), F.col(n_chars))
                              .otherwise(F.length(text)).cast(docs.schema[n_chars].dataType))
