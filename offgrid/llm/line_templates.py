@@ -71,7 +71,9 @@ def shared_templates(templates: DataFrame, parsed: DataFrame, min_words: int) ->
 
     usual = (nth(F.floor((F.col("words") - 1) / 2)) + nth(F.floor(F.col("words") / 2))) / 2
     masked = (met.withColumn("usual", usual).where((F.col("single") == 0) | (F.col("usual") >= VARIANTS))
-              .withColumn("common", F.filter("cells", lambda c: c["n"] * VARIANTS > F.col("usual")))
+              # as a variable of its own, so that the median is found once for a line, not once for each word
+              .withColumn("common", F.get(F.transform(F.array("usual"), lambda u: F.filter(
+                  "cells", lambda c: c["n"] * VARIANTS > u)), F.lit(0)))
               .withColumn("kept", F.sort_array(F.filter("common", lambda c: ~c["wild"])["cell"]))
               .where((F.size("kept") >= min_words) & (3 * (F.col("words") - F.size("common")) <= F.col("words")))
               .select(*node, "leaf", F.unhex(F.md5(F.array_join(F.col("kept").cast("array<string>"), " "))).alias("shared")))
@@ -100,8 +102,9 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n_c
     table has that column. Rows that repeat id and text share one result.
     """
     a, b = row_keys(doc_id, text)
-    lines = docs.select(F.col(doc_id).alias("doc_id"), a.alias("ka"), b.alias("kb"),
-                        F.posexplode(F.split(F.col(text), "\n")).alias("at", "line"))
+    # keys are made before the lines are taken apart: once for each document
+    lines = (docs.select(F.col(doc_id).alias("doc_id"), a.alias("ka"), b.alias("kb"), F.col(text).alias("text"))
+             .select("doc_id", "ka", "kb", F.posexplode(F.split("text", "\n")).alias("at", "line")))
     # the template is a column of its own so that it is computed once, not once for each step of the path
     lines = lines.select("doc_id", "ka", "kb", "at", template(F.col("line")).alias("template"))
     parsed = stored(lines.select("doc_id", "ka", "kb", "at", *[c.alias(n) for n, c in tree_path(F.col("template")).items()]),
