@@ -6,8 +6,8 @@ id. Sorting every suffix of the corpus would move each byte many times, so the w
 1. Every ``length``-byte window gets a key, the least hash of the 16-byte strings in it. Equal windows
    have equal keys, and neighbouring windows mostly share one, so few keys stand for many windows.
 2. Keys seen in one document only cannot repeat; their windows are dropped.
-3. The remaining windows meet by key and are sorted as suffixes: a multikey quicksort on their first
-   16 bytes, then blind tries for the groups that still share a prefix. Equal neighbours are repeats.
+3. The remaining windows meet by key and are sorted as suffixes: by several keys, the words of their
+   first 16 bytes, then blind tries for the groups that still share a prefix. Equal neighbours are repeats.
 
 Each task settles what repeats within its own rows first, so a passage found in a third of all
 documents is sent once per task. Counts and buckets follow the size of the input.
@@ -99,7 +99,12 @@ def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64)
 
 
-_KEYS = "bucket long, single binary, owner binary, many binary, known binary, holder binary"
+def _short(keys: np.ndarray) -> np.ndarray:
+    """Keys in four bytes, enough to tell those of one bucket apart. A clash only adds windows to compare."""
+    return (keys * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(32)).astype("u4")
+
+
+_KEYS = "bucket long, least long, single binary, owner binary, many binary, known binary, holder binary"
 
 
 def _send_keys(length: int, buckets: int):
@@ -114,18 +119,23 @@ def _send_keys(length: int, buckets: int):
             key, doc = key[order], doc[order]
             new = np.r_[True, (key[1:] != key[:-1]) | (doc[1:] != doc[:-1])]
             key, doc = key[new], doc[new]
+            # ids go as distances from the batch's least id, in four bytes where they fit
+            least, most = int(doc.min()), int(doc.max())
+            least, kind = (least, "u4") if most - least < 1 << 32 else (0, "i8")
+            short, away = _short(key), (doc - least).astype(kind)
             first = np.r_[True, key[1:] != key[:-1]]
             alone = first & np.r_[first[1:], True]
             rows: dict[int, list] = {}
             for place, chosen in ((0, alone), (2, first & ~alone), (3, ~alone)):
-                for b, (k, d) in _split(_bucket(key[chosen], buckets), key[chosen], doc[chosen]):
+                for b, (k, d) in _split(_bucket(key[chosen], buckets), short[chosen], away[chosen]):
                     into = rows.setdefault(b, [b"", b"", b"", b"", b""])
                     into[place] = k.tobytes()
                     if place != 2:
                         into[place + 1] = d.tobytes()
             yield pa.RecordBatch.from_arrays(
-                [pa.array(rows, pa.int64())] + [pa.array(c, pa.binary()) for c in zip(*rows.values())],
-                ["bucket", "single", "owner", "many", "known", "holder"])
+                [pa.array(rows, pa.int64()), pa.array(np.full(len(rows), least))]
+                + [pa.array(c, pa.binary()) for c in zip(*rows.values())],
+                ["bucket", "least", "single", "owner", "many", "known", "holder"])
     return send
 
 
@@ -133,19 +143,27 @@ def _joined(table: pa.Table, name: str, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
 
 
+def _owners(table: pa.Table, name: str, keys: str) -> np.ndarray:
+    """Ids in column ``name``, one for each four-byte key in column ``keys``."""
+    found = [np.empty(0, "i8")]
+    for least, ids, key in zip(*(table.column(c).to_pylist() for c in ("least", name, keys))):
+        found.append(np.frombuffer(ids, "u4" if len(ids) == len(key) else "i8").astype("i8") + least)
+    return np.concatenate(found)
+
+
 def _repeating_keys(table: pa.Table) -> pa.Table:
     """(id, key) of every key of the bucket that at least two documents hold."""
-    key, doc = _joined(table, "single", "u8"), _joined(table, "owner", "i8")
+    key, doc = _joined(table, "single", "u4"), _owners(table, "owner", "single")
     order = np.argsort(key, kind="stable")
     key, doc = key[order], doc[order]
     first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]][:len(key)])
     if len(first):
         several = np.minimum.reduceat(doc, first) != np.maximum.reduceat(doc, first)
-        several |= np.isin(key[first], _joined(table, "many", "u8"))
+        several |= np.isin(key[first], _joined(table, "many", "u4"))
         chosen = np.repeat(several, np.diff(np.r_[first, len(key)]))
         key, doc = key[chosen], doc[chosen]
-    return pa.table({"id": np.r_[doc, _joined(table, "holder", "i8")],
-                     "key": np.r_[key, _joined(table, "known", "u8")].view("i8")})
+    return pa.table({"id": np.r_[doc, _owners(table, "holder", "known")],
+                     "key": np.r_[key, _joined(table, "known", "u4")].view("i4")})
 
 
 _WINDOWS = "bucket long, id binary, body binary, at binary, times binary, windows binary, context binary"
@@ -179,11 +197,12 @@ def _send_windows(length: int, buckets: int, names: tuple[str, str, str]):
             texts = batch.column(names[2]).cast(pa.binary()).to_pylist()
             row, at, count, keys = _runs(texts, length)
             repeating = batch.column(batch.num_columns - 1)
+            short = _short(keys)
             edges = np.searchsorted(row, np.arange(len(texts) + 1))
             chosen = np.zeros(len(row), bool)
             for k in range(len(texts)):
                 some = slice(edges[k], edges[k + 1])
-                chosen[some] = np.isin(keys[some], repeating[k].values.to_numpy().view("u8"))
+                chosen[some] = np.isin(short[some], repeating[k].values.to_numpy().view("u4"))
             found = list(zip(row[chosen].tolist(), at[chosen].tolist(), count[chosen].tolist(),
                              _bucket(keys[chosen], buckets).tolist()))
             contexts = [texts[r][a:a + n + length - 1] for r, a, n, _ in found]
@@ -210,7 +229,7 @@ def _send_windows(length: int, buckets: int, names: tuple[str, str, str]):
 def suffix_classes(text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Sort the ``length``-byte strings at ``starts``; returns their order and where each run of equal strings begins.
 
-    Shallow: multikey quicksort by the first 16 bytes, eight at a time. Deep: each group that shares
+    Shallow: multikey sort by the first 16 bytes, as two words of eight. Deep: each group that shares
     them becomes a blind trie. A trie node looks only at the first eight-byte word in which its strings
     differ and splits there; a node whose strings never differ is a leaf of equal strings. All groups
     are split side by side.
@@ -303,7 +322,7 @@ def with_repeated_spans(docs: DataFrame, length: int = 50, doc_id: str = "doc_id
                              body: F.xxhash64(F.lit(8), F.col(text))})
     repeating = (rows.select(F.col(key).alias("id"), F.col(text).alias("text"))
                  .mapInArrow(_send_keys(length, buckets), _KEYS)
-                 .groupBy("bucket").applyInArrow(_repeating_keys, "id long, key long")
+                 .groupBy("bucket").applyInArrow(_repeating_keys, "id long, key int")
                  .groupBy(F.col("id").alias(key)).agg(F.collect_set("key").alias(keys)))
     found = (rows.join(repeating, key).select(*rows.columns, keys)
              .mapInArrow(_send_windows(length, buckets, (key, body, text)), _WINDOWS)
