@@ -107,8 +107,8 @@ def capacity_from_soc(readings: DataFrame, devices: DataFrame, soc_curves: DataF
         "device_id", "ts", "soc_pct", "discharged_mah", "full_mah", "available_mah", "fill_ratio")
 
 
-def track_charge(readings: DataFrame, devices: DataFrame, soc_curves: DataFrame) -> DataFrame:
-    """Coulomb-count each boot: seed from the first reading's SoC, clamp at full, learn lost capacity.
+def counted_readings(readings: DataFrame, devices: DataFrame, soc_curves: DataFrame) -> DataFrame:
+    """:func:`soc_readings` with the coulomb counter's charge ``d`` below full and the capacity ``lost``, boot by boot.
 
     Recurrence per row after the first: full (``mV > 13000`` and ``mA < 1000``)
     sets ``lost = max(lost, -d)`` and ``d = 0``; otherwise ``d = min(0, d + mAh)``.
@@ -138,7 +138,12 @@ def track_charge(readings: DataFrame, devices: DataFrame, soc_curves: DataFrame)
     learned = F.when(F.col("is_full"), -F.lag("d").over(boot))
     r = r.withColumn("learned", learned)
     r = r.withColumn("lost", F.coalesce(F.max("learned").over(upto), F.lit(0).cast("long")))
-    r = r.withColumn("lost", F.greatest(F.col("lost"), F.lit(0).cast("long")))
+    return r.withColumn("lost", F.greatest(F.col("lost"), F.lit(0).cast("long")))
+
+
+def track_charge(readings: DataFrame, devices: DataFrame, soc_curves: DataFrame) -> DataFrame:
+    """Coulomb-count each boot: seed from the first reading's SoC, clamp at full, learn lost capacity."""
+    r = counted_readings(readings, devices, soc_curves)
     return r.select("device_id", "boot_id", "ts",
                     F.col("d").alias("discharged_mah"), F.col("lost").alias("lost_mah"),
                     (F.col("cap") - F.col("lost")).alias("full_mah"),

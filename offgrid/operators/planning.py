@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offgrid.functions import floor_to, idiv, utc_hour
@@ -70,10 +70,23 @@ def forecast_charge(readings: DataFrame, devices: DataFrame, soc_curves: DataFra
     bins = (energy.hourly_charge(known).groupBy("device_id", utc_hour(F.col("hour_start")).alias("hour"))
             .agg(idiv(F.sum("battery_mah"), F.count("battery_mah")).alias("mah"))
             .groupBy("device_id").agg(F.map_from_entries(F.collect_list(F.struct("hour", "mah"))).alias("typical")))
-    just_before = F.timestamp_micros(F.unix_micros("ts") - 1)
-    first = F.unix_seconds(floor_to(just_before, 3600)) + 3600
+    path = _charge_ahead(now.join(bins, "device_id", "left"), hours)
+    return path.select("device_id", "hour_start", "typical_mah", "available_mah", (F.col("available_mah") == 0).alias("empty"))
+
+
+def _hour_before(ts: Column) -> Column:
+    """Start of the hour that ends at or after ``ts``."""
+    return floor_to(F.timestamp_micros(F.unix_micros(ts) - 1), 3600)
+
+
+def _charge_ahead(now: DataFrame, hours: int, *keep: str) -> DataFrame:
+    """The next ``hours`` of each row of ``now``: its charge at ``ts`` and the ``typical`` mAh of each hour of day.
+
+    ``ahead`` counts a forecast's hours from 1; columns ``keep`` come along.
+    """
+    first = F.unix_seconds(_hour_before(F.col("ts"))) + 3600
     coming = F.transform(F.sequence(_long(0), _long(hours - 1)), lambda k: first + k * 3600)
-    plan = now.join(bins, "device_id", "left").withColumn("coming", F.transform(coming, lambda s: F.struct(
+    plan = now.withColumn("coming", F.transform(coming, lambda s: F.struct(
         F.timestamp_seconds(s).alias("hour_start"),
         F.coalesce(F.try_element_at("typical", F.call_function("div", s % 86_400, F.lit(3600)).cast("int")), _long(0)).alias("mah"))))
 
@@ -82,5 +95,48 @@ def forecast_charge(readings: DataFrame, devices: DataFrame, soc_curves: DataFra
         return F.concat(path, F.array(F.struct(hour["hour_start"].alias("hour_start"), hour["mah"].alias("typical_mah"),
                                                _cut(before + hour["mah"], F.col("full_mah")).alias("available_mah"))))
     nothing = F.array().cast("array<struct<hour_start: timestamp, typical_mah: bigint, available_mah: bigint>>")
-    return (plan.select("device_id", F.explode(F.aggregate("coming", nothing, after_hour)).alias("h"))
-            .select("device_id", "h.*", (F.col("h.available_mah") == 0).alias("empty")))
+    path = F.posexplode(F.aggregate("coming", nothing, after_hour)).alias("pos", "h")
+    return plan.select("device_id", *keep, path).select("device_id", *keep, (F.col("pos") + 1).alias("ahead"), "h.*")
+
+
+def backtest_forecast(readings: DataFrame, devices: DataFrame, soc_curves: DataFrame, hours: int = HOURS) -> DataFrame:
+    """How far :func:`forecast_charge` was off, by hours ahead, had it been made at the end of every day.
+
+    A forecast knows only the readings up to its midnight. Running sums by hour of day give what was typical then, so the
+    history is read once, not once a day. The hour before midnight counts for its own day's forecast without the readings
+    that came after midnight. What happened is the last charge within each forecast hour; hours without one are left out.
+    """
+    day_s = 86_400
+    charge = (battery.with_capacity(battery.soc_readings(readings, devices, soc_curves))
+              .select("device_id", "ts", "full_mah", "available_mah"))
+    # a reading at midnight is the newest one of the day that ends, but doesn't make that day one with readings
+    day, at_midnight = F.floor(F.unix_seconds("ts") / day_s), F.unix_micros("ts") % (day_s * 1_000_000) == 0
+    ends = F.when(at_midnight, F.array(F.struct(day.alias("day"), F.lit(True).alias("own")),
+                                       F.struct((day - 1).alias("day"), F.lit(False).alias("own"))))
+    starts = (charge.select("*", F.explode(F.coalesce(ends, F.array(F.struct(day.alias("day"), F.lit(True).alias("own"))))).alias("e"))
+              .groupBy("device_id", "e.day").agg(F.max(F.struct("ts", "full_mah", "available_mah")).alias("r"), F.max("e.own").alias("own"))
+              .where("own").select("device_id", "day", "r.*"))
+
+    hour_day = F.floor(F.unix_seconds("hour_start") / day_s)
+    in_time = F.unix_micros("ts") <= (hour_day + 1) * day_s * 1_000_000
+    known = F.when(in_time, F.col("battery_ma"))
+    boots = (energy.with_hour(energy.current_readings(readings)).groupBy("device_id", "boot_id", "hour_start")
+             .agg(idiv(F.sum("battery_ma"), F.count("battery_ma")).alias("mah"), idiv(F.sum(known), F.count(known)).alias("known")))
+    sums = [F.sum("mah").alias("mah"), F.count("mah").alias("n"), F.sum("known").alias("known"), F.count("known").alias("known_n")]
+    hour = utc_hour(F.col("hour_start")).alias("hour")
+    by_hour = boots.groupBy("device_id", hour_day.alias("day"), hour).agg(*sums).withColumn("asked", F.lit(False))
+    asked = starts.select("device_id", "day", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"), F.lit(True).alias("asked"))
+    totals = (by_hour.unionByName(asked, allowMissingColumns=True).groupBy("device_id", "day", "hour")
+              .agg(*[F.coalesce(F.sum(c), _long(0)).alias(c) for c in ("mah", "n", "known", "known_n")], F.max("asked").alias("asked")))
+    earlier = Window.partitionBy("device_id", "hour").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    mah, n = (F.coalesce(F.sum(c).over(earlier), _long(0)) + F.col(k) for c, k in (("mah", "known"), ("n", "known_n")))
+    typical = (totals.withColumn("typical", idiv(mah, n)).where("asked and typical is not null").groupBy("device_id", "day")
+               .agg(F.map_from_entries(F.collect_list(F.struct("hour", "typical"))).alias("typical")))
+
+    forecasts = _charge_ahead(starts.join(typical, ["device_id", "day"], "left"), hours)
+    actual = (charge.groupBy("device_id", _hour_before(F.col("ts")).alias("hour_start"))
+              .agg(F.max(F.struct("ts", "available_mah"))["available_mah"].alias("actual")))
+    error = F.col("available_mah") - F.col("actual")
+    return (forecasts.join(actual, ["device_id", "hour_start"]).groupBy("device_id", "ahead")
+            .agg(F.count(error).alias("forecasts"), (F.sum(error) / F.count(error)).alias("bias_mah"),
+                 (F.sum(F.abs(error)) / F.count(error)).alias("mae_mah")))

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from offgrid.functions import utc_wall
 from offgrid.operators import readings as rd
 from offgrid.operators import (
-    battery, clock, energy, feeds, health, ingest, loads, maintenance, planning, quality, reports, signal,
-    staging,
+    battery, clock, curves, energy, feeds, fleet, health, history, ingest, loads, maintenance, planning, quality,
+    reports, signal, staging,
 )
 from offgrid.session import scratch_path
 from offgrid.sources.sinks import export_profile
@@ -377,3 +377,45 @@ def repair_clock_resets(spark: SparkSession, tables_dir: str, store: str | None
     """The ten-minute history with readings of wrong clocks put back in time, stored as a new version."""
     repaired = quality.repair_clock_resets(load(spark, tables_dir, "readings"))
     return loads.store_version(repaired, store or _new_store(spark), "readings")
+
+
+def assign_boots(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Each reading's boot, inferred from clock syncs for those of landed rings; stores the history with its boots."""
+    polls = load(spark, tables_dir, "poll_responses")
+    rebuilt = ingest.rebuild_readings(load(spark, tables_dir, "readings"), polls)
+    booted = history.assign_boots(rebuilt, ingest.history_candidates(polls), load(spark, tables_dir, "clock_syncs"))
+    return (loads.store_version(booted, store or _new_store(spark), "readings")
+            .select("device_id", "ts", "boot_id", "inferred"))
+
+
+def backfill_readings(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Readings made from live values for holes in the history; stores the history with them."""
+    store = store or _new_store(spark)
+    rebuilt = rebuild_readings(spark, tables_dir, store)
+    live = ingest.ingest_instant(load(spark, tables_dir, "poll_responses"), load(spark, tables_dir, "devices")).rows
+    live = loads.store_version(live, store, "live_values")
+    added = loads.store_version(history.backfill_readings(rebuilt, live), store, "backfilled")
+    rows = added.drop("polls").withColumn("line_no", F.lit(0))
+    loads.store_version(rebuilt.unionByName(rows, allowMissingColumns=True), store, "readings")
+    return added.drop("batch_id")
+
+
+def learn_soc_curves(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Each battery's own voltage curves, ten voltages each; stores them as a table."""
+    learned = curves.learn_soc_curves(*_soc_inputs(spark, tables_dir))
+    return curves.curve_points(loads.store_version(learned, store or _new_store(spark), "battery_curves"))
+
+
+def backtest_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far past charge forecasts were off, by hours ahead."""
+    return planning.backtest_forecast(*_soc_inputs(spark, tables_dir))
+
+
+def firmware_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reboots, unanswered polls and low memory per firmware version."""
+    return fleet.firmware_reliability(*(load(spark, tables_dir, n) for n in ("devices", "readings", "poll_responses")))
+
+
+def weak_panels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Solar panels whose monthly yield drops against other sites in their time zone."""
+    return fleet.weak_panels(load(spark, tables_dir, "readings"), load(spark, tables_dir, "devices"))
