@@ -9,6 +9,9 @@ and is dropped from the others.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +30,9 @@ VARIABLE_FIELD = rf"(?<![^\s{UNSPACED}])[^\s\d{UNSPACED}]*+\d[^\s{UNSPACED}]*+"
 
 def template(line: Column) -> Column:
     """A line's words with one space between them and a wildcard for every variable field."""
-    words = F.trim(F.regexp_replace(line, r"\s{2,}|[\t\r\f\x0B]", " "))
+    # most lines are spaced evenly: a plain search finds that out faster than a pattern
+    uneven = reduce(or_, [line.contains(space) for space in ("  ", "\t", "\r", "\f", "\x0B")])
+    words = F.trim(F.when(uneven, F.regexp_replace(line, r"\s{2,}|[\t\r\f\x0B]", " ")).otherwise(line))
     return F.when(words.rlike("[0-9]"), F.regexp_replace(words, VARIABLE_FIELD, "<*>")).otherwise(words)
 
 
