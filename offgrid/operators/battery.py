@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from offgrid.functions import idiv, trunc_long
 from offgrid.operators.dims import device_capacity
-from offgrid.operators.readings import dedup_readings, localize
+from offgrid.operators.readings import dedup_readings, localize, tasks_for
 
 # Rest band: rate in [-10, 10) per 1,000 mAh of capacity and voltage above 11,200 mV.
 REST_RATE_LOW, REST_RATE_HIGH, REST_MIN_MV = -10, 10, 11200
@@ -82,8 +82,11 @@ def soc_of(df: DataFrame, devices: DataFrame, soc_curves: DataFrame) -> DataFram
 
 def soc_readings(readings: DataFrame, devices: DataFrame, soc_curves: DataFrame) -> DataFrame:
     """Deduplicated readings with voltage and current, each with its state of charge."""
-    r = dedup_readings(readings).where(F.col("system_mv").isNotNull() & F.col("battery_ma").isNotNull())
-    return soc_of(r, devices, soc_curves)
+    return soc_of(_with_both(readings, tasks_for(readings)), devices, soc_curves)
+
+
+def _with_both(readings: DataFrame, tasks: int) -> DataFrame:
+    return dedup_readings(readings, tasks).where(F.col("system_mv").isNotNull() & F.col("battery_ma").isNotNull())
 
 
 def estimate_soc(readings: DataFrame, devices: DataFrame, soc_curves: DataFrame) -> DataFrame:
@@ -116,7 +119,8 @@ def counted_readings(readings: DataFrame, devices: DataFrame, soc_curves: DataFr
     the segment's running sum of mAh (plus the seed in the first segment),
     ``d = P - greatest(0, running max of P)``.
     """
-    r = soc_readings(readings, devices, soc_curves)
+    tasks = tasks_for(readings)
+    r = soc_of(_with_both(readings, tasks).repartition(tasks, "device_id", "boot_id"), devices, soc_curves)
     boot = Window.partitionBy("device_id", "boot_id").orderBy("ts")
     upto = boot.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     first = F.row_number().over(boot) == 1

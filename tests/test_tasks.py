@@ -38,3 +38,11 @@ def assert_dealt(spark, monkeypatch, job: str, folder: str) -> None:
 def test_samples_are_dealt_by_their_number(spark, monkeypatch, job):
     rows = [(1, 1, k // 300, "battery_current", k % 300, NOON + dt.timedelta(seconds=k), 2000) for k in range(ROWS)]
     assert_dealt(spark, monkeypatch, job, tables(spark, "adc_samples", rows))
+
+
+@pytest.mark.parametrize("job", [
+    "capacity_fade",
+])
+def test_readings_are_dealt_by_their_number(spark, monkeypatch, job):
+    rows = [(1, 1, NOON + dt.timedelta(minutes=10 * k), 500, 12500, 0, 0, k, 1) for k in range(ROWS)]
+    assert_dealt(spark, monkeypatch, job, tables(spark, "readings", rows))
