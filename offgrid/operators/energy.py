@@ -3,7 +3,7 @@
 A reading is the mean current over the ten minutes ending at its ``ts``, so it
 belongs to the UTC hour containing ``ts - 10 minutes``. All windows partition
 by (device_id, boot_id) or a finer key, so one shuffle serves every window of a
-plan and a task holds one boot's history at a time.
+plan. A task holds a few boots' histories, however many boots the table has.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offgrid.functions import floor_to, idiv, utc_hour
-from offgrid.operators.readings import dedup_readings
+from offgrid.operators.readings import dedup_readings, tasks_for
 
 INTERVAL_S = 600
 
@@ -22,9 +22,15 @@ def with_hour(df: DataFrame) -> DataFrame:
     return df.withColumn("hour_start", floor_to(F.col("ts"), 3600, INTERVAL_S))
 
 
-def current_readings(readings: DataFrame) -> DataFrame:
+def current_readings(readings: DataFrame, tasks: int | None = None) -> DataFrame:
     """Deduplicated readings that carry a battery current."""
-    return dedup_readings(readings).where(F.col("battery_ma").isNotNull())
+    return dedup_readings(readings, tasks).where(F.col("battery_ma").isNotNull())
+
+
+def boots_with_current(readings: DataFrame) -> DataFrame:
+    """:func:`current_readings` of a stored table, each boot in one task."""
+    tasks = tasks_for(readings)
+    return current_readings(readings, tasks).repartition(tasks, "device_id", "boot_id")
 
 
 def hourly_charge(readings: DataFrame) -> DataFrame:
@@ -55,9 +61,8 @@ def hour_of_day_bins(readings: DataFrame) -> DataFrame:
 
 
 def with_net_charge(cur: DataFrame) -> DataFrame:
-    """Add net_mah to deduplicated readings that carry a current (see :func:`net_charge_since_boot`)."""
-    # one shuffle that all windows below share
-    r = with_hour(cur).repartition("device_id", "boot_id")
+    """Add net_mah to :func:`boots_with_current` rows (see :func:`net_charge_since_boot`)."""
+    r = with_hour(cur)
     boot = Window.partitionBy("device_id", "boot_id")
     by_ts = boot.orderBy("ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     hour = Window.partitionBy("device_id", "boot_id", "hour_start")
@@ -85,7 +90,7 @@ def net_charge_since_boot(readings: DataFrame) -> DataFrame:
     the running sum and count of currents, and e the seconds from the later of
     H's start and the boot's first interval start to this reading.
     """
-    return with_net_charge(current_readings(readings)).select("device_id", "boot_id", "ts", "net_mah")
+    return with_net_charge(boots_with_current(readings)).select("device_id", "boot_id", "ts", "net_mah")
 
 
 def with_trailing_charge(cur: DataFrame, n: int = 144) -> DataFrame:
@@ -116,7 +121,7 @@ def trailing_charge(readings: DataFrame, n: int = 144) -> DataFrame:
     ``span_s * sum(mA) div (count * 3600)`` where span_s is the time the readings
     cover; 0 for a lone reading.
     """
-    return with_trailing_charge(current_readings(readings), n).select(
+    return with_trailing_charge(boots_with_current(readings), n).select(
         "device_id", "boot_id", "ts", "readings", "span_s", "trailing_mah")
 
 
@@ -128,8 +133,9 @@ def typical_hour_overlay(readings: DataFrame) -> DataFrame:
     day) those marks are summed and counted. All windows share one shuffle on
     (device_id, boot_id), so no second pass over the readings is needed.
     """
-    r = (with_hour(dedup_readings(readings)).withColumn("hour_utc", utc_hour(F.col("hour_start")))
-         .repartition("device_id", "boot_id"))
+    tasks = tasks_for(readings)
+    r = (with_hour(dedup_readings(readings, tasks)).withColumn("hour_utc", utc_hour(F.col("hour_start")))
+         .repartition(tasks, "device_id", "boot_id"))
     hour = Window.partitionBy("device_id", "boot_id", "hour_start")
     has_ma = F.col("battery_ma").isNotNull()
     r = (r.withColumn("_hour_mah", idiv(F.sum("battery_ma").over(hour), F.count("battery_ma").over(hour)))
