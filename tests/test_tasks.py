@@ -44,6 +44,7 @@ def test_samples_are_dealt_by_their_number(spark, monkeypatch, job):
 @pytest.mark.parametrize("job", [
     "capacity_fade",
     "typical_hour_overlay",
+    "net_charge_since_boot",
 ])
 def test_readings_are_dealt_by_their_number(spark, monkeypatch, job):
     rows = [(1, 1, NOON + dt.timedelta(minutes=10 * k), 500, 12500, 0, 0, k, 1) for k in range(ROWS)]
