@@ -34,20 +34,21 @@ def first_arrivals(stream: DataFrame, store: str, parse: Callable[[DataFrame], D
     written: list[int] = []
 
     def process(polls: DataFrame, epoch: int) -> None:
-        batch = parse(polls)
         arrival = F.struct("batch_id", "line_no")
         state = read_store(spark, epoch_path(store, "state", epoch - 1), empty.schema)
-        offered = dedup_readings(batch)
+        # written first, so that the pages are parsed once for all that follows
+        offered = dedup_readings(parse(polls), None, F.max("batch_id").alias("last_batch"))
+        offered.write.mode("overwrite").parquet(epoch_path(store, "offered", epoch))
+        offered = read_store(spark, epoch_path(store, "offered", epoch), offered.schema)
         new = (offered.join(state.select(*key, "arrival"), key, "left")
-               .where(F.col("arrival").isNull() | (arrival < F.col("arrival"))).select(*offered.columns))
+               .where(F.col("arrival").isNull() | (arrival < F.col("arrival"))).select(*offered.drop("last_batch").columns))
         new.write.mode("overwrite").parquet(epoch_path(store, "rows", epoch))
-        seen = (batch.select(*key, arrival.alias("arrival"), F.col("batch_id").alias("last_batch")).unionByName(state)
-                .groupBy(*key).agg(F.min("arrival").alias("arrival"), F.max("last_batch").alias("last_batch")))
-        newest = (batch.select("device_id", F.col("batch_id").alias("last_batch"))
-                  .unionByName(state.select("device_id", "last_batch"))
-                  .groupBy("device_id").agg(F.max("last_batch").alias("newest")))
+        both = offered.select(*key, arrival.alias("arrival"), "last_batch").unionByName(state)
+        seen = both.groupBy(*key).agg(F.min("arrival").alias("arrival"), F.max("last_batch").alias("last_batch"))
+        newest = both.groupBy("device_id").agg(F.max("last_batch").alias("newest"))
         (seen.join(newest, "device_id").where(F.col("last_batch") > F.col("newest") - REMEMBER_S)
          .select(*empty.columns).write.mode("overwrite").parquet(epoch_path(store, "state", epoch)))
+        discard(spark, epoch_path(store, "offered", epoch))
         written.append(epoch)
         # a retry of this micro-batch needs the state before it, none needs an older one
         while written[0] < epoch - 1:

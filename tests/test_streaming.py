@@ -204,3 +204,23 @@ def test_quarantine_stream_equals_batch(spark):
     got = stream_jobs.quarantine_stream(spark, src)
     want = ingest.all_rejects(*(load(spark, src, n) for n in ("poll_responses", "readings", "devices"))).select(*got.columns)
     assert spark_rows(got, got.columns) == spark_rows(want, got.columns)
+
+
+def test_a_micro_batch_of_rings_is_parsed_once(spark):
+    # the accumulator counts how often Spark works the lines out
+    worked_out = spark.sparkContext.accumulator(0)
+    schema = "device_id long, ts timestamp, battery_ma int, system_mv int, solar_ma int, solar_mv int, batch_id long, line_no int"
+    target, store = (tempfile.mkdtemp(prefix="offgrid-once-") for _ in range(2))
+    rows = spark.range(40).selectExpr("id % 4 device_id", "timestamp_seconds(id div 8 * 600) ts", "1 battery_ma", "2 system_mv",
+                                      "3 solar_ma", "4 solar_mv", "id batch_id", "1 line_no")
+    spark.createDataFrame(rows.collect(), schema).write.mode("append").parquet(target)
+
+    def parse(batch):
+        def counted(parts):
+            for part in parts:
+                worked_out.add(part.num_rows)
+                yield part
+        return batch.mapInArrow(counted, schema)
+    got = replays.first_arrivals(spark.readStream.schema(schema).parquet(target), store, parse)
+    assert spark_rows(got, got.columns) == spark_rows(dedup_readings(rows), got.columns)
+    assert worked_out.value == 40
