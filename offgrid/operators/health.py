@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offgrid.operators import battery, energy
-from offgrid.operators.readings import dedup_readings
+from offgrid.operators.readings import dedup_readings, tasks_for
 from offgrid.operators.reports import DEFAULT_AS_OF, as_of_literal
 from offgrid.sources import pages as pg
 
@@ -54,7 +54,9 @@ def device_status(readings: DataFrame, devices: DataFrame, soc_curves: DataFrame
     on (device_id, boot_id), and one aggregate per boot picks each figure at
     the latest reading that has it.
     """
-    d = dedup_readings(readings.where(F.col("ts") <= as_of_literal(as_of)))
+    known = readings.where(F.col("ts") <= as_of_literal(as_of))
+    tasks = tasks_for(known)
+    d = dedup_readings(known, tasks).repartition(tasks, "device_id", "boot_id")
     cur = d.where(F.col("battery_ma").isNotNull())
     figures = energy.with_trailing_charge(energy.with_net_charge(cur))
     figures = battery.soc_of(figures, devices, soc_curves).withColumn(
