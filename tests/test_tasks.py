@@ -6,9 +6,9 @@ import tempfile
 
 import pytest
 
-from offgrid.operators import readings
+from offgrid.operators import curves, readings
 from offgrid.plans import jobs
-from offgrid.sources.tables import SCHEMAS
+from offgrid.sources.tables import SCHEMAS, load
 from tests.test_plans import plan_text
 
 ROWS = 600
@@ -50,3 +50,11 @@ def test_samples_are_dealt_by_their_number(spark, monkeypatch, job):
 def test_readings_are_dealt_by_their_number(spark, monkeypatch, job):
     rows = [(1, 1, NOON + dt.timedelta(minutes=10 * k), 500, 12500, 0, 0, k, 1) for k in range(ROWS)]
     assert_dealt(spark, monkeypatch, job, tables(spark, "readings", rows))
+
+
+def test_learning_curves_deals_readings_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(readings, "ROWS_PER_TASK", 10, raising=False)
+    rows = [(1, 1, NOON + dt.timedelta(minutes=10 * k), 500, 12500, 0, 0, k, 1) for k in range(ROWS)]
+    folder = tables(spark, "readings", rows)
+    learned = curves.learn_soc_curves(*(load(spark, folder, n) for n in ("readings", "devices", "soc_curves")))
+    assert f", {1 + ROWS // 10}), REPARTITION_BY_NUM" in plan_text(spark, learned)
