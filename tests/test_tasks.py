@@ -49,6 +49,7 @@ def test_samples_are_dealt_by_their_number(spark, monkeypatch, job):
     "net_charge_since_boot",
     "device_status",
     "soc_timeline",
+    "track_charge",
 ])
 def test_readings_are_dealt_by_their_number(spark, monkeypatch, job):
     rows = [(1, 1, NOON + dt.timedelta(minutes=10 * k), 500, 12500, 0, 0, k, 1) for k in range(ROWS)]
