@@ -40,6 +40,7 @@ def assert_dealt(spark, monkeypatch, job: str, folder: str) -> None:
     "channel_units",
     "merge_burst_stats",
     "adc_to_hourly_bins",
+    "interval_averages",
 ])
 def test_samples_are_dealt_by_their_number(spark, monkeypatch, job):
     rows = [(1, 1, k // 300, "battery_current", k % 300, NOON + dt.timedelta(seconds=k), 2000) for k in range(ROWS)]
