@@ -1,13 +1,15 @@
 """Larger tables are dealt over more tasks, so that what one task holds in memory does not grow."""
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
 import pytest
 
-from offgrid.operators import curves, readings
+from offgrid.operators import curves, ingest, readings
 from offgrid.plans import jobs
+from offgrid.sources.sinks import write_feeds
 from offgrid.sources.tables import SCHEMAS, load
 from tests.test_plans import plan_text
 
@@ -66,3 +68,16 @@ def test_learning_curves_deals_readings_by_their_number(spark, monkeypatch):
     folder = tables(spark, "readings", rows)
     learned = curves.learn_soc_curves(*(load(spark, folder, n) for n in ("readings", "devices", "soc_curves")))
     assert f", {1 + ROWS // 10}), REPARTITION_BY_NUM" in plan_text(spark, learned)
+
+
+def test_feeds_are_written_by_several_tasks(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="offgrid-feeds-"), "feed")
+    write_feeds(spark.createDataFrame([(k, f"[{k}]") for k in range(40)], "device_id long, feed string"), path)
+    files = glob.glob(os.path.join(path, "device_id=*", "part-*"))
+    assert len(files) == 40
+    assert len({os.path.basename(f).split("-")[1] for f in files}) > 1
+
+
+def test_each_ring_line_is_matched_once(spark, sf_small):
+    text = plan_text(spark, ingest.parse_history(load(spark, sf_small, "poll_responses")))
+    assert text.count("RLIKE") == 1 and "regexp_extract" not in text
