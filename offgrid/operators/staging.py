@@ -89,12 +89,20 @@ def with_removal(staged: DataFrame, keep: int = KEEP) -> DataFrame:
     A prune counts all it sees, rows that earlier prunes removed included, so its oldest row to keep only moves
     forward and what is removed stays so.
     """
-    cuts = (oldest_kept(staged, keep).groupBy("stage")
-            .agg(F.sort_array(F.collect_list(F.struct("week", F.struct(*ORDER).alias("oldest")))).alias("cuts")))
-    later = F.filter("cuts", lambda c: (c["week"] >= F.col("week")) & (c["oldest"] > F.struct(*ORDER)))
-    removed = F.when(_removable(), F.try_element_at(later, F.lit(1))["week"])
-    # one row per staged table
-    return staged.join(F.broadcast(cuts), "stage", "left").withColumn("removed_in", removed).drop("cuts")
+    day = F.call_function("div", F.col("batch_id"), F.lit(86_400))
+    by_week = Window.partitionBy("stage").orderBy("week")
+    cuts = oldest_kept(staged, keep).select("stage", "week", F.struct(*ORDER).alias("oldest"), day.alias("until"),
+                                            F.lag(day).over(by_week).alias("since"))
+    # the first cut that a row falls under lies on its day or is the first one after it: few to look through for each row
+    days = staged.select("stage", day.alias("day")).distinct()
+    near = F.coalesce(F.col("since") <= F.col("day"), F.lit(True)) & (F.col("day") <= F.col("until"))
+    cuts = (days.join(F.broadcast(cuts), "stage").where(near).groupBy("stage", "day")
+            .agg(F.sort_array(F.collect_list(F.struct("week", "oldest"))).alias("cuts")))
+    over = F.try_element_at(F.filter("cuts", lambda c: c["oldest"] > F.struct(*ORDER)), F.lit(1))["week"]
+    removed = F.when(_removable() & over.isNotNull(), F.greatest("week", over))
+    # one row per staged table and day
+    return (staged.withColumn("day", day).join(F.broadcast(cuts), ["stage", "day"], "left")
+            .select(*staged.columns, removed.alias("removed_in")))
 
 
 def weekly_totals(counts: DataFrame) -> DataFrame:

@@ -3,12 +3,14 @@
 import datetime as dt
 import os
 import random
+import re
 import tempfile
 
 import pytest
 
 from offgrid.operators import staging
 from offgrid.plans import jobs
+from tests.test_plans import plan_text
 
 WEEK = dt.timedelta(days=7)
 SCHEMA = "stage string, device_id long, batch_id long, line_no int, polled_at timestamp, reason string"
@@ -56,6 +58,13 @@ def test_weekly_prunes_against_a_replay(spark, keep):
     assert {tuple(r) for r in marked.where("removed_in is null").select(*SCHEMA.split()[::2]).collect()} == left
 
 
+def test_a_row_is_compared_only_with_prunes_near_its_day(spark):
+    row = ("memory", 1, 86_400, 0, dt.datetime(2026, 1, 1), None)
+    staged = spark.createDataFrame([row], SCHEMA).withColumn("week", staging.week_of("polled_at"))
+    text = plan_text(spark, staging.with_removal(staged, 5))
+    assert re.search(r"Left keys \[2\]: \[stage#\d+, day#\d+L\]\nRight keys .*\nJoin type: LeftOuter", text)
+
+
 def test_one_prune_keeps_the_newest_rows(spark):
     # made-up rows: ten lines in each table, every second one rejected
     rows = [(stage, 1, 100 + k, 1, dt.datetime(2026, 1, 1), "bad line" if k % 2 and stage != "memory" else None)
