@@ -6,7 +6,7 @@ import os
 import re
 import zlib
 from array import array
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from itertools import islice
 from sys import getsizeof
 
@@ -25,6 +25,12 @@ TEXTS_AT_ONCE = 200
 _LONG_RUN = re.compile(r"\s\s(?:\s|\Z)")
 _SPACE_STARTS = re.compile(r"(?<=\S)(?=\s)")
 _MARKS = frozenset(".,;:!?")
+# Letters that no normal form changes or joins, and words made of them alone.
+_LETTERS = "".join(c for c in map(chr, range(0x41, 0x100)) if c.isalpha() and c not in "ªµº")
+_WORD = re.compile(rf"\s?[{_LETTERS}]+")
+# Python's ``split`` takes these for white space, split patterns do not.
+_CONTROLS = "\x1c\x1d\x1e\x1f"
+_SPACES = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c not in _CONTROLS)
 _loaded: dict[str, PieceEncoder] = {}
 
 
@@ -61,24 +67,33 @@ class PieceMemory:
         self._ids: dict[str, bytes] = {}
         self._size = 0
 
+    def cut(self, text: str | None) -> list[str]:
+        """``text`` in pieces whose ids, one after the other, are those of the text."""
+        return cut_pieces(text)
+
     def encode_pieces(self, pieces: list[str]) -> Iterable[bytes]:
         """The ids of each piece, as integers of type ``kind``."""
         raise NotImplementedError
 
-    def _memory(self, pieces: Iterable[str]) -> int:
+    def _memory(self, pieces: Collection[str]) -> int:
         """Memory that these remembered pieces take."""
-        return sum(getsizeof(p) + getsizeof(self._ids[p]) + ENTRY_BYTES for p in pieces)
+        ids = map(self._ids.__getitem__, pieces)
+        return sum(map(getsizeof, pieces)) + sum(map(getsizeof, ids)) + ENTRY_BYTES * len(pieces)
 
     def _learn(self, new: set[str]) -> None:
-        if self._size > REMEMBERED_BYTES:
-            self._ids = dict(islice(self._ids.items(), len(self._ids) // 2))
-            self._size = self._memory(self._ids)
         ids = self._ids
         # punctuation after a letter starts a word of its own, so "word," needs only "word" and ","
-        ends = {p: p.rstrip(".,;:!?") for p in new if p[-1:] in _MARKS and len(p) <= LONGEST_REMEMBERED}
-        ends = {p: core for p, core in ends.items() if core[-1:].isalpha()}
-        parts = (new - ends.keys()).union(ends.values(), (p[len(core):] for p, core in ends.items()))
-        parts = [p for p in parts if p not in ids]
+        ends: dict[str, str] = {}
+        wanted = set()
+        for piece in new:
+            if piece[-1:] in _MARKS and len(piece) <= LONGEST_REMEMBERED:
+                core = piece.rstrip(".,;:!?")
+                if core[-1:].isalpha():
+                    ends[piece] = core
+                    wanted.update((core, piece[len(core):]))
+                    continue
+            wanted.add(piece)
+        parts = list(wanted.difference(ids))
         ids.update(zip(parts, self.encode_pieces(parts)))
         for piece, core in ends.items():
             ids[piece] = ids[core] + ids[piece[len(core):]]
@@ -88,15 +103,16 @@ class PieceMemory:
         """Each text's ids, followed by ``end_id`` if given, as integers of type ``kind``; null is empty."""
         end, out = b"" if end_id is None else np.array([end_id], self.kind).tobytes(), []
         for at in range(0, len(texts), TEXTS_AT_ONCE):
-            cut = [cut_pieces(text) for text in texts[at:at + TEXTS_AT_ONCE]]
-            found = [list(map(self._ids.get, pieces)) for pieces in cut]
-            new = [{p for p, ids in zip(pieces, known) if ids is None} for pieces, known in zip(cut, found)]
-            unknown = set().union(*new)
+            if self._size > REMEMBERED_BYTES:
+                self._ids = dict(islice(self._ids.items(), len(self._ids) // 2))
+                self._size = self._memory(self._ids)
+            cut = [self.cut(text) for text in texts[at:at + TEXTS_AT_ONCE]]
+            # a small table of what these texts hold is faster to look up than the whole memory
+            distinct = set().union(*cut)
+            unknown = distinct.difference(self._ids)
             self._learn(unknown)
-            for pieces, known, some in zip(cut, found, new):
-                if some:
-                    known = [self._ids[p] if ids is None else ids for p, ids in zip(pieces, known)]
-                out.append(b"".join(known) + end)
+            ids = dict(zip(distinct, map(self._ids.__getitem__, distinct)))
+            out.extend(b"".join(map(ids.__getitem__, pieces)) + end for pieces in cut)
             long = [p for p in unknown if len(p) > LONGEST_REMEMBERED]
             self._size -= self._memory(long)
             for piece in long:
@@ -115,6 +131,10 @@ class PieceEncoder(PieceMemory):
         self._tokenizer.encode_special_tokens = True
         # two bytes an id where the vocabulary allows
         self._code, self.kind = ("H", "<u2") if self._tokenizer.get_vocab_size() <= 1 << 16 else ("I", "<u4")
+        self._merge = self._tokenizer.model.tokenize
+        self._forms = self._letter_forms()
+        # a vocabulary without white space needs no pieces that differ only in what stands before the word
+        self._drops_spaces = all(self._forms.get(ord(c)) == "" and len(self._split(f"a{c}a")) == 2 for c in _SPACES)
 
     @classmethod
     def load(cls, definition: str) -> PieceEncoder:
@@ -123,9 +143,41 @@ class PieceEncoder(PieceMemory):
             _loaded[definition] = cls(definition)
         return _loaded[definition]
 
+    def _split(self, text: str) -> list[str]:
+        """The words that the tokenizer merges one by one, in the characters that its vocabulary uses."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [word for word, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+    def _letter_forms(self) -> dict[int, str]:
+        """What becomes of each letter, and of white space before a word, in the vocabulary's characters.
+
+        Empty if the tokenizer doesn't turn a word into its letters' forms, one after the other.
+        """
+        forms = {ord(c): "".join(self._split(c)) for c in _LETTERS}
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if self._split(_LETTERS) != [_LETTERS.translate(forms)] or not all(token.special for token in added):
+            return {}
+        for space in _SPACES:
+            words = self._split(space + "a")
+            if len(words) == 1 and words[0].endswith(forms[ord("a")]):
+                forms[ord(space)] = words[0].removesuffix(forms[ord("a")])
+        return forms
+
+    def cut(self, text: str | None) -> list[str]:
+        if text and self._drops_spaces and not any(c in text for c in _CONTROLS):
+            return text.split()
+        return cut_pieces(text)
+
     def encode_pieces(self, pieces: list[str]) -> Iterable[bytes]:
-        for found in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False):
-            yield array(self._code, found.ids).tobytes()
+        # plain words go straight to the merges: normalising and splitting them costs more than merging
+        forms, merge, code = self._forms, self._merge, self._code
+        plain = [p != "" and ord(p[0]) in forms and _WORD.fullmatch(p) is not None for p in pieces]
+        others = [p for p, known in zip(pieces, plain) if not known]
+        found = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        for piece, known in zip(pieces, plain):
+            ids = [token.id for token in merge(piece.translate(forms))] if known else next(found).ids
+            yield array(code, ids).tobytes()
 
 
 def checksum(ids: np.ndarray) -> int:

@@ -203,6 +203,23 @@ def test_remembered_pieces_are_bounded_in_bytes(monkeypatch):
     assert encoder._size == encoder._memory(encoder._ids) < 30_000 + 200 * 1000
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_pieces_give_the_ids_of_the_whole_text(name):
+    # made up for the test: every character up to the wide space, in and between words of both cases
+    texts = [f"Word{c}été{c}it's {c}ÀÉß, {c}{c}x" for c in map(chr, range(0x3001)) if c.isspace() or ord(c) < 0x370]
+    encoder = tokens.PieceEncoder(read_tokenizer(name))
+    found = [np.frombuffer(ids, encoder.kind).tolist() for ids in encoder.encode(texts, 2)]
+    assert found == [ids.tolist() for ids in encoded(name, texts)]
+
+
+def test_a_word_is_encoded_once_whatever_space_precedes_it(monkeypatch):
+    encoder, asked = tokens.PieceEncoder(read_tokenizer("word_bpe_49k.json")), []
+    encode = encoder.encode_pieces
+    monkeypatch.setattr(encoder, "encode_pieces", lambda pieces: asked.extend(pieces) or encode(pieces))
+    encoder.encode(["word word\nword\tword", "\u00a0word\n\n\n  word, word"])
+    assert sorted(asked) == [",", "word"]
+
+
 def test_token_files_round_trip(spark, docs, texts):
     want = encoded("byte_bpe_50k.json", texts)
     manifest = token_files.write_token_files(docs, scratch_path(spark, f"tokens-{random.random()}"),
